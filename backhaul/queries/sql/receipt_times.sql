@@ -1,0 +1,19 @@
+-- Berlin's summer time runs from 03:00 on the last Sunday of March to 03:00 on the last Sunday of October.
+-- uses: workbooks, raw_cells, workbook_cells
+WITH readings AS (
+    SELECT message_id, row_no, col_no, cell_text,
+           CASE WHEN kind = 'date' THEN day_zero + to_milliseconds(round(number * 86400000)::BIGINT)
+                WHEN regexp_full_match(cell_text, '\d\d?\.\d\d?\.\d{4}') THEN try_strptime(cell_text, '%d.%m.%Y') END AS dated,
+           CASE WHEN regexp_full_match(cell_text, '(\d\d?\.\d\d?\.\d{4} |\d{4}-\d\d?-\d\d?T)\d\d?:\d\d?:\d\d?')
+                THEN try_strptime(cell_text, ['%d.%m.%Y %H:%M:%S', '%Y-%m-%dT%H:%M:%S']) END AS timed
+    FROM raw_cells JOIN workbook_cells USING (message_id, row_no, col_no, kind)
+), wall_times AS (
+    SELECT message_id, max(coalesce(dated, timed)) FILTER (row_no = 4 AND col_no = 5) AS wall,
+           max(dated::DATE) FILTER (row_no = 12 AND col_no = 2) AS goods_received_date
+    FROM workbooks LEFT JOIN readings USING (message_id) GROUP BY ALL
+)
+SELECT message_id,
+       timezone('UTC', wall - to_hours(if(wall >= march - dayofweek(march)::INT + INTERVAL 3 HOUR
+                                          AND wall < october - dayofweek(october)::INT + INTERVAL 3 HOUR, 2, 1))) AS reported_at,
+       goods_received_date
+FROM (SELECT *, make_date(year(wall), 3, 31) AS march, make_date(year(wall), 10, 31) AS october FROM wall_times)
