@@ -26,8 +26,8 @@ def in_column(row: Column, letters: str) -> Column:
     """The cell of a row in a column such as "D"; null beyond the row's end."""
     if not re.fullmatch("[A-Z]+", letters):
         raise ValueError(f"{letters!r} is not a spreadsheet column")
-    number = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
-    return F.get(row, number - 1)
+    position = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    return F.get(row, position - 1)
 
 
 def at(grid: Column | str, address: str) -> Column:
@@ -38,28 +38,24 @@ def at(grid: Column | str, address: str) -> Column:
     return in_column(F.get(grid, int(match[2]) - 1), match[1])
 
 
-def clean(cell: Column) -> Column:
-    """A cell with both readings filled in: numbers as text, and numeric text as a number.
+def text(cell: Column) -> Column:
+    """A cell as stripped text; null if blank or a date. Spreadsheets turn SKUs into numbers, so those count."""
+    kind = cell["kind"]
+    return F.when(kind == "text", non_empty(strip(cell["text"]))).when(kind == "number", plain_decimal(cell["number"]))
 
-    Clerks type quantities as text and spreadsheets turn SKUs into numbers, so the kind says little.
-    """
-    kind, text, number = cell["kind"], strip(cell["text"]), cell["number"]
-    is_text = kind == "text"
-    return F.struct(
-        kind.alias("kind"),
-        F.when(is_text, non_empty(text)).when(kind == "number", plain_decimal(number)).alias("text"),
-        F.when(is_text, parse_number(text)).when(kind.isin("number", "date"), number).alias("number"),
-    )
 
-
-def clean_grid(grid: Column | str) -> Column:
-    """A grid with every cell cleaned."""
-    return F.transform(grid, lambda row: F.transform(row, clean))
+def number(cell: Column) -> Column:
+    """A cell's number or date serial. Clerks type quantities as text, so that counts."""
+    return F.when(cell["kind"].isin("number", "date"), cell["number"]).otherwise(parse_number(_typed_text(cell)))
 
 
 def integer(cell: Column) -> Column:
-    """A clean cell's number, cut toward zero."""
-    return truncate(cell["number"])
+    """A cell's number, cut toward zero."""
+    return truncate(number(cell))
+
+
+def _typed_text(cell: Column) -> Column:
+    return F.when(cell["kind"] == "text", strip(cell["text"]))
 
 
 def _serial_ticks(cell: Column, date_mode: Column, ticks_per_day: int) -> Column:
@@ -72,21 +68,20 @@ def _serial_ticks(cell: Column, date_mode: Column, ticks_per_day: int) -> Column
 
 
 def timestamp(cell: Column, date_mode: Column, zone: str) -> Column:
-    """A clean cell's wall time in a zone as an instant: a date cell, or German or ISO text."""
+    """A cell's wall time in a zone as an instant: a date cell, or German or ISO text."""
     wall_time = F.timestamp_millis(_serial_ticks(cell, date_mode, SECONDS_PER_DAY * 1000))
-    iso = F.regexp_replace(cell["text"], _GERMAN_DATE + r"\z", "$3-$2-$1T0:0:0")
+    iso = F.regexp_replace(_typed_text(cell), _GERMAN_DATE + r"\z", "$3-$2-$1T0:0:0")
     iso = F.regexp_replace(iso, f"{_GERMAN_DATE} {_CLOCK}", "$3-$2-$1T$4")
     typed = F.when(iso.rlike(_ISO_TIME), F.concat(iso, F.lit(f" {zone}"))).try_cast("timestamp_ltz")
     return F.coalesce(F.to_utc_timestamp(wall_time, zone), typed)
 
 
 def day(cell: Column, date_mode: Column) -> Column:
-    """A clean cell's calendar day: a date cell, or text such as 5.7.2026. Impossible dates are null."""
+    """A cell's calendar day: a date cell, or text such as 5.7.2026. Impossible dates are null."""
     per_day = SECONDS_PER_DAY * 1000
     serial = F.date_from_unix_date(F.floor(_serial_ticks(cell, date_mode, per_day) / per_day).cast("int"))
-    text, shape = cell["text"], _GERMAN_DATE + r"\z"
-    typed = F.when(text.rlike(shape), F.regexp_replace(text, shape, "$3-$2-$1")).try_cast("date")
-    return F.coalesce(serial, typed)
+    typed, shape = _typed_text(cell), _GERMAN_DATE + r"\z"
+    return F.coalesce(serial, F.when(typed.rlike(shape), F.regexp_replace(typed, shape, "$3-$2-$1")).try_cast("date"))
 
 
 def width(grid: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,12 +53,12 @@ def first_node(root: Column, payload: Column, wanted: NodeTest, pruned: NodeTest
         rest = F.slice(stack, 2, F.size(stack))
         return F.when(node.isNull() | wanted(node), stack).otherwise(F.concat(children, rest))
 
-    steps = F.array_repeat(F.lit(True), F.regexp_count(payload, F.lit(r"\{")))
-    return F.get(F.aggregate(steps, F.array(root), visit), 0)
+    braces = F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit("{")))
+    return F.get(F.aggregate(F.array_repeat(F.lit(True), braces), F.array(root), visit), 0)
 
 
 def decode_body(data: Column) -> Column:
     """Padded URL-safe base64 as bytes; null if the padding is wrong or any character is foreign."""
-    valid = (F.octet_length(data) % 4 == 0) & data.rlike(r"\A[\w-]*+={0,2}\z")
+    valid = (F.octet_length(data) % 4 == 0) & data.rlike(rf"\A[{ascii_letters}{digits}_-]*+={{0,2}}\z")
     standard = F.replace(F.replace(data, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
     return F.when(valid, F.unbase64(standard))

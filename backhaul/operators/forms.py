@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, FormLayout, Settings
 from backhaul.functions import cells
-from backhaul.functions.numbers import or_zero
+from backhaul.functions.numbers import or_zero, truncate
 from backhaul.functions.reasons import reason_note, reason_tokens
 from backhaul.functions.text import filled_lines, last_place_line, place_parts
 from backhaul.operators.relational import with_costly_column
@@ -17,71 +17,67 @@ def list_cells(workbooks: DataFrame) -> DataFrame:
     """One row per filled cell, with its position from 1 and its text, number and integer reading."""
     rows = workbooks.select("message_id", F.posexplode("grid").alias("row_index", "row"))
     placed = rows.select("message_id", "row_index", F.posexplode("row").alias("col_index", "cell"))
-    filled = placed.where(F.col("cell.kind").isin(*cells.FILLED_KINDS)).withColumn("cell", cells.clean(F.col("cell")))
-    return filled.select(
-        "message_id",
-        (F.col("row_index") + 1).alias("row_no"),
-        (F.col("col_index") + 1).alias("col_no"),
-        "cell.kind",
-        F.col("cell.text").alias("cell_text"),
-        F.col("cell.number").alias("cell_number"),
-        cells.integer(F.col("cell")).alias("cell_integer"),
+    cell = F.col("cell")
+    return (
+        placed.where(cell["kind"].isin(*cells.FILLED_KINDS))
+        .select(
+            "message_id",
+            (F.col("row_index") + 1).alias("row_no"),
+            (F.col("col_index") + 1).alias("col_no"),
+            "cell.kind",
+            cells.text(cell).alias("cell_text"),
+            cells.number(cell).alias("cell_number"),
+        )
+        .withColumn("cell_integer", truncate(F.col("cell_number")))
     )
 
 
-def with_clean_cells(workbooks: DataFrame) -> DataFrame:
-    """Add `cells`, the cleaned grid from which the header, the times and the items are read."""
-    return with_costly_column(workbooks, "cells", cells.clean_grid("grid"))
-
-
-def with_header(forms: DataFrame, layout: FormLayout = DEFAULTS.layout) -> DataFrame:
+def with_header(workbooks: DataFrame, layout: FormLayout = DEFAULTS.layout) -> DataFrame:
     """Add the texts and counts of the form's fixed cells."""
-
-    def text(address: str) -> Column:
-        return cells.at("cells", address)["text"]
-
-    return forms.withColumns(
-        {
-            "return_number": text(layout.return_number),
-            "sender_name": text(layout.sender_name),
-            "sender_lines": F.array_compact(F.array(*map(text, layout.address_lines))),
-            "reason_raw": text(layout.reason),
-            "order_reference_raw": text(layout.order_reference),
-            "processed_by": text(layout.clerk),
-            "package_count": cells.integer(cells.at("cells", layout.package_count)),
-            "summary_qty": cells.integer(cells.at("cells", layout.total_quantity)),
-        }
-    )
-
-
-def with_times(forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    fields = {
+        "return_number": layout.return_number,
+        "sender_name": layout.sender_name,
+        "reason_raw": layout.reason,
+        "order_reference_raw": layout.order_reference,
+        "processed_by": layout.clerk,
+    }
+    text_cells = F.array(*[cells.at("grid", address) for address in (*fields.values(), *layout.address_lines)])
+    header = {name: F.get("_texts", index) for index, name in enumerate(fields)} | {
+        "sender_lines": F.array_compact(F.slice("_texts", len(fields) + 1, len(layout.address_lines))),
+        "package_count": cells.integer(cells.at("grid", layout.package_count)),
+        "summary_qty": cells.integer(cells.at("grid", layout.total_quantity)),
+    }
+    return workbooks.withColumn("_texts", F.transform(text_cells, cells.text)).withColumns(header).drop("_texts")
+
+
+def with_times(workbooks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add reported_at, read on the warehouse's clock, and goods_received_date."""
     layout, date_mode = settings.layout, F.col("date_mode")
-    return forms.withColumns(
+    return workbooks.withColumns(
         {
-            "reported_at": cells.timestamp(cells.at("cells", layout.reported_at), date_mode, settings.warehouse_zone),
-            "goods_received_date": cells.day(cells.at("cells", layout.goods_date), date_mode),
+            "reported_at": cells.timestamp(cells.at("grid", layout.reported_at), date_mode, settings.warehouse_zone),
+            "goods_received_date": cells.day(cells.at("grid", layout.goods_date), date_mode),
         }
     )
 
 
-def with_items(forms: DataFrame, layout: FormLayout = DEFAULTS.layout) -> DataFrame:
+def with_items(workbooks: DataFrame, layout: FormLayout = DEFAULTS.layout) -> DataFrame:
     """Add `items`, the item table. It ends at the first row without description and SKU; footers follow."""
 
     def item(row: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).cast("bigint").alias("item_index"),
-            cells.in_column(row, layout.item_description)["text"].alias("description"),
-            cells.in_column(row, layout.item_sku)["text"].alias("sku_reported"),
-            cells.in_column(row, layout.item_bin)["text"].alias("storage_bin"),
+            cells.text(cells.in_column(row, layout.item_description)).alias("description"),
+            cells.text(cells.in_column(row, layout.item_sku)).alias("sku_reported"),
+            cells.text(cells.in_column(row, layout.item_bin)).alias("storage_bin"),
             cells.integer(cells.in_column(row, layout.item_quantity)).alias("quantity"),
-            cells.in_column(row, layout.item_condition)["text"].alias("condition_flag"),
+            cells.text(cells.in_column(row, layout.item_condition)).alias("condition_flag"),
         )
 
-    below_header = F.transform(F.slice("cells", layout.first_item_row, F.size("cells")), item)
+    below_header = F.transform(F.slice("grid", layout.first_item_row, F.array_size("grid")), item)
     blank = F.transform("items", lambda row: F.coalesce(row["description"], row["sku_reported"]).isNull())
     length = F.array_position(F.array_append(blank, True), True) - 1
-    return forms.withColumn("items", below_header).withColumn("items", F.slice("items", 1, length.cast("int")))
+    return workbooks.withColumn("items", below_header).withColumn("items", F.slice("items", 1, length.cast("int")))
 
 
 def with_quantity_check(forms: DataFrame) -> DataFrame:
@@ -110,21 +106,20 @@ def with_reasons(receipts: DataFrame) -> DataFrame:
 
 def with_audit_copy(workbooks: DataFrame) -> DataFrame:
     """Add row_count, col_count and cells_json, the raw grid for tracing parsing problems."""
-    sized = workbooks.withColumns({"row_count": F.size("grid"), "col_count": cells.width("grid")})
-    sized = with_costly_column(sized, "col_count", F.col("col_count"))
-    return sized.withColumn("cells_json", cells.grid_json("grid", F.col("col_count"), F.col("date_mode")))
+    sized = with_costly_column(workbooks, "col_count", cells.width("grid"))
+    copy = cells.grid_json("grid", F.col("col_count"), F.col("date_mode"))
+    return sized.withColumns({"row_count": F.array_size("grid"), "cells_json": copy})
 
 
 def parse_forms(workbooks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace each grid by everything a receipt stores about its form, with the items as a list."""
     return (
         workbooks.transform(with_audit_copy)
-        .transform(with_clean_cells)
         .transform(with_header, settings.layout)
         .transform(with_times, settings)
         .transform(with_items, settings.layout)
         .transform(with_quantity_check)
         .transform(with_place)
         .transform(with_reasons)
-        .drop("grid", "cells", "date_mode", "row_count", "col_count")
+        .drop("grid", "date_mode", "row_count", "col_count")
     )

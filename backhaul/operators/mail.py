@@ -13,7 +13,6 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.functions import mime
 from backhaul.functions.documents import is_complete_json, parse_json
 from backhaul.functions.numbers import entry_count
-from backhaul.functions.text import non_empty
 from backhaul.functions.times import from_epoch_millis, instant
 from backhaul.operators.relational import with_costly_column
 
@@ -28,60 +27,63 @@ def received_within(days: int, as_of: datetime) -> Column:
     return F.col("received_at") > instant(as_of - timedelta(days=days))
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add the `root` node of each message's MIME tree and its first `spreadsheet` node, if it has one.
+
+    A spreadsheet node without any body is a hollow template and is skipped with everything below it.
+    """
+
+    def is_spreadsheet(node: Column) -> Column:
+        return node["filename"].rlike(r"(?i)\.xlsx?\z")
+
+    def is_filled_spreadsheet(node: Column) -> Column:
+        return is_spreadsheet(node) & ((node["body"]["attachmentId"] != "") | (node["body"]["data"] != ""))
+
+    payload = F.col("payload")
+    rooted = with_costly_column(messages, "root", mime.root_node(payload))
+    first = mime.first_node(F.col("root"), payload, is_filled_spreadsheet, pruned=is_spreadsheet)
+    return with_costly_column(rooted, "spreadsheet", first)
+
+
 def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the warehouse's return notices and add their subject and received_at.
+    """The warehouse's return notices as parsed messages, with their subject and received_at.
 
     A notice has the right sender, the subject phrase and some attachment. Mail without a usable time
-    counts as received at the epoch.
+    counts as received at the epoch. Filters on that time apply before any payload is parsed.
     """
-    root = F.col("_root")
+    root = F.col("root")
     subject = mime.header(root, "Subject")
-    attachment = mime.first_node(root, F.col("payload"), lambda node: node["filename"] != "")
+    any_attachment = mime.first_node(root, F.col("payload"), lambda node: node["filename"] != "")
     sent = from_epoch_millis(F.col("internal_date").try_cast("bigint"))
     return (
-        with_costly_column(messages, "_root", mime.root_node(F.col("payload")))
+        parse_messages(messages)
         .where(
             (mime.mailbox_address(mime.header(root, "From")) == settings.notice_sender.lower())
             & F.lower(subject).contains(settings.notice_subject.lower())
-            & (attachment["filename"] != "").eqNullSafe(True)
+            & F.coalesce("spreadsheet", any_attachment).isNotNull()
         )
         .withColumns({"subject": subject, "received_at": F.coalesce(sent, instant(datetime.fromtimestamp(0, UTC)))})
-        .drop("_root")
     )
 
 
-def extract_spreadsheets(messages: DataFrame) -> DataFrame:
-    """Replace payload and attachments by the first spreadsheet's file_name, content and an outcome.
+def extract_spreadsheets(parsed: DataFrame) -> DataFrame:
+    """Replace the bodies of parsed messages by their spreadsheet's file_name, content and an outcome.
 
-    The outcome is ok, no_spreadsheet, body_missing or bad_base64; content is null unless it is ok. A
-    spreadsheet node without any body is a hollow template and is skipped with everything below it.
+    The outcome is ok, no_spreadsheet, body_missing or bad_base64; content is null unless it is ok.
     """
-
-    def is_spreadsheet(node: Column) -> Column:
-        return node["filename"].rlike(r"(?i)\.xlsx?\z")
-
-    def has_body(node: Column) -> Column:
-        return (node["body"]["attachmentId"] != "") | (node["body"]["data"] != "")
-
-    payload = F.col("payload")
-    part = mime.first_node(
-        mime.root_node(payload), payload, lambda node: is_spreadsheet(node) & has_body(node), pruned=is_spreadsheet
-    )
-    attachment_id = F.col("_part.body.attachmentId")
+    attachment_id = F.col("spreadsheet.body.attachmentId")
     fetched = F.get(F.filter("attachments", lambda entry: entry["attachment_id"] == attachment_id), 0)["data"]
+    data = F.when(attachment_id != "", fetched).otherwise(F.col("spreadsheet.body.data"))
     outcome = (
-        F.when(F.isnull("_part"), "no_spreadsheet")
-        .when(F.isnull("_data"), "body_missing")
-        .when(F.isnull("content"), "bad_base64")
-        .otherwise("ok")
-    )
-    encoded = with_costly_column(messages, "_part", part).withColumn(
-        "_data", F.when(attachment_id != "", fetched).otherwise(F.col("_part.body.data"))
+        F.when(F.isnotnull("content"), "ok")
+        .when(F.isnull("spreadsheet"), "no_spreadsheet")
+        .when(data.isNull(), "body_missing")
+        .otherwise("bad_base64")
     )
     return (
-        with_costly_column(encoded, "content", mime.decode_body(F.col("_data")))
-        .withColumns({"file_name": F.col("_part.filename"), "outcome": outcome})
-        .drop("payload", "attachments", "_part", "_data")
+        with_costly_column(parsed, "content", mime.decode_body(data))
+        .withColumns({"file_name": F.col("spreadsheet.filename"), "outcome": outcome})
+        .drop("payload", "attachments", "root", "spreadsheet")
     )
 
 
@@ -115,16 +117,16 @@ def open_workbooks(files: DataFrame, decoder: WorkbookDecoder | None = None) ->
 
 
 def attached_workbooks(
-    messages: DataFrame, settings: Settings = DEFAULTS, decoder: WorkbookDecoder | None = None
+    parsed: DataFrame, settings: Settings = DEFAULTS, decoder: WorkbookDecoder | None = None
 ) -> DataFrame:
-    """Each message with its opened workbook and receipt_id, or with the reason why it has none.
+    """Each parsed message with its opened workbook and receipt_id, or with the reason why it has none.
 
     Adds the outcome unreadable to those of `extract_spreadsheets`. The receipt id comes from the file
     name, which is what stays the same when the warehouse sends a form again.
     """
-    opened = open_workbooks(extract_spreadsheets(messages), decoder)
+    opened = open_workbooks(extract_spreadsheets(parsed), decoder)
     decoded, readable = F.col("outcome") == "ok", F.isnull("error")
-    stem = F.regexp_replace(non_empty("file_name"), r"\.[^.]*\z", "")
+    stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
     return opened.withColumns(
         {
             "receipt_id": F.when(readable, F.concat(F.lit(f"{settings.source_system}|"), stem)),
@@ -138,7 +140,7 @@ def readable_workbooks(
     messages: DataFrame, settings: Settings = DEFAULTS, decoder: WorkbookDecoder | None = None
 ) -> DataFrame:
     """One row per distinct message whose workbook can be read, whoever sent it."""
-    workbooks = attached_workbooks(messages, settings, decoder).where("error IS NULL")
+    workbooks = attached_workbooks(parse_messages(messages), settings, decoder).where("error IS NULL")
     return workbooks.select("message_id", "receipt_id", "file_name", "date_mode", "grid").dropDuplicates(["message_id"])
 
 

@@ -18,7 +18,7 @@ from backhaul.operators.forms import parse_forms
 from backhaul.operators.reasons import merge_reasons, reason_statistics
 from backhaul.operators.relational import first_per_key
 from backhaul.plans.result import JobResult, figures, report, tally
-from backhaul.runtime import materialize, side_by_side
+from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 
@@ -84,9 +84,8 @@ def take_unseen(
 
     Both are pinned before the first write; evaluated later, the new receipts would count as stored.
     """
-    unseen = materialize(intake.unseen_notices(notices, warehouse.read(tables.RECEIPTS)))
-    forms = parse_forms(unseen.where("outcome = 'ok'").drop("outcome", "error"), settings)
-    return materialize(forms), intake.rejected_notices(unseen, as_of)
+    unseen = stage(parse_forms(intake.unseen_notices(notices, warehouse.read(tables.RECEIPTS)), settings))
+    return unseen.where("outcome = 'ok'").drop("outcome", "error"), intake.rejected_notices(unseen, as_of)
 
 
 def store_items_and_cases(

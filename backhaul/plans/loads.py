@@ -17,7 +17,7 @@ from backhaul.sources.warehouse import Warehouse
 
 def load_workbook_folder(warehouse: Warehouse, folder: str, decoder: WorkbookDecoder | None = None) -> JobResult:
     """Store the first sheet of every workbook in a folder. The result's `changes` describe each file."""
-    files = materialize(read_workbook_folder(warehouse.spark, folder, decoder))
+    files = read_workbook_folder(warehouse.spark, folder, decoder)
     grids, rejected, counts = _store(
         warehouse,
         (tables.WORKBOOK_GRIDS, files.where("error IS NULL")),

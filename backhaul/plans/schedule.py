@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from backhaul.config import DEFAULTS, Settings
+from backhaul.operators.mail import WorkbookDecoder
 from backhaul.plans.enrichment import run_enrichment
 from backhaul.plans.ingest import run_ingest
 from backhaul.plans.master_data import run_master_data
@@ -20,7 +21,13 @@ JOBS = ("master_data", "ingest", "enrichment", "tickets", "refunds")
 
 
 def run_day(
-    warehouse: Warehouse, landing: str, as_of: datetime, settings: Settings = DEFAULTS, *, start_at: str = JOBS[0]
+    warehouse: Warehouse,
+    landing: str,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    *,
+    start_at: str = JOBS[0],
+    decoder: WorkbookDecoder | None = None,
 ) -> list[JobResult]:
     """Run the jobs over the responses landed in a folder.
 
@@ -32,7 +39,7 @@ def run_day(
 
     steps = {
         "master_data": lambda: run_master_data(warehouse, landed(tables.FEED_PAGES), as_of),
-        "ingest": lambda: run_ingest(warehouse, landed(tables.MAIL_MESSAGES), as_of, settings),
+        "ingest": lambda: run_ingest(warehouse, landed(tables.MAIL_MESSAGES), as_of, settings, decoder=decoder),
         "enrichment": lambda: run_enrichment(warehouse, landed(tables.ORDER_RESPONSES), as_of, settings),
         "tickets": lambda: run_tickets(
             warehouse, landed(tables.HELPDESK_TICKETS), landed(tables.FEED_PAGES), as_of, settings

@@ -34,7 +34,7 @@ def mail_search(
 def mail_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's first spreadsheet with its size and checksum, or why it has none."""
     return (
-        mail.extract_spreadsheets(MAIL_MESSAGES.read(spark, data_dir))
+        mail.extract_spreadsheets(mail.parse_messages(MAIL_MESSAGES.read(spark, data_dir)))
         .select(
             "message_id",
             "outcome",
@@ -48,12 +48,12 @@ def mail_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every attached workbook's first sheet, as text, number and integer."""
-    return forms.list_cells(mail.readable_workbooks(MAIL_MESSAGES.read(spark, data_dir)))
+    return forms.list_cells(_workbooks(spark, data_dir))
 
 
 def receipt_headers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The header of each form, with its reported total checked against its items."""
-    headers = forms.with_header(_clean_forms(spark, data_dir, settings), settings.layout)
+    headers = forms.with_header(_workbooks(spark, data_dir, settings), settings.layout)
     return forms.with_quantity_check(forms.with_items(headers, settings.layout)).select(
         "message_id",
         "receipt_id",
@@ -71,25 +71,25 @@ def receipt_headers(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def receipt_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each form was reported, and the day its goods came in."""
-    timed = forms.with_times(_clean_forms(spark, data_dir, settings), settings)
+    timed = forms.with_times(_workbooks(spark, data_dir, settings), settings)
     return timed.select("message_id", "reported_at", "goods_received_date")
 
 
 def receipt_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The item lines of each form."""
-    listed = forms.with_items(_clean_forms(spark, data_dir, settings), settings.layout)
+    listed = forms.with_items(_workbooks(spark, data_dir, settings), settings.layout)
     return listed.select("message_id", F.inline_outer("items")).where("item_index IS NOT NULL")
 
 
 def receipt_audit_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form's whole grid as JSON, for tracing parsing problems."""
-    copies = forms.with_audit_copy(mail.readable_workbooks(MAIL_MESSAGES.read(spark, data_dir)))
+    copies = forms.with_audit_copy(_workbooks(spark, data_dir))
     return copies.select("message_id", "row_count", "col_count", "cells_json")
 
 
 def channel_classification(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales channel, shipment number and shop order name that each form's order reference implies."""
-    headers = forms.with_header(_clean_forms(spark, data_dir, settings), settings.layout)
+    headers = forms.with_header(_workbooks(spark, data_dir, settings), settings.layout)
     return intake.with_channel(headers, settings).select(
         "message_id", "channel", "order_reference", "shipment_no", "order_name"
     )
@@ -234,8 +234,8 @@ def receipt_ingest_dry_run(
     )
 
 
-def _clean_forms(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return forms.with_clean_cells(mail.readable_workbooks(MAIL_MESSAGES.read(spark, data_dir), settings))
+def _workbooks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return mail.readable_workbooks(MAIL_MESSAGES.read(spark, data_dir), settings)
 
 
 def _added(stored: DataFrame, result: JobResult) -> DataFrame:

@@ -1,4 +1,4 @@
--- Berlin's summer time runs from 03:00 on the last Sunday of March to 03:00 on the last Sunday of October.
+-- Berlin skips or repeats the hour from 02:00, so that hour takes the offset of the one before.
 -- uses: workbooks, raw_cells, workbook_cells
 WITH readings AS (
     SELECT message_id, row_no, col_no, cell_text,
@@ -12,8 +12,5 @@ WITH readings AS (
            max(dated::DATE) FILTER (row_no = 12 AND col_no = 2) AS goods_received_date
     FROM workbooks LEFT JOIN readings USING (message_id) GROUP BY ALL
 )
-SELECT message_id,
-       timezone('UTC', wall - to_hours(if(wall >= march - dayofweek(march)::INT + INTERVAL 3 HOUR
-                                          AND wall < october - dayofweek(october)::INT + INTERVAL 3 HOUR, 2, 1))) AS reported_at,
-       goods_received_date
-FROM (SELECT *, make_date(year(wall), 3, 31) AS march, make_date(year(wall), 10, 31) AS october FROM wall_times)
+SELECT message_id, timezone('Europe/Berlin', wall - lead) + lead AS reported_at, goods_received_date
+FROM (SELECT *, to_hours(if(hour(wall) = 2, 1, 0)) AS lead FROM wall_times)

@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -66,8 +67,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in the shared checkpoint folder.
 
-    Loops use this instead of `materialize`: a checkpoint inherits its plan's size estimate, which
-    multiplies with every join, whereas a table has a true size.
+    This costs more than `materialize`, and pays where readers need only some of the columns or the true
+    size. A checkpoint inherits its plan's size estimate, which in a loop multiplies with every join.
     """
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)

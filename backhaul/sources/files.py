@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions.documents import is_complete_json
 from backhaul.operators.mail import WorkbookDecoder, open_workbooks
 from backhaul.operators.relational import with_costly_column
+from backhaul.runtime import materialize
 from backhaul.sources.tables import ORDER_RESPONSES
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, decoder: WorkbookDecoder | None = None) -> DataFrame:
-    """One row per file in a folder and its subfolders: file_name, size_bytes, and the grid or an error."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    name = F.substring_index("path", "/", -1).alias("file_name")
-    return open_workbooks(files.select(name, F.col("length").alias("size_bytes"), "content"), decoder)
+    """One row per file in a folder and its subfolders: file_name, size_bytes, and the grid or an error.
+
+    The many small files are decoded once, into a checkpoint with partitions of ordinary size.
+    """
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = scan.select(_plain_path("_metadata.file_path"), F.col("length").alias("size_bytes"), "content")
+    opened = materialize(open_workbooks(files.hint("rebalance"), decoder))
+    if opened.count() < len(scan._jdf.inputFiles()):
+        opened = opened.unionByName(_empty_files(scan, opened), allowMissingColumns=True)
+    return opened.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +40,15 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     corrupt = F.expr("response.response_id IS NULL OR response.mismatch IS NOT NULL")
     return parsed.select("file_name", F.when(corrupt, text).alias("corrupt_line"), "response.*").drop("mismatch")
+
+
+def _empty_files(scan: DataFrame, opened: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists for a scan but leaves out of its rows."""
+    listed = scan.sparkSession.createDataFrame(scan.inputFiles(), "string").select(_plain_path("value"))
+    unread = listed.join(opened, "path", "left_anti")
+    return unread.selectExpr("path", "0L AS size_bytes", "'the file is empty' AS error")
+
+
+def _plain_path(uri: str) -> Column:
+    without_scheme = F.regexp_replace(uri, r"\A[^:/]+:/+", "/")
+    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B"))).alias("path")
