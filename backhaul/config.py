@@ -115,8 +115,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not self.roster or len(set(self.roster)) != len(self.roster):
             raise ValueError("the roster needs at least one member and no name twice")
-        if self.alert_window_seconds > self.incident_quiet_seconds:
-            raise ValueError("an alert window must not be longer than the quiet time that ends an incident")
+        if 86_400 % self.alert_window_seconds or self.alert_window_seconds > self.incident_quiet_seconds:
+            raise ValueError("alert windows must divide a day and fit into the quiet time that ends an incident")
 
     @property
     def shops(self) -> list[str]:

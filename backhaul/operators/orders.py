@@ -29,6 +29,22 @@ TOTALS = {
     "refunded": "totalRefundedSet",
 }
 
+_ORDER_FIELDS = {
+    "order_gid": "id",
+    "order_created_at": "createdAt",
+    "email": "email",
+    "default_email": "customer.defaultEmailAddress.emailAddress",
+    "financial_status": "displayFinancialStatus",
+    "fulfillment_status": "displayFulfillmentStatus",
+    **{name: f"{source}.shopMoney.amount" for name, source in TOTALS.items()},
+    "customer_gid": "customer.id",
+    "first_name": "customer.firstName",
+    "last_name": "customer.lastName",
+    "shipping_address": "shippingAddress",
+    "line_items": "lineItems",
+    "fulfillments": "fulfillments",
+}
+
 
 def look_up_orders(responses: DataFrame) -> DataFrame:
     """One row per shop and requested name, from the latest response, with the order's header.
@@ -37,37 +53,30 @@ def look_up_orders(responses: DataFrame) -> DataFrame:
     is error for a failed search and else not_found; then the order's columns are null. Each field is
     picked from its own list, which lets Spark read only the nested columns that a caller uses.
     """
-    names, wanted = F.col("body.orders.edges.node.name"), F.col("requested_name")
-    hits = entry_count(F.filter(names, lambda name: name == wanted))
+    listed = responses.selectExpr(
+        *ORDER_KEY,
+        "fetched_at",
+        "response_id",
+        "fetch_error",
+        "body.orders.edges.node.name AS names",
+        *[f"body.orders.edges.node.{path} AS {name}" for name, path in _ORDER_FIELDS.items()],
+    )
+    wanted = F.col("requested_name")
+    hits = entry_count(F.filter("names", lambda name: name == wanted))
     outcome = F.when(F.isnotnull("fetch_error"), "error").when(hits == 1, "ok").otherwise("not_found")
-    position = F.when(F.col("outcome") == "ok", F.array_position(names, wanted) - 1).cast("int")
-
-    def field(path: str) -> Column:
-        return F.get(f"body.orders.edges.node.{path}", "position")
-
+    position = F.when(F.col("outcome") == "ok", F.array_position("names", wanted) - 1).cast("int")
     orders = (
-        responses.withColumn("outcome", outcome)
+        listed.withColumn("outcome", outcome)
         .withColumn("position", position)
-        .select(
-            *ORDER_KEY,
-            "fetched_at",
-            "response_id",
-            "outcome",
-            field("id").alias("order_gid"),
-            field("createdAt").alias("order_created_at"),
-            F.coalesce(non_empty(field("email")), field("customer.defaultEmailAddress.emailAddress")).alias(
-                "customer_email"
-            ),
-            field("displayFinancialStatus").alias("financial_status"),
-            field("displayFulfillmentStatus").alias("fulfillment_status"),
-            *[field(f"{source}.shopMoney.amount").try_cast(MONEY).alias(name) for name, source in TOTALS.items()],
-            field("customer.id").alias("customer_gid"),
-            field("customer.firstName").alias("first_name"),
-            field("customer.lastName").alias("last_name"),
-            field("shippingAddress").alias("shipping_address"),
-            field("lineItems")["edges"]["node"].alias("line_items"),
-            field("fulfillments").alias("fulfillments"),
+        .withColumns({name: F.expr(f"get({name}, position)") for name in _ORDER_FIELDS})
+        .withColumns(
+            {
+                "customer_email": F.coalesce(non_empty("email"), "default_email"),
+                "line_items": F.col("line_items.edges.node"),
+                **{name: F.col(name).try_cast(MONEY) for name in TOTALS},
+            }
         )
+        .drop("fetch_error", "names", "position", "email", "default_email")
     )
     return first_per_key(orders, ORDER_KEY, [F.desc("fetched_at"), F.desc("response_id")])
 
