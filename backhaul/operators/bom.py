@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backhaul.functions.numbers import truncate
 from backhaul.functions.text import non_empty
 from backhaul.operators.relational import first_per_key, lookup
-from backhaul.runtime import stage
+from backhaul.runtime import materialize, stage
 
 CATALOG_SOURCE = "catalog"
 SET_TYPE = 2
@@ -69,10 +69,11 @@ def explode_sets(edges: DataFrame) -> DataFrame:
     too while they are small, which halves the remaining depth of long chains without letting a hub
     inside a cycle multiply rows. Unless only cycles are left, a pass finishes at least one set.
     """
-    direct = edges.where("amount > 0").groupBy(
-        F.col("parent_article_id").alias("set_id"), F.col("child_article_id").alias("part_id")
+    direct = materialize(
+        edges.where("amount > 0")
+        .groupBy(F.col("parent_article_id").alias("set_id"), F.col("child_article_id").alias("part_id"))
+        .agg(F.try_sum("amount").alias("units"), F.lit(1).alias("depth"))
     )
-    direct = direct.agg(F.try_sum("amount").alias("units"), F.lit(1).alias("depth"))
     sets = direct.select(F.col("set_id").alias("part_id"), F.lit(True).alias("is_set")).distinct()
     contents = stage(lookup(direct, sets, ["part_id"]).fillna({"is_set": False}))
 

@@ -48,16 +48,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` for each `node` of the edges (a, b) that is linked to another node.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): every node merges into its neighbour of lowest rank, with new ranks in each pass.
-    The graph shrinks by a constant factor on average, whatever its shape.
+    analysis", 2020): in each pass every node merges into its neighbour of highest rank, which shrinks
+    even a long chain by a constant factor. Hubs rank first, so that a star collapses at once.
     """
     merges = []
     edges = stage(_simple(edges))
     while not merges or not edges.isEmpty():
-        merge = _lowest_neighbours(edges, len(merges))
+        merge = materialize(_highest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
-            renamed = lookup(edges, merge.withColumnRenamed("node", end), [end], "inner")
+            renamed = lookup(edges, merge.withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("component", end)
         edges = stage(_simple(edges))
 
@@ -72,12 +72,9 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """The first pass ranks nodes by themselves, which collapses a star around its least node at once."""
-
-    def ranked(node: str) -> Column:
-        return F.struct((F.xxhash64(F.lit(seed), node) if seed else F.lit(0)).alias("rank"), F.col(node).alias("node"))
-
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return both_ways.groupBy("node").agg(lowest["node"].alias("component"))
+def _highest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Nodes rank by the magnitude of their degree, then by a hash. A node is its own neighbour."""
+    neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
+    rank = F.struct(F.floor(F.log2(F.count("*"))), F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+    ranked = lookup(neighbours, neighbours.groupBy("neighbour").agg(rank.alias("rank")), ["neighbour"])
+    return ranked.groupBy("node").agg(F.max("rank")["neighbour"].alias("component"))

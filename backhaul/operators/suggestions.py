@@ -83,7 +83,7 @@ def suggest_causes(mapping: DataFrame) -> DataFrame:
 def predict_ticket_types(tickets: DataFrame, trained_before: datetime) -> DataFrame:
     """A predicted_type for every current ticket but the typed ones created before a time, which train the model."""
     trains = (F.isnotnull("ticket_type") & (F.col("created_at") < instant(trained_before))).eqNullSafe(True)
-    tickets = tickets.withColumn("text", F.lower(F.coalesce("subject", F.lit(""))))
+    tickets = tickets.withColumn("text", F.concat_ws(" ", words(F.lower("subject"))))
     examples = tickets.where(trains).selectExpr("text", "ticket_type AS label")
     others = tickets.where(~trains)
     subjects = others.selectExpr("text", "CAST(NULL AS string) AS own_label").distinct()

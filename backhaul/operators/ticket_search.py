@@ -58,9 +58,9 @@ def search_tickets(cases: DataFrame, tickets: DataFrame, as_of: datetime, settin
     lookback = settings.ticket_lookback_days
     by_address, by_mention = ["email"], ["email", "mention"]
     any_ticket = _timeline(tickets, cases, by_address, lookback, "any")
+    any_ticket = any_ticket.join(_shortlists(tickets, settings.ticket_shortlist), by_address)
     naming = _timeline(_mentions(tickets, cases), cases, by_mention, lookback, "naming")
-    searched = lookup(lookup(cases, any_ticket, [*by_address, "day"]), naming, [*by_mention, "day"])
-    searched = lookup(searched, _shortlists(tickets, settings.ticket_shortlist), by_address)
+    searched = lookup(lookup(cases, naming, [*by_mention, "day"]), any_ticket, [*by_address, "day"])
 
     tiers = (
         (codes.TICKET_NAMED_EARLY, _best_early("naming")),
@@ -123,11 +123,13 @@ def link_patch(searched: DataFrame, as_of: datetime) -> DataFrame:
 def _searchable_tickets(tickets: DataFrame, cases: DataFrame) -> DataFrame:
     """The tickets of the cases' addresses, each as a struct that compares greater when it is preferred.
 
-    `shapes` holds a pattern for each first character and length among the address's order references.
-    There are few of those however many cases the address has.
+    They come with the `initials` and `lengths` of their address's order references, of which there are
+    few however many cases the address has.
     """
-    shape = F.format_string(r"(?s)(?=(\Q%s\E.{%d}))", F.left("mention", F.lit(1)), F.length("mention") - 1)
-    addresses = cases.groupBy("email").agg(F.collect_set(F.when(F.isnotnull("mention"), shape)).alias("shapes"))
+    addresses = cases.groupBy("email").agg(
+        F.collect_set(F.substring("mention", 1, 1)).alias("initials"),
+        F.collect_set(F.length("mention")).alias("lengths"),
+    )
     ticket = F.struct(
         "updated_at",
         F.bitwise_not("ticket_id").alias("tiebreak"),
@@ -139,29 +141,34 @@ def _searchable_tickets(tickets: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _mentions(tickets: DataFrame, cases: DataFrame) -> DataFrame:
-    """A row per ticket and order reference of its address that its subject contains.
+    """A row for each place at which a ticket's subject contains an order reference of its address.
 
-    Cutting out every piece of the subject with a fitting shape turns the substring test into an equi-join.
+    Cutting out every piece with a fitting initial and length turns the substring test into an equi-join.
     """
-    pieces = F.transform("shapes", lambda shape: F.regexp_extract_all("ticket.subject", shape, 1))
-    cut = tickets.select("email", "ticket", F.explode(F.array_distinct(F.flatten(pieces))).alias("mention"))
-    return lookup(cut, cases.select("email", "mention").distinct(), ["email", "mention"], "left_semi")
+    pieces = (
+        tickets.select("*", F.posexplode(F.split("ticket.subject", "")).alias("offset", "letter"))
+        .where("array_contains(initials, letter)")
+        .withColumn("length", F.explode("lengths"))
+        .selectExpr("email", "ticket", "substring(ticket.subject, offset + 1, length) AS mention")
+        .where("length(mention) = length")
+    )
+    return lookup(pieces, cases.select("email", "mention").distinct(), ["email", "mention"], "left_semi")
 
 
 def _timeline(tickets: DataFrame, cases: DataFrame, keys: Sequence[str], lookback_days: int, name: str) -> DataFrame:
     """For each key and day of the cases: the number of candidates, the best ticket, and the best created so far.
 
-    A ticket enters on the day it was created, an unknown day sorting first, and counts as a candidate up
-    to the last day whose search reaches back to its update. The window sees one row per calendar day.
+    A ticket enters on the day it was created, an unknown day sorting first, and is a candidate up to
+    the last day whose search reaches back to its update. The window sees one row per calendar day.
     """
-    created = tickets.select(*keys, utc_date("ticket.created_at").alias("day"), "ticket")
-    expiring = tickets.select(*keys, F.date_add("ticket.updated_on", lookback_days).alias("day"), F.lit(1).alias("ends"))
+    enters = (utc_date("ticket.created_at"), F.col("ticket"), F.lit(False))
+    ends = (F.date_add("ticket.updated_on", lookback_days), F.lit(None), F.lit(True))
+    events = tickets.select(*keys, F.stack(F.lit(2), *enters, *ends).alias("day", "ticket", "ends"))
     asked = cases.dropna(subset=list(keys)).select(*keys, "day", F.lit(True).alias("asked"))
     days = (
-        created.unionByName(expiring, allowMissingColumns=True)
-        .unionByName(asked, allowMissingColumns=True)
+        events.unionByName(asked, allowMissingColumns=True)
         .groupBy(*keys, "day")
-        .agg(F.max("ticket").alias("ticket"), F.count("ends").alias("ends"), F.bool_or("asked").alias("asked"))
+        .agg(F.max("ticket").alias("ticket"), F.count_if("ends").alias("ends"), F.bool_or("asked").alias("asked"))
     )
     whole = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -170,7 +177,7 @@ def _timeline(tickets: DataFrame, cases: DataFrame, keys: Sequence[str], lookbac
         F.max("ticket").over(whole).alias("best"),
         F.max("ticket").over(so_far).alias("best_so_far"),
     )
-    return days.withColumn(name, summary).where("asked").select(*keys, "day", name)
+    return days.withColumn(name, summary).where(f"asked AND {name}.best IS NOT NULL").select(*keys, "day", name)
 
 
 def _shortlists(tickets: DataFrame, size: int) -> DataFrame:
