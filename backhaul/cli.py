@@ -20,7 +20,7 @@ from backhaul.plans.refunds import run_refunds
 from backhaul.plans.result import LOG, JobResult
 from backhaul.plans.tickets import run_tickets
 from backhaul.queries.index import named_queries
-from backhaul.runtime import build_session
+from backhaul.runtime import build_session, staging_scope
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 from backhaul.streaming.alerts import stream_job_logs
@@ -35,7 +35,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     LOG.setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with staging_scope(spark):
+        options.run(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     window = ingest.add_mutually_exclusive_group()
     window.add_argument("--days", type=int, help="look-back; the default depends on the mode")
     window.add_argument("--any-age", action="store_true", help="take notices of any age")
+    ingest.add_argument("--known-days", type=int, help="check only receipts with goods this recent for repeats")
 
     enrich = command("enrich", _enrich)
     enrich.add_argument("--retry", action="store_true", help="include cases whose lookup failed")
@@ -93,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (master_data, enrich, tickets, refunds):
         sub.add_argument("--dry-run", action="store_true", help="show changes without writing them")
-    for sub in (enrich, tickets, refunds):
+    for sub in (ingest, enrich, tickets, refunds):
         sub.add_argument("--limit", type=int, help="work on at most so many cases")
     for sub in (ingest, day, load_workbooks, stream):
         sub.add_argument("--decoder", type=pkgutil.resolve_name, help="such as backhaul.sources.xls:decode")
@@ -112,8 +115,17 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     settings, mode, days = options.settings, options.mode, options.days
     if days is None and not options.any_age:
         days = settings.live_days if mode is IngestMode.LIVE else settings.backfill_days
-    warehouse, messages = _warehouse(spark, options), tables.MAIL_MESSAGES.read(spark, options.landing)
-    result = run_ingest(warehouse, messages, options.as_of, settings, mode=mode, days=days, decoder=options.decoder)
+    result = run_ingest(
+        _warehouse(spark, options),
+        tables.MAIL_MESSAGES.read(spark, options.landing),
+        options.as_of,
+        settings,
+        mode=mode,
+        days=days,
+        known_days=options.known_days,
+        limit=options.limit,
+        decoder=options.decoder,
+    )
     _preview(result, mode is IngestMode.DRY_RUN)
 
 

@@ -21,7 +21,7 @@ def is_complete_json(text: Column, opener: str = "{") -> Column:
     """
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     complete = parse_json(envelope, "complete boolean")["complete"]
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith(opener) & complete, F.lit(False))
+    return F.coalesce(F.btrim(text, F.lit(" \t\r\n")).startswith(opener) & complete, F.lit(False))
 
 
 def json_integer(value: Column) -> Column:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from backhaul import codes
 from backhaul.functions.numbers import at_least_zero, or_zero
 from backhaul.operators.relational import first_per_key, lookup
-from backhaul.operators.skus import shop_skus
 
 
-def allocate_items(items: DataFrame, cases: DataFrame, mapping: DataFrame, components: DataFrame) -> DataFrame:
+def allocate_items(items: DataFrame, cases: DataFrame, shop_skus: DataFrame, components: DataFrame) -> DataFrame:
     """One row per item, with the order line it is refunded on and its refundable units.
 
     The warehouse counts single units while the shop sells packs, so a line's capacity is its open
@@ -20,8 +19,8 @@ def allocate_items(items: DataFrame, cases: DataFrame, mapping: DataFrame, compo
 
     The running total spans the lines of one form, which arrived as a single row and so is bounded.
     """
-    returned = items.select("receipt_id", "item_index", "sku_reported", at_least_zero("quantity").alias("received_units"))
-    named = lookup(returned, shop_skus(mapping), ["sku_reported"])
+    received = at_least_zero("quantity").alias("received_units")
+    named = lookup(items.select("receipt_id", "item_index", "sku_reported", received), shop_skus, ["sku_reported"])
     matched = named.join(_line_per_article(cases, components), ["receipt_id", "shop_sku"], "left")
 
     earlier_items = (

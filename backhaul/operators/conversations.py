@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.functions.numbers import MONEY
+from backhaul.operators.relational import lookup, number_rows
 
 STAFF_ROLES = ("agent", "assistant")
 CUSTOMER_ROLES = ("customer", "user")
@@ -24,6 +25,7 @@ NEGATION = r"\b(nicht|kein\w*|abgelehnt|not|no|never|cannot|unable|declined)\b|n
 REASSURANCE = r"\b(kein (problem|thema)|keine sorge|no (problem|worries))\b"
 ACCEPTANCE = r"\b(einverstanden|in ordnung|passt|ja|agreed|sounds good|that works|yes|okay|ok)\b"
 
+_MESSAGE_ORDER = ("turn", "role", "text")
 _NUMBER = r"\d++(?:[.,]\d{3})*+(?:[.,]\d{1,2})?"
 _EURO_AMOUNT = rf"(?i){_NUMBER}(?= ?(€|eur))|(?<=(€|eur) ?){_NUMBER}"
 _CLAUSE_BREAK = r"(?i)(?<=[.!?;])\s+|[\r\n]+|,? (aber|sondern|but) "
@@ -32,20 +34,23 @@ _CLAUSE_BREAK = r"(?i)(?<=[.!?;])\s+|[\r\n]+|,? (aber|sondern|but) "
 def transcripts(messages: DataFrame) -> DataFrame:
     """One row per ticket with its whole history as text.
 
-    A transcript is a single value, so it has to fit in a task. `agreements` has no such limit.
+    A transcript is a single value, so it has to fit in a task. `message_pages` has no such limit.
     """
-    nulls_last = [part for name in ("turn", "role", "text") for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    histories = messages.groupBy(F.col("conv_id").alias("ticket_id")).agg(
-        F.count("*").alias("message_count"), F.sort_array(F.collect_list(F.struct(*nulls_last))).alias("history")
-    )
-    lines = F.transform("history", lambda message: F.concat_ws("", message["role"], F.lit(": "), message["text"]))
-    return histories.select(
-        "ticket_id",
-        "message_count",
-        F.element_at("history", 1)["role"].alias("first_role"),
-        F.element_at("history", -1)["role"].alias("last_role"),
-        F.array_join(lines, "\n").alias("transcript"),
+    return _transcribe(messages.withColumnRenamed("conv_id", "ticket_id"), "ticket_id")
+
+
+def message_pages(messages: DataFrame, page_size: int = 50) -> DataFrame:
+    """Every ticket's whole history as pages of so many messages, numbered from 1.
+
+    Messages are numbered across partitions, so a ticket caught in a mail loop spreads over many tasks.
+    """
+    order = ["conv_id", *[F.asc_nulls_last(name) for name in _MESSAGE_ORDER]]
+    numbered = number_rows(messages, order, "place")
+    starts = numbered.groupBy("conv_id").agg(F.min("place").alias("start"))
+    paged = lookup(numbered, starts, ["conv_id"]).selectExpr(
+        "conv_id AS ticket_id", f"(place - start) div {page_size:d} + 1 AS page_no", *_MESSAGE_ORDER
     )
+    return _transcribe(paged, "ticket_id", "page_no")
 
 
 def agreements(
@@ -84,6 +89,21 @@ def agreements(
     )
 
 
+def _transcribe(messages: DataFrame, *keys: str) -> DataFrame:
+    nulls_last = [part for name in _MESSAGE_ORDER for part in (F.isnull(name).alias(f"no_{name}"), name)]
+    histories = messages.groupBy(*keys).agg(
+        F.count("*").alias("message_count"), F.sort_array(F.collect_list(F.struct(*nulls_last))).alias("history")
+    )
+    lines = F.transform("history", lambda message: F.concat_ws("", message["role"], F.lit(": "), message["text"]))
+    return histories.select(
+        *keys,
+        "message_count",
+        F.element_at("history", 1)["role"].alias("first_role"),
+        F.element_at("history", -1)["role"].alias("last_role"),
+        F.array_join(lines, "\n").alias("transcript"),
+    )
+
+
 def _last_words(messages: DataFrame, staff_roles: Sequence[str], customer_roles: Sequence[str]) -> DataFrame:
     """Per ticket and remedy: the last clause of staff and of the customer, and the customer's last consent."""
     clause, role = F.col("clause"), F.lower("role")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     return first_per_key(receipts, ["receipt_id"], [F.desc("ingested_at")])
 
 
+def recent_receipts(receipts: DataFrame, days: int, as_of: datetime) -> DataFrame:
+    """The receipts whose goods came in the last days, or on an unknown day."""
+    goods_date = F.col("goods_received_date")
+    return receipts.where(goods_date.isNull() | (goods_date >= (as_of - timedelta(days=days)).date()))
+
+
 def unseen_notices(notices: DataFrame, receipts: DataFrame) -> DataFrame:
     """The newest notice of each receipt that isn't stored, and each rejected notice once.
 

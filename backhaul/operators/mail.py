@@ -14,7 +14,7 @@ from backhaul.functions import mime
 from backhaul.functions.documents import is_complete_json, parse_json
 from backhaul.functions.numbers import entry_count
 from backhaul.functions.times import from_epoch_millis, instant
-from backhaul.operators.relational import with_costly_column
+from backhaul.operators.relational import spread, with_costly_column
 
 WORKBOOK = "date_mode int, sheets array<array<array<struct<kind: string, text: string, number: double>>>>"
 
@@ -40,7 +40,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         return is_spreadsheet(node) & ((node["body"]["attachmentId"] != "") | (node["body"]["data"] != ""))
 
     payload = F.col("payload")
-    rooted = with_costly_column(messages, "root", mime.root_node(payload))
+    rooted = with_costly_column(spread(messages, "message_id"), "root", mime.root_node(payload))
     first = mime.first_node(F.col("root"), payload, is_filled_spreadsheet, pruned=is_spreadsheet)
     return with_costly_column(rooted, "spreadsheet", first)
 

@@ -80,8 +80,9 @@ def claims(lines: DataFrame) -> DataFrame:
 
 def quote_requests(case_claims: DataFrame) -> DataFrame:
     """One row per quote that a case needs, of request_kind whole or pack."""
-    requests = "stack(2, 'whole', whole_key, whole_lines, 'pack', pack_key, 1L) AS (request_kind, request_key, line_count)"
-    return case_claims.selectExpr("*", requests).where("request_key IS NOT NULL")
+    both = F.expr("stack(2, 'whole', whole_key, whole_lines, 'pack', pack_key, 1L)")
+    requests = case_claims.select("*", both.alias("request_kind", "request_key", "line_count"))
+    return requests.where("request_key IS NOT NULL")
 
 
 def price_claims(case_claims: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_key", packed).join(table, "_key", how).drop("_key")
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan that would leave most cores idle, ahead of work that costs more than a shuffle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later filters use it.
 

@@ -54,14 +54,14 @@ def resolve_skus(items: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def merge_mapping(mapping: DataFrame, resolved: DataFrame, as_of: datetime) -> DataFrame:
-    """The mapping with fresh resolutions in place of its automatic rows. A manual row stays and blocks them."""
+def refresh_mapping(mapping: DataFrame, items: DataFrame, stock: DataFrame, as_of: datetime) -> DataFrame:
+    """The mapping with every reported SKU resolved anew. A manual row stays and blocks the resolution."""
     key = ["sku_reported"]
     is_manual = F.col("match_method").eqNullSafe(codes.MATCH_MANUAL)
     manual = mapping.where(is_manual)
-    untouched = lookup(mapping.where(~is_manual), resolved.select(*key).distinct(), key, "left_anti")
-    fresh = lookup(resolved, manual.select(*key).distinct(), key, "left_anti").withColumn("resolved_at", instant(as_of))
-    return manual.unionByName(untouched).unionByName(fresh)
+    unreported = lookup(mapping.where(~is_manual), reported_skus(items), key, "left_anti")
+    fresh = lookup(resolve_skus(items, stock), manual.select(*key).distinct(), key, "left_anti")
+    return manual.unionByName(unreported).unionByName(fresh.withColumn("resolved_at", instant(as_of)))
 
 
 def shop_skus(mapping: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from backhaul.operators import orders
 from backhaul.operators.quotes import quote_outcomes, with_comparison
 from backhaul.operators.relational import head_of_queue
 from backhaul.plans.result import JobResult, figures, report, tally
-from backhaul.runtime import materialize
+from backhaul.runtime import stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def run_enrichment(
     lookups = orders.with_lines(orders.look_up_orders(responses))
     if compare_with is not None:
         lookups = with_comparison(lookups, quote_outcomes(compare_with))
-    patch = materialize(orders.enrichment_patch(queue, orders.order_columns(lookups), as_of))
+    patch = stage(orders.enrichment_patch(queue, orders.order_columns(lookups), as_of))
 
     status = F.col("enrichment_status")
     counts = tally(

@@ -16,7 +16,7 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import intake, mail
 from backhaul.operators.forms import parse_forms
 from backhaul.operators.reasons import merge_reasons, reason_statistics
-from backhaul.operators.relational import first_per_key
+from backhaul.operators.relational import first_per_key, head_of_queue
 from backhaul.plans.result import JobResult, figures, report, tally
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
@@ -39,14 +39,25 @@ def run_ingest(
     *,
     mode: IngestMode = IngestMode.LIVE,
     days: int | None = None,
+    known_days: int | None = None,
+    limit: int | None = None,
     decoder: mail.WorkbookDecoder | None = None,
 ) -> JobResult:
-    """Ingest the notices among the messages: those of the last `days`, or of any age."""
+    """Ingest the notices among the messages: those of the last `days`, or of any age.
+
+    `limit` stores only the newest so many new receipts and leaves the others for the next run. With
+    `known_days`, only receipts whose goods came that recently, or on an unknown day, count as stored.
+    That skips old partitions, at the risk of ingesting an old form again when it is resent.
+    """
     notices = open_notices(messages, as_of, settings, days, decoder)
     if IngestMode(mode) is IngestMode.DRY_RUN:
-        return _inspect(notices, settings)
+        return _inspect(notices, settings, limit)
 
-    forms, rejected = take_unseen(warehouse, notices, as_of, settings)
+    known = warehouse.read(tables.RECEIPTS)
+    if known_days is not None:
+        known = intake.recent_receipts(known, known_days, as_of)
+    forms, rejected = take_unseen(notices, known, as_of, settings)
+    forms = head_of_queue(forms, intake.newest_first(), limit)
     counts = tally(_form_figures(forms), figures(rejected, errors=F.count("*")))
 
     def store_forms() -> None:
@@ -78,13 +89,13 @@ def open_notices(
 
 
 def take_unseen(
-    warehouse: Warehouse, notices: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
+    notices: DataFrame, receipts: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:
     """The parsed forms of new receipts and the rejected notices, from one pass over the mail.
 
     Both are pinned before the first write; evaluated later, the new receipts would count as stored.
     """
-    unseen = stage(parse_forms(intake.unseen_notices(notices, warehouse.read(tables.RECEIPTS)), settings))
+    unseen = stage(parse_forms(intake.unseen_notices(notices, receipts), settings))
     return unseen.where("outcome = 'ok'").drop("outcome", "error"), intake.rejected_notices(unseen, as_of)
 
 
@@ -119,9 +130,10 @@ def refresh_reasons(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None
     warehouse.replace_partitions(tables.REASON_MAPPING, merged)
 
 
-def _inspect(notices: DataFrame, settings: Settings) -> JobResult:
+def _inspect(notices: DataFrame, settings: Settings, limit: int | None) -> JobResult:
     notices = materialize(notices.dropDuplicates(["message_id"]))
     newest = first_per_key(notices.where("outcome = 'ok'"), ["receipt_id"], intake.newest_first())
+    newest = head_of_queue(newest, intake.newest_first(), limit)
     counts = tally(figures(notices, checked=F.count("*"), unreadable=F.count("error")))
     return report("ingest", counts, parse_forms(newest.drop("outcome", "error"), settings))
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions.numbers import or_zero
 from backhaul.functions.times import instant
 from backhaul.operators import bom, feeds, skus
 from backhaul.plans.result import LOG, JobResult, figures, one_row, report
-from backhaul.runtime import materialize, side_by_side
+from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 
@@ -23,9 +24,12 @@ _SNAPSHOTS = {
 
 
 class Catalogue(NamedTuple):
-    """What the allocation needs of the master data: the SKU mapping and the components of sets."""
+    """What the allocation needs of the master data: a shop SKU per reported SKU, and the components of sets.
 
-    mapping: DataFrame
+    Both are staged, so that Spark knows their true size before it decides whether to shuffle the items.
+    """
+
+    shop_skus: DataFrame
     components: DataFrame
 
 
@@ -40,7 +44,7 @@ def run_master_data(
 
     def stock_side() -> tuple[list[date], list[DataFrame]]:
         stock, rejected = load_snapshot(warehouse, pages, feeds.STOCK, dry_run)
-        mapping = refreshed_mapping(
+        mapping = skus.refresh_mapping(
             warehouse.read(tables.SKU_MAPPING), warehouse.read(tables.ITEMS), feeds.latest_snapshot(stock), as_of
         )
         if not dry_run:
@@ -96,11 +100,6 @@ def replace_catalogue_edges(warehouse: Warehouse, edges: DataFrame, as_of: datet
     warehouse.replace_partitions(tables.PACK_COMPONENTS, edges.withColumn("synced_at", instant(as_of)))
 
 
-def refreshed_mapping(mapping: DataFrame, items: DataFrame, stock: DataFrame, as_of: datetime) -> DataFrame:
-    """The SKU mapping after resolving every reported SKU against one day's stock."""
-    return skus.merge_mapping(mapping, materialize(skus.resolve_skus(items, stock)), as_of)
-
-
 def mapping_figures(mapping: DataFrame) -> DataFrame:
     """One row: the mapping_rows, and the unresolved_rows among them."""
     return figures(mapping, mapping_rows=F.count("*"), unresolved_rows=F.count_if(skus.needs_manual_mapping()))
@@ -109,8 +108,11 @@ def mapping_figures(mapping: DataFrame) -> DataFrame:
 def stored_catalogue(warehouse: Warehouse) -> Catalogue:
     """The catalogue as the last master data run left it."""
     products = feeds.latest_snapshot(warehouse.read(tables.PRODUCT_SNAPSHOT))
-    components = bom.components_by_sku(warehouse.read(tables.PACK_COMPONENTS), products)
-    return Catalogue(warehouse.read(tables.SKU_MAPPING), components)
+    return _staged_catalogue(
+        warehouse.spark,
+        lambda: warehouse.read(tables.SKU_MAPPING),
+        lambda: bom.components_by_sku(warehouse.read(tables.PACK_COMPONENTS), products),
+    )
 
 
 def fresh_components(feed_pages: DataFrame, sku: str | None = None) -> DataFrame:
@@ -123,15 +125,19 @@ def fresh_components(feed_pages: DataFrame, sku: str | None = None) -> DataFrame
 
 def fresh_catalogue(feed_pages: DataFrame, mapping: DataFrame, items: DataFrame, as_of: datetime) -> Catalogue:
     """The catalogue as a master data run would leave it now, without storing anything."""
-    return Catalogue(
-        *side_by_side(
-            feed_pages.sparkSession,
-            lambda: refreshed_mapping(mapping, items, feeds.current_stock(feed_pages), as_of),
-            lambda: materialize(fresh_components(feed_pages)),
-        )
+    return _staged_catalogue(
+        feed_pages.sparkSession,
+        lambda: skus.refresh_mapping(mapping, items, feeds.current_stock(feed_pages), as_of),
+        lambda: fresh_components(feed_pages),
     )
 
 
+def _staged_catalogue(
+    spark: SparkSession, mapping: Callable[[], DataFrame], components: Callable[[], DataFrame]
+) -> Catalogue:
+    return Catalogue(*side_by_side(spark, lambda: stage(skus.shop_skus(mapping())), lambda: stage(components())))
+
+
 def _stock_figures(stock: DataFrame) -> DataFrame:
     days = stock.groupBy("snapshot_date").agg(
         F.count("*").alias("size"), F.count_if(F.col("shop_sku") != "").alias("sold")

@@ -14,7 +14,7 @@ from backhaul.operators.allocation import allocate_items, summarize_cases
 from backhaul.operators.quotes import quote_outcomes
 from backhaul.plans.master_data import Catalogue, stored_catalogue
 from backhaul.plans.result import JobResult, figures, report, tally
-from backhaul.runtime import materialize, side_by_side
+from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def run_refunds(
     allocated = run_allocation(warehouse, catalogue, dry_run=dry_run)
     cases = refunds.due_cases(warehouse.read(tables.CASES), settings, reprice)
     due = refunds.first_cases(refunds.due_lines(allocated.changes, cases), limit)
-    priced = materialize(refunds.price_claims(refunds.claims(due), quote_outcomes(quotes)))
+    priced = stage(refunds.price_claims(refunds.claims(due), quote_outcomes(quotes)))
 
     status = F.col("status")
     if not dry_run:

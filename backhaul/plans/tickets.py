@@ -11,7 +11,7 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import ticket_search, tickets
 from backhaul.operators.relational import head_of_queue
 from backhaul.plans.result import JobResult, figures, report, tally
-from backhaul.runtime import materialize, side_by_side
+from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 
@@ -39,13 +39,13 @@ def run_tickets(
 
     def compare() -> DataFrame:
         watched = cases.where(F.lit(refresh))
-        return materialize(tickets.refresh_open_cases(watched, warehouse.read(tables.ACTIONS), current))
+        return stage(tickets.refresh_open_cases(watched, warehouse.read(tables.ACTIONS), current))
 
     def link() -> DataFrame:
         unsearched = ticket_search.cases_to_search(cases, warehouse.read(tables.RECEIPTS), retry)
         queue = head_of_queue(unsearched, ticket_search.latest_goods_first(), limit)
         searched = ticket_search.search_tickets(queue, current, as_of, settings)
-        return materialize(ticket_search.link_patch(searched, as_of))
+        return stage(ticket_search.link_patch(searched, as_of))
 
     compared, links = side_by_side(warehouse.spark, compare, link)
     counts = tally(

@@ -133,4 +133,4 @@ def master_data_sync(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def _fresh_mapping(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     stock = feeds.current_stock(FEED_PAGES.read(spark, data_dir))
-    return master_data.refreshed_mapping(SKU_MAPPING.read(spark, data_dir), ITEMS.read(spark, data_dir), stock, as_of)
+    return skus.refresh_mapping(SKU_MAPPING.read(spark, data_dir), ITEMS.read(spark, data_dir), stock, as_of)

@@ -34,6 +34,11 @@ def ticket_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.transcripts(CONVERSATIONS.read(spark, data_dir))
 
 
+def ticket_message_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's whole message history in pages of 50, for histories too long to show at once."""
+    return conversations.message_pages(CONVERSATIONS.read(spark, data_dir))
+
+
 def agreement_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ticket's messages say was requested, offered or agreed, with the sentence that says so."""
     return conversations.agreements(CONVERSATIONS.read(spark, data_dir))

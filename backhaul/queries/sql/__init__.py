@@ -1,7 +1,8 @@
 """What the queries compute, restated as plain DuckDB SQL so that tests can compare the two.
 
-NAME.sql holds one SELECT over the tables and over the other statements listed in its "-- uses:" line.
-The statements favour the obvious over the fast, and assume the default settings and run time.
+There is a folder per query module. NAME.sql holds one SELECT over the tables and over the statements
+listed in its "-- uses:" line. They favour the obvious over the fast, and assume the default
+settings and run time.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ _USES = "-- uses:"
 
 def statements(*more_folders: Path) -> dict[str, str]:
     """Every statement by name, made self-contained by a WITH clause of the ones it uses."""
-    files = [file for folder in (Path(__file__).parent, *more_folders) for file in sorted(folder.glob("*.sql"))]
+    files = [file for folder in (Path(__file__).parent, *more_folders) for file in sorted(folder.rglob("*.sql"))]
     texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
     uses = {name: _used_names(text) for name, text in texts.items()}
     needs: dict[str, dict[str, None]] = {}

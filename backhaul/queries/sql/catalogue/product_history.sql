@@ -5,7 +5,8 @@ WITH daily AS (
     QUALIFY article_id IS NOT NULL
         AND row_number() OVER (PARTITION BY article_id, snapshot_date ORDER BY page_no, entry_no) = 1
 ), marked AS (
-    SELECT *, lag(day_no) OVER days IS DISTINCT FROM day_no - 1 OR lag(tracked) OVER days IS DISTINCT FROM tracked AS starts
+    SELECT *, lag(day_no) OVER days IS DISTINCT FROM day_no - 1 OR lag(tracked) OVER days IS DISTINCT FROM tracked
+               AS starts
     FROM daily WINDOW days AS (PARTITION BY article_id ORDER BY day_no)
 )
 SELECT article_id, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day,

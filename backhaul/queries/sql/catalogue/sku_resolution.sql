@@ -16,7 +16,8 @@ WITH stock AS (
     UNION ALL BY NAME
     SELECT * EXCLUDE (hits), 'zero_padded' AS match_method FROM by_value WHERE hits = 1
     UNION ALL BY NAME
-    SELECT DISTINCT sku_reported, if(hits = 0, 'kein_treffer', 'mehrdeutig') AS match_method FROM by_value WHERE hits <> 1
+    SELECT DISTINCT sku_reported, if(hits = 0, 'kein_treffer', 'mehrdeutig') AS match_method FROM by_value
+    WHERE hits <> 1
 )
 SELECT *, if((SELECT count(*) FROM stock WHERE stock.ean = matched.ean) = 1, 'high', 'medium') AS match_confidence,
        match_method = 'mehrdeutig' AS is_ambiguous

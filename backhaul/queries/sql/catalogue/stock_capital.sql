@@ -8,4 +8,5 @@ WITH held AS (
            first(cost_price ORDER BY is_deactivated, article_id NULLS LAST, cost_price) AS cost_price
     FROM product_snapshot WHERE cost_price IS NOT NULL GROUP BY ALL
 )
-SELECT *, (units::HUGEINT * cost_price)::DECIMAL(38, 2) AS capital FROM held LEFT JOIN costs USING (price_date, shop_sku)
+SELECT *, (units::HUGEINT * cost_price)::DECIMAL(38, 2) AS capital
+FROM held LEFT JOIN costs USING (price_date, shop_sku)

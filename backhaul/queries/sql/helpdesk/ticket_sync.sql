@@ -8,7 +8,8 @@ SELECT receipt_id, if(decision = 'close', 'abgeschlossen', status) AS status, re
             ELSE c.ticket_updated_at END AS ticket_updated_at,
        if(searched, s.selection_reason, ticket_snapshot.selection_reason) AS selection_reason,
        if(searched, s.tickets_found, ticket_snapshot.tickets_found) AS tickets_found,
-       if(searched OR decision = 'close' OR refresh = 'updated', TIMESTAMPTZ '2026-11-01 00:00:00+00', c.updated_at) AS updated_at,
+       if(searched OR decision = 'close' OR refresh = 'updated', TIMESTAMPTZ '2026-11-01 00:00:00+00', c.updated_at)
+           AS updated_at,
        CASE WHEN searched THEN 'tickets' WHEN decision = 'close' THEN 'auto_ticket_geschlossen'
             WHEN refresh = 'updated' THEN 'tickets' ELSE updated_by END AS updated_by
 FROM return_cases c LEFT JOIN ticket_status_refresh r USING (receipt_id)

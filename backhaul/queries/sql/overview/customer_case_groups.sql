@@ -8,7 +8,8 @@ WITH RECURSIVE identifiers AS (
     SELECT receipt_id, receipt_id FROM return_cases
     UNION ALL
     SELECT i.receipt_id, min(offers.group_id)
-    FROM (SELECT identifier, min(group_id) AS group_id FROM labels JOIN identifiers USING (receipt_id) GROUP BY ALL) offers
+    FROM (SELECT identifier, min(group_id) AS group_id
+          FROM labels JOIN identifiers USING (receipt_id) GROUP BY ALL) offers
     JOIN identifiers i USING (identifier) JOIN recurring.labels held ON held.receipt_id = i.receipt_id
     WHERE offers.group_id < held.group_id GROUP BY ALL
 )

@@ -4,7 +4,8 @@ WITH names AS (
            concat_ws(' ', nullif(order_snapshot.first_name, ''), nullif(order_snapshot.last_name, '')) AS buyer
     FROM return_cases JOIN latest_receipts USING (receipt_id) WHERE order_snapshot IS NOT NULL
 ), word_sets AS (
-    SELECT *, [list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[^\pL\pN_]'), lambda word: length(word) > 1)
+    SELECT *, [list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[^\pL\pN_]'),
+               lambda word: length(word) > 1)
                FOR text IN [sender_name, buyer]] AS w
     FROM names
 )

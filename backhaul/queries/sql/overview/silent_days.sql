@@ -5,5 +5,6 @@ WITH active AS (
 ), silent AS (
     SELECT day, day - (row_number() OVER (ORDER BY day))::INT AS run FROM calendar ANTI JOIN active USING (day)
 )
-SELECT min(day) AS first_day, max(day) AS last_day, count(*) AS day_count, count(*) FILTER (isodow(day) <= 5) AS weekday_count
+SELECT min(day) AS first_day, max(day) AS last_day, count(*) AS day_count,
+       count(*) FILTER (isodow(day) <= 5) AS weekday_count
 FROM silent GROUP BY run

@@ -1,8 +1,10 @@
 -- uses: mime_nodes
 WITH headers AS (
     SELECT message_id,
-           list_filter(json_extract(node, '$.headers[*]'), lambda h: lower(h ->> 'name') = 'from')[-1] ->> 'value' AS sender,
-           list_filter(json_extract(node, '$.headers[*]'), lambda h: lower(h ->> 'name') = 'subject')[-1] ->> 'value' AS subject,
+           list_filter(json_extract(node, '$.headers[*]'), lambda h: lower(h ->> 'name') = 'from')[-1]
+               ->> 'value' AS sender,
+           list_filter(json_extract(node, '$.headers[*]'), lambda h: lower(h ->> 'name') = 'subject')[-1]
+               ->> 'value' AS subject,
            coalesce(regexp_extract_all(sender, '<([^<>]*)>', 1)[-1], sender) AS address
     FROM mime_nodes WHERE len(path) = 0
 )

@@ -1,7 +1,8 @@
 -- Every cell of the first sheets, with the day from which its workbook counts dates.
 -- uses: workbooks
 WITH sheet_rows AS (
-    SELECT message_id, date_mode, generate_subscripts(sheet, 1) AS row_no, json_extract(unnest(sheet), '$[*]') AS cells FROM workbooks
+    SELECT message_id, date_mode, generate_subscripts(sheet, 1) AS row_no, json_extract(unnest(sheet), '$[*]') AS cells
+    FROM workbooks
 )
 SELECT message_id, row_no::INT AS row_no, col_no::INT AS col_no,
        cell ->> 'kind' AS kind, cell ->> 'text' AS text, (cell ->> 'number')::DOUBLE AS number,

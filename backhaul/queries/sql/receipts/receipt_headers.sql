@@ -10,5 +10,6 @@ WITH headers AS (
            max(cell_integer) FILTER (row_no = 14 AND col_no = 5) AS summary_qty
     FROM workbooks LEFT JOIN workbook_cells USING (message_id) GROUP BY ALL
 )
-SELECT headers.*, coalesce(total, 0)::BIGINT AS items_qty_sum, coalesce(summary_qty = items_qty_sum, false) AS qty_check_ok
+SELECT headers.*, coalesce(total, 0)::BIGINT AS items_qty_sum,
+       coalesce(summary_qty = items_qty_sum, false) AS qty_check_ok
 FROM headers LEFT JOIN (SELECT message_id, sum(quantity) AS total FROM receipt_items GROUP BY ALL) USING (message_id)

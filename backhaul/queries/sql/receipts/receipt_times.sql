@@ -3,7 +3,8 @@
 WITH readings AS (
     SELECT message_id, row_no, col_no, cell_text,
            CASE WHEN kind = 'date' THEN day_zero + to_milliseconds(round(number * 86400000)::BIGINT)
-                WHEN regexp_full_match(cell_text, '\d\d?\.\d\d?\.\d{4}') THEN try_strptime(cell_text, '%d.%m.%Y') END AS dated,
+                WHEN regexp_full_match(cell_text, '\d\d?\.\d\d?\.\d{4}') THEN try_strptime(cell_text, '%d.%m.%Y')
+                    END AS dated,
            CASE WHEN regexp_full_match(cell_text, '(\d\d?\.\d\d?\.\d{4} |\d{4}-\d\d?-\d\d?T)\d\d?:\d\d?:\d\d?')
                 THEN try_strptime(cell_text, ['%d.%m.%Y %H:%M:%S', '%Y-%m-%dT%H:%M:%S']) END AS timed
     FROM raw_cells JOIN workbook_cells USING (message_id, row_no, col_no, kind)

@@ -6,7 +6,8 @@ WITH addresses AS (
     FROM latest_receipts
 ), places AS (
     SELECT *, list_filter(
-        [regexp_extract(line, '^([A-Z]{2})-(\d{4,6})[\s\v\x85\pZ]+(.+)$', ['country', 'code', 'city']) FOR line IN lines],
+        [regexp_extract(line, '^([A-Z]{2})-(\d{4,6})[\s\v\x85\pZ]+(.+)$', ['country', 'code', 'city'])
+            FOR line IN lines],
         lambda p: p.country <> '')[-1] AS place
     FROM addresses
 )

@@ -1,6 +1,7 @@
 WITH answers AS (
     SELECT *, body."order".suggestedRefund AS suggested,
-           coalesce(array_to_string(list_sort([e.lineItemId || ':' || e.quantity FOR e IN request]), ','), '') AS request_key,
+           coalesce(array_to_string(list_sort([e.lineItemId || ':' || e.quantity FOR e IN request]), ','), '')
+               AS request_key,
            CASE WHEN list_bool_or([e.message ILIKE '%cannot refund more items than were purchased%' FOR e IN errors])
                 THEN 'already_refunded'
                 WHEN len(errors) > 0 THEN 'failed' WHEN suggested IS NULL THEN 'empty' ELSE 'quoted' END AS outcome

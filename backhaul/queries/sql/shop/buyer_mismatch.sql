@@ -4,7 +4,8 @@ WITH names AS (
            concat_ws(' ', nullif(hit.customer.firstName, ''), nullif(hit.customer.lastName, '')) AS buyer
     FROM latest_lookups WHERE outcome = 'ok'
 ), word_sets AS (
-    SELECT *, [list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[^\pL\pN_]'), lambda word: length(word) > 1)
+    SELECT *, [list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[^\pL\pN_]'),
+               lambda word: length(word) > 1)
                FOR text IN [buyer, recipient, care_of]] AS w
     FROM names
 )

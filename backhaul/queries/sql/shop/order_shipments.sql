@@ -6,4 +6,5 @@ WITH fulfillments AS (
 )
 SELECT channel, requested_name, fulfillment_no, tracking_no, t.company AS carrier, t.number AS tracking_number,
        t.url AS tracking_url, f.displayStatus AS shipment_status, f.createdAt AS shipped_at
-FROM (SELECT *, generate_subscripts(f.trackingInfo, 1)::INT AS tracking_no, unnest(f.trackingInfo) AS t FROM fulfillments)
+FROM (SELECT *, generate_subscripts(f.trackingInfo, 1)::INT AS tracking_no, unnest(f.trackingInfo) AS t
+      FROM fulfillments)

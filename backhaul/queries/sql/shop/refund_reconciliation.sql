@@ -1,7 +1,8 @@
 -- The own sum is a fraction of whole cents over a common denominator, rounded half to even.
 -- uses: order_lookup, order_lines, quote_outcomes
 WITH kept AS (
-    SELECT *, coalesce(refundable_quantity, current_quantity) AS open, (coalesce(estimated_value, 0) * 100)::HUGEINT AS cents,
+    SELECT *, coalesce(refundable_quantity, current_quantity) AS open,
+           (coalesce(estimated_value, 0) * 100)::HUGEINT AS cents,
            if(quantity <> 0, quantity, open)::HUGEINT AS ordered
     FROM order_lines WHERE line_gid <> '' AND open > 0
 ), requests AS (

@@ -5,9 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +27,7 @@ SESSION_DEFAULTS = {
 }
 
 _checkpoint_setup = threading.Lock()
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,27 +36,35 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
+def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a location, and the location's absolute path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
 
-    Only a local session may leave it unset and gets a temporary folder: on a cluster, files on one
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder inside the shared one that `spark.checkpoint.dir` names.
+
+    Only a local session may leave that unset and gets a temporary folder: on a cluster, files on one
     machine's disk would be lost with that machine.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if root is None:
+        shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if shared:
+            if not (current or "").startswith(f"{file_system(spark, shared)[1]}/"):
+                context.setCheckpointDir(shared)
+        elif current is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="backhaul-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(root)
-    return root.rstrip("/")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="backhaul-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,19 +72,34 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives lost executors and stays the same when the tables it came from are rewritten.
     """
-    checkpoint_root(rows.sparkSession)
+    checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table in the shared checkpoint folder.
+    """Compute rows once into Parquet files in the checkpoint folder.
 
     This costs more than `materialize`, and pays where readers need only some of the columns or the true
-    size. A checkpoint inherits its plan's size estimate, which in a loop multiplies with every join.
+    size. A checkpoint inherits its plan's size estimate, which multiplies with every join.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.mode("errorifexists").parquet(folder)
+    _staged_in_scope.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `stage` creates inside the block when it ends, so that a stream doesn't pile them up."""
+    created: list[str] = []
+    outer = _staged_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in created:
+            files, path = file_system(spark, folder)
+            files.delete(path, True)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -81,5 +108,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     All steps have ended by the time the first failure is raised, so none is still writing.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

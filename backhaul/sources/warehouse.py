@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backhaul.operators.relational import patch_rows, replace_rows
-from backhaul.runtime import scratch_folder
+from backhaul.runtime import file_system, scratch_folder
 from backhaul.sources.tables import Table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -60,8 +60,12 @@ class Warehouse:
             _writer(table, _conform(table, rows)).mode("append").parquet(table.path(self.root))
 
     def append_new(self, table: Table, rows: DataFrame, key: str) -> None:
-        """Add the rows whose key is not stored yet, so that a replay adds nothing."""
-        self.append(table, rows.join(self.read(table).select(key), key, "left_anti"))
+        """Add the rows whose key is not stored yet, so that a replay adds nothing.
+
+        The table is first narrowed to the rows' keys, which spares it a shuffle when they are few.
+        """
+        known = self.read(table).join(rows, key, "left_semi")
+        self.append(table, rows.join(known, key, "left_anti"))
 
     def rebuild(self, table: Table, rows: DataFrame) -> None:
         """Replace an unpartitioned table that is derived from others and can be made again."""
@@ -143,7 +147,14 @@ class Warehouse:
 
     def _holds(self, table: Table) -> bool:
         path = table.path(self.root)
-        return self._exists(f"{path}/{table.partitioning.column}=*" if table.partitioning else path)
+        if table.partitioning is None:
+            return self._exists(path)
+        if self._exists(f"{path}/{table.partitioning.column}=*"):
+            return True
+        files, location = file_system(self.spark, path)
+        if files.isFile(location) or self._exists(f"{path}/[^_.]*"):
+            raise ValueError(f"{path} is not partitioned by {table.partitioning.column}; give its folder as the base")
+        return False
 
     def _in_base(self, table: Table) -> bool:
         return self.base is not None and self._exists(table.path(self.base))
@@ -152,8 +163,8 @@ class Warehouse:
         return not table.append_only and not self._holds(table) and self._in_base(table)
 
     def _exists(self, pattern: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        return bool(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path))
+        files, location = file_system(self.spark, pattern)
+        return bool(files.globStatus(location))
 
 
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
@@ -170,7 +181,7 @@ def _conform(table: Table, rows: DataFrame) -> DataFrame:
     return _with_partition(table, rows.to(table.schema))
 
 
-def _writer(table: Table, rows: DataFrame):
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     """A writer that merges small partitions into few files and splits large ones over many tasks."""
     if table.partitioning is None:
         return rows.write

@@ -12,9 +12,10 @@ from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import orders, tickets
 from backhaul.operators.mail import WorkbookDecoder
+from backhaul.operators.relational import lookup
 from backhaul.plans.ingest import run_ingest
 from backhaul.plans.tickets import record_closures
-from backhaul.runtime import materialize
+from backhaul.runtime import stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 from backhaul.streaming.feed import Clock, FileFeed, wall_clock
@@ -62,7 +63,7 @@ def apply_order_responses(
     cases = orders.shop_cases(warehouse.read(tables.CASES), settings)
     followed = cases.where("enrichment_status IS NULL OR order_version IS NOT NULL")
     columns = orders.order_columns(orders.with_lines(orders.look_up_orders(responses)))
-    patch = materialize(orders.enrichment_patch(followed, columns, as_of, newer_only=True))
+    patch = stage(orders.enrichment_patch(followed, columns, as_of, newer_only=True))
     warehouse.update(tables.CASES, "receipt_id", patch)
 
 
@@ -75,10 +76,11 @@ def apply_ticket_changes(
     staff see when the ticket is reopened, but it is closed only once.
     """
     changes = tickets.labelled_tickets(polls.where("updated_at IS NOT NULL"), feed_pages, settings)
-    linked = tickets.linked_cases(warehouse.read(tables.CASES), warehouse.read(tables.ACTIONS))
+    affected = lookup(warehouse.read(tables.CASES), polls.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
+    linked = tickets.linked_cases(affected, warehouse.read(tables.ACTIONS))
     is_open = F.col("status") != codes.CASE_CLOSED
     version = F.struct("ticket.updated_at", "ticket.fetched_at")
-    compared = materialize(
+    compared = stage(
         tickets.compare_with_tickets(linked.where(is_open | F.isnotnull("ticket_version")), changes)
         .where("ticket IS NOT NULL AND (ticket.updated_at < ticket_updated_at) IS NOT TRUE")
         .where(F.isnull("ticket_version") | (version > F.col("ticket_version")))

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from backhaul.runtime import staging_scope
 from backhaul.sources.tables import Table
 
 Clock = Callable[[], datetime]
@@ -41,6 +42,10 @@ class FileFeed:
 
     def start(self, rows: DataFrame, apply_batch: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand each batch of the streamed rows to a function."""
+
+        def run(batch: DataFrame, _batch_id: int) -> None:
+            with staging_scope(batch.sparkSession):
+                apply_batch(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
-        return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
+        return rows.writeStream.foreachBatch(run).option("checkpointLocation", self.progress).trigger(**trigger).start()

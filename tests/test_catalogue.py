@@ -95,7 +95,7 @@ def exploded_by_recursion(edges):
         if amount > 0:
             children.setdefault(parent, Counter())[child] += amount
     acyclic = set()
-    while ready := {s for s in children.keys() - acyclic if all(c in acyclic or c not in children for c in children[s])}:
+    while ready := {s for s in children.keys() - acyclic if children[s].keys() & children.keys() <= acyclic}:
         acyclic |= ready
 
     @cache
@@ -147,8 +147,9 @@ def test_manual_mappings_survive_and_block_fresh_ones():
         return {"sku_reported": sku, "match_method": method}
 
     stored = frame(SKU_MAPPING, entry("a", "manual"), entry("a", "old"), entry("b", None), *[entry("c", None)] * 2)
-    resolved = frame(SKU_MAPPING, entry("a", "exact"), entry("b", "exact")).drop("resolved_at")
-    assert rows(skus.merge_mapping(stored, resolved, NOW), "sku_reported", "match_method", "resolved_at") == [
+    items = frame(ITEMS, item("r", 1, "a"), item("r", 2, "b"))
+    stock = frame(STOCK_SNAPSHOT, {"article_no": "a"}, {"article_no": "b"})
+    assert rows(skus.refresh_mapping(stored, items, stock, NOW), "sku_reported", "match_method", "resolved_at") == [
         ("a", "manual", None),
         ("b", "exact", NOW),
         ("c", None, None),

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from backhaul.operators.conversations import agreements, transcripts
+from backhaul.operators.conversations import agreements, message_pages, transcripts
 from backhaul.sources.tables import CONVERSATIONS
 from tests.builders import by_key, frame, rows
 
@@ -35,7 +35,16 @@ def test_the_last_standing_remedy_is_extracted():
 
 
 def test_a_transcript_keeps_repeats_and_sorts_nulls_last():
-    messages = [(1, None, None, "z"), (1, 1, "user", None), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, "bot", "b")]
+    messages = [(1, None, None, "z"), (1, 1, "user", None), *[(1, 1, "user", "a")] * 2, (1, 0, "bot", "b")]
     assert rows(transcripts(frame(CONVERSATIONS, *messages))) == [
         (1, 5, "bot", None, "bot: b\nuser: a\nuser: a\nuser: \n: z")
     ]
+
+
+def test_the_pages_of_a_ticket_add_up_to_its_transcript():
+    turns = [(max(n % 4, 2), n % 7 or None, "user", f"text {n % 5}") for n in range(30)]
+    messages = frame(CONVERSATIONS, *turns)
+    pages = rows(message_pages(messages, page_size=10), "ticket_id", "page_no", "message_count", "transcript")
+    assert [page[:3] for page in pages] == [(2, 1, 10), (2, 2, 10), (2, 3, 3), (3, 1, 7)]
+    whole = by_key(transcripts(messages), "ticket_id", "transcript")
+    assert {key: "\n".join(page[3] for page in pages if page[0] == key) for key in whole} == whole

@@ -8,7 +8,7 @@ import pytest
 from backhaul import Warehouse
 from backhaul.plans.ingest import IngestMode, run_ingest
 from backhaul.sources.tables import CASES, ITEMS, MAIL_MESSAGES, REASON_MAPPING, RECEIPTS, REJECTED_NOTICES
-from tests.builders import NOW, ago, by_key, case, data_files, file_part, frame, item, message, notice, rows
+from tests.builders import NOW, ago, by_key, case, data_files, file_part, frame, item, message, notice, receipt, rows
 
 
 @pytest.fixture
@@ -73,6 +73,13 @@ def test_a_backfill_stores_closed_cases_within_its_window(warehouse, mailbox):
     assert cases == [("wh|A", "abgeschlossen", "vor_tool_start", None, NOW)]
 
 
+def test_a_limit_takes_the_newest_receipts_and_known_days_overlooks_old_ones(warehouse, mailbox):
+    warehouse.append(RECEIPTS, frame(RECEIPTS, receipt("wh|A", goods_received_date=date(2026, 9, 1))))
+    result = run_ingest(warehouse, mailbox, NOW, mode=IngestMode.BACKFILL, known_days=33, limit=1)
+    assert rows(result.changes, "message_id") == ["m1"]
+    assert rows(warehouse.read(RECEIPTS), "receipt_id") == ["wh|A", "wh|A"]
+
+
 def test_a_dry_run_parses_and_writes_nothing(warehouse, mailbox):
     result = run_ingest(warehouse, mailbox, NOW, mode=IngestMode.DRY_RUN, days=30)
     assert result.counts == {"checked": 3, "unreadable": 1}

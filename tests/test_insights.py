@@ -7,22 +7,14 @@ from random import Random
 import pytest
 
 from backhaul.operators import customers, monitoring, suggestions
-from backhaul.queries import helpdesk, overview
+from backhaul.queries import helpdesk, overview, sql
 from backhaul.sources.tables import CASES, HELPDESK_TICKETS, REASON_MAPPING, RECEIPTS
 from tests.builders import NOW, ago, by_key, case, frame, receipt, rows, ticket
 from tests.support import duckdb_over
 
 
 def test_turnaround_quantiles_hold_the_promised_positions(spark, rough_dir):
-    exact = duckdb_over(rough_dir).sql(
-        """
-        SELECT channel, date_trunc('month', closed_at)::DATE,
-               list_sort(list((epoch_us(closed_at) - epoch_us(created_at)) // 1000000))
-        FROM return_cases
-        WHERE status = 'abgeschlossen' AND closed_at >= created_at AND resolution IS DISTINCT FROM 'vor_tool_start'
-        GROUP BY ALL ORDER BY ALL
-        """
-    )
+    exact = duckdb_over(rough_dir).sql(sql.statements()["closing_durations"] + " ORDER BY ALL")
     estimates = rows(overview.case_turnaround_quantiles(spark, rough_dir))
     for (channel, month, durations), estimate in zip(exact.fetchall(), estimates, strict=True):
         size = len(durations)
@@ -33,14 +25,7 @@ def test_turnaround_quantiles_hold_the_promised_positions(spark, rough_dir):
 
 
 def test_customer_estimates_are_close_in_every_total(spark, rough_dir):
-    exact = duckdb_over(rough_dir).sql(
-        r"""
-        SELECT channel, month, count(*), count(DISTINCT email)
-        FROM (SELECT *, strftime(created_at, '%Y-%m') AS month,
-                     lower(regexp_replace(customer_email, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS email FROM return_cases)
-        WHERE email <> '' GROUP BY CUBE (channel, month) ORDER BY ALL
-        """
-    )
+    exact = duckdb_over(rough_dir).sql(sql.statements()["exact_customer_counts"] + " ORDER BY ALL")
     estimates = rows(overview.distinct_returning_customers(spark, rough_dir))
     for truth, estimate in zip(exact.fetchall(), estimates, strict=True):
         assert estimate[:3] == truth[:3]
@@ -96,7 +81,8 @@ def test_suggested_causes_are_mostly_right_and_repeatable(spark, sample_dir):
 
 def suggested_causes(labels):
     entries = [{"reason_normalized": text, "cause_category": label, "reviewed": True} for text, label in labels.items()]
-    return by_key(suggestions.suggest_causes(frame(REASON_MAPPING, *entries)), "reason_normalized", "suggested_category", "confidence")
+    suggested = suggestions.suggest_causes(frame(REASON_MAPPING, *entries))
+    return by_key(suggested, "reason_normalized", "suggested_category", "confidence")
 
 
 def test_a_reviewed_token_is_judged_exactly_as_if_it_had_no_label():
@@ -114,10 +100,11 @@ def test_predicted_ticket_types_are_mostly_right(spark, sample_dir):
 
 
 def test_later_and_undated_tickets_never_train_the_model():
-    examples = [("Rechnung fehlt", "invoice"), ("Paket fehlt", "delivery"), ("Paket kaputt", "delivery")]
     polls = frame(
         HELPDESK_TICKETS,
-        *[ticket(-key, subject=text, ticket_type=kind, created_at=ago(days=1)) for key, (text, kind) in enumerate(examples)],
+        ticket(-1, subject="Rechnung fehlt", ticket_type="invoice", created_at=ago(days=1)),
+        ticket(-2, subject="Paket fehlt", ticket_type="delivery", created_at=ago(days=1)),
+        ticket(-3, subject="Paket kaputt", ticket_type="delivery", created_at=ago(days=1)),
         ticket(1, subject="RECHNUNG 77", ticket_type="later", created_at=NOW),
         ticket(2, subject=None, ticket_type="undated"),
     )

@@ -99,8 +99,13 @@ def test_our_own_sum_is_exact_until_it_is_rounded_half_to_even():
         shop_order("#unasked", shop_line("a", "7", currentQuantity=1)),
     )
     five = dict.fromkeys("01234", 1)
-    answers = quote("order#1.5 cents", five, "0"), quote("order#2.5 cents", five, "0"), quote("order#unscaled", {"a": 2}, "8")
-    compared = quotes.with_comparison(orders.with_lines(shop_orders), quotes.quote_outcomes(frame(REFUND_QUOTES, *answers)))
+    answers = frame(
+        REFUND_QUOTES,
+        quote("order#1.5 cents", five, "0"),
+        quote("order#2.5 cents", five, "0"),
+        quote("order#unscaled", {"a": 2}, "8"),
+    )
+    compared = quotes.with_comparison(orders.with_lines(shop_orders), quotes.quote_outcomes(answers))
     assert by_key(compared, "requested_name", "comparison.outcome", "comparison.difference") == {
         "#1.5 cents": ("compared", Decimal("0.02")),
         "#2.5 cents": ("compared", Decimal("0.02")),

@@ -6,6 +6,7 @@ import pytest
 
 from backhaul.operators import allocation, refunds
 from backhaul.operators.quotes import quote_outcomes
+from backhaul.operators.skus import shop_skus
 from backhaul.plans.master_data import Catalogue
 from backhaul.plans.refunds import run_refunds
 from backhaul.sources import tables
@@ -21,7 +22,7 @@ def catalogue():
         "parent_sku string, child_sku string, amount bigint, units_per_pack bigint",
         *[("a-x3", "a", 3, 3), ("b-x2", "b", 2, 2), ("mix", "a", 1, 3), ("mix", "b", 2, 3)],
     )
-    return Catalogue(frame(tables.SKU_MAPPING, *mapping), components)
+    return Catalogue(shop_skus(frame(tables.SKU_MAPPING, *mapping)), components)
 
 
 def line(sku, refundable=1, **fields):

@@ -8,7 +8,8 @@ import pytest
 
 from backhaul import Settings
 from backhaul.functions.times import instant
-from backhaul.runtime import checkpoint_root, side_by_side, stage
+from backhaul.runtime import checkpoint_folder, side_by_side, stage, staging_scope
+from tests.builders import data_files
 
 
 def test_staged_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -17,11 +18,20 @@ def test_staged_tables_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(root in file for file in files)
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    outside = stage(spark.range(3))
+    files = data_files(spark.conf.get("spark.checkpoint.dir"))
+    with staging_scope(spark):
+        assert side_by_side(spark, lambda: stage(spark.range(2)).count()) == [2]
+    assert data_files(spark.conf.get("spark.checkpoint.dir")) <= files
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_root(cluster)
+        checkpoint_folder(cluster)
 
 
 def test_a_failing_step_is_raised_after_the_others_have_ended(spark):

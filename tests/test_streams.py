@@ -1,6 +1,7 @@
 """The streams across restarts, late rows and replays. The log lines are made up for the tests."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -51,7 +52,8 @@ def test_overlapping_polls_and_late_mail_store_each_receipt_once(warehouse, deli
 
 
 def test_only_a_newer_response_replaces_an_order(warehouse, deliver):
-    cases = [case(name, order_reference=name) for name in "123"] + [case("4", order_reference="1", enrichment_status="ok")]
+    cases = [case(name, order_reference=name) for name in "123"]
+    cases.append(case("4", order_reference="1", enrichment_status="ok"))
     warehouse.append(tables.CASES, frame(tables.CASES, *cases))
     first = [response(5, "#1", shop_order("#1")), response(6, "#2", shop_order("#2"))]
     second = [response(4, "#1", error="late"), response(7, "#2", error="newer")]
@@ -72,8 +74,8 @@ def test_ticket_changes_close_a_case_once_and_old_versions_change_nothing(wareho
     warehouse.append(tables.ACTIONS, frame(tables.ACTIONS, *map(sent_mail, names.values())))
     frame(tables.FEED_PAGES, STATUS_FIELDS).write.parquet(tables.FEED_PAGES.path(tmp_path))
     first = [ticket(1, 4, ago(days=2)), ticket(2, 4, ago(days=2)), ticket(3, 2, ago(days=2)), ticket(4, 4, None)]
-    second = [ticket(1, 4, ago(days=1)), ticket(2, 2, ago(days=1)), ticket(3, 4, ago(days=3)), ticket(4, 4, ago(days=1))]
-    deliver(tables.HELPDESK_TICKETS, lambda feed: stream_ticket_changes(warehouse, feed, tmp_path), first, second, first)
+    second = [ticket(1, 4, NOW), ticket(2, 2, NOW), ticket(3, 4, ago(days=3)), ticket(4, 4, ago(days=1))]
+    deliver(tables.HELPDESK_TICKETS, partial(stream_ticket_changes, warehouse, landing=tmp_path), first, second, first)
 
     assert by_key(warehouse.read(tables.CASES), "receipt_id", "status", "ticket_status") == {
         "done": ("abgeschlossen", "Resolved"),
@@ -86,7 +88,8 @@ def test_ticket_changes_close_a_case_once_and_old_versions_change_nothing(wareho
 
 
 def log(log_id, seconds, code=1, job_name="rma-intake-1", resource_type="batch_job"):
-    return log_id, NOW + timedelta(seconds=seconds), resource_type, job_name, "run", "", f"Container called exit({code})."
+    text = f"Container called exit({code})."
+    return log_id, NOW + timedelta(seconds=seconds), resource_type, job_name, "run", "ERROR", text
 
 
 def test_a_late_failure_counts_in_its_window_and_merges_incidents_across_months(warehouse, deliver):

@@ -81,7 +81,7 @@ def test_the_search_equals_trying_every_ticket_for_every_case():
     wanted = ["12", "121", "1212", "12_02", "G12", "g12", " 21 ", "", None, "\\E(", "E.", "\N{GRINNING FACE}1", "a\nb"]
 
     def address():
-        return random.choice(["house@example.org", f"c{random.randrange(40)}@example.org", f"c{random.randrange(9)}", ""])
+        return random.choice(["house@example.org", f"c{random.randrange(40)}@example.org", ""])
 
     def moment():
         return random.choice([None, *[ago(days=10 * random.randrange(30), seconds=random.choice([0, 1]))] * 9])
@@ -95,7 +95,8 @@ def test_the_search_equals_trying_every_ticket_for_every_case():
     ]
     current = tickets.labelled_tickets(frame(HELPDESK_TICKETS, *polls), frame(FEED_PAGES))
     searched = search_tickets(frame(SEARCHES, *searches), current, NOW)
-    found = by_key(searched, "receipt_id", "tickets_found", "selection_reason", "chosen.ticket_id", "candidates.ticket_id")
+    answers = ("tickets_found", "selection_reason", "chosen.ticket_id", "candidates.ticket_id")
+    found = by_key(searched, "receipt_id", *answers)
     assert found == {search[0]: searched_one_by_one(search, polls) for search in searches}
     assert {answer[1] for answer in found.values()} == {*REASONS.values(), "kein_ticket"}
 

@@ -71,6 +71,12 @@ def test_a_base_is_carried_over_and_never_written(spark, tmp_path):
     assert data_files(base) == files
 
 
+def test_an_unpartitioned_table_is_not_mistaken_for_an_empty_one(warehouse):
+    frame(CASES, case("a")).write.parquet(CASES.path(warehouse.root))
+    with pytest.raises(ValueError, match="as the base"):
+        warehouse.read(CASES)
+
+
 def test_logs_and_state_cannot_be_overwritten_by_mistake(warehouse):
     with pytest.raises(ValueError, match="append-only"):
         warehouse.replace_partitions(ACTIONS, frame(ACTIONS))
