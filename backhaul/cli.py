@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     day = command("day", _day)
     day.add_argument("--start-at", choices=schedule.JOBS, default=schedule.JOBS[0], help="resume with this job")
 
+    command("adopt", _adopt)
     command("load-orders", _load_orders)
     load_workbooks = command("load-workbooks", _load_workbooks)
 
@@ -182,6 +183,12 @@ def _day(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _adopt(spark: SparkSession, options: Options) -> None:
+    """Copy existing receipts, cases and mappings from the landing folder into a new warehouse."""
+    adopted = Warehouse(spark, options.warehouse).adopt(options.landing)
+    LOG.info("adopted: %s", ", ".join(table.name for table in adopted) or "nothing")
+
+
 def _load_orders(spark: SparkSession, options: Options) -> None:
     """Load a folder of JSON-lines order responses into the order table."""
     loads.load_order_files(_warehouse(spark, options), options.landing)

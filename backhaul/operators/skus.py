@@ -27,28 +27,22 @@ def resolve_skus(items: DataFrame, stock: DataFrame) -> DataFrame:
     high if no other article has the match's EAN.
     """
     articles = materialize(stock.selectExpr("article_no", "shop_sku", "ean", "description AS product_name"))
-    article = F.struct(*articles.columns)
-    exact = articles.select(F.col("article_no").alias("sku_reported"), article.alias("exact"))
-    by_value = articles.groupBy(parse_integer("article_no").alias("value")).agg(
-        F.count("*").alias("hits"), F.any_value(article).alias("hit")
-    )
-    unique_eans = articles.groupBy("ean").agg((F.count("*") == 1).alias("unique_ean"))
+    skus = reported_skus(items)
+    numbered = articles.withColumn("sku_reported", F.col("article_no"))
+    exact = lookup(numbered, skus, ["sku_reported"], "left_semi").withColumn("match_method", F.lit(codes.MATCH_EXACT))
 
-    skus = reported_skus(items).withColumn("value", parse_integer("sku_reported"))
-    method = (
-        F.when(F.isnotnull("exact"), codes.MATCH_EXACT)
-        .when(F.col("hits") == 1, codes.MATCH_ZERO_PADDED)
-        .when(F.col("hits") > 1, codes.MATCH_AMBIGUOUS)
-        .otherwise(codes.MATCH_NONE)
+    by_value = articles.groupBy(parse_integer("article_no").alias("value")).agg(
+        F.when(F.count("*") == 1, F.any_value(F.struct(*articles.columns))).alias("article"),
+        F.when(F.count("*") == 1, codes.MATCH_ZERO_PADDED).otherwise(codes.MATCH_AMBIGUOUS).alias("method"),
     )
-    matched = (
-        lookup(skus, by_value, ["value"])
-        .join(exact, "sku_reported", "left")
-        .withColumns({"match_method": method, "article": F.expr("coalesce(exact, if(hits = 1, hit, NULL))")})
-        .select("sku_reported", "article.*", "match_method")
+    others = skus.join(numbered.select("sku_reported").distinct(), "sku_reported", "left_anti")
+    inexact = lookup(others.withColumn("value", parse_integer("sku_reported")), by_value, ["value"]).select(
+        "sku_reported", "article.*", F.coalesce("method", F.lit(codes.MATCH_NONE)).alias("match_method")
     )
-    return lookup(matched, unique_eans, ["ean"]).select(
-        *matched.columns,
+
+    unique_eans = articles.groupBy("ean").agg((F.count("*") == 1).alias("unique_ean"))
+    return lookup(inexact.unionByName(exact), unique_eans, ["ean"]).select(
+        *inexact.columns,
         F.when(F.col("unique_ean"), "high").otherwise("medium").alias("match_confidence"),
         (F.col("match_method") == codes.MATCH_AMBIGUOUS).alias("is_ambiguous"),
     )

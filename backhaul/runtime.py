@@ -38,7 +38,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location's absolute path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return files, files.makeQualified(path)
 

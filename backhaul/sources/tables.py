@@ -52,7 +52,7 @@ def _by_month(column: str, of: str) -> Partitioning:
 
 # Dictionaries hold work done by hand. As one constant partition they are swapped only after the new
 # content is completely written, whereas a plain overwrite would clear them first.
-_AS_A_WHOLE = Partitioning("edition", lambda: F.lit("current"))
+AS_A_WHOLE = Partitioning("edition", lambda: F.lit("current"))
 
 # Landed responses of the mailbox, the feeds, the shops, the helpdesk and the job platform.
 
@@ -198,7 +198,7 @@ REASON_MAPPING = Table(
     "reason_mapping",
     """reason_normalized string, cause_category string, condition_hint string,
     first_seen_at timestamp, last_seen_at timestamp, occurrence_count bigint, reviewed boolean""",
-    _AS_A_WHOLE,
+    AS_A_WHOLE,
 )
 
 REJECTED_NOTICES = Table(
@@ -237,7 +237,7 @@ SKU_MAPPING = Table(
     "sku_mapping",
     """sku_reported string, article_no string, shop_sku string, ean string, product_name string,
     match_method string, match_confidence string, is_ambiguous boolean, resolved_at timestamp""",
-    _AS_A_WHOLE,
+    AS_A_WHOLE,
 )
 
 # Rebuilt by every refund run.
@@ -300,3 +300,6 @@ INCIDENTS = Table(
     "job_name string, opened_at timestamp, last_failure_at timestamp, closes_at timestamp, failures bigint",
     _by_month("month", of="opened_at"),
 )
+
+# The tables with history or work done by hand, which a new warehouse takes over from an existing system.
+ADOPTED = (RECEIPTS, ITEMS, CASES, ACTIONS, REASON_MAPPING, SKU_MAPPING, PACK_COMPONENTS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from backhaul.operators.relational import patch_rows, replace_rows
 from backhaul.runtime import file_system, scratch_folder
-from backhaul.sources.tables import Table
+from backhaul.sources.tables import ADOPTED, AS_A_WHOLE, Table
 
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,11 +35,22 @@ class Warehouse:
     root: str
     base: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.base is not None and not self._exists(self.base):
+            raise FileNotFoundError(f"the base folder {self.base} does not exist")
+
     @classmethod
     def trial(cls, spark: SparkSession, base: str | None = None) -> Warehouse:
         """A fresh warehouse in the checkpoint folder, to run jobs without touching the base."""
         return cls(spark, scratch_folder(spark, "warehouse"), base)
 
+    def adopt(self, folder: str) -> list[Table]:
+        """Copy existing tables into this warehouse's partitioning and return them. Tables it holds are skipped."""
+        missing = [table for table in ADOPTED if self._exists(table.path(folder)) and not self._holds(table)]
+        for table in missing:
+            self.append(table, table.read(self.spark, folder))
+        return missing
+
     def read(self, table: Table, partitions: Sequence | None = None) -> DataFrame:
         """The rows of a table or of some of its partitions; none if it was never written.
 
@@ -56,8 +69,10 @@ class Warehouse:
         """Add rows. Columns of the schema that the rows lack are null."""
         if self._only_in_base(table):
             self._swap_in(table, self._stored(table).unionByName(_conform(table, rows)))
-        else:
-            _writer(table, _conform(table, rows)).mode("append").parquet(table.path(self.root))
+            return
+        # Under the default attempt id, the commit would also publish what a killed append left behind.
+        writer = _writer(table, _conform(table, rows)).option(_ATTEMPT_ID, secrets.randbits(31))
+        writer.mode("append").parquet(table.path(self.root))
 
     def append_new(self, table: Table, rows: DataFrame, key: str) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing.
@@ -76,7 +91,7 @@ class Warehouse:
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall. The others stay, so no rows change nothing."""
         rows = _conform(table, rows)
-        if self._only_in_base(table) and table.partitioning.column in table.schema.names:
+        if self._only_in_base(table) and table.partitioning is not AS_A_WHOLE:
             rows = replace_rows(self._stored(table), rows.select(table.partitioning.column).distinct(), rows)
         self._swap_in(table, rows)
 
@@ -153,7 +168,7 @@ class Warehouse:
             return True
         files, location = file_system(self.spark, path)
         if files.isFile(location) or self._exists(f"{path}/[^_.]*"):
-            raise ValueError(f"{path} is not partitioned by {table.partitioning.column}; give its folder as the base")
+            raise ValueError(f"{path} is not partitioned by {table.partitioning.column}; adopt it into a new folder")
         return False
 
     def _in_base(self, table: Table) -> bool:

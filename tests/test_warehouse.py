@@ -50,6 +50,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse):
     assert rows(warehouse.read(SKU_MAPPING), "sku_reported") == ["by hand"]
 
 
+def test_an_append_does_not_pick_up_the_finished_tasks_of_a_killed_one(warehouse):
+    abandoned = f"{ACTIONS.path(warehouse.root)}/_temporary/0/task_0001/executed_month=2026-10-01"
+    frame(ACTIONS, sent_mail("a")).write.parquet(abandoned)
+    warehouse.append_new(ACTIONS, frame(ACTIONS, sent_mail("a")), "action_id")
+    assert rows(warehouse.read(ACTIONS), "receipt_id") == ["a"]
+
+
 def test_a_base_is_carried_over_and_never_written(spark, tmp_path):
     base = str(tmp_path / "base")
     frame(ACTIONS, sent_mail("a")).write.parquet(ACTIONS.path(base))
@@ -71,9 +78,16 @@ def test_a_base_is_carried_over_and_never_written(spark, tmp_path):
     assert data_files(base) == files
 
 
+def test_existing_tables_are_adopted_once(warehouse, tmp_path):
+    frame(ACTIONS, sent_mail("a")).write.parquet(ACTIONS.path(tmp_path))
+    assert warehouse.adopt(tmp_path) == [ACTIONS]
+    assert warehouse.adopt(tmp_path) == []
+    assert rows(ACTIONS.read(warehouse.spark, warehouse.root), "receipt_id", "month(executed_month)") == [("a", 10)]
+
+
 def test_an_unpartitioned_table_is_not_mistaken_for_an_empty_one(warehouse):
     frame(CASES, case("a")).write.parquet(CASES.path(warehouse.root))
-    with pytest.raises(ValueError, match="as the base"):
+    with pytest.raises(ValueError, match="not partitioned"):
         warehouse.read(CASES)
 
 
