@@ -27,7 +27,7 @@ ACCEPTANCE = r"\b(einverstanden|in ordnung|passt|ja|agreed|sounds good|that work
 
 _MESSAGE_ORDER = ("turn", "role", "text")
 _NUMBER = r"\d++(?:[.,]\d{3})*+(?:[.,]\d{1,2})?"
-_EURO_AMOUNT = rf"(?i){_NUMBER}(?= ?(€|eur))|(?<=(€|eur) ?){_NUMBER}"
+_EURO_AMOUNT = rf"{_NUMBER}(?= ?(€|eur))|(?<=(€|eur) ?){_NUMBER}"
 _CLAUSE_BREAK = r"(?i)(?<=[.!?;])\s+|[\r\n]+|,? (aber|sondern|but) "
 
 
@@ -43,9 +43,10 @@ def message_pages(messages: DataFrame, page_size: int = 50) -> DataFrame:
     """Every ticket's whole history as pages of so many messages, numbered from 1.
 
     Messages are numbered across partitions, so a ticket caught in a mail loop spreads over many tasks.
+    Identical messages are told apart by the partition they were read in.
     """
-    order = ["conv_id", *[F.asc_nulls_last(name) for name in _MESSAGE_ORDER]]
-    numbered = number_rows(messages, order, "place")
+    order = ["conv_id", *[F.asc_nulls_last(name) for name in _MESSAGE_ORDER], "origin"]
+    numbered = number_rows(messages.withColumn("origin", F.spark_partition_id()), order, "place")
     starts = numbered.groupBy("conv_id").agg(F.min("place").alias("start"))
     paged = lookup(numbered, starts, ["conv_id"]).selectExpr(
         "conv_id AS ticket_id", f"(place - start) div {page_size:d} + 1 AS page_no", *_MESSAGE_ORDER
@@ -106,20 +107,21 @@ def _transcribe(messages: DataFrame, *keys: str) -> DataFrame:
 
 def _last_words(messages: DataFrame, staff_roles: Sequence[str], customer_roles: Sequence[str]) -> DataFrame:
     """Per ticket and remedy: the last clause of staff and of the customer, and the customer's last consent."""
-    clause, role = F.col("clause"), F.lower("role")
-    negated = F.regexp_replace(clause, f"(?iU){REASSURANCE}", "").rlike(f"(?iU){NEGATION}")
+    lowered, role = F.col("lowered"), F.lower("role")
+    negated = F.regexp_replace(lowered, f"(?U){REASSURANCE}", "").rlike(f"(?U){NEGATION}")
     place = F.struct("turn", "clause_no")
-    statement = F.struct(place.alias("place"), negated.alias("negated"), _euros(clause).alias("amount"), "clause")
-    remedy = F.coalesce(*[F.when(clause.rlike(f"(?iU){wording}"), name) for name, wording in REMEDIES.items()])
+    statement = F.struct(place.alias("place"), negated.alias("negated"), _euros(lowered).alias("amount"), "clause")
+    remedy = F.coalesce(*[F.when(lowered.rlike(f"(?U){wording}"), name) for name, wording in REMEDIES.items()])
     by_staff, by_customer, on_topic = role.isin(*staff_roles), role.isin(*customer_roles), F.isnotnull("remedy")
     return (
         messages.select("*", F.posexplode_outer(F.split("text", _CLAUSE_BREAK)).alias("clause_no", "clause"))
+        .withColumn("lowered", F.lower("clause"))
         .withColumn("remedy", remedy)
         .groupBy(F.col("conv_id").alias("ticket_id"), "remedy")
         .agg(
             F.max(F.when(on_topic & by_staff, statement)).alias("staff"),
             F.max(F.when(on_topic & by_customer, statement)).alias("customer"),
-            F.max(F.when(by_customer & clause.rlike(f"(?iU){ACCEPTANCE}") & ~negated, place)).alias("consent"),
+            F.max(F.when(by_customer & lowered.rlike(f"(?U){ACCEPTANCE}") & ~negated, place)).alias("consent"),
         )
     )
 

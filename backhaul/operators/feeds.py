@@ -27,6 +27,12 @@ class Feed:
     entry_schema: str
     declared_field: str | None = None
 
+    @property
+    def page_schema(self) -> str:
+        """Entries stay JSON text at this level, so that one odd entry can't void the others."""
+        declared = f", {self.declared_field} double" if self.declared_field else ""
+        return f"{self.entries_field} array<string>{declared}"
+
 
 STOCK_QUANTITIES = ("amount", "in_open", "in_picking", "in_parked", "in_partly_shipped", "open_po_stock")
 
@@ -54,13 +60,14 @@ def latest_fetch_first() -> list[Column]:
 
 def check_days(feed_pages: DataFrame, feed: Feed) -> DataFrame:
     """Page and entry counts per day. A day is accepted if it has entries and no page is unreadable or short."""
-    sizes = _with_parsed_page(feed_pages.where(F.col("feed") == feed.name), feed).withColumns(
+    body = F.col("body")
+    page = F.when(is_complete_json(body), parse_json(body, feed.page_schema))
+    declared = F.col(f"page.{feed.declared_field}") if feed.declared_field else F.lit(None)
+    sizes = with_costly_column(feed_pages.where(F.col("feed") == feed.name), "page", page).withColumns(
         {
             "unreadable": F.isnull("page"),
             "received": entry_count(f"page.{feed.entries_field}"),
-            "declared": or_zero(
-                F.col(f"page.{feed.declared_field}").try_cast("bigint") if feed.declared_field else F.lit(None)
-            ),
+            "declared": or_zero(declared.try_cast("bigint")),
         }
     )
     return (
@@ -149,18 +156,10 @@ def _latest_pages(pages: DataFrame) -> DataFrame:
     return first_per_key(pages, ["snapshot_date", "page_no"], latest_fetch_first())
 
 
-def _with_parsed_page(pages: DataFrame, feed: Feed) -> DataFrame:
-    """Add `page`, null if unreadable. Entries stay JSON text, so that one odd entry can't void the others."""
-    body = F.col("body")
-    schema = f"{feed.entries_field} array<string>" + (f", {feed.declared_field} double" if feed.declared_field else "")
-    return with_costly_column(pages, "page", F.when(is_complete_json(body), parse_json(body, schema)))
-
-
 def _entries(feed_pages: DataFrame, feed: Feed, days: Sequence[date]) -> DataFrame:
     """One row per entry of the pages that count, with its position and the fields of its schema."""
     pages = _latest_pages(feed_pages.where((F.col("feed") == feed.name) & F.col("snapshot_date").isin(list(days))))
-    entries = _with_parsed_page(pages, feed).select(
-        "snapshot_date", "page_no", F.posexplode(f"page.{feed.entries_field}").alias("index", "entry")
-    )
+    listed = parse_json("body", feed.page_schema)[feed.entries_field]
+    entries = pages.select("snapshot_date", "page_no", F.posexplode(listed).alias("index", "entry"))
     parsed = with_costly_column(entries, "entry", parse_json("entry", feed.entry_schema))
     return parsed.selectExpr("snapshot_date", "page_no", "index + 1 AS entry_no", "entry.*")

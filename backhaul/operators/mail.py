@@ -139,9 +139,12 @@ def attached_workbooks(
 def readable_workbooks(
     messages: DataFrame, settings: Settings = DEFAULTS, decoder: WorkbookDecoder | None = None
 ) -> DataFrame:
-    """One row per distinct message whose workbook can be read, whoever sent it."""
+    """The messages whose workbook can be read, whoever sent them.
+
+    Repeated messages stay: it is cheaper to drop them once the grid has been reduced to what is wanted.
+    """
     workbooks = attached_workbooks(parse_messages(messages), settings, decoder).where("error IS NULL")
-    return workbooks.select("message_id", "receipt_id", "file_name", "date_mode", "grid").dropDuplicates(["message_id"])
+    return workbooks.select("message_id", "receipt_id", "file_name", "date_mode", "grid")
 
 
 def notice_outcomes(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

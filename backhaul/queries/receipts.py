@@ -48,13 +48,14 @@ def mail_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every attached workbook's first sheet, as text, number and integer."""
-    return forms.list_cells(_workbooks(spark, data_dir))
+    return forms.list_cells(_workbooks(spark, data_dir).dropDuplicates(["message_id"]))
 
 
 def receipt_headers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The header of each form, with its reported total checked against its items."""
     headers = forms.with_header(_workbooks(spark, data_dir, settings), settings.layout)
-    return forms.with_quantity_check(forms.with_items(headers, settings.layout)).select(
+    checked = forms.with_quantity_check(forms.with_items(headers, settings.layout))
+    return checked.select(
         "message_id",
         "receipt_id",
         "return_number",
@@ -66,33 +67,32 @@ def receipt_headers(spark: SparkSession, data_dir: str, settings: Settings = DEF
         "summary_qty",
         "items_qty_sum",
         "qty_check_ok",
-    )
+    ).distinct()
 
 
 def receipt_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each form was reported, and the day its goods came in."""
     timed = forms.with_times(_workbooks(spark, data_dir, settings), settings)
-    return timed.select("message_id", "reported_at", "goods_received_date")
+    return timed.select("message_id", "reported_at", "goods_received_date").distinct()
 
 
 def receipt_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The item lines of each form."""
     listed = forms.with_items(_workbooks(spark, data_dir, settings), settings.layout)
-    return listed.select("message_id", F.inline_outer("items")).where("item_index IS NOT NULL")
+    return listed.dropDuplicates(["message_id"]).select("message_id", F.inline("items"))
 
 
 def receipt_audit_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form's whole grid as JSON, for tracing parsing problems."""
     copies = forms.with_audit_copy(_workbooks(spark, data_dir))
-    return copies.select("message_id", "row_count", "col_count", "cells_json")
+    return copies.select("message_id", "row_count", "col_count", "cells_json").distinct()
 
 
 def channel_classification(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales channel, shipment number and shop order name that each form's order reference implies."""
     headers = forms.with_header(_workbooks(spark, data_dir, settings), settings.layout)
-    return intake.with_channel(headers, settings).select(
-        "message_id", "channel", "order_reference", "shipment_no", "order_name"
-    )
+    classified = intake.with_channel(headers.select("message_id", "order_reference_raw").distinct(), settings)
+    return classified.drop("order_reference_raw")
 
 
 def receipt_triage(

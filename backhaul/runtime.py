@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of documents is already a second of parsing, so small stages keep their parallelism.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A job has more stages than the default cache holds, and a stream repeats them for every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",

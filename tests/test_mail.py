@@ -100,4 +100,4 @@ def test_a_supplied_decoder_is_used_and_its_failures_become_errors():
 
 def test_the_receipt_id_drops_only_the_last_extension_and_copies_count_once():
     twice = [message("m", file_part("RB-1.v2 (1).XLS", workbook()))] * 2
-    assert rows(mail.readable_workbooks(frame(MAIL_MESSAGES, *twice)), "receipt_id") == ["wh|RB-1.v2 (1)"]
+    assert rows(mail.notice_outcomes(frame(MAIL_MESSAGES, *twice)), "receipt_id") == ["wh|RB-1.v2 (1)"]

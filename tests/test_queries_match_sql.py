@@ -4,6 +4,7 @@ import pytest
 
 from backhaul.queries import sql
 from backhaul.queries.index import named_queries
+from backhaul.runtime import side_by_side
 from tests.support import assert_matches_sql, duckdb_over
 
 QUERIES = named_queries()
@@ -11,9 +12,25 @@ STATEMENTS = sql.statements()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-@pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
-def test_query_equals_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir).toArrow()
-    assert result.num_rows > 0
-    assert_matches_sql(result, duckdb_over(data_dir), STATEMENTS[name])
+def test_query_equals_its_sql(spark, sample_dir, rough_dir, name):
+    def compare(data_dir):
+        result = QUERIES[name](spark, data_dir).toArrow()
+        assert result.num_rows > 0
+        assert_matches_sql(result, duckdb_over(data_dir), STATEMENTS[name])
+
+    side_by_side(spark, lambda: compare(sample_dir), lambda: compare(rough_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("quantity_mismatches", [("ingested_at", "descending"), ("receipt_id", "ascending")]),
+        ("enrichment_by_channel", [("channel", "ascending"), ("case_count", "descending")]),
+        ("ticket_selection_reasons", [("case_count", "descending")]),
+        ("partial_refunds", [("proposed_refund", "descending"), ("receipt_id", "ascending")]),
+        ("unresolved_skus", [("sku_reported", "ascending")]),
+    ],
+)
+def test_worklists_come_in_their_order(spark, rough_dir, name, order):
+    result = QUERIES[name](spark, rough_dir).toArrow()
+    assert result.equals(result.sort_by(order))
