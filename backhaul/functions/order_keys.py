@@ -27,7 +27,7 @@ def bare_reference(reference: Column | str) -> Column:
 
 def shipment_number(reference: Column | str) -> Column:
     """Which shipment of its order a parcel was: the suffix _NN, else 1."""
-    return F.coalesce(F.regexp_extract(reference, r"_(\d{2})\z", 1).try_cast("int"), F.lit(1))
+    return F.coalesce(non_empty(F.regexp_extract(reference, r"_(\d{2})\z", 1)).cast("int"), F.lit(1))
 
 
 def order_name(bare: Column | str, prefix: str) -> Column:

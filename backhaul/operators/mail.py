@@ -1,4 +1,4 @@
-"""From mailbox rows to decoded workbooks. Every step works row by row and shuffles nothing."""
+"""From mailbox rows to decoded workbooks. Every step works row by row, inside the JVM."""
 
 from __future__ import annotations
 

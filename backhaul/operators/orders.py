@@ -14,7 +14,7 @@ from backhaul.functions.order_keys import order_name
 from backhaul.functions.text import different_people, full_name, is_subset, non_empty, word_set
 from backhaul.functions.times import instant
 from backhaul.operators.intake import change_stamp
-from backhaul.operators.relational import first_per_key, lookup
+from backhaul.operators.relational import first_per_key, salted_lookup
 
 ORDER_KEY = ("channel", "requested_name")
 OLDEST_CASE_FIRST = ("created_at", "receipt_id")
@@ -231,7 +231,7 @@ def enrichment_patch(cases: DataFrame, columns: DataFrame, as_of: datetime, newe
     With newer_only, a case keeps what it has unless the response is newer than the one it came from.
     """
     asking = cases.select("receipt_id", *ORDER_KEY, F.col("order_version").alias("applied"))
-    answered = lookup(asking, columns, ORDER_KEY, "inner")
+    answered = salted_lookup(asking, columns, ORDER_KEY, "receipt_id")
     if newer_only:
         answered = answered.where("applied IS NULL OR order_version > applied")
     return answered.drop("applied", *ORDER_KEY).select(

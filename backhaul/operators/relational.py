@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from backhaul.runtime import materialize
 
+BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 * 2**20
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first `count` rows of each key.
@@ -33,6 +36,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_key", packed).join(table, "_key", how).drop("_key")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, rows_per_copy: int = 1000
+) -> DataFrame:
+    """An inner `lookup` that hands a wide table row to many narrow rows.
+
+    Such a join is skewed in its output, which adaptive execution can't see. So the rows are counted
+    first, and a hot key's table row is copied once for so many of them.
+    """
+    copies = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_copy).alias("_copies")).where("_copies > 1")
+    if copies.isEmpty():
+        return lookup(rows, table, keys, "inner")
+    copies, count = size_checked(materialize(copies)), F.coalesce("_copies", F.lit(1))
+    salted = lookup(rows, copies, keys).withColumn("_salt", F.pmod(F.xxhash64(row_id), count))
+    copied = lookup(table, copies, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return lookup(salted.drop("_copies"), copied.drop("_copies"), [*keys, "_salt"], "inner").drop("_salt")
+
+
+def size_checked(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Rows marked for a broadcast join if they measure small, and for a shuffled join otherwise.
+
+    Spark would go by the size of their files, but a snapshot repeated in a million cases compresses
+    to almost nothing.
+    """
+    size = F.sum(F.octet_length(F.struct("*").cast("string")))
+    small = rows.count() <= BROADCAST_ROWS and (rows.agg(size).first()[0] or 0) <= max_bytes
+    return F.broadcast(rows) if small else rows.hint("merge")
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a scan that would leave most cores idle, ahead of work that costs more than a shuffle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

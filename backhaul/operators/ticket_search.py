@@ -27,6 +27,8 @@ from backhaul.operators.intake import change_stamp, latest_receipts
 from backhaul.operators.relational import first_per_key, lookup
 from backhaul.runtime import materialize
 
+_TICKET_FIELDS = ("ticket_id", "subject", "ticket_type", "status_code", "label", "created_at")
+
 
 def latest_goods_first() -> list[Column]:
     """The order in which unsearched cases are taken."""
@@ -134,7 +136,7 @@ def _searchable_tickets(tickets: DataFrame, cases: DataFrame) -> DataFrame:
         "updated_at",
         F.bitwise_not("ticket_id").alias("tiebreak"),
         utc_date("updated_at").alias("updated_on"),
-        *("ticket_id", "subject", "ticket_type", "status_code", "label", "created_at"),
+        *_TICKET_FIELDS,
     )
     dated = tickets.where("updated_at IS NOT NULL AND email IS NOT NULL").select("email", ticket.alias("ticket"))
     return lookup(dated, addresses, ["email"], "inner")

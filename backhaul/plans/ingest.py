@@ -16,7 +16,7 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import intake, mail
 from backhaul.operators.forms import parse_forms
 from backhaul.operators.reasons import merge_reasons, reason_statistics
-from backhaul.operators.relational import first_per_key, head_of_queue
+from backhaul.operators.relational import first_per_key, head_of_queue, size_checked
 from backhaul.plans.result import JobResult, figures, report, tally
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
@@ -107,7 +107,7 @@ def store_items_and_cases(
     mode: IngestMode = IngestMode.LIVE,
 ) -> None:
     """Write the items, then the cases, of new receipts in place of any leftovers under their ids."""
-    receipt_ids = forms.select("receipt_id")
+    receipt_ids = size_checked(forms.select("receipt_id"))
 
     def new_cases() -> DataFrame:
         cases = intake.open_cases(forms, as_of, settings)

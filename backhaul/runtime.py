@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates from compressed files can be far too low; sizes measured at run time are not.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # A megabyte of documents is already a second of parsing, so small stages keep their parallelism.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A job has more stages than the default cache holds, and a stream repeats them for every batch.
@@ -82,7 +85,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet files in the checkpoint folder.
 
-    This costs more than `materialize`, and pays where readers need only some of the columns or the true
+    This costs more than `materialize`, and pays where readers need only some of the columns or a sane
     size. A checkpoint inherits its plan's size estimate, which multiplies with every join.
     """
     folder = scratch_folder(rows.sparkSession, "stage")

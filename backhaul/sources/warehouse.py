@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backhaul.operators.relational import patch_rows, replace_rows
+from backhaul.operators.relational import patch_rows, replace_rows, size_checked
 from backhaul.runtime import file_system, scratch_folder
 from backhaul.sources.tables import ADOPTED, AS_A_WHOLE, Table
 
@@ -122,14 +122,15 @@ class Warehouse:
             self._clear(table, value)
 
     def update(self, table: Table, key: str, *patches: DataFrame) -> None:
-        """Apply update-only patches, in order, in one write. Each patch is read twice.
+        """Apply update-only patches, in order, in one write. Patches are read repeatedly, so stage them.
 
         A patch must leave alone the column from which the table's partitions derive.
         """
         rows, partition = self._stored(table), table.partitioning.column
+        patches = [size_checked(patch) for patch in patches]
         if self._holds(table):
-            keys = reduce(DataFrame.union, [patch.select(key) for patch in patches])
-            touched = _partitions(table, rows.join(keys, key, "left_semi"))
+            patched = reduce(DataFrame.union, [rows.join(patch, key, "left_semi") for patch in patches])
+            touched = _partitions(table, patched)
             if not touched:
                 return
             rows = rows.where(F.col(partition).isin(touched))

@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul.operators import tickets
-from backhaul.operators.relational import first_per_key, lookup, number_rows
+from backhaul.operators.relational import first_per_key, lookup, number_rows, salted_lookup, size_checked
 from backhaul.operators.ticket_search import search_tickets
 from backhaul.queries import overview, receipts, refunds, shop
+from backhaul.runtime import stage
 from backhaul.sources.tables import FEED_PAGES, HELPDESK_TICKETS
 from tests.builders import NOW, frame, rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -24,13 +26,14 @@ AS_IF_LARGE = {
 
 @contextmanager
 def configured(spark, conf):
+    before = {key: spark.conf.get(key) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in conf:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def final_plan(result):
@@ -51,6 +54,22 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, skewed):
         assert rows(joined.groupBy("count").agg(F.count("id"))) == [(1, 40_000), (20_000, 20_000)]
 
 
+def test_salting_deals_a_hot_key_to_all_tasks_before_it_is_large_enough_to_be_split(spark, skewed):
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(skewed, skewed.groupBy("key").count(), ["key"], "id", rows_per_copy=100)
+        tasks = joined.groupBy(F.spark_partition_id(), "count").agg(F.count("id").alias("size"))
+        sizes = rows(tasks, "count", "size")
+    hot_sizes = [size for count, size in sizes if count > 1]
+    assert (sum(size for _, size in sizes), sum(hot_sizes)) == (60_000, 20_000)
+    assert max(hot_sizes) < 5_000
+
+
+def test_rows_that_only_compress_well_are_not_broadcast(spark, skewed):
+    patch = stage(spark.range(2_000).selectExpr("id", "repeat('x', 1000) AS snapshot"))
+    assert "BroadcastHashJoin" in final_plan(skewed.join(size_checked(patch), "id"))
+    assert "Broadcast" not in final_plan(skewed.join(size_checked(patch, max_bytes=2**20), "id"))
+
+
 def test_null_keys_match_nothing():
     table = frame("key int, value string", (None, "null"), (1, "one"))
     assert rows(lookup(frame("key int", (None,), (1,)), table, ["key"])) == [(1, "one"), (None, None)]
