@@ -13,15 +13,19 @@ def parse_json(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def is_complete_json(text: Column, opener: str = "{") -> Column:
-    """Whether the text is exactly one JSON object, or one array if the opener is "[".
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one complete JSON object.
 
-    Spark's parser returns partial results and ignores whatever follows a value. Here the text is
-    skipped over inside an envelope, whose closing field is reached only if the text is sound.
+    Spark's parser returns partial results and ignores whatever follows a value. Here it skips over the
+    text as the first entry of a list, and only a sound text leaves the end mark as the second.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    complete = parse_json(envelope, "complete boolean")["complete"]
-    return F.coalesce(F.btrim(text, F.lit(" \t\r\n")).startswith(opener) & complete, F.lit(False))
+    entries = parse_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), "array<struct<_end: int>>")
+    return entries.eqNullSafe(F.expr("array(named_struct('_end', NULL), named_struct('_end', 1))"))
+
+
+def parse_object(text: Column | str, schema: str) -> Column:
+    """A complete JSON object under a fixed schema; null for any other text."""
+    return F.when(is_json_object(text), parse_json(text, schema))
 
 
 def json_integer(value: Column) -> Column:

@@ -8,7 +8,7 @@ from string import ascii_letters, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from backhaul.functions.documents import is_complete_json, parse_json
+from backhaul.functions.documents import parse_json, parse_object
 from backhaul.functions.text import email_key
 
 # Children stay JSON text until they are visited, so one flat schema serves trees of any depth.
@@ -24,7 +24,7 @@ NodeTest = Callable[[Column], Column]
 
 def root_node(payload: Column) -> Column:
     """The top of the MIME tree; null if the payload is unreadable."""
-    return F.when(is_complete_json(payload), parse_json(payload, NODE))
+    return parse_object(payload, NODE)
 
 
 def header(node: Column, name: str) -> Column:

@@ -52,8 +52,8 @@ def truncate(number: Column) -> Column:
 
 def plain_decimal(number: Column) -> Column:
     """A double in its shortest decimal form, without exponent and without ".0"."""
-    # Beyond 2^53 the JVM may print more digits than needed, so try 15 and 16 digits first.
-    shortened = [F.format_string(f"%.{digits - 1}e", number) for digits in (15, 16)]
+    # Beyond 2^53 the JVM may print more digits than needed, so take the fewest that read back.
+    shortened = [F.format_string(f"%.{digits - 1}e", number) for digits in (15, 16, 17)]
     shortest = F.coalesce(*[F.when(text.try_cast("double") == number, text) for text in shortened])
     return F.coalesce(
         F.when(F.abs(number) > 2.0**53, shortest.try_cast("decimal(38,0)").cast("string")).when(

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.functions.documents import is_complete_json, json_integer, parse_json
+from backhaul.functions.documents import json_integer, parse_json, parse_object
 from backhaul.functions.numbers import MONEY, entry_count, or_zero
 from backhaul.functions.text import non_empty
 from backhaul.operators.relational import first_per_key, with_costly_column
@@ -60,8 +60,7 @@ def latest_fetch_first() -> list[Column]:
 
 def check_days(feed_pages: DataFrame, feed: Feed) -> DataFrame:
     """Page and entry counts per day. A day is accepted if it has entries and no page is unreadable or short."""
-    body = F.col("body")
-    page = F.when(is_complete_json(body), parse_json(body, feed.page_schema))
+    page = parse_object("body", feed.page_schema)
     declared = F.col(f"page.{feed.declared_field}") if feed.declared_field else F.lit(None)
     sizes = with_costly_column(feed_pages.where(F.col("feed") == feed.name), "page", page).withColumns(
         {

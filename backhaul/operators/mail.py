@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
 from backhaul.functions import mime
-from backhaul.functions.documents import is_complete_json, parse_json
+from backhaul.functions.documents import parse_object
 from backhaul.functions.numbers import entry_count
 from backhaul.functions.times import from_epoch_millis, instant
 from backhaul.operators.relational import spread, with_costly_column
@@ -100,10 +100,9 @@ def open_workbooks(files: DataFrame, decoder: WorkbookDecoder | None = None) ->
         files = with_costly_column(files, "_decoded", _decoder_udf(decoder)("content"))
         files = files.withColumn("_json", F.col("_decoded.json"))
         failure = F.coalesce("_decoded.error", failure)
-    text = F.col("_json")
     readable = entry_count("_book.sheets") > 0
     return (
-        with_costly_column(files, "_book", F.when(is_complete_json(text), parse_json(text, WORKBOOK)))
+        with_costly_column(files, "_book", parse_object("_json", WORKBOOK))
         .withColumns(
             {
                 "date_mode": F.when(readable, F.col("_book.date_mode")),

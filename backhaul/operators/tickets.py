@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
-from backhaul.functions.documents import is_complete_json, parse_json
+from backhaul.functions.documents import parse_json, parse_object
 from backhaul.functions.text import email_key
 from backhaul.functions.times import instant
 from backhaul.operators.feeds import latest_fetch_first
@@ -36,12 +36,9 @@ def status_names(feed_pages: DataFrame) -> DataFrame:
 
     All rows come from one page, which bounds their size. Of two names for a code the later one counts.
     """
-    body = F.col("body")
+    body = parse_object(F.format_string('{"fields": %s}', "body"), "fields array<string>")
     page = feed_pages.where("feed = 'ticket_fields'").orderBy(*latest_fetch_first()).limit(1)
-    fields = F.transform(
-        F.when(is_complete_json(body, "["), parse_json(body, "array<string>")),
-        lambda field: parse_json(field, "name string, choices map<string, variant>"),
-    )
+    fields = F.transform(body["fields"], lambda field: parse_json(field, "name string, choices map<string, variant>"))
     status_fields = F.filter(fields, lambda field: field["name"] == "status")
     choices = F.flatten(F.array_compact(F.transform(status_fields, lambda field: F.map_entries(field["choices"]))))
     name = F.coalesce(F.try_variant_get("choice.value", "$[0]", "variant"), "choice.value").try_cast("string")

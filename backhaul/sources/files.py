@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.functions.documents import is_complete_json
+from backhaul.functions.documents import is_json_object
 from backhaul.operators.mail import WorkbookDecoder, open_workbooks
 from backhaul.operators.relational import with_costly_column
 from backhaul.runtime import materialize
@@ -36,7 +36,7 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     parsed = with_costly_column(
         lines,
         "response",
-        F.when(is_complete_json(text), F.from_json(text, schema, {"columnNameOfCorruptRecord": "mismatch"})),
+        F.when(is_json_object(text), F.from_json(text, schema, {"columnNameOfCorruptRecord": "mismatch"})),
     )
     corrupt = F.expr("response.response_id IS NULL OR response.mismatch IS NOT NULL")
     return parsed.select("file_name", F.when(corrupt, text).alias("corrupt_line"), "response.*").drop("mismatch")

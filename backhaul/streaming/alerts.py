@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.config import DEFAULTS, Settings
@@ -24,7 +25,7 @@ def stream_job_logs(
 def apply_failures(
     warehouse: Warehouse, failures: DataFrame, settings: Settings = DEFAULTS, with_incidents: bool = True
 ) -> None:
-    """Store unseen failures, recount the windows of their months, and rechain the incidents of their jobs.
+    """Store unseen failures, recount the windows of their months, and rechain the incidents they reach.
 
     Recounting instead of adding makes replays harmless and lets a late failure merge two incidents.
     """
@@ -37,6 +38,15 @@ def apply_failures(
     windows = monitoring.failure_windows(warehouse.read(tables.JOB_FAILURES, months), settings)
     warehouse.replace_partitions(tables.FAILURE_WINDOWS, windows)
     if with_incidents:
-        jobs = failures.select("job_name").distinct()
-        their_windows = warehouse.read(tables.FAILURE_WINDOWS).join(jobs, "job_name", "left_semi")
-        warehouse.replace_by_key(tables.INCIDENTS, jobs, materialize(monitoring.incidents(their_windows, settings)))
+        _rechain_incidents(warehouse, failures, settings)
+
+
+def _rechain_incidents(warehouse: Warehouse, failures: DataFrame, settings: Settings) -> None:
+    """Rebuild the incidents that had not yet closed at the earliest of the failures. Older ones can't change."""
+    earliest = F.timestamp_micros(F.lit(failures.agg(F.min(F.unix_micros("ts"))).first()[0]))
+    reachable = F.col("closes_at") >= earliest
+    stale = warehouse.read(tables.INCIDENTS).where(reachable).select("job_name", "opened_at")
+    horizon = F.least(earliest, stale.agg(F.min("opened_at")).scalar())
+    windows = warehouse.read(tables.FAILURE_WINDOWS).where(F.col("last_failure_at") >= horizon)
+    fresh = materialize(monitoring.incidents(windows, settings).where(reachable))
+    warehouse.replace_by_key(tables.INCIDENTS, stale, fresh)
