@@ -1,7 +1,12 @@
-"""Reading the warehouse's return form out of a workbook's grid, one row per form and without shuffles."""
+"""Reading the warehouse's return form out of a workbook's grid, one row per form and without shuffles.
+
+The expressions are large and a stream needs them for every batch, so they are built once per layout.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,50 +39,20 @@ def list_cells(workbooks: DataFrame) -> DataFrame:
 
 def with_header(workbooks: DataFrame, layout: FormLayout = DEFAULTS.layout) -> DataFrame:
     """Add the texts and counts of the form's fixed cells."""
-    fields = {
-        "return_number": layout.return_number,
-        "sender_name": layout.sender_name,
-        "reason_raw": layout.reason,
-        "order_reference_raw": layout.order_reference,
-        "processed_by": layout.clerk,
-    }
-    text_cells = F.array(*[cells.at("grid", address) for address in (*fields.values(), *layout.address_lines)])
-    header = {name: F.get("_texts", index) for index, name in enumerate(fields)} | {
-        "sender_lines": F.array_compact(F.slice("_texts", len(fields) + 1, len(layout.address_lines))),
-        "package_count": cells.integer(cells.at("grid", layout.package_count)),
-        "summary_qty": cells.integer(cells.at("grid", layout.total_quantity)),
-    }
-    return workbooks.withColumn("_texts", F.transform(text_cells, cells.text)).withColumns(header).drop("_texts")
+    texts, header = _header(layout)
+    return workbooks.withColumn("_texts", texts).withColumns(header).drop("_texts")
 
 
 def with_times(workbooks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add reported_at, read on the warehouse's clock, and goods_received_date."""
-    layout, date_mode = settings.layout, F.col("date_mode")
-    return workbooks.withColumns(
-        {
-            "reported_at": cells.timestamp(cells.at("grid", layout.reported_at), date_mode, settings.warehouse_zone),
-            "goods_received_date": cells.day(cells.at("grid", layout.goods_date), date_mode),
-        }
-    )
+    return workbooks.withColumns(_times(settings.layout, settings.warehouse_zone))
 
 
 def with_items(workbooks: DataFrame, layout: FormLayout = DEFAULTS.layout) -> DataFrame:
     """Add `items`, the item table. It ends at the first row without description and SKU; footers follow."""
-
-    def item(row: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).cast("bigint").alias("item_index"),
-            cells.text(cells.in_column(row, layout.item_description)).alias("description"),
-            cells.text(cells.in_column(row, layout.item_sku)).alias("sku_reported"),
-            cells.text(cells.in_column(row, layout.item_bin)).alias("storage_bin"),
-            cells.integer(cells.in_column(row, layout.item_quantity)).alias("quantity"),
-            cells.text(cells.in_column(row, layout.item_condition)).alias("condition_flag"),
-        )
-
-    below_header = F.transform(F.slice("grid", layout.first_item_row, F.array_size("grid")), item)
     blank = F.transform("items", lambda row: F.coalesce(row["description"], row["sku_reported"]).isNull())
-    length = F.array_position(F.array_append(blank, True), True) - 1
-    return workbooks.withColumn("items", below_header).withColumn("items", F.slice("items", 1, length.cast("int")))
+    length = (F.array_position(F.array_append(blank, True), True) - 1).cast("int")
+    return workbooks.withColumn("items", _rows_as_items(layout)).withColumn("items", F.slice("items", 1, length))
 
 
 def with_quantity_check(forms: DataFrame) -> DataFrame:
@@ -107,8 +82,7 @@ def with_reasons(receipts: DataFrame) -> DataFrame:
 def with_audit_copy(workbooks: DataFrame) -> DataFrame:
     """Add row_count, col_count and cells_json, the raw grid for tracing parsing problems."""
     sized = with_costly_column(workbooks, "col_count", cells.width("grid"))
-    copy = cells.grid_json("grid", F.col("col_count"), F.col("date_mode"))
-    return sized.withColumns({"row_count": F.array_size("grid"), "cells_json": copy})
+    return sized.withColumns({"row_count": F.array_size("grid"), "cells_json": _cells_json()})
 
 
 def parse_forms(workbooks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -123,3 +97,51 @@ def parse_forms(workbooks: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         .transform(with_reasons)
         .drop("grid", "date_mode", "row_count", "col_count")
     )
+
+
+@cache
+def _header(layout: FormLayout) -> tuple[Column, dict[str, Column]]:
+    """The header's texts as one list, and the header's columns given that list as _texts."""
+    fields = {
+        "return_number": layout.return_number,
+        "sender_name": layout.sender_name,
+        "reason_raw": layout.reason,
+        "order_reference_raw": layout.order_reference,
+        "processed_by": layout.clerk,
+    }
+    text_cells = F.array(*[cells.at("grid", address) for address in (*fields.values(), *layout.address_lines)])
+    return F.transform(text_cells, cells.text), {
+        **{name: F.get("_texts", index) for index, name in enumerate(fields)},
+        "sender_lines": F.array_compact(F.slice("_texts", len(fields) + 1, len(layout.address_lines))),
+        "package_count": cells.integer(cells.at("grid", layout.package_count)),
+        "summary_qty": cells.integer(cells.at("grid", layout.total_quantity)),
+    }
+
+
+@cache
+def _times(layout: FormLayout, zone: str) -> dict[str, Column]:
+    date_mode = F.col("date_mode")
+    return {
+        "reported_at": cells.timestamp(cells.at("grid", layout.reported_at), date_mode, zone),
+        "goods_received_date": cells.day(cells.at("grid", layout.goods_date), date_mode),
+    }
+
+
+@cache
+def _rows_as_items(layout: FormLayout) -> Column:
+    def item(row: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).cast("bigint").alias("item_index"),
+            cells.text(cells.in_column(row, layout.item_description)).alias("description"),
+            cells.text(cells.in_column(row, layout.item_sku)).alias("sku_reported"),
+            cells.text(cells.in_column(row, layout.item_bin)).alias("storage_bin"),
+            cells.integer(cells.in_column(row, layout.item_quantity)).alias("quantity"),
+            cells.text(cells.in_column(row, layout.item_condition)).alias("condition_flag"),
+        )
+
+    return F.transform(F.slice("grid", layout.first_item_row, F.array_size("grid")), item)
+
+
+@cache
+def _cells_json() -> Column:
+    return cells.grid_json("grid", F.col("col_count"), F.col("date_mode"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +33,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     A spreadsheet node without any body is a hollow template and is skipped with everything below it.
     """
-
-    def is_spreadsheet(node: Column) -> Column:
-        return node["filename"].rlike(r"(?i)\.xlsx?\z")
-
-    def is_filled_spreadsheet(node: Column) -> Column:
-        return is_spreadsheet(node) & ((node["body"]["attachmentId"] != "") | (node["body"]["data"] != ""))
-
-    payload = F.col("payload")
-    rooted = with_costly_column(spread(messages, "message_id"), "root", mime.root_node(payload))
-    first = mime.first_node(F.col("root"), payload, is_filled_spreadsheet, pruned=is_spreadsheet)
-    return with_costly_column(rooted, "spreadsheet", first)
+    rooted = with_costly_column(spread(messages, "message_id"), "root", mime.root_node(F.col("payload")))
+    return with_costly_column(rooted, "spreadsheet", _first_spreadsheet())
 
 
 def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,19 +43,10 @@ def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     A notice has the right sender, the subject phrase and some attachment. Mail without a usable time
     counts as received at the epoch. Filters on that time apply before any payload is parsed.
     """
-    root = F.col("root")
-    subject = mime.header(root, "Subject")
-    any_attachment = mime.first_node(root, F.col("payload"), lambda node: node["filename"] != "")
     sent = from_epoch_millis(F.col("internal_date").try_cast("bigint"))
-    return (
-        parse_messages(messages)
-        .where(
-            (mime.mailbox_address(mime.header(root, "From")) == settings.notice_sender.lower())
-            & F.lower(subject).contains(settings.notice_subject.lower())
-            & F.coalesce("spreadsheet", any_attachment).isNotNull()
-        )
-        .withColumns({"subject": subject, "received_at": F.coalesce(sent, instant(datetime.fromtimestamp(0, UTC)))})
-    )
+    received_at = F.coalesce(sent, instant(datetime.fromtimestamp(0, UTC)))
+    notices = parse_messages(messages).where(_is_notice(settings.notice_sender, settings.notice_subject))
+    return notices.withColumns({"subject": mime.header(F.col("root"), "Subject"), "received_at": received_at})
 
 
 def extract_spreadsheets(parsed: DataFrame) -> DataFrame:
@@ -152,6 +135,28 @@ def notice_outcomes(messages: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return notices.select("message_id", "received_at", "receipt_id", "outcome", "error").distinct()
 
 
+@cache
+def _first_spreadsheet() -> Column:
+    def is_spreadsheet(node: Column) -> Column:
+        return node["filename"].rlike(r"(?i)\.xlsx?\z")
+
+    def is_filled_spreadsheet(node: Column) -> Column:
+        return is_spreadsheet(node) & ((node["body"]["attachmentId"] != "") | (node["body"]["data"] != ""))
+
+    return mime.first_node(F.col("root"), F.col("payload"), is_filled_spreadsheet, pruned=is_spreadsheet)
+
+
+@cache
+def _is_notice(sender: str, subject_phrase: str) -> Column:
+    root = F.col("root")
+    any_attachment = mime.first_node(root, F.col("payload"), lambda node: node["filename"] != "")
+    return (
+        (mime.mailbox_address(mime.header(root, "From")) == sender.lower())
+        & F.lower(mime.header(root, "Subject")).contains(subject_phrase.lower())
+        & F.coalesce("spreadsheet", any_attachment).isNotNull()
+    )
+
+
 def _decoder_udf(decoder: WorkbookDecoder) -> Callable[[str], Column]:
     """The user's decoder as an Arrow-batched function that turns its exceptions into an error field."""
 

@@ -13,10 +13,9 @@ from backhaul.functions.documents import parse_json, parse_object
 from backhaul.functions.text import email_key
 from backhaul.functions.times import instant
 from backhaul.operators.feeds import latest_fetch_first
-from backhaul.operators.intake import change_stamp
 from backhaul.operators.relational import first_per_key, lookup
 
-_CASE_STATE = ("receipt_id", "status", "closed_at", "waiting_since", "updated_at")
+_CASE_STATE = ("receipt_id", "status", "closed_at", "waiting_since", "updated_at", "updated_by")
 _TICKET_STATE = ("ticket_id", "ticket_status", "ticket_updated_at", "ticket_version")
 
 
@@ -106,20 +105,28 @@ def refreshed_ticket_time() -> Column:
     return F.expr("if(refresh = 'updated', ticket.updated_at, ticket_updated_at)").alias("ticket_updated_at")
 
 
+def changes_case() -> Column:
+    """Whether a compared case gets a new label or is closed."""
+    return F.expr("refresh = 'updated' OR decision = 'close'")
+
+
 def status_patch(compared: DataFrame, as_of: datetime) -> DataFrame:
-    """The patch for compared cases that get a new label or are closed.
+    """The patch that brings compared cases up to their tickets. Only a case that changes is stamped.
 
     The resolution stays open: a ticket's status doesn't tell a refund from a replacement.
     """
-    closing = F.col("decision") == "close"
-    return compared.where(closing | (F.col("refresh") == "updated")).select(
+    closing, changed = F.col("decision") == "close", changes_case()
+    actor = F.when(closing, codes.BY_AUTO_CLOSE).when(changed, codes.BY_TICKETS)
+    return compared.where("ticket IS NOT NULL").select(
         "receipt_id",
+        "ticket_version",
         F.col("ticket.label").alias("ticket_status"),
         refreshed_ticket_time(),
         F.when(closing, codes.CASE_CLOSED).otherwise(F.col("status")).alias("status"),
         F.when(closing, instant(as_of)).otherwise(F.col("closed_at")).alias("closed_at"),
         F.when(~closing, F.col("waiting_since")).alias("waiting_since"),
-        *change_stamp(F.when(closing, codes.BY_AUTO_CLOSE).otherwise(codes.BY_TICKETS), as_of),
+        F.when(changed, instant(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.coalesce(actor, "updated_by").alias("updated_by"),
     )
 
 

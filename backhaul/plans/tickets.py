@@ -62,7 +62,8 @@ def run_tickets(
     if not dry_run:
         if counts["closed"]:
             record_closures(warehouse, compared, as_of)
-        warehouse.update(tables.CASES, "receipt_id", tickets.status_patch(compared, as_of), links)
+        refreshed = tickets.status_patch(compared.where(tickets.changes_case()), as_of)
+        warehouse.update(tables.CASES, "receipt_id", refreshed, links)
     return report("tickets", counts, links)
 
 

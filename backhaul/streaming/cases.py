@@ -87,5 +87,4 @@ def apply_ticket_changes(
         .withColumns({"ticket_version": version, "decision": F.when(is_open, F.col("decision")).otherwise("keep")})
     )
     record_closures(warehouse, compared, as_of)
-    versions = compared.select("receipt_id", "ticket_version")
-    warehouse.update(tables.CASES, "receipt_id", tickets.status_patch(compared, as_of), versions)
+    warehouse.update(tables.CASES, "receipt_id", tickets.status_patch(compared, as_of))
