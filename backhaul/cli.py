@@ -25,7 +25,7 @@ from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 from backhaul.streaming.alerts import stream_job_logs
 from backhaul.streaming.cases import stream_notices, stream_order_responses, stream_ticket_changes
-from backhaul.streaming.feed import FileFeed
+from backhaul.streaming.feed import FileFeed, wall_clock
 
 Options = argparse.Namespace
 
@@ -33,6 +33,9 @@ Options = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. Rejected records are data: only a failed job gives a non-zero exit code."""
     options = _parser().parse_args(argv)
+    fixed_time = options.as_of
+    options.clock = wall_clock if fixed_time is None else lambda: fixed_time
+    options.as_of = options.clock()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     LOG.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
@@ -48,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--settings", type=Settings.from_toml, default=DEFAULTS, help="TOML file of overrides")
-        sub.add_argument("--as-of", type=_run_time, default=datetime.now(UTC), help="ISO run time, UTC unless zoned")
+        sub.add_argument("--as-of", type=_run_time, help="ISO run time instead of the clock; UTC unless zoned")
         if job:
             sub.add_argument("--landing", required=True, help="folder of the landed input")
             sub.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -63,7 +66,6 @@ def _parser() -> argparse.ArgumentParser:
     window = ingest.add_mutually_exclusive_group()
     window.add_argument("--days", type=int, help="look-back; the default depends on the mode")
     window.add_argument("--any-age", action="store_true", help="take notices of any age")
-    ingest.add_argument("--known-days", type=int, help="check only receipts with goods this recent for repeats")
 
     enrich = command("enrich", _enrich)
     enrich.add_argument("--retry", action="store_true", help="include cases whose lookup failed")
@@ -99,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--dry-run", action="store_true", help="show changes without writing them")
     for sub in (ingest, enrich, tickets, refunds):
         sub.add_argument("--limit", type=int, help="work on at most so many cases")
+    for sub in (ingest, stream):
+        sub.add_argument("--known-days", type=int, help="check only receipts with goods this recent for repeats")
     for sub in (ingest, day, load_workbooks, stream):
         sub.add_argument("--decoder", type=pkgutil.resolve_name, help="such as backhaul.sources.xls:decode")
     return parser
@@ -201,13 +205,13 @@ def _load_workbooks(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Apply the files of one landed table as they arrive."""
-    warehouse, settings = _warehouse(spark, options), options.settings
+    warehouse, settings, clock = _warehouse(spark, options), options.settings, options.clock
     folder = f"{options.landing}/{options.source}.parquet"
     feed = FileFeed(folder, options.progress, options.files_per_batch, options.interval)
     streams = {
-        "mail_messages": lambda: stream_notices(warehouse, feed, settings, decoder=options.decoder),
-        "order_responses": lambda: stream_order_responses(warehouse, feed, settings),
-        "helpdesk_tickets": lambda: stream_ticket_changes(warehouse, feed, options.landing, settings),
+        "mail_messages": lambda: stream_notices(warehouse, feed, settings, clock, options.decoder, options.known_days),
+        "order_responses": lambda: stream_order_responses(warehouse, feed, settings, clock),
+        "helpdesk_tickets": lambda: stream_ticket_changes(warehouse, feed, options.landing, settings, clock),
         "job_logs": lambda: stream_job_logs(warehouse, feed, settings),
     }
     streams[options.source]().awaitTermination()

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
-from backhaul.functions.times import local_date
+from backhaul.functions.text import non_empty
+from backhaul.functions.times import instant, local_date
 
-# How the job platform logs a run that ended with exit code 1 or 2.
+# How the job platform logs the end of a run, and an end with exit code 1 or 2.
+ANY_EXIT = r"Container called exit\((\d+)\)"
 FAILED_EXIT = r"Container called exit\([12]\)"
 
 
 def job_failures(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The log lines that report a failed run of one of our jobs. Errors within a run raise no alert."""
-    ours = (F.col("resource_type") == "batch_job") & F.col("job_name").startswith(settings.job_prefix)
-    return logs.where(ours & F.col("message").rlike(FAILED_EXIT)).select("log_id", "job_name", "ts")
+    return logs.where(_is_ours(settings) & F.col("message").rlike(FAILED_EXIT)).select("log_id", "job_name", "ts")
 
 
 def failure_windows(failures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,6 +58,23 @@ def incidents(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def unalerted_runs(logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Runs that didn't succeed and still raised no alert: killed with another code, or fallen silent without an end."""
+    code = non_empty(F.regexp_extract("message", ANY_EXIT, 1)).try_cast("int")
+    runs = (
+        logs.where(_is_ours(settings))
+        .groupBy("job_name", "run_id")
+        .agg(
+            F.min("ts").alias("first_line_at"),
+            F.max("ts").alias("last_line_at"),
+            F.max(code).alias("exit_code"),
+            F.count_if(F.col("message").rlike(FAILED_EXIT)).alias("alerts"),
+        )
+    )
+    quiet = F.col("last_line_at") < instant(as_of - timedelta(seconds=settings.incident_quiet_seconds))
+    return runs.where((F.col("alerts") == 0) & F.coalesce(F.col("exit_code") > 0, quiet)).drop("alerts")
+
+
 def silent_days(receipts: DataFrame, until: date, settings: Settings = DEFAULTS) -> DataFrame:
     """The stretches of days before `until` on which no return notice arrived.
 
@@ -78,3 +96,7 @@ def silent_days(receipts: DataFrame, until: date, settings: Settings = DEFAULTS)
         .withColumn("day_count", (F.datediff("last_day", "first_day") + 1).cast("bigint"))
         .withColumn("weekday_count", F.size(weekdays).cast("bigint"))
     )
+
+
+def _is_ours(settings: Settings) -> Column:
+    return (F.col("resource_type") == "batch_job") & F.col("job_name").startswith(settings.job_prefix)

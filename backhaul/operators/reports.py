@@ -40,6 +40,17 @@ def quantity_mismatches(receipts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def half_stored_receipts(receipts: DataFrame, items: DataFrame, cases: DataFrame) -> DataFrame:
+    """The ids that have items or a case but no receipt row, with when they were written."""
+    from_items = items.selectExpr("receipt_id", "false AS is_case", "ingested_at AS written_at")
+    written = from_items.union(cases.selectExpr("receipt_id", "true", "created_at")).groupBy("receipt_id")
+    return written.agg(
+        F.count_if(~F.col("is_case")).alias("item_rows"),
+        F.bool_or("is_case").alias("has_case"),
+        F.max("written_at").alias("written_at"),
+    ).join(receipts.select("receipt_id").distinct(), "receipt_id", "left_anti")
+
+
 def unknown_channels(cases: DataFrame) -> DataFrame:
     """Cases whose order reference fit no channel rule."""
     return cases.where(F.col("channel") == codes.UNKNOWN_CHANNEL).select("receipt_id", "order_reference")

@@ -16,7 +16,7 @@ from backhaul.plans.result import report
 from backhaul.plans.schedule import run_day
 from backhaul.queries import AS_OF, helpdesk, refunds
 from backhaul.runtime import materialize, side_by_side
-from backhaul.sources.tables import CASES, ITEMS, MAIL_MESSAGES, ORDER_RESPONSES, REASON_MAPPING, RECEIPTS
+from backhaul.sources.tables import CASES, ITEMS, JOB_LOGS, MAIL_MESSAGES, ORDER_RESPONSES, REASON_MAPPING, RECEIPTS
 from backhaul.sources.warehouse import Warehouse
 
 
@@ -25,6 +25,12 @@ def quantity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quantity_mismatches(RECEIPTS.read(spark, data_dir), ITEMS.read(spark, data_dir))
 
 
+def half_stored_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stopped ingest runs left behind. It heals only when its mail is ingested again."""
+    receipts, items = RECEIPTS.read(spark, data_dir), ITEMS.read(spark, data_dir)
+    return reports.half_stored_receipts(receipts, items, CASES.read(spark, data_dir))
+
+
 def unknown_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases whose order reference fits no channel rule, so that the rules can be extended."""
     return reports.unknown_channels(CASES.read(spark, data_dir))
@@ -81,6 +87,13 @@ def silent_days(
     return monitoring.silent_days(RECEIPTS.read(spark, data_dir), today, settings)
 
 
+def unalerted_job_runs(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Runs that were killed or never ended, which the failure alert doesn't see."""
+    return monitoring.unalerted_runs(JOB_LOGS.read(spark, data_dir), as_of, settings)
+
+
 def customer_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that belong together through an email, account or ticket, to see repeat returners."""
     return customers.case_groups(CASES.read(spark, data_dir))

@@ -79,6 +79,19 @@ def refund_proposals(spark: SparkSession, data_dir: str, settings: Settings = DE
     return _priced(spark, data_dir, settings).select("receipt_id", "status", "pro_rata", "full_amount", "maximum")
 
 
+def refund_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each proposal would be stored with, so that staff can see how its amount came about."""
+    return refunds.refund_patch(_priced(spark, data_dir, settings), AS_OF).selectExpr(
+        "receipt_id",
+        "proposed_refund",
+        "refund_options.whole_packs.line_count AS whole_lines",
+        "refund_options.whole_packs.amount AS whole_amount",
+        "refund_options.opened_pack.line_sku AS opened_sku",
+        "refund_options.opened_pack.pack_share AS opened_share",
+        "refund_options.opened_pack.amount AS opened_amount",
+    )
+
+
 def refund_proposal_run(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:

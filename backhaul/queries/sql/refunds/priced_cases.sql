@@ -16,7 +16,7 @@ WITH answers AS (
     FROM (SELECT DISTINCT receipt_id, previous_refund, opened_packs FROM refundable_lines) c
     LEFT JOIN answers USING (receipt_id) LEFT JOIN priced_packs USING (receipt_id)
 )
-SELECT receipt_id, previous_refund,
+SELECT receipt_id, previous_refund, forced,
        CASE WHEN forced IS NOT NULL THEN forced WHEN shop_maximum <= 0 THEN 'bereits_erstattet'
             WHEN refunded_before THEN 'teilweise_erstattet'
             WHEN proposal <= 0 THEN 'kein_betrag' ELSE 'offen' END AS status,

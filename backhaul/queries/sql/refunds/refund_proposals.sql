@@ -1,2 +1,2 @@
 -- uses: priced_cases
-SELECT * EXCLUDE (previous_refund) FROM priced_cases WHERE previous_refund IS NULL
+SELECT * EXCLUDE (previous_refund, forced) FROM priced_cases WHERE previous_refund IS NULL

@@ -27,11 +27,12 @@ def stream_notices(
     settings: Settings = DEFAULTS,
     clock: Clock = wall_clock,
     decoder: WorkbookDecoder | None = None,
+    known_days: int | None = None,
 ) -> StreamingQuery:
     """Run a live ingest on each batch of mail."""
     return feed.start(
         feed.read(warehouse.spark, tables.MAIL_MESSAGES),
-        lambda messages: run_ingest(warehouse, messages, clock(), settings, decoder=decoder),
+        lambda messages: run_ingest(warehouse, messages, clock(), settings, decoder=decoder, known_days=known_days),
     )
 
 

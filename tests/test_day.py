@@ -9,8 +9,8 @@ from backhaul import Warehouse
 from backhaul.cli import main
 from backhaul.queries import overview, sql
 from backhaul.queries.sql.day import DAY_IN_STEPS
-from backhaul.sources.tables import CASES, SKU_MAPPING
-from tests.builders import rows
+from backhaul.sources.tables import CASES, ORDER_RESPONSES, SKU_MAPPING
+from tests.builders import NOW, rows
 from tests.support import assert_matches_sql, duckdb_over
 
 
@@ -52,3 +52,15 @@ def test_jobs_hand_over_through_the_warehouse_and_queries_read_it(spark, job, tm
 
     main(["query", "enrichment_by_channel", "--data", warehouse.root, "--out", str(tmp_path / "report")])
     assert rows(spark.read.parquet(str(tmp_path / "report")), "sum(case_count)") == [warehouse.read(CASES).count()]
+
+
+def test_an_adopted_warehouse_is_streamed_into_at_the_given_time(spark, sample_dir, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "tables")
+    ORDER_RESPONSES.read(spark, sample_dir).write.parquet(ORDER_RESPONSES.path(landing))
+
+    main(["adopt", "--landing", sample_dir, "--warehouse", root])
+    folders = ["--landing", landing, "--warehouse", root, "--progress", str(tmp_path / "progress")]
+    main(["stream", "order_responses", *folders, "--as-of", "2026-11-01T01:00+01:00"])
+
+    assert rows(CASES.read(spark, root), "max(enriched_at)") == [NOW]
+    assert CASES.read(spark, root).count() == CASES.read(spark, sample_dir).count()

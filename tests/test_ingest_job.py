@@ -67,6 +67,27 @@ def test_a_run_that_stops_before_its_receipts_is_redone_cleanly_a_month_later(wa
     assert rows(warehouse.read(RECEIPTS), "receipt_id") == ["wh|A", "wh|B"]
 
 
+def test_a_run_survives_losing_all_shuffle_files_and_cached_blocks_before_each_write(warehouse, mailbox, monkeypatch):
+    context = warehouse.spark._jsc
+    environment = context.sc().env()
+
+    def after_a_loss(write):
+        def run(*arguments):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            write(*arguments)
+
+        return run
+
+    for name in ("append", "replace_by_key", "replace_partitions"):
+        monkeypatch.setattr(Warehouse, name, after_a_loss(getattr(Warehouse, name)))
+    run_ingest(warehouse, mailbox, NOW)
+
+    assert by_key(warehouse.read(CASES), "receipt_id", "assignee") == {"wh|A": "agent_a", "wh|B": "agent_b"}
+    assert rows(warehouse.read(RECEIPTS), "receipt_id") == ["wh|A", "wh|B"]
+
+
 def test_a_backfill_stores_closed_cases_within_its_window(warehouse, mailbox):
     run_ingest(warehouse, mailbox, NOW, mode=IngestMode.BACKFILL, days=30)
     cases = rows(warehouse.read(CASES), "receipt_id", "status", "resolution", "assignee", "closed_at")
