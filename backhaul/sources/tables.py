@@ -41,10 +41,15 @@ class Table:
     def path(self, folder: str) -> str:
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Scan the table in a folder."""
+    def scan(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table in a folder, with its partition column if the files there are partitioned."""
         return spark.read.schema(self.ddl).parquet(self.path(folder))
 
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table in a folder, with exactly the columns of its schema."""
+        rows = self.scan(spark, folder)
+        return rows.drop(self.partitioning.column) if self.partitioning and self.partitioning.derive else rows
+
 
 def _by_month(column: str, of: str) -> Partitioning:
     return Partitioning(column, lambda: utc_month(of))

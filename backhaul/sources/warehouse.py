@@ -140,7 +140,7 @@ class Warehouse:
 
     def _stored(self, table: Table) -> DataFrame:
         """The table's rows with their partition column."""
-        own = table.read(self.spark, self.root) if self._holds(table) else None
+        own = table.scan(self.spark, self.root) if self._holds(table) else None
         if self._in_base(table) and (own is None or table.append_only):
             inherited = _with_partition(table, table.read(self.spark, self.base))
             return inherited if own is None else inherited.unionByName(own)

@@ -82,7 +82,8 @@ def test_existing_tables_are_adopted_once(warehouse, tmp_path):
     frame(ACTIONS, sent_mail("a")).write.parquet(ACTIONS.path(tmp_path))
     assert warehouse.adopt(tmp_path) == [ACTIONS]
     assert warehouse.adopt(tmp_path) == []
-    assert rows(ACTIONS.read(warehouse.spark, warehouse.root), "receipt_id", "month(executed_month)") == [("a", 10)]
+    assert rows(ACTIONS.scan(warehouse.spark, warehouse.root), "receipt_id", "month(executed_month)") == [("a", 10)]
+    assert ACTIONS.read(warehouse.spark, warehouse.root).columns == ACTIONS.schema.names
 
 
 def test_an_unpartitioned_table_is_not_mistaken_for_an_empty_one(warehouse):
