@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backhaul.functions.numbers import MONEY_TOTAL, at_least_zero
+from backhaul.functions.numbers import MONEY_TOTAL, at_least_zero, or_zero
 from backhaul.operators.relational import first_per_key
 
 TRACKED_FIELDS = ("sku", "price", "cost_price", "is_deactivated")
 
 
+def products_per_day(products: DataFrame) -> DataFrame:
+    """Control totals of each day of the product snapshot, by which a doubled or cut day shows."""
+    return products.groupBy("snapshot_date").agg(
+        F.count("*").alias("product_rows"),
+        F.count_if("is_deactivated").alias("deactivated_rows"),
+        F.sum(or_zero("price")).cast(MONEY_TOTAL).alias("price_sum"),
+    )
+
+
 def stock_capital(stock: DataFrame, products: DataFrame) -> DataFrame:
     """Each day's stock per shop SKU, valued at the cost prices of the latest catalogue known that day."""
     price_date = F.array_max(F.filter("days", lambda day: day <= F.col("snapshot_date")))

@@ -40,15 +40,24 @@ def quantity_mismatches(receipts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def half_stored_receipts(receipts: DataFrame, items: DataFrame, cases: DataFrame) -> DataFrame:
-    """The ids that have items or a case but no receipt row, with when they were written."""
-    from_items = items.selectExpr("receipt_id", "false AS is_case", "ingested_at AS written_at")
-    written = from_items.union(cases.selectExpr("receipt_id", "true", "created_at")).groupBy("receipt_id")
-    return written.agg(
-        F.count_if(~F.col("is_case")).alias("item_rows"),
-        F.bool_or("is_case").alias("has_case"),
+def rows_per_receipt(receipts: DataFrame, items: DataFrame, cases: DataFrame) -> DataFrame:
+    """For every id in any of the three tables: its rows in each, its units, and when it was last written."""
+    marks = (
+        items.selectExpr("receipt_id", "'item' AS kind", "quantity", "ingested_at AS written_at")
+        .union(receipts.selectExpr("receipt_id", "'receipt'", "0", "ingested_at"))
+        .union(cases.selectExpr("receipt_id", "'case'", "0", "created_at"))
+    )
+    return marks.groupBy("receipt_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in ("receipt", "item", "case")],
+        F.sum(or_zero("quantity")).alias("units"),
         F.max("written_at").alias("written_at"),
-    ).join(receipts.select("receipt_id").distinct(), "receipt_id", "left_anti")
+    )
+
+
+def half_stored_receipts(receipts: DataFrame, items: DataFrame, cases: DataFrame) -> DataFrame:
+    """The ids that have items or a case but no receipt row."""
+    incomplete = rows_per_receipt(receipts, items, cases).where("receipt_rows = 0")
+    return incomplete.selectExpr("receipt_id", "item_rows", "case_rows > 0 AS has_case", "written_at")
 
 
 def unknown_channels(cases: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.functions.documents import parse_json, parse_object
+from backhaul.functions.numbers import or_zero
 from backhaul.functions.text import email_key
 from backhaul.functions.times import instant
 from backhaul.operators.feeds import latest_fetch_first
@@ -86,12 +87,7 @@ def compare_with_tickets(linked: DataFrame, tickets: DataFrame) -> DataFrame:
         .when(F.expr("ticket.label <=> ticket_status"), "unchanged")
         .otherwise("updated")
     )
-    decision = (
-        F.when(F.expr("ticket.is_done IS NOT TRUE"), "keep")
-        .when(~F.col("mail_sent"), "blocked_no_mail")
-        .when(F.col("cases_on_ticket") > 1, "blocked_shared_ticket")
-        .otherwise("close")
-    )
+    decision = _decision(F.col("ticket.is_done"))
     return lookup(linked, states, ["ticket_id"]).withColumns({"refresh": refresh, "decision": decision})
 
 
@@ -154,3 +150,26 @@ def closure_actions(compared: DataFrame, as_of: datetime) -> DataFrame:
         F.lit("system (ticket sync)").alias("executed_by"),
         instant(as_of).alias("executed_at"),
     )
+
+
+def streamed_state(linked: DataFrame, audits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far the ticket stream has brought linked cases: the latest version, and their closing and its audit."""
+    label = F.when(F.isnotnull("ticket_version"), F.col("ticket_status"))
+    return linked.join(audits.groupBy("receipt_id").count(), "receipt_id", "left").select(
+        "receipt_id",
+        "ticket_id",
+        label.alias("latest_label"),
+        F.col("ticket_version.updated_at").alias("latest_updated_at"),
+        (_decision(label.isin(*settings.done_labels)) == "close").alias("close_due"),
+        (F.col("status") == codes.CASE_CLOSED).alias("closed"),
+        or_zero("count").alias("audit_rows"),
+    )
+
+
+def _decision(is_done: Column) -> Column:
+    return (
+        F.when(~is_done.eqNullSafe(True), "keep")
+        .when(~F.col("mail_sent"), "blocked_no_mail")
+        .when(F.col("cases_on_ticket") > 1, "blocked_shared_ticket")
+        .otherwise("close")
+    )

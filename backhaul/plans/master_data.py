@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from backhaul.functions.numbers import or_zero
 from backhaul.functions.times import instant
-from backhaul.operators import bom, feeds, skus
+from backhaul.operators import bom, feeds, history, skus
 from backhaul.plans.result import LOG, JobResult, figures, one_row, report
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
@@ -26,7 +26,7 @@ _SNAPSHOTS = {
 class Catalogue(NamedTuple):
     """What the allocation needs of the master data: a shop SKU per reported SKU, and the components of sets.
 
-    Both are staged, so that Spark knows their true size before it decides whether to shuffle the items.
+    Both are staged, so that Spark knows their size before it decides whether to shuffle the items.
     """
 
     shop_skus: DataFrame
@@ -153,8 +153,8 @@ def _stock_figures(stock: DataFrame) -> DataFrame:
 
 def _product_figures(products: DataFrame) -> DataFrame:
     return figures(
-        products.groupBy("snapshot_date").agg(F.count("*").alias("size")),
+        history.products_per_day(products),
         product_day=F.max("snapshot_date"),
-        product_rows=or_zero(F.sum("size")),
-        products=or_zero(F.max_by("size", "snapshot_date")),
+        product_rows=or_zero(F.sum("product_rows")),
+        products=or_zero(F.max_by("product_rows", "snapshot_date")),
     )
