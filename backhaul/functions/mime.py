@@ -59,6 +59,6 @@ def first_node(root: Column, payload: Column, wanted: NodeTest, pruned: NodeTest
 
 def decode_body(data: Column) -> Column:
     """Padded URL-safe base64 as bytes; null if the padding is wrong or any character is foreign."""
-    valid = (F.octet_length(data) % 4 == 0) & data.rlike(rf"\A[{ascii_letters}{digits}_-]*+={{0,2}}\z")
+    valid = (F.octet_length(data) % 4 == 0) & data.rlike(rf"\A[{ascii_letters}{digits}_-]*={{0,2}}\z")
     standard = F.replace(F.replace(data, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
     return F.when(valid, F.unbase64(standard))

@@ -78,11 +78,17 @@ def explode_sets(edges: DataFrame) -> DataFrame:
     contents = stage(lookup(direct, sets, ["part_id"]).fillna({"is_set": False}))
 
     before = None
-    while (unfinished := _unfinished_sets(contents).count()) not in (0, before):
-        before = unfinished
-        contents = stage(_inline_children(contents))
-
-    cyclic = _unfinished_sets(contents)
+    while True:
+        unfinished = _unfinished_sets(contents)
+        count, largest = unfinished.agg(F.count("*"), F.max("size")).first()
+        if count in (0, before):
+            break
+        inlinable = contents
+        if largest > _INLINE_EARLY_ROWS:
+            inlinable = lookup(contents, unfinished.where(F.col("size") > _INLINE_EARLY_ROWS), ["set_id"], "left_anti")
+        before, contents = count, stage(_inline(contents, inlinable))
+
+    cyclic = unfinished.select("set_id")
     leaves = lookup(contents, cyclic, ["set_id"], "left_anti").withColumn("is_cyclic", F.lit(False))
     return leaves.unionByName(cyclic.withColumn("is_cyclic", F.lit(True)), allowMissingColumns=True).selectExpr(
         "set_id AS set_article_id", "part_id AS leaf_article_id", "units", "depth", "is_cyclic"
@@ -90,16 +96,14 @@ def explode_sets(edges: DataFrame) -> DataFrame:
 
 
 def _unfinished_sets(contents: DataFrame) -> DataFrame:
-    return contents.where("is_set").select("set_id").distinct()
+    """The sets that still contain a set, with the size of their contents."""
+    sizes = contents.groupBy("set_id").agg(F.count("*").alias("size"), F.bool_or("is_set").alias("unfinished"))
+    return sizes.where("unfinished")
 
 
-def _inline_children(contents: DataFrame) -> DataFrame:
-    too_large = (
-        contents.groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.bool_or("is_set").alias("unfinished"))
-        .where(f"unfinished AND size > {_INLINE_EARLY_ROWS}")
-    )
-    children = lookup(contents, too_large, ["set_id"], "left_anti").select(
+def _inline(contents: DataFrame, inlinable: DataFrame) -> DataFrame:
+    """The contents with each inlinable child set replaced by its own. Units beyond 64 bits become null."""
+    children = inlinable.select(
         F.col("set_id").alias("part_id"), F.struct("part_id", "units", "depth", "is_set").alias("inner")
     )
     return (
