@@ -1,5 +1,5 @@
 """The jobs as Structured Streaming queries over folders in which Parquet files land.
 
-The state lives in the warehouse's tables and there is no watermark, so no row is ever too late. Spark
-replays a batch that was cut off, and every batch is written so that a replay changes nothing.
+Streams that maintain tables keep their state in those tables and have no watermark, so no row is ever
+too late. Spark replays a batch that was cut off, and every batch is written so that a replay changes nothing.
 """

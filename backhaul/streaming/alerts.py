@@ -1,14 +1,16 @@
-"""The stream that turns job logs into failure alerts and incidents."""
+"""The streams that turn job logs into failure alerts and incidents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import monitoring
-from backhaul.runtime import materialize
+from backhaul.runtime import materialize, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 from backhaul.streaming.feed import FileFeed
@@ -22,6 +24,23 @@ def stream_job_logs(
     return feed.start(failures, lambda batch: apply_failures(warehouse, batch, settings, with_incidents))
 
 
+def notify_failures(
+    spark: SparkSession,
+    feed: FileFeed,
+    notify: Callable[[DataFrame], object],
+    max_delay: str = "1 day",
+    settings: Settings = DEFAULTS,
+) -> StreamingQuery:
+    """Hand each batch's new or grown failure windows to `notify`, to page someone without waiting for a table.
+
+    The counts live in Spark's state store, which a watermark bounds: a line more than `max_delay` late
+    pages nobody. `stream_job_logs` keeps the complete record.
+    """
+    failures = monitoring.job_failures(feed.read(spark, tables.JOB_LOGS), settings)
+    distinct = failures.withWatermark("ts", max_delay).dropDuplicates(["log_id", "ts"])
+    return feed.start(monitoring.failure_windows(distinct, settings), lambda windows: notify(stage(windows)))
+
+
 def apply_failures(
     warehouse: Warehouse, failures: DataFrame, settings: Settings = DEFAULTS, with_incidents: bool = True
 ) -> None:

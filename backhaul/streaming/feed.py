@@ -41,11 +41,12 @@ class FileFeed:
         return reader.parquet(self.folder)
 
     def start(self, rows: DataFrame, apply_batch: Callable[[DataFrame], object]) -> StreamingQuery:
-        """Hand each batch of the streamed rows to a function."""
+        """Hand the new or updated rows of each batch to a function."""
 
         def run(batch: DataFrame, _batch_id: int) -> None:
             with staging_scope(batch.sparkSession):
                 apply_batch(batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.foreachBatch(run).option("checkpointLocation", self.progress).trigger(**trigger).start()
+        writer = rows.writeStream.outputMode("update").foreachBatch(run)
+        return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from backhaul.sources import tables
-from backhaul.streaming.alerts import stream_job_logs
+from backhaul.streaming.alerts import notify_failures, stream_job_logs
 from backhaul.streaming.cases import stream_notices, stream_order_responses, stream_ticket_changes
 from backhaul.streaming.feed import FileFeed
 from tests.builders import (
@@ -107,3 +107,13 @@ def test_a_late_failure_counts_in_its_window_and_merges_incidents_across_months(
     assert windows == [(-3600, 1), (0, 1), (3600, 2), (7500, 1)]
     incidents = rows(warehouse.read(tables.INCIDENTS), offset("opened_at"), offset("closes_at"), "failures")
     assert incidents == [(-3600, 7499, 4), (7500, 11100, 1)]
+
+
+def test_notifications_report_grown_windows_but_neither_repeats_nor_stale_lines(spark, deliver):
+    paged = []
+
+    def start(feed):
+        return notify_failures(spark, feed, lambda windows: paged.extend(rows(windows, "window_start", "failures")))
+
+    deliver(tables.JOB_LOGS, start, [log(1, 0)], [log(1, 0), log(2, 299), log(3, -3 * 86_400)])
+    assert paged == [(NOW, 1), (NOW, 2)]
