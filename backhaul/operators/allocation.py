@@ -21,8 +21,7 @@ def allocate_items(items: DataFrame, cases: DataFrame, shop_skus: DataFrame, com
     """
     received = at_least_zero("quantity").alias("received_units")
     named = lookup(items.select("receipt_id", "item_index", "sku_reported", received), shop_skus, ["sku_reported"])
-    lines = _line_per_article(cases, _pack_contents(shop_skus, components))
-    matched = named.join(lines, ["receipt_id", "shop_sku"], "left")
+    matched = named.join(_line_per_article(cases, components), ["receipt_id", "shop_sku"], "left")
 
     earlier_items = (
         Window.partitionBy("receipt_id", "shop_sku").orderBy("item_index").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,18 +69,7 @@ def double_claims(allocation: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def _pack_contents(shop_skus: DataFrame, components: DataFrame) -> DataFrame:
-    """The articles in one pack of each line_sku. An article sold alone is a pack of one."""
-    alone = shop_skus.selectExpr(
-        "shop_sku AS line_sku", "shop_sku", "1L AS amount", "1L AS units_per_pack", "false AS in_set"
-    )
-    in_sets = components.selectExpr(
-        "parent_sku AS line_sku", "child_sku AS shop_sku", "amount", "units_per_pack", "true AS in_set"
-    )
-    return alone.distinct().unionByName(in_sets)
-
-
-def _line_per_article(cases: DataFrame, contents: DataFrame) -> DataFrame:
+def _line_per_article(cases: DataFrame, components: DataFrame) -> DataFrame:
     """For each case and each shop SKU that its order contains, alone or in a set, the line to refund on.
 
     A line with something left to refund comes first, then the article sold alone, then the earlier line.
@@ -100,7 +88,14 @@ def _line_per_article(cases: DataFrame, contents: DataFrame) -> DataFrame:
             "coalesce(line.refundable_quantity, line.current_quantity, 0) AS open_quantity",
         )
     )
-    offers = lookup(lines, contents, ["line_sku"], "inner")
+    part = F.struct("child_sku", "amount", "units_per_pack")
+    parts = components.select(F.col("parent_sku").alias("line_sku"), part.alias("part"))
+    both_ways = F.expr("stack(2, line_sku, 1L, 1L, false, part.child_sku, part.amount, part.units_per_pack, true)")
+    offers = (
+        lookup(lines, parts, ["line_sku"])
+        .select(*lines.columns, both_ways.alias("shop_sku", "amount", "units_per_pack", "in_set"))
+        .where("shop_sku IS NOT NULL")
+    )
     best = first_per_key(offers, ["receipt_id", "shop_sku"], [F.expr("open_quantity <= 0"), "in_set", "position"])
     return best.withColumn("capacity", F.expr("open_quantity * amount")).drop(
         "position", "open_quantity", "amount", "in_set"

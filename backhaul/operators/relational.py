@@ -24,7 +24,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join for rows whose keys may be hot.
+    """An equi-join for rows whose keys may be hot. Null keys match nothing.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits oversized
     partitions of the rows over many tasks. It can split only if both sides come straight from a
@@ -32,8 +32,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     one struct gives the table that shuffle.
     """
     packed = F.struct(*keys)
-    table = table.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(table, "_key", how).drop("_key")
+    complete = F.when(F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys)), packed)
+    table = table.withColumn("_key", packed).drop(*keys)
+    return rows.withColumn("_key", complete).join(table, "_key", how).drop("_key")
 
 
 def salted_lookup(

@@ -70,9 +70,16 @@ def test_rows_that_only_compress_well_are_not_broadcast(spark, skewed):
     assert "Broadcast" not in final_plan(skewed.join(size_checked(patch, max_bytes=2**20), "id"))
 
 
+def test_order_lines_are_not_broadcast_although_spark_underestimates_exploded_rows(spark, sample_dir):
+    assert "BuildLeft" not in final_plan(refunds.return_allocation(spark, sample_dir))
+
+
 def test_null_keys_match_nothing():
     table = frame("key int, value string", (None, "null"), (1, "one"))
-    assert rows(lookup(frame("key int", (None,), (1,)), table, ["key"])) == [(1, "one"), (None, None)]
+    keys = frame("key int", (None,), (1,))
+    assert rows(lookup(keys, table, ["key"])) == [(1, "one"), (None, None)]
+    assert rows(lookup(keys, table, ["key"], "inner")) == [(1, "one")]
+    assert rows(lookup(keys, table, ["key"], "left_anti")) == [None]
 
 
 def test_the_first_rows_of_a_key_are_chosen_before_the_shuffle(skewed):
