@@ -21,6 +21,9 @@ Features = Callable[[Column], Column]
 # The feature that every text has. Its counts are the sizes of the classes.
 _ANY_TEXT = ""
 
+# Rarer classes are treated as this common, or every feature of a single stray example would be typical of its class.
+_LEAST_CLASS_SHARE = 0.2
+
 
 def letter_trigrams(text: Column) -> Column:
     """All runs of three characters, which mostly survive a typo."""
@@ -51,7 +54,8 @@ def classify(texts: DataFrame, examples: DataFrame, features: Features) -> DataF
 
     is_example, own = F.isnotnull("own_label").cast("int"), F.expr("own_label <=> label").cast("int")
     prior = F.try_divide(F.col("class_size") - own, F.col("total") - is_example)
-    evidence = F.when(F.col("feature") == _ANY_TEXT, F.log(prior)).otherwise(F.log1p((F.col("seen") - own) / prior))
+    lift = (F.col("seen") - own) / F.greatest(prior, F.lit(_LEAST_CLASS_SHARE))
+    evidence = F.when(F.col("feature") == _ANY_TEXT, F.log(prior)).otherwise(F.log1p(lift))
     # Whole numbers add up to the same score in any order, which keeps results repeatable.
     scores = (
         lookup(feature_rows(texts), model, ["feature"], "inner")

@@ -93,6 +93,11 @@ def test_a_reviewed_token_is_judged_exactly_as_if_it_had_no_label():
     assert suggested_causes({"only one": "a", "xyz": "unbekannt"}) == {"only one": (None, None), "xyz": ("a", 1.0)}
 
 
+def test_one_stray_category_does_not_capture_the_spellings_of_a_common_reason():
+    labels = {f"{reason} {n}": "common" for reason in ("widerruf", "sonstige", "paketstopp") for n in range(9)}
+    assert suggested_causes(labels | {"widerruf!": "stray", "wideruf": None})["wideruf"][0] == "common"
+
+
 def test_predicted_ticket_types_are_mostly_right(spark, sample_dir):
     predicted = helpdesk.ticket_type_prediction(spark, sample_dir)
     assert suggestions.accuracy(predicted, "actual_type", "predicted_type")["accuracy"] >= 0.7
