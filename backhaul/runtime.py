@@ -14,22 +14,26 @@ from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that can only be given before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more stages than the default cache holds, and a stream repeats them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Estimates from compressed files can be far too low; sizes measured at run time are not.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # A megabyte of documents is already a second of parsing, so small stages keep their parallelism.
+    # Documents are costly to parse for their size, so small stages keep their parallelism.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # A job has more stages than the default cache holds, and a stream repeats them for every batch.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _checkpoint_setup = threading.Lock()
@@ -38,8 +42,14 @@ _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Results don't depend on any of them."""
-    builder = SparkSession.builder.appName("backhaul").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = dict(conf or {})
+    builder = SparkSession.builder.appName("backhaul").config(map=STARTUP_SETTINGS | chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
