@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from backhaul.functions.numbers import MONEY_TOTAL, or_zero
 from backhaul.functions.text import email_key, non_empty
+from backhaul.operators.graph import connected_components
 from backhaul.operators.relational import lookup
-from backhaul.runtime import materialize, stage
+from backhaul.runtime import materialize
 
 
 def case_groups(cases: DataFrame) -> DataFrame:
@@ -42,39 +43,3 @@ def case_groups(cases: DataFrame) -> DataFrame:
         F.sum(or_zero("proposed_refund")).cast(MONEY_TOTAL).alias("group_proposed"),
     )
     return lookup(members, groups, ["component"]).select("receipt_id", "group_id", "group_cases", "group_proposed")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` for each `node` of the edges (a, b) that is linked to another node.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): in each pass every node merges into its neighbour of highest rank, which shrinks
-    even a long chain by a constant factor. Hubs rank first, so that a star collapses at once.
-    """
-    merges = []
-    edges = stage(_simple(edges))
-    while not merges or not edges.isEmpty():
-        merge = materialize(_highest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        for end in ("a", "b"):
-            renamed = lookup(edges, merge.withColumnRenamed("node", end), [end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        edges = stage(_simple(edges))
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = lookup(merge, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
-    return components
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _highest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Nodes rank by the magnitude of their degree, then by a hash. A node is its own neighbour."""
-    neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-    rank = F.struct(F.floor(F.log2(F.count("*"))), F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
-    ranked = lookup(neighbours, neighbours.groupBy("neighbour").agg(rank.alias("rank")), ["neighbour"])
-    return ranked.groupBy("node").agg(F.max("rank")["neighbour"].alias("component"))

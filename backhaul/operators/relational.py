@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from backhaul.runtime import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
+# A sieve has 2 ** SIEVE_BITS bits however many keys it holds: at most 262,144 rows of 64 bits.
+SIEVE_BITS = 24
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
@@ -54,15 +57,34 @@ def salted_lookup(
     return lookup(salted.drop("_copies"), copied.drop("_copies"), [*keys, "_salt"], "inner").drop("_salt")
 
 
-def size_checked(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Rows marked for a broadcast join if they measure small, and for a shuffled join otherwise.
+def sift(rows: DataFrame, wanted: DataFrame, key: Column | str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key may occur in `wanted`, or with "left_anti" those whose key surely doesn't.
+
+    This is a Bloom filter of fixed size, put ahead of an exact join so that most rows are never
+    shuffled. With very many wanted keys it lets more rows through, but it never loses one.
+    """
+    bit = F.shiftrightunsigned(F.xxhash64(key), 64 - SIEVE_BITS)
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (mask.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, how)
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether stored rows measure small. A single task reads them, and stops as soon as they are too many.
 
     Spark would go by the size of their files, but a snapshot repeated in a million cases compresses
     to almost nothing.
     """
-    size = F.sum(F.octet_length(F.struct("*").cast("string")))
-    small = rows.count() <= BROADCAST_ROWS and (rows.agg(size).first()[0] or 0) <= max_bytes
-    return F.broadcast(rows) if small else rows.hint("merge")
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    sizes = rows.selectExpr(f"{row_bytes} AS size").coalesce(1).limit(BROADCAST_ROWS + 1)
+    count, size = sizes.agg(F.count("*"), F.sum("size")).collect()[0]
+    return count <= BROADCAST_ROWS and (size or 0) <= max_bytes
+
+
+def size_checked(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Stored rows marked for a broadcast join if they measure small, and for a shuffled join otherwise."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows.hint("merge")
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -124,3 +146,12 @@ def patch_rows(stored: DataFrame, patch: DataFrame, key: str) -> DataFrame:
 def replace_rows(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """The stored rows without those of the given keys, plus the new rows."""
     return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 8L, (total, entry) -> total + {_bytes_of('entry', kind.elementType)}), 8L)"
+    return f"coalesce(octet_length({value}), 0) + 8L" if isinstance(kind, StringType | BinaryType) else "8L"

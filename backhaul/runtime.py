@@ -36,6 +36,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+_RUN_FOLDER = f"run-{uuid.uuid4().hex}"
 _checkpoint_setup = threading.Lock()
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
@@ -79,8 +80,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the checkpoint folder."""
-    return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in a folder that this run makes inside the checkpoint folder and removes when it exits."""
+    folder = f"{checkpoint_folder(spark)}/{_RUN_FOLDER}"
+    files, path = file_system(spark, folder)
+    if not files.exists(path):
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul.operators import tickets
-from backhaul.operators.relational import first_per_key, lookup, number_rows, salted_lookup, size_checked
+from backhaul.operators.relational import first_per_key, lookup, number_rows, salted_lookup, sift, size_checked
 from backhaul.operators.ticket_search import search_tickets
 from backhaul.queries import overview, receipts, refunds, shop
 from backhaul.runtime import stage
@@ -70,6 +70,13 @@ def test_rows_that_only_compress_well_are_not_broadcast(spark, skewed):
     assert "Broadcast" not in final_plan(skewed.join(size_checked(patch, max_bytes=2**20), "id"))
 
 
+def test_a_sieve_keeps_every_wanted_row_and_hardly_any_other(spark, skewed):
+    wanted = spark.range(1, 60_000, 30).toDF("key")
+    kept, others = sift(skewed, wanted, "key"), sift(skewed, wanted, "key", "left_anti")
+    assert others.join(wanted, "key").isEmpty()
+    assert kept.count() < 2_050 and kept.count() + others.count() == 60_000
+
+
 def test_order_lines_are_not_broadcast_although_spark_underestimates_exploded_rows(spark, sample_dir):
     assert "BuildLeft" not in final_plan(refunds.return_allocation(spark, sample_dir))
 
