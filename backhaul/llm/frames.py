@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from backhaul.operators.relational import lookup
+from backhaul.operators.relational import lookup, sift
 from backhaul.runtime import stage, staging_scope
 
-# A sieve has 2 ** SIEVE_BITS bits however many keys it holds: at most 262,144 rows of 64 bits.
-SIEVE_BITS = 24
-
 
 def doc_key() -> Column:
     """The column `doc`: a document's id with a hash of its text, so that null and repeated ids stay apart."""
@@ -47,19 +44,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), ArrayType(struct))))
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: Column | str, how: str = "left_semi") -> DataFrame:
-    """The rows whose key may occur in `wanted`, or with "left_anti" those whose key surely doesn't.
-
-    This is a Bloom filter of fixed size, put ahead of an exact join so that most rows are never
-    shuffled. With very many wanted keys it lets more rows through, but it never loses one.
-    """
-    bit = F.shiftrightunsigned(F.xxhash64(key), 64 - SIEVE_BITS)
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
-    is_set = (word == F.col("sieve_word")) & (mask.bitwiseAND(F.col("sieve_bits")) != 0)
-    return rows.join(F.broadcast(sieve), is_set, how)
-
-
 def attach(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
     """Left-join wide rows to stored findings about a few of them, without shuffling the others."""
     concerned = lookup(sift(rows, findings, key), findings, [key])

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import map_groups, run_bounds
-from backhaul.llm.frames import sift
-from backhaul.operators.relational import lookup
+from backhaul.operators.relational import sift
 from backhaul.runtime import stage
 
 _PROBE_BITS = 12

@@ -17,10 +17,10 @@ from xxhash import xxh3_128_digest
 
 from backhaul.llm.batches import list_array, map_batches, map_groups, run_bounds
 from backhaul.llm.fingerprints import run_prints, scramble, word_prints
-from backhaul.llm.frames import doc_key, keyed, sift, staged_result, text_bytes
+from backhaul.llm.frames import doc_key, keyed, staged_result, text_bytes
 from backhaul.llm.hamming import MultiIndex, close_pairs, shared_buckets
-from backhaul.operators.customers import connected_components
-from backhaul.operators.relational import lookup, salted_lookup
+from backhaul.operators.graph import connected_components
+from backhaul.operators.relational import lookup, salted_lookup, sift
 from backhaul.runtime import stage
 
 _SHINGLES_AT_ONCE = 2048

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backhaul.llm.frames import doc_key, lower_ascii, sift
-from backhaul.operators.relational import size_checked
+from backhaul.llm.frames import doc_key, lower_ascii
+from backhaul.operators.relational import sift, size_checked
 from backhaul.runtime import stage
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from backhaul.llm.batches import map_batches, map_groups, run_bounds
 from backhaul.llm.fingerprints import run_prints, sliding, word_prints
-from backhaul.llm.frames import attach, doc_key, sift, staged_result, text_bytes
-from backhaul.operators.relational import lookup
+from backhaul.llm.frames import attach, doc_key, staged_result, text_bytes
+from backhaul.operators.relational import lookup, sift
 from backhaul.runtime import stage
 
 _POSITION_BITS = np.uint64(2**32 - 1)
