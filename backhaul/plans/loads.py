@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backhaul.functions import cells
 from backhaul.operators.mail import WorkbookDecoder
 from backhaul.operators.orders import listed_orders
-from backhaul.plans.result import JobResult, figures, report, tally
+from backhaul.plans.result import JobResult, report
 from backhaul.runtime import materialize, side_by_side
 from backhaul.sources import tables
 from backhaul.sources.files import read_order_files, read_workbook_folder
@@ -51,6 +51,5 @@ def _store(
     warehouse: Warehouse, good: tuple[tables.Table, DataFrame], bad: tuple[tables.Table, DataFrame]
 ) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Rebuild a table and its quarantine; return both as read back, and their sizes."""
-    side_by_side(warehouse.spark, lambda: warehouse.rebuild(*good), lambda: warehouse.rebuild(*bad))
-    loaded, rejected = warehouse.read(good[0]), warehouse.read(bad[0])
-    return loaded, rejected, tally(figures(loaded, loaded=F.count("*")), figures(rejected, rejected=F.count("*")))
+    sizes = side_by_side(warehouse.spark, lambda: warehouse.rebuild(*good), lambda: warehouse.rebuild(*bad))
+    return warehouse.read(good[0]), warehouse.read(bad[0]), dict(zip(("loaded", "rejected"), sizes))

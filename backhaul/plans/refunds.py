@@ -13,7 +13,7 @@ from backhaul.operators import refunds
 from backhaul.operators.allocation import allocate_items, summarize_cases
 from backhaul.operators.quotes import quote_outcomes
 from backhaul.plans.master_data import Catalogue, stored_catalogue
-from backhaul.plans.result import JobResult, figures, report, tally
+from backhaul.plans.result import LOG, JobResult, figures, report, tally
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
@@ -61,15 +61,21 @@ def run_refunds(
 
 
 def run_allocation(warehouse: Warehouse, catalogue: Catalogue | None = None, *, dry_run: bool = False) -> JobResult:
-    """Rebuild the item and case allocation tables, so that the service app only has to look a case up."""
+    """Rebuild the item and case allocation tables, so that the service app only has to look a case up.
+
+    A table whose rebuild fails keeps its old rows.
+    """
     cases = warehouse.read(tables.CASES)
     items = allocate_items(warehouse.read(tables.ITEMS), cases, *(catalogue or stored_catalogue(warehouse)))
     if dry_run:
         items = materialize(items)
-    else:
-        warehouse.rebuild(tables.ITEM_ALLOCATION, items)
+        counts = tally(figures(items, allocated_items=F.count("*")), figures(cases, allocated_cases=F.count("*")))
+        return report("allocation", counts, items)
+    try:
+        item_count = warehouse.rebuild(tables.ITEM_ALLOCATION, items)
         items = warehouse.read(tables.ITEM_ALLOCATION)
-        warehouse.rebuild(tables.CASE_ALLOCATION, summarize_cases(items, cases))
-        cases = warehouse.read(tables.CASE_ALLOCATION)
-    counts = tally(figures(items, allocated_items=F.count("*")), figures(cases, allocated_cases=F.count("*")))
-    return report("allocation", counts, items)
+        case_count = warehouse.rebuild(tables.CASE_ALLOCATION, summarize_cases(items, cases))
+    except Exception:
+        LOG.error("allocation: the rebuild failed; what was not replaced keeps its old rows")
+        raise
+    return report("allocation", {"allocated_items": item_count, "allocated_cases": case_count}, items)

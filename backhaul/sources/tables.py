@@ -55,9 +55,10 @@ def _by_month(column: str, of: str) -> Partitioning:
     return Partitioning(column, lambda: utc_month(of))
 
 
-# Dictionaries hold work done by hand. As one constant partition they are swapped only after the new
-# content is completely written, whereas a plain overwrite would clear them first.
-AS_A_WHOLE = Partitioning("edition", lambda: F.lit("current"))
+# As one constant partition, a table is swapped only after its new content is completely written, whereas a
+# plain overwrite would clear it first.
+WHOLE_TABLE = "current"
+AS_A_WHOLE = Partitioning("edition", lambda: F.lit(WHOLE_TABLE))
 
 # Landed responses of the mailbox, the feeds, the shops, the helpdesk and the job platform.
 
@@ -252,22 +253,25 @@ ITEM_ALLOCATION = Table(
     f"""receipt_id string, item_index bigint, received_units bigint, shop_sku string, line_gid string,
     line_sku string, ordered_quantity bigint, refundable_quantity bigint, line_value {MONEY},
     capacity bigint, units_per_pack bigint, units bigint, kind string""",
+    AS_A_WHOLE,
 )
 
 CASE_ALLOCATION = Table(
     "case_allocation",
     """receipt_id string, item_count bigint, matched_items bigint, received_units bigint,
     refundable_units bigint, partial_items bigint, verdict string""",
+    AS_A_WHOLE,
 )
 
 OPEN_QUOTE_REQUESTS = Table(
     "open_quote_requests",
     """receipt_id string, request_kind string, channel string, order_gid string, request_key string,
     line_count bigint, last_error string""",
+    AS_A_WHOLE,
 )
 
 MANUAL_REFUND_REVIEWS = Table(
-    "manual_refund_reviews", "receipt_id string, channel string, order_gid string, opened_packs bigint"
+    "manual_refund_reviews", "receipt_id string, channel string, order_gid string, opened_packs bigint", AS_A_WHOLE
 )
 
 # Loaded from folders of files.
@@ -276,18 +280,20 @@ WORKBOOK_GRIDS = Table(
     "workbook_grids",
     """file_name string, size_bytes bigint, date_mode int, sheet_count int,
     grid array<array<struct<kind: string, text: string, number: double>>>""",
+    AS_A_WHOLE,
 )
 
-REJECTED_WORKBOOKS = Table("rejected_workbooks", "file_name string, size_bytes bigint, error string")
+REJECTED_WORKBOOKS = Table("rejected_workbooks", "file_name string, size_bytes bigint, error string", AS_A_WHOLE)
 
 SHOP_ORDERS = Table(
     "shop_orders",
     f"""response_id bigint, edge_no int, channel string, requested_name string, fetched_at timestamp,
     order_gid string, order_name string, order_created_at timestamp, current_total {MONEY}, line_count bigint,
     document {_SHOP_ORDER}""",
+    AS_A_WHOLE,
 )
 
-REJECTED_ORDER_LINES = Table("rejected_order_lines", "file_name string, corrupt_line string")
+REJECTED_ORDER_LINES = Table("rejected_order_lines", "file_name string, corrupt_line string", AS_A_WHOLE)
 
 # Alerting.
 

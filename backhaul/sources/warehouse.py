@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backhaul.operators.relational import patch_rows, replace_rows, size_checked
 from backhaul.runtime import file_system, scratch_folder
-from backhaul.sources.tables import ADOPTED, AS_A_WHOLE, Table
+from backhaul.sources.tables import ADOPTED, AS_A_WHOLE, WHOLE_TABLE, Table
 
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -82,11 +82,18 @@ class Warehouse:
         known = self.read(table).join(rows, key, "left_semi")
         self.append(table, rows.join(known, key, "left_anti"))
 
-    def rebuild(self, table: Table, rows: DataFrame) -> None:
-        """Replace an unpartitioned table that is derived from others and can be made again."""
-        if table.partitioning:
+    def rebuild(self, table: Table, rows: DataFrame) -> int:
+        """Replace a table that is derived from others, and return its number of rows.
+
+        The old rows stay readable until all new ones are written.
+        """
+        if table.partitioning is not AS_A_WHOLE:
             raise ValueError(f"{table.name} holds state; change it by partition or by key")
-        _writer(table, _conform(table, rows)).mode("overwrite").parquet(table.path(self.root))
+        written = Observation()
+        self._swap_in(table, _conform(table, rows).observe(written, F.count("*").alias("rows")), gather=False)
+        if not written.get["rows"]:
+            self._clear(table, WHOLE_TABLE)
+        return written.get["rows"]
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall. The others stay, so no rows change nothing."""
@@ -149,10 +156,10 @@ class Warehouse:
     def _empty(self, table: Table) -> DataFrame:
         return _conform(table, self.spark.range(0).drop("id"))
 
-    def _swap_in(self, table: Table, rows: DataFrame) -> None:
+    def _swap_in(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
         if table.append_only:
             raise ValueError(f"{table.name} is append-only")
-        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = _writer(table, rows, gather).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(table.path(self.root))
 
     def _clear(self, table: Table, value: object) -> None:
@@ -163,8 +170,6 @@ class Warehouse:
 
     def _holds(self, table: Table) -> bool:
         path = table.path(self.root)
-        if table.partitioning is None:
-            return self._exists(path)
         if self._exists(f"{path}/{table.partitioning.column}=*"):
             return True
         files, location = file_system(self.spark, path)
@@ -197,8 +202,7 @@ def _conform(table: Table, rows: DataFrame) -> DataFrame:
     return _with_partition(table, rows.to(table.schema))
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """A writer that merges small partitions into few files and splits large ones over many tasks."""
-    if table.partitioning is None:
-        return rows.write
-    return rows.hint("rebalance", table.partitioning.column).write.partitionBy(table.partitioning.column)
+def _writer(table: Table, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
+    """To `gather` is to merge small partitions into few files and split large ones over many tasks, by a shuffle."""
+    partition = table.partitioning.column
+    return (rows.hint("rebalance", partition) if gather else rows).write.partitionBy(partition)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul import Warehouse
-from backhaul.sources.tables import ACTIONS, CASES, ITEMS, PACK_COMPONENTS, SKU_MAPPING
+from backhaul.sources.tables import ACTIONS, CASE_ALLOCATION, CASES, ITEMS, PACK_COMPONENTS, SKU_MAPPING
 from tests.builders import NOW, ago, by_key, case, data_files, frame, item, rows, sent_mail
 
 
@@ -50,6 +50,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse):
     assert rows(warehouse.read(SKU_MAPPING), "sku_reported") == ["by hand"]
 
 
+def test_a_failed_rebuild_leaves_the_old_rows_and_an_empty_one_leaves_none(warehouse):
+    assert warehouse.rebuild(CASE_ALLOCATION, keys("a", "b")) == 2
+    failing = keys("c").repartition(2).withColumn("verdict", F.raise_error("lost for the test").cast("string"))
+    with pytest.raises(Exception, match="lost for the test"):
+        warehouse.rebuild(CASE_ALLOCATION, failing)
+    assert rows(warehouse.read(CASE_ALLOCATION), "receipt_id") == ["a", "b"]
+
+    for nothing in (keys("a").join(keys("b").distinct(), "receipt_id"), keys()):
+        assert warehouse.rebuild(CASE_ALLOCATION, nothing) == 0
+        assert CASE_ALLOCATION.read(warehouse.spark, warehouse.root).isEmpty()
+
+
 def test_an_append_does_not_pick_up_the_finished_tasks_of_a_killed_one(warehouse):
     abandoned = f"{ACTIONS.path(warehouse.root)}/_temporary/0/task_0001/executed_month=2026-10-01"
     frame(ACTIONS, sent_mail("a")).write.parquet(abandoned)
