@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--landing", required=True, help="folder of the landed input")
             sub.add_argument("--warehouse", required=True, help="folder of the stored tables")
             sub.add_argument("--base", help="read-only folder with the tables' starting state")
+            sub.add_argument("--buckets", type=int, default=Warehouse.buckets, help="partitions per month of new cases")
         return sub
 
     master_data = command("master-data", _master_data)
@@ -189,7 +190,7 @@ def _day(spark: SparkSession, options: Options) -> None:
 
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Copy existing receipts, cases and mappings from the landing folder into a new warehouse."""
-    adopted = Warehouse(spark, options.warehouse).adopt(options.landing)
+    adopted = Warehouse(spark, options.warehouse, buckets=options.buckets).adopt(options.landing)
     LOG.info("adopted: %s", ", ".join(table.name for table in adopted) or "nothing")
 
 
@@ -229,7 +230,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.base)
+    return Warehouse(spark, options.warehouse, options.base, options.buckets)
 
 
 def _preview(result: JobResult, dry_run: bool) -> None:

@@ -19,10 +19,14 @@ from backhaul.functions.times import utc_month
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's partition column, with the expression that derives it unless the schema has it."""
+    """A table's partition column, with the expression that derives it unless the schema has it.
+
+    With a `bucket_key`, each derived value is split further by the hash of that column.
+    """
 
     column: str
     derive: Callable[[], Column] | None = None
+    bucket_key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,8 @@ class Table:
         return rows.drop(self.partitioning.column) if self.partitioning and self.partitioning.derive else rows
 
 
-def _by_month(column: str, of: str) -> Partitioning:
-    return Partitioning(column, lambda: utc_month(of))
+def _by_month(column: str, of: str, bucket_key: str | None = None) -> Partitioning:
+    return Partitioning(column, lambda: utc_month(of), bucket_key)
 
 
 # As one constant partition, a table is swapped only after its new content is completely written, whereas a
@@ -189,7 +193,7 @@ CASES = Table(
     ticket_id bigint, ticket_status string, ticket_updated_at timestamp, ticket_snapshot {_TICKET_SNAPSHOT},
     ticket_version struct<updated_at: timestamp, fetched_at: timestamp>,
     proposed_refund {MONEY}, refund_options {_REFUND_OPTIONS}""",
-    _by_month("created_month", of="created_at"),
+    _by_month("created_month", of="created_at", bucket_key="receipt_id"),
 )
 
 ACTIONS = Table(

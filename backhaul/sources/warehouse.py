@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backhaul.operators.relational import patch_rows, replace_rows, size_checked
+from backhaul.operators.relational import fits_broadcast, patch_rows, replace_rows, sift
 from backhaul.runtime import file_system, scratch_folder
 from backhaul.sources.tables import ADOPTED, AS_A_WHOLE, WHOLE_TABLE, Table
 
@@ -29,11 +29,15 @@ class Warehouse:
     `base` names a folder with the tables' starting state, which is never written to. Its append-only
     tables are read in place, followed by the rows appended here. Any other table moves here with its
     first change.
+
+    A month of cases is split into so many `buckets`, so that a patch rewrites only those of its cases.
+    Rows stay in the bucket they were written to, so the number may be raised as the months grow.
     """
 
     spark: SparkSession
     root: str
     base: str | None = None
+    buckets: int = 16
 
     def __post_init__(self) -> None:
         if self.base is not None and not self._exists(self.base):
@@ -42,7 +46,7 @@ class Warehouse:
     @classmethod
     def trial(cls, spark: SparkSession, base: str | None = None) -> Warehouse:
         """A fresh warehouse in the checkpoint folder, to run jobs without touching the base."""
-        return cls(spark, scratch_folder(spark, "warehouse"), base)
+        return cls(spark, scratch_folder(spark, "warehouse"), base, buckets=1)
 
     def adopt(self, folder: str) -> list[Table]:
         """Copy existing tables into this warehouse's partitioning and return them. Tables it holds are skipped."""
@@ -63,23 +67,23 @@ class Warehouse:
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
         """The partitions of a table in which some rows belong."""
-        return _partitions(table, _with_partition(table, rows))
+        return _partitions(table, self._with_partition(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns of the schema that the rows lack are null."""
         if self._only_in_base(table):
-            self._swap_in(table, self._stored(table).unionByName(_conform(table, rows)))
+            self._swap_in(table, self._stored(table).unionByName(self._conform(table, rows)))
             return
         # Under the default attempt id, the commit would also publish what a killed append left behind.
-        writer = _writer(table, _conform(table, rows)).option(_ATTEMPT_ID, secrets.randbits(31))
+        writer = _writer(table, self._conform(table, rows)).option(_ATTEMPT_ID, secrets.randbits(31))
         writer.mode("append").parquet(table.path(self.root))
 
-    def append_new(self, table: Table, rows: DataFrame, key: str) -> None:
+    def append_new(self, table: Table, rows: DataFrame, key: str | list[str]) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing.
 
-        The table is first narrowed to the rows' keys, which spares it a shuffle when they are few.
+        The table is first sifted for the rows' keys, which spares it a shuffle. The rows are read twice.
         """
-        known = self.read(table).join(rows, key, "left_semi")
+        known = sift(self.read(table), rows, F.struct(key))
         self.append(table, rows.join(known, key, "left_anti"))
 
     def rebuild(self, table: Table, rows: DataFrame) -> int:
@@ -90,14 +94,14 @@ class Warehouse:
         if table.partitioning is not AS_A_WHOLE:
             raise ValueError(f"{table.name} holds state; change it by partition or by key")
         written = Observation()
-        self._swap_in(table, _conform(table, rows).observe(written, F.count("*").alias("rows")), gather=False)
+        self._swap_in(table, self._conform(table, rows).observe(written, F.count("*").alias("rows")), gather=False)
         if not written.get["rows"]:
             self._clear(table, WHOLE_TABLE)
         return written.get["rows"]
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall. The others stay, so no rows change nothing."""
-        rows = _conform(table, rows)
+        rows = self._conform(table, rows)
         if self._only_in_base(table) and table.partitioning is not AS_A_WHOLE:
             rows = replace_rows(self._stored(table), rows.select(table.partitioning.column).distinct(), rows)
         self._swap_in(table, rows)
@@ -107,35 +111,33 @@ class Warehouse:
 
         If none of the keys is stored, as is usual, this is a plain append.
         """
-        stored, rows, partition = self._stored(table), _conform(table, rows), table.partitioning.column
+        stored, rows, partition = self._stored(table), self._conform(table, rows), table.partitioning.column
         if not self._holds(table):
             self._swap_in(table, replace_rows(stored, keys, rows))
             if self._only_in_base(table):
                 self._clear(table, _NULL_PARTITION)
             return
-        fates = (
-            stored.join(keys.withColumn("fate", F.lit("removed")), keys.columns, "left")
-            .select(partition, F.coalesce("fate", F.lit("kept")).alias("fate"))
-            .union(rows.select(partition, F.lit("added")))
-            .groupBy(partition)
-            .agg(F.collect_set("fate"))
-        )
-        touched = {value: set(found) for value, found in fates.collect() if found != ["kept"]}
-        if not any("removed" in found for found in touched.values()):
+        touched = _partitions(table, stored.join(keys, keys.columns, "left_semi"))
+        if not touched:
             self.append(table, rows)
             return
-        self._swap_in(table, replace_rows(stored.where(F.col(partition).isin(*touched)), keys, rows))
-        for value in [value for value, found in touched.items() if found == {"removed"}]:
+        receiving = _partitions(table, rows)
+        merged = replace_rows(stored.where(F.col(partition).isin(touched + receiving)), keys, rows)
+        emptied = set(touched) - set(_partitions(table, merged))
+        self._swap_in(table, merged)
+        for value in emptied:
             self._clear(table, value)
 
     def update(self, table: Table, key: str, *patches: DataFrame) -> None:
         """Apply update-only patches, in order, in one write. Patches are read repeatedly, so stage them.
 
-        A patch must leave alone the column from which the table's partitions derive.
+        A patch must leave alone the column from which the table's partitions derive. Small patches are
+        applied file by file, without any shuffle.
         """
         rows, partition = self._stored(table), table.partitioning.column
-        patches = [size_checked(patch) for patch in patches]
-        if self._holds(table):
+        small, held = [fits_broadcast(patch) for patch in patches], self._holds(table)
+        patches = [patch.hint("broadcast" if fits else "merge") for patch, fits in zip(patches, small)]
+        if held:
             patched = reduce(DataFrame.union, [rows.join(patch, key, "left_semi") for patch in patches])
             touched = _partitions(table, patched)
             if not touched:
@@ -143,18 +145,31 @@ class Warehouse:
             rows = rows.where(F.col(partition).isin(touched))
         for patch in patches:
             rows = patch_rows(rows, patch.to(StructType([table.schema[name] for name in patch.columns])), key)
-        self._swap_in(table, rows)
+        self._swap_in(table, rows, gather=not (held and all(small)))
 
     def _stored(self, table: Table) -> DataFrame:
         """The table's rows with their partition column."""
         own = table.scan(self.spark, self.root) if self._holds(table) else None
         if self._in_base(table) and (own is None or table.append_only):
-            inherited = _with_partition(table, table.read(self.spark, self.base))
+            inherited = self._with_partition(table, table.read(self.spark, self.base))
             return inherited if own is None else inherited.unionByName(own)
         return self._empty(table) if own is None else own
 
+    def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows under the table's schema, matched by name at every level, plus the partition column."""
+        return self._with_partition(table, rows.to(table.schema))
+
+    def _with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
+        partitioning = table.partitioning
+        if partitioning.derive is None:
+            return rows
+        value = partitioning.derive()
+        if partitioning.bucket_key:
+            value = F.concat_ws("_", value, F.pmod(F.xxhash64(partitioning.bucket_key), F.lit(self.buckets)))
+        return rows.withColumn(partitioning.column, value)
+
     def _empty(self, table: Table) -> DataFrame:
-        return _conform(table, self.spark.range(0).drop("id"))
+        return self._conform(table, self.spark.range(0).drop("id"))
 
     def _swap_in(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
         if table.append_only:
@@ -188,20 +203,10 @@ class Warehouse:
         return bool(files.globStatus(location))
 
 
-def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
-    partitioning = table.partitioning
-    return rows.withColumn(partitioning.column, partitioning.derive()) if partitioning and partitioning.derive else rows
-
-
 def _partitions(table: Table, rows: DataFrame) -> list:
     return [value for (value,) in rows.select(table.partitioning.column).distinct().collect()]
 
 
-def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows under the table's schema, matched by name at every level, plus the partition column."""
-    return _with_partition(table, rows.to(table.schema))
-
-
 def _writer(table: Table, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
     """To `gather` is to merge small partitions into few files and split large ones over many tasks, by a shuffle."""
     partition = table.partitioning.column

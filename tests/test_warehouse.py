@@ -1,7 +1,5 @@
 """Changing stored tables."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
 
 def test_an_update_rewrites_only_the_partitions_it_touches(warehouse):
     warehouse.append(CASES, frame(CASES, case("old", assignee="a", created_at=ago(days=99)), case("new", assignee="a")))
-    old_files = data_files(Path(CASES.path(warehouse.root), "created_month=2026-07-01"))
+    old_files = {file for file in data_files(warehouse.root) if "created_month=2026-07-01" in str(file)}
 
     first = frame("receipt_id string, assignee string, status string", ("new", None, "first"), ("unknown", "b", "x"))
     warehouse.update(CASES, "receipt_id", first, frame("receipt_id string, status string", ("new", "second")))
@@ -31,6 +29,17 @@ def test_an_update_rewrites_only_the_partitions_it_touches(warehouse):
     assert old_files and old_files < data_files(warehouse.root)
 
 
+def test_one_patched_case_rewrites_only_its_bucket_of_the_month(warehouse):
+    warehouse.append(CASES, frame(CASES, *[case(f"r{number}") for number in range(200)]))
+    before = data_files(warehouse.root)
+
+    warehouse.update(CASES, "receipt_id", frame("receipt_id string, status string", ("r7", "patched")))
+
+    assert len({file.parent for file in before}) == warehouse.buckets
+    assert len({file.parent for file in before ^ data_files(warehouse.root)}) == 1
+    assert rows(warehouse.read(CASES).groupBy("status").count()) == [("offen", 199), ("patched", 1)]
+
+
 def test_replacing_by_key_appends_if_it_can_and_may_empty_a_partition(warehouse):
     warehouse.append(ITEMS, frame(ITEMS, item("a", 1, "july", ingested_at=ago(days=99)), item("b", 1, "october")))
     files = data_files(warehouse.root)
