@@ -65,8 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--mode", type=IngestMode, choices=list(IngestMode), default=IngestMode.LIVE)
     window = ingest.add_mutually_exclusive_group()
-    window.add_argument("--days", type=int, help="look-back; the default depends on the mode")
+    window.add_argument("--days", type=int, help="look-back; by default none when live, else backfill_days")
     window.add_argument("--any-age", action="store_true", help="take notices of any age")
+    ingest.add_argument("--rescan", action="store_true", help="open the messages that earlier runs settled again")
 
     enrich = command("enrich", _enrich)
     enrich.add_argument("--retry", action="store_true", help="include cases whose lookup failed")
@@ -102,8 +103,6 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--dry-run", action="store_true", help="show changes without writing them")
     for sub in (ingest, enrich, tickets, refunds):
         sub.add_argument("--limit", type=int, help="work on at most so many cases")
-    for sub in (ingest, stream):
-        sub.add_argument("--known-days", type=int, help="check only receipts with goods this recent for repeats")
     for sub in (ingest, day, load_workbooks, stream):
         sub.add_argument("--decoder", type=pkgutil.resolve_name, help="such as backhaul.sources.xls:decode")
     return parser
@@ -119,8 +118,8 @@ def _master_data(spark: SparkSession, options: Options) -> None:
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Turn mailed return forms into receipts, items and cases."""
     settings, mode, days = options.settings, options.mode, options.days
-    if days is None and not options.any_age:
-        days = settings.live_days if mode is IngestMode.LIVE else settings.backfill_days
+    if days is None and mode is not IngestMode.LIVE and not options.any_age:
+        days = settings.backfill_days
     result = run_ingest(
         _warehouse(spark, options),
         tables.MAIL_MESSAGES.read(spark, options.landing),
@@ -128,9 +127,9 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         settings,
         mode=mode,
         days=days,
-        known_days=options.known_days,
         limit=options.limit,
         decoder=options.decoder,
+        rescan=options.rescan,
     )
     _preview(result, mode is IngestMode.DRY_RUN)
 
@@ -210,7 +209,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
     folder = f"{options.landing}/{options.source}.parquet"
     feed = FileFeed(folder, options.progress, options.files_per_batch, options.interval)
     streams = {
-        "mail_messages": lambda: stream_notices(warehouse, feed, settings, clock, options.decoder, options.known_days),
+        "mail_messages": lambda: stream_notices(warehouse, feed, settings, clock, options.decoder),
         "order_responses": lambda: stream_order_responses(warehouse, feed, settings, clock),
         "helpdesk_tickets": lambda: stream_ticket_changes(warehouse, feed, options.landing, settings, clock),
         "job_logs": lambda: stream_job_logs(warehouse, feed, settings),

@@ -23,6 +23,12 @@ WORKBOOK = "date_mode int, sheets array<array<array<struct<kind: string, text: s
 WorkbookDecoder = Callable[[bytes], dict]
 
 
+def with_received_at(messages: DataFrame) -> DataFrame:
+    """Add received_at. Mail without a usable time counts as received at the epoch."""
+    sent = from_epoch_millis(F.col("internal_date").try_cast("bigint"))
+    return messages.withColumn("received_at", F.coalesce(sent, instant(datetime.fromtimestamp(0, UTC))))
+
+
 def received_within(days: int, as_of: datetime) -> Column:
     """Whether a notice arrived later than so many days before the run time."""
     return F.col("received_at") > instant(as_of - timedelta(days=days))
@@ -40,13 +46,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The warehouse's return notices as parsed messages, with their subject and received_at.
 
-    A notice has the right sender, the subject phrase and some attachment. Mail without a usable time
-    counts as received at the epoch. Filters on that time apply before any payload is parsed.
+    A notice has the right sender, the subject phrase and some attachment.
     """
-    sent = from_epoch_millis(F.col("internal_date").try_cast("bigint"))
-    received_at = F.coalesce(sent, instant(datetime.fromtimestamp(0, UTC)))
     notices = parse_messages(messages).where(_is_notice(settings.notice_sender, settings.notice_subject))
-    return notices.withColumns({"subject": mime.header(F.col("root"), "Subject"), "received_at": received_at})
+    return with_received_at(notices.withColumn("subject", mime.header(F.col("root"), "Subject")))
 
 
 def extract_spreadsheets(parsed: DataFrame) -> DataFrame:

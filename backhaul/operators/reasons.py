@@ -4,30 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul import codes
 from backhaul.config import DEFAULTS, ReasonRule
 from backhaul.functions.reasons import reason_tokens
 from backhaul.functions.text import value_for
+from backhaul.functions.times import utc_date
 
 
 def reason_statistics(receipts: DataFrame, rules: Sequence[ReasonRule] = DEFAULTS.reason_rules) -> DataFrame:
     """Per token: its cause and condition hint by the rules, how often it occurs, and since and until when."""
+    return total_counts(_occurrences(receipts), rules)
+
+
+def daily_counts(receipts: DataFrame) -> DataFrame:
+    """How often each token occurs per UTC `day` of ingest, and since and until when."""
+    return _occurrences(receipts).groupBy("token", utc_date("first_seen_at").alias("day")).agg(*_totals())
+
+
+def total_counts(counts: DataFrame, rules: Sequence[ReasonRule] = DEFAULTS.reason_rules) -> DataFrame:
+    """`reason_statistics` from the counts of any parts of the receipts."""
     token = F.col("token")
     cause = value_for(token, {rule.token: rule.cause_category for rule in rules})
     hint = value_for(token, {rule.token: rule.condition_hint for rule in rules})
-    return (
-        receipts.select(F.explode(reason_tokens("reason_raw")).alias("token"), "ingested_at")
-        .groupBy("token")
-        .agg(
-            F.coalesce(cause, F.lit(codes.UNKNOWN_CAUSE)).alias("cause_category"),
-            hint.alias("condition_hint"),
-            F.count("*").alias("occurrence_count"),
-            F.min("ingested_at").alias("first_seen_at"),
-            F.max("ingested_at").alias("last_seen_at"),
-        )
+    return counts.groupBy("token").agg(
+        F.coalesce(cause, F.lit(codes.UNKNOWN_CAUSE)).alias("cause_category"), hint.alias("condition_hint"), *_totals()
     )
 
 
@@ -52,3 +55,15 @@ def merge_reasons(mapping: DataFrame, statistics: DataFrame) -> DataFrame:
 def reasons_to_review(mapping: DataFrame) -> DataFrame:
     """The tokens marked as unreviewed, or filed under the unknown cause."""
     return mapping.where(~F.col("reviewed") | (F.col("cause_category") == codes.UNKNOWN_CAUSE))
+
+
+def _occurrences(receipts: DataFrame) -> DataFrame:
+    tokens = receipts.withColumn("token", F.explode(reason_tokens("reason_raw")))
+    return tokens.selectExpr(
+        "token", "1L AS occurrence_count", "ingested_at AS first_seen_at", "ingested_at AS last_seen_at"
+    )
+
+
+def _totals() -> list[Column]:
+    totals = {"occurrence_count": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}
+    return [total(name).alias(name) for name, total in totals.items()]

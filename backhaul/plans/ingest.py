@@ -1,23 +1,24 @@
 """The ingest job: mailed return forms become receipts, items and cases.
 
 The receipt row is written last and is the only mark of completion. Whatever a stopped run left in the
-other tables is replaced when its notices are taken again.
+other tables is replaced when its notices are taken again. After that, the run records the messages that it
+has settled, so that no later run opens them.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime, time
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
-from backhaul.operators import intake, mail
+from backhaul.functions.times import instant
+from backhaul.operators import intake, mail, reasons
 from backhaul.operators.forms import parse_forms
-from backhaul.operators.reasons import merge_reasons, reason_statistics
-from backhaul.operators.relational import first_per_key, head_of_queue, size_checked
-from backhaul.plans.result import JobResult, figures, report, tally
+from backhaul.operators.relational import first_per_key, head_of_queue, sift, size_checked
+from backhaul.plans.result import JobResult, deferred_figures, figures, report, tally
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
@@ -39,52 +40,47 @@ def run_ingest(
     *,
     mode: IngestMode = IngestMode.LIVE,
     days: int | None = None,
-    known_days: int | None = None,
     limit: int | None = None,
     decoder: mail.WorkbookDecoder | None = None,
+    rescan: bool = False,
 ) -> JobResult:
     """Ingest the notices among the messages: those of the last `days`, or of any age.
 
-    `limit` stores only the newest so many new receipts and leaves the others for the next run. With
-    `known_days`, only receipts whose goods came that recently, or on an unknown day, count as stored.
-    That skips old partitions, at the risk of ingesting an old form again when it is resent.
+    `limit` stores only the newest so many new receipts and counts the others as deferred to the next run.
+    `rescan` opens settled messages too, as is needed after the sender, the subject or the decoder changed.
     """
-    notices = open_notices(messages, as_of, settings, days, decoder)
+    if days is not None:
+        messages = mail.with_received_at(messages).where(mail.received_within(days, as_of))
     if IngestMode(mode) is IngestMode.DRY_RUN:
-        return _inspect(notices, settings, limit)
+        return _inspect(open_notices(messages, settings, decoder), settings, limit)
 
-    known = warehouse.read(tables.RECEIPTS)
-    if known_days is not None:
-        known = intake.recent_receipts(known, known_days, as_of)
-    forms, rejected = take_unseen(notices, known, as_of, settings)
-    forms = head_of_queue(forms, intake.newest_first(), limit)
-    counts = tally(_form_figures(forms), figures(rejected, errors=F.count("*")))
+    unsettled, new_ids = _unsettled(warehouse, messages)
+    notices = open_notices(messages if rescan else unsettled, settings, decoder)
+    unseen, rejected = take_unseen(notices, warehouse.read(tables.RECEIPTS), as_of, settings)
+    forms = head_of_queue(unseen, intake.newest_first(), limit)
+    counts = tally(_form_figures(forms), figures(rejected, errors=F.count("*")), *deferred_figures(unseen, limit))
 
     def store_forms() -> None:
         if counts["receipts"]:
             store_items_and_cases(warehouse, forms, as_of, settings, mode)
             warehouse.append(tables.RECEIPTS, intake.receipt_rows(forms, as_of, settings))
-        refresh_reasons(warehouse, settings)
+        refresh_reasons(warehouse, settings, as_of)
 
     def quarantine() -> None:
         if counts["errors"]:
             warehouse.append_new(tables.REJECTED_NOTICES, rejected, "message_id")
 
     side_by_side(warehouse.spark, store_forms, quarantine)
+    if not counts.get("deferred"):
+        warehouse.append(tables.SETTLED_MESSAGES, new_ids.withColumn("settled_at", instant(as_of)))
     return report("ingest", counts, forms)
 
 
 def open_notices(
-    messages: DataFrame,
-    as_of: datetime,
-    settings: Settings = DEFAULTS,
-    days: int | None = None,
-    decoder: mail.WorkbookDecoder | None = None,
+    messages: DataFrame, settings: Settings = DEFAULTS, decoder: mail.WorkbookDecoder | None = None
 ) -> DataFrame:
-    """The notices in the look-back window, each with its workbook or the reason why it has none."""
+    """The notices among the messages, each with its workbook or the reason why it has none."""
     notices = mail.find_notices(messages, settings).drop("thread_id", "internal_date", "subject")
-    if days is not None:
-        notices = notices.where(mail.received_within(days, as_of))
     return mail.attached_workbooks(notices, settings, decoder).drop("sheet_count")
 
 
@@ -123,11 +119,33 @@ def store_items_and_cases(
     warehouse.replace_by_key(tables.CASES, receipt_ids, cases)
 
 
-def refresh_reasons(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
-    """Recount the reason dictionary from all receipts, so that a rerun never counts twice."""
-    statistics = reason_statistics(warehouse.read(tables.RECEIPTS), settings.reason_rules)
-    merged = merge_reasons(warehouse.read(tables.REASON_MAPPING), statistics)
-    warehouse.replace_partitions(tables.REASON_MAPPING, merged)
+def refresh_reasons(warehouse: Warehouse, settings: Settings = DEFAULTS, as_of: datetime | None = None) -> None:
+    """Bring the reason dictionary up to date from counts per day of ingest.
+
+    Days are recounted, never added to, so a rerun counts nothing twice. After an ingest at `as_of` only the
+    days from the last counted one on are recounted; without it, all are.
+    """
+    receipts, counted = warehouse.read(tables.RECEIPTS), warehouse.read(tables.REASON_COUNTS)
+    last_day = as_of and warehouse.has(tables.REASON_COUNTS) and counted.agg(F.max("day")).first()[0]
+    if last_day:
+        first_day = min(last_day, as_of.astimezone(UTC).date())
+        recent = receipts.where(F.col("ingested_at") >= instant(datetime.combine(first_day, time.min, UTC)))
+        counts = counted.where(F.col("day") < first_day).unionByName(reasons.daily_counts(recent))
+    else:
+        counts = reasons.daily_counts(receipts)
+    warehouse.rebuild(tables.REASON_COUNTS, counts)
+    statistics = reasons.total_counts(warehouse.read(tables.REASON_COUNTS), settings.reason_rules)
+    warehouse.rebuild(tables.REASON_MAPPING, reasons.merge_reasons(warehouse.read(tables.REASON_MAPPING), statistics))
+
+
+def _unsettled(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages that no run has settled, and their distinct ids. Of the others only the ids are shuffled."""
+    ids = messages.select("message_id").distinct()
+    if not warehouse.has(tables.SETTLED_MESSAGES):
+        return messages, ids
+    settled = sift(warehouse.read(tables.SETTLED_MESSAGES), messages, "message_id")
+    ids = stage(ids.join(settled, "message_id", "left_anti"))
+    return sift(messages, ids, "message_id").join(size_checked(ids), "message_id", "left_semi"), ids
 
 
 def _inspect(notices: DataFrame, settings: Settings, limit: int | None) -> JobResult:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 LOG = logging.getLogger("backhaul")
 
@@ -33,6 +34,11 @@ def figures(rows: DataFrame, /, **aggregates: Column) -> DataFrame:
     return rows.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
+def deferred_figures(ready: DataFrame, limit: int | None) -> list[DataFrame]:
+    """For a limited run, the figure `deferred`: how many rows that could be worked on are left for the next one."""
+    return [] if limit is None else [figures(ready, deferred=F.greatest(F.count("*") - limit, F.lit(0)))]
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Several rows of differently named figures as a single row."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -218,6 +218,19 @@ REJECTED_NOTICES = Table(
     append_only=True,
 )
 
+SETTLED_MESSAGES = Table(
+    "settled_messages",
+    "message_id string, settled_at timestamp",
+    _by_month("settled_month", of="settled_at"),
+    append_only=True,
+)
+
+REASON_COUNTS = Table(
+    "reason_counts",
+    "token string, day date, occurrence_count bigint, first_seen_at timestamp, last_seen_at timestamp",
+    AS_A_WHOLE,
+)
+
 # Master data.
 
 STOCK_SNAPSHOT = Table(

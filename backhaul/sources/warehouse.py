@@ -55,6 +55,10 @@ class Warehouse:
             self.append(table, table.read(self.spark, folder))
         return missing
 
+    def has(self, table: Table) -> bool:
+        """Whether a table was ever written, here or in the base."""
+        return self._holds(table) or self._in_base(table)
+
     def read(self, table: Table, partitions: Sequence | None = None) -> DataFrame:
         """The rows of a table or of some of its partitions; none if it was never written.
 
@@ -87,7 +91,7 @@ class Warehouse:
         self.append(table, rows.join(known, key, "left_anti"))
 
     def rebuild(self, table: Table, rows: DataFrame) -> int:
-        """Replace a table that is derived from others, and return its number of rows.
+        """Replace all rows of a table that is stored as a whole, and return their new number.
 
         The old rows stay readable until all new ones are written.
         """

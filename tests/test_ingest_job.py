@@ -1,12 +1,14 @@
 """The ingest job against stored tables."""
 
+import json
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from backhaul import Warehouse
-from backhaul.plans.ingest import IngestMode, run_ingest
+from backhaul.cli import main
+from backhaul.plans.ingest import IngestMode, refresh_reasons, run_ingest
 from backhaul.sources.tables import CASES, ITEMS, MAIL_MESSAGES, REASON_MAPPING, RECEIPTS, REJECTED_NOTICES
 from tests.builders import NOW, ago, by_key, case, data_files, file_part, frame, item, message, notice, receipt, rows
 
@@ -80,7 +82,7 @@ def test_a_run_survives_losing_all_shuffle_files_and_cached_blocks_before_each_w
 
         return run
 
-    for name in ("append", "replace_by_key", "replace_partitions"):
+    for name in ("append", "replace_by_key", "rebuild"):
         monkeypatch.setattr(Warehouse, name, after_a_loss(getattr(Warehouse, name)))
     run_ingest(warehouse, mailbox, NOW)
 
@@ -94,11 +96,55 @@ def test_a_backfill_stores_closed_cases_within_its_window(warehouse, mailbox):
     assert cases == [("wh|A", "abgeschlossen", "vor_tool_start", None, NOW)]
 
 
-def test_a_limit_takes_the_newest_receipts_and_known_days_overlooks_old_ones(warehouse, mailbox):
-    warehouse.append(RECEIPTS, frame(RECEIPTS, receipt("wh|A", goods_received_date=date(2026, 9, 1))))
-    result = run_ingest(warehouse, mailbox, NOW, mode=IngestMode.BACKFILL, known_days=33, limit=1)
-    assert rows(result.changes, "message_id") == ["m1"]
-    assert rows(warehouse.read(RECEIPTS), "receipt_id") == ["wh|A", "wh|A"]
+def test_limited_runs_take_the_newest_receipts_first_and_lose_none(warehouse, mailbox):
+    results = [run_ingest(warehouse, mailbox, NOW, mode=IngestMode.BACKFILL, limit=1) for _ in range(2)]
+    assert [(rows(result.changes, "message_id"), result.counts["deferred"]) for result in results] == [
+        (["m1"], 1),
+        (["m3"], 0),
+    ]
+
+
+def test_the_plain_command_stores_late_and_undated_mail_and_leaves_a_resent_forms_case_alone(warehouse, tmp_path):
+    warehouse.append(RECEIPTS, frame(RECEIPTS, receipt("wh|old", goods_received_date=date(2020, 1, 1))))
+    warehouse.append(CASES, frame(CASES, case("wh|old", status="abgeschlossen", ticket_id=7)))
+    mails = notice("m1", "late", at=ago(days=9)), notice("m2", "undated") | {"internal_date": None}, notice("m3", "old")
+    frame(MAIL_MESSAGES, *mails).write.parquet(MAIL_MESSAGES.path(tmp_path))
+
+    main(["ingest", "--landing", str(tmp_path), "--warehouse", warehouse.root, "--as-of", "2026-11-01"])
+
+    assert rows(warehouse.read(RECEIPTS), "receipt_id") == ["wh|late", "wh|old", "wh|undated"]
+    assert by_key(warehouse.read(CASES), "receipt_id", "status", "ticket_id")["wh|old"] == ("abgeschlossen", 7)
+
+
+def test_settled_mail_is_decoded_again_only_on_request(warehouse, mailbox):
+    decoded = warehouse.spark.sparkContext.accumulator(0)
+
+    def decode(content):
+        decoded.add(1)
+        return json.loads(content)
+
+    run_ingest(warehouse, mailbox, NOW)
+    grown = mailbox.union(frame(MAIL_MESSAGES, notice("m5", "D")))
+    assert (run_ingest(warehouse, grown, NOW, decoder=decode).counts["receipts"], decoded.value) == (1, 1)
+    assert (run_ingest(warehouse, grown, NOW, decoder=decode, rescan=True).counts["receipts"], decoded.value) == (0, 6)
+
+
+def test_reasons_are_recounted_only_from_the_last_counted_day(warehouse):
+    def store(receipt_id, days):
+        stored = receipt(receipt_id, reason_raw="Widerruf", ingested_at=ago(days=days))
+        warehouse.append(RECEIPTS, frame(RECEIPTS, stored))
+
+    def count(as_of):
+        refresh_reasons(warehouse, as_of=as_of)
+        return rows(warehouse.read(REASON_MAPPING), "occurrence_count", "last_seen_at")
+
+    store("first", 9)
+    store("second", 5)
+    assert count(ago(days=5)) == [(2, ago(days=5))]
+    store("of a run that stopped before its reasons", 3)
+    store("slipped in under a counted day", 8)
+    assert count(NOW) == [(3, ago(days=3))]
+    assert count(None) == [(4, ago(days=3))]
 
 
 def test_a_dry_run_parses_and_writes_nothing(warehouse, mailbox):
