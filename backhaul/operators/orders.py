@@ -14,7 +14,7 @@ from backhaul.functions.order_keys import order_name
 from backhaul.functions.text import different_people, full_name, is_subset, non_empty, word_set
 from backhaul.functions.times import instant
 from backhaul.operators.intake import change_stamp
-from backhaul.operators.relational import first_per_key, salted_lookup
+from backhaul.operators.relational import first_per_key, salted_lookup, sift
 
 ORDER_KEY = ("channel", "requested_name")
 OLDEST_CASE_FIRST = ("created_at", "receipt_id")
@@ -202,6 +202,11 @@ def waiting_cases(cases: DataFrame, settings: Settings = DEFAULTS, retry: bool =
     return shop_cases(cases, settings).where(waits)
 
 
+def responses_for(responses: DataFrame, cases: DataFrame) -> DataFrame:
+    """All responses to the names of some shop cases. Nearly all others are dropped in the scan, before any shuffle."""
+    return sift(responses, cases, F.struct(*ORDER_KEY))
+
+
 def order_columns(orders: DataFrame) -> DataFrame:
     """What each lookup writes into its cases, from orders with lines and an optional `comparison`.
 

@@ -151,6 +151,12 @@ def refund_patch(priced: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def changed_proposals(patch: DataFrame, cases: DataFrame) -> DataFrame:
+    """The rows of a refund patch that differ from what their cases hold."""
+    stored = cases.select("receipt_id", F.struct("proposed_refund", "refund_options").alias("stored"))
+    return patch.join(stored, "receipt_id").where("struct(proposed_refund, refund_options) != stored").drop("stored")
+
+
 def _obstacle(request: str) -> Column:
     """The status that a request's quote forces on its case; null if it is usable or wasn't needed."""
     outcome = F.col(f"{request}.outcome")

@@ -11,7 +11,7 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import orders
 from backhaul.operators.quotes import quote_outcomes, with_comparison
 from backhaul.operators.relational import head_of_queue
-from backhaul.plans.result import JobResult, figures, report, tally
+from backhaul.plans.result import JobResult, deferred_figures, figures, report, tally
 from backhaul.runtime import stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
@@ -28,21 +28,26 @@ def run_enrichment(
     compare_with: DataFrame | None = None,
     limit: int | None = None,
 ) -> JobResult:
-    """Merge the landed order responses into the waiting cases, or into the `limit` oldest of them.
+    """Merge the landed order responses into the waiting cases.
 
     `retry` also takes cases whose lookup failed before. Given the landed refund quotes as
-    `compare_with`, each snapshot records how our own sum compares with the shop's.
+    `compare_with`, each snapshot records how our own sum compares with the shop's. `limit` takes the
+    oldest so many of the cases for which a new response has landed, and counts the others as deferred.
     """
     waiting = orders.waiting_cases(warehouse.read(tables.CASES), settings, retry)
-    queue = head_of_queue(waiting, orders.OLDEST_CASE_FIRST, limit)
-    lookups = orders.with_lines(orders.look_up_orders(responses))
+    lookups = orders.with_lines(orders.look_up_orders(orders.responses_for(responses, waiting)))
     if compare_with is not None:
         lookups = with_comparison(lookups, quote_outcomes(compare_with))
-    patch = stage(orders.enrichment_patch(queue, orders.order_columns(lookups), as_of))
+    ready = stage(orders.enrichment_patch(waiting, orders.order_columns(lookups), as_of, newer_only=limit is not None))
+    patch = ready
+    if limit is not None:
+        dated = ready.join(waiting.select(*orders.OLDEST_CASE_FIRST), "receipt_id")
+        patch = stage(head_of_queue(dated, orders.OLDEST_CASE_FIRST, limit).select(ready.columns))
 
     status = F.col("enrichment_status")
     counts = tally(
-        figures(queue, waiting=F.count("*")),
+        figures(waiting, waiting=F.count("*")),
+        *deferred_figures(ready, limit),
         figures(
             patch,
             found=F.count_if(status == "ok"),
@@ -51,5 +56,5 @@ def run_enrichment(
         ),
     )
     if not dry_run:
-        warehouse.update(tables.CASES, "receipt_id", patch)
+        warehouse.update(tables.CASES, "receipt_id", patch.withColumn("follows_responses", F.lit(False)))
     return report("enrichment", counts, patch)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from backhaul import codes
@@ -12,8 +12,9 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import refunds
 from backhaul.operators.allocation import allocate_items, summarize_cases
 from backhaul.operators.quotes import quote_outcomes
+from backhaul.operators.relational import head_of_queue
 from backhaul.plans.master_data import Catalogue, stored_catalogue
-from backhaul.plans.result import LOG, JobResult, figures, report, tally
+from backhaul.plans.result import LOG, JobResult, deferred_figures, figures, report, tally
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
@@ -30,34 +31,41 @@ def run_refunds(
     reprice: bool = False,
     limit: int | None = None,
 ) -> JobResult:
-    """Price all due cases, or the first `limit`, with the landed quotes; `reprice` includes priced ones.
+    """Price all due cases with the landed quotes; `reprice` includes priced ones.
 
-    The requests that still lack a quote and the cases that need a person are written to tables of
-    their own. The catalogue defaults to what the master data job stored.
+    `limit` stores only the first so many of the proposals that would change a case, and counts the others
+    as deferred. The requests that still lack a quote and the cases that need a person are written to
+    tables of their own. The catalogue defaults to what the master data job stored.
     """
     allocated = run_allocation(warehouse, catalogue, dry_run=dry_run)
     cases = refunds.due_cases(warehouse.read(tables.CASES), settings, reprice)
-    due = refunds.first_cases(refunds.due_lines(allocated.changes, cases), limit)
-    priced = stage(refunds.price_claims(refunds.claims(due), quote_outcomes(quotes)))
+    claims = refunds.claims(refunds.due_lines(allocated.changes, cases))
+    outcomes, status = Observation(), F.col("status")
+    priced = stage(
+        refunds.price_claims(claims, quote_outcomes(quotes)).observe(
+            outcomes,
+            F.count_if(~status.isin(*refunds.UNPRICED)).alias("priced"),
+            F.count_if(~F.expr("pro_rata <=> full_amount")).alias("pro_rata"),
+            F.count_if(status == codes.REFUND_ALREADY_PAID).alias("already_refunded"),
+            F.count_if(status == codes.REFUND_MANUAL_REVIEW).alias("manual_review"),
+            F.count_if(status == codes.REFUND_PENDING).alias("pending"),
+            F.count_if(status == codes.REFUND_ERROR).alias("errors"),
+        )
+    )
+    counts, patch = allocated.counts | outcomes.get, refunds.refund_patch(priced, as_of)
+    if limit is not None:
+        changing = stage(refunds.changed_proposals(patch, cases))
+        counts |= tally(*deferred_figures(changing, limit))
+        patch = stage(head_of_queue(changing, ["receipt_id"], limit))
 
-    status = F.col("status")
     if not dry_run:
         side_by_side(
             warehouse.spark,
             lambda: warehouse.rebuild(tables.OPEN_QUOTE_REQUESTS, refunds.unanswered_requests(priced)),
             lambda: warehouse.rebuild(tables.MANUAL_REFUND_REVIEWS, priced.where(status == codes.REFUND_MANUAL_REVIEW)),
-            lambda: warehouse.update(tables.CASES, "receipt_id", refunds.refund_patch(priced, as_of)),
+            lambda: warehouse.update(tables.CASES, "receipt_id", patch),
         )
-    outcomes = figures(
-        priced,
-        priced=F.count_if(~status.isin(*refunds.UNPRICED)),
-        pro_rata=F.count_if(~F.expr("pro_rata <=> full_amount")),
-        already_refunded=F.count_if(status == codes.REFUND_ALREADY_PAID),
-        manual_review=F.count_if(status == codes.REFUND_MANUAL_REVIEW),
-        pending=F.count_if(status == codes.REFUND_PENDING),
-        errors=F.count_if(status == codes.REFUND_ERROR),
-    )
-    return report("refunds", allocated.counts | tally(outcomes), priced)
+    return report("refunds", counts, priced)
 
 
 def run_allocation(warehouse: Warehouse, catalogue: Catalogue | None = None, *, dry_run: bool = False) -> JobResult:

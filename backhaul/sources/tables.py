@@ -189,7 +189,7 @@ CASES = Table(
     closed_at timestamp, waiting_since timestamp,
     order_gid string, order_name string, order_created_at timestamp, customer_email string,
     order_total_net {MONEY}, order_snapshot {_ORDER_SNAPSHOT}, enriched_at timestamp,
-    order_version struct<fetched_at: timestamp, response_id: bigint>,
+    order_version struct<fetched_at: timestamp, response_id: bigint>, follows_responses boolean,
     ticket_id bigint, ticket_status string, ticket_updated_at timestamp, ticket_snapshot {_TICKET_SNAPSHOT},
     ticket_version struct<updated_at: timestamp, fetched_at: timestamp>,
     proposed_refund {MONEY}, refund_options {_REFUND_OPTIONS}""",

@@ -12,7 +12,8 @@ from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import orders, tickets
 from backhaul.operators.mail import WorkbookDecoder
-from backhaul.operators.relational import lookup
+from backhaul.operators.orders import ORDER_KEY
+from backhaul.operators.relational import sift
 from backhaul.plans.ingest import run_ingest
 from backhaul.plans.tickets import record_closures
 from backhaul.runtime import stage
@@ -59,12 +60,15 @@ def stream_ticket_changes(
 def apply_order_responses(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> None:
-    """Patch waiting cases, and cases whose order_version says that they came from an older response."""
+    """Patch waiting cases, and those that the stream took while they waited if a newer response has landed.
+
+    The latter are marked follows_responses. A case that the batch job enriched is never touched.
+    """
     cases = orders.shop_cases(warehouse.read(tables.CASES), settings)
-    followed = cases.where("enrichment_status IS NULL OR order_version IS NOT NULL")
+    followed = sift(cases.where("enrichment_status IS NULL OR follows_responses"), responses, F.struct(*ORDER_KEY))
     columns = orders.order_columns(orders.with_lines(orders.look_up_orders(responses)))
-    patch = stage(orders.enrichment_patch(followed, columns, as_of, newer_only=True))
-    warehouse.update(tables.CASES, "receipt_id", patch)
+    patch = orders.enrichment_patch(followed, columns, as_of, newer_only=True)
+    warehouse.update(tables.CASES, "receipt_id", stage(patch.withColumn("follows_responses", F.lit(True))))
 
 
 def apply_ticket_changes(
@@ -76,8 +80,8 @@ def apply_ticket_changes(
     staff see when the ticket is reopened, but it is closed only once.
     """
     changes = tickets.labelled_tickets(polls.where("updated_at IS NOT NULL"), feed_pages, settings)
-    affected = lookup(warehouse.read(tables.CASES), polls.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
-    linked = tickets.linked_cases(affected, warehouse.read(tables.ACTIONS))
+    affected = sift(warehouse.read(tables.CASES), polls, "ticket_id")
+    linked = tickets.linked_cases(affected, sift(warehouse.read(tables.ACTIONS), affected, "receipt_id"))
     is_open = F.col("status") != codes.CASE_CLOSED
     version = F.struct("ticket.updated_at", "ticket.fetched_at")
     compared = stage(

@@ -46,7 +46,7 @@ def test_jobs_hand_over_through_the_warehouse_and_queries_read_it(spark, job, tm
         job("enrich --limit 7 --retry --compare")
         job("refunds --limit 20")
     warehouse = Warehouse(spark, str(tmp_path / "tables"))
-    assert '"waiting": 7' in caplog.text
+    assert '"deferred"' in caplog.text and warehouse.read(CASES).where("order_version IS NOT NULL").count() == 7
     assert not warehouse.read(SKU_MAPPING).isEmpty()
     assert 0 < warehouse.read(CASES).where("refund_options.source IS NOT NULL").count() <= 20
 

@@ -154,5 +154,23 @@ def test_a_limited_dry_run_with_retry_and_comparison_writes_nothing(warehouse, r
     result = run_enrichment(warehouse, responses, NOW, dry_run=True, retry=True, compare_with=answers, limit=3)
     differences = by_key(result.changes, "receipt_id", "order_snapshot.comparison.difference")
     assert differences == {"found": 1, "cleared": None, "failed before": 1}
-    assert result.counts["waiting"] == 3
+    assert (result.counts["waiting"], result.counts["deferred"]) == (4, 0)
     assert data_files(warehouse.root) == files
+
+
+def test_limited_runs_get_past_cases_without_a_new_response(warehouse):
+    names = ["unanswered", "failing", "second", "third"]
+    cases = [case(name, order_reference=name, created_at=ago(days=9 - place)) for place, name in enumerate(names)]
+    warehouse.append(CASES, frame(CASES, *cases))
+    answers = response(1, "#failing", error="timeout"), response(2, "#second"), response(3, "#third")
+    results = [run_enrichment(warehouse, frame(ORDER_RESPONSES, *answers), NOW, retry=True, limit=1) for _ in range(2)]
+    assert [(rows(result.changes, "receipt_id"), result.counts["deferred"]) for result in results] == [
+        (["failing"], 2),
+        (["second"], 1),
+    ]
+
+
+def test_responses_that_no_case_waits_for_are_dropped_before_the_lookup():
+    landed = frame(ORDER_RESPONSES, *[response(number, f"#{number % 50}") for number in range(100)])
+    waiting = orders.waiting_cases(frame(CASES, case("a", order_reference="7_02")))
+    assert rows(orders.responses_for(landed, waiting), "response_id") == [7, 57]

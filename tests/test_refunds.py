@@ -165,3 +165,17 @@ def test_repricing_can_withdraw_an_amount_but_not_in_a_dry_run(warehouse, catalo
     run_refunds(warehouse, quotes, NOW, catalogue=catalogue, reprice=True)
     stored = by_key(warehouse.read(tables.CASES), "receipt_id", "proposed_refund", "refund_options.status")
     assert stored["priced"] == (None, "teilweise_erstattet")
+
+
+def test_limited_runs_get_past_cases_that_cannot_be_priced_or_stay_without_an_amount(warehouse, catalogue, quotes):
+    later = [ordered(name, line("a-x3", estimated_value=90)) for name in ("refunded in part", "waiting behind")]
+    warehouse.append(tables.CASES, frame(tables.CASES, *later))
+    warehouse.append(tables.ITEMS, frame(tables.ITEMS, *[item(entry["receipt_id"], 1, "1", 2) for entry in later]))
+    answers = quote("refunded in part", {"a-x3": 1}, "30"), quote("waiting behind", {"a-x3": 1}, "90")
+    landed = frame(tables.REFUND_QUOTES, *answers)
+
+    results = [run_refunds(warehouse, landed, NOW, catalogue=catalogue, limit=1) for _ in range(2)]
+
+    assert [result.counts["deferred"] for result in results] == [1, 0]
+    patched = warehouse.read(tables.CASES).where("updated_by = 'erstattung'")
+    assert by_key(patched, "receipt_id", "proposed_refund") == {"refunded in part": None, "waiting behind": 60}

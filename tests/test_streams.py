@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from backhaul.plans.enrichment import run_enrichment
 from backhaul.sources import tables
 from backhaul.streaming.alerts import notify_failures, stream_job_logs
 from backhaul.streaming.cases import stream_notices, stream_order_responses, stream_ticket_changes
@@ -67,6 +68,21 @@ def test_only_a_newer_response_replaces_an_order(warehouse, deliver):
     }
 
 
+def test_a_newer_failure_clears_the_streams_own_case_but_not_one_that_the_batch_job_enriched(warehouse, deliver):
+    found = response(1, "#1", shop_order("#1"))
+    warehouse.append(tables.CASES, frame(tables.CASES, case("first parcel", order_reference="1")))
+    run_enrichment(warehouse, frame(tables.ORDER_RESPONSES, found), NOW)
+    warehouse.append(tables.CASES, frame(tables.CASES, case("second parcel", order_reference="1_02")))
+
+    failure = response(2, "#1", error="timeout")
+    deliver(tables.ORDER_RESPONSES, lambda feed: stream_order_responses(warehouse, feed), [found], [failure])
+
+    assert by_key(warehouse.read(tables.CASES), "receipt_id", "enrichment_status", "order_gid") == {
+        "first parcel": ("ok", "order#1"),
+        "second parcel": ("error", None),
+    }
+
+
 def test_ticket_changes_close_a_case_once_and_old_versions_change_nothing(warehouse, deliver, tmp_path):
     names = {1: "done", 2: "reopened", 3: "late done", 4: "known newer"}
     cases = [case(name, ticket_id=key, ticket_updated_at=NOW if key == 4 else None) for key, name in names.items()]
