@@ -92,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True, help="shared folder in which the stream keeps its position")
     stream.add_argument("--interval", help='keep running, with batches this far apart, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--notify", type=pkgutil.resolve_name, help="module:function that gets new failure windows")
 
     query = command("query", _query, job=False)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
@@ -212,7 +213,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         "mail_messages": lambda: stream_notices(warehouse, feed, settings, clock, options.decoder),
         "order_responses": lambda: stream_order_responses(warehouse, feed, settings, clock),
         "helpdesk_tickets": lambda: stream_ticket_changes(warehouse, feed, options.landing, settings, clock),
-        "job_logs": lambda: stream_job_logs(warehouse, feed, settings),
+        "job_logs": lambda: stream_job_logs(warehouse, feed, settings, notify=options.notify),
     }
     streams[options.source]().awaitTermination()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,38 +15,34 @@ from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 from backhaul.streaming.feed import FileFeed
 
-
-def stream_job_logs(
-    warehouse: Warehouse, feed: FileFeed, settings: Settings = DEFAULTS, with_incidents: bool = True
-) -> StreamingQuery:
-    """Keep the failure windows, and the incidents they form, up to date with each batch of log lines."""
-    failures = monitoring.job_failures(feed.read(warehouse.spark, tables.JOB_LOGS), settings)
-    return feed.start(failures, lambda batch: apply_failures(warehouse, batch, settings, with_incidents))
+# Pages someone about some failure windows.
+Notifier = Callable[[DataFrame], object]
 
 
-def notify_failures(
-    spark: SparkSession,
+def stream_job_logs(
+    warehouse: Warehouse,
     feed: FileFeed,
-    notify: Callable[[DataFrame], object],
-    max_delay: str = "1 day",
     settings: Settings = DEFAULTS,
+    with_incidents: bool = True,
+    notify: Notifier | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's new or grown failure windows to `notify`, to page someone without waiting for a table.
-
-    The counts live in Spark's state store, which a watermark bounds: a line more than `max_delay` late
-    pages nobody. `stream_job_logs` keeps the complete record.
-    """
-    failures = monitoring.job_failures(feed.read(spark, tables.JOB_LOGS), settings)
-    distinct = failures.withWatermark("ts", max_delay).dropDuplicates(["log_id", "ts"])
-    return feed.start(monitoring.failure_windows(distinct, settings), lambda windows: notify(stage(windows)))
+    """Keep the failure windows, and the incidents they form, up to date with each batch of log lines."""
+    failures = monitoring.job_failures(feed.read(warehouse.spark, tables.JOB_LOGS), settings)
+    return feed.start(failures, lambda batch: apply_failures(warehouse, batch, settings, with_incidents, notify))
 
 
 def apply_failures(
-    warehouse: Warehouse, failures: DataFrame, settings: Settings = DEFAULTS, with_incidents: bool = True
+    warehouse: Warehouse,
+    failures: DataFrame,
+    settings: Settings = DEFAULTS,
+    with_incidents: bool = True,
+    notify: Notifier | None = None,
 ) -> None:
     """Store unseen failures, recount the windows of their months, and rechain the incidents they reach.
 
     Recounting instead of adding makes replays harmless and lets a late failure merge two incidents.
+    `notify` gets the windows that are new or have grown, however late. It is called before they are
+    stored, so a stop may repeat a notification but never loses one.
     """
     failures = materialize(failures.distinct())
     months = warehouse.partitions_of(tables.JOB_FAILURES, failures)
@@ -55,6 +51,11 @@ def apply_failures(
     known = warehouse.read(tables.JOB_FAILURES, months)
     warehouse.append(tables.JOB_FAILURES, failures.join(known, "log_id", "left_anti"))
     windows = monitoring.failure_windows(warehouse.read(tables.JOB_FAILURES, months), settings)
+    if notify is not None:
+        stored = warehouse.read(tables.FAILURE_WINDOWS, months)
+        changed = stage(windows.join(stored, ["job_name", "window_start", "failures"], "left_anti"))
+        if not changed.isEmpty():
+            notify(changed)
     warehouse.replace_partitions(tables.FAILURE_WINDOWS, windows)
     if with_incidents:
         _rechain_incidents(warehouse, failures, settings)

@@ -7,7 +7,7 @@ import pytest
 
 from backhaul.plans.enrichment import run_enrichment
 from backhaul.sources import tables
-from backhaul.streaming.alerts import notify_failures, stream_job_logs
+from backhaul.streaming.alerts import stream_job_logs
 from backhaul.streaming.cases import stream_notices, stream_order_responses, stream_ticket_changes
 from backhaul.streaming.feed import FileFeed
 from tests.builders import (
@@ -125,11 +125,12 @@ def test_a_late_failure_counts_in_its_window_and_merges_incidents_across_months(
     assert incidents == [(-3600, 7499, 4), (7500, 11100, 1)]
 
 
-def test_notifications_report_grown_windows_but_neither_repeats_nor_stale_lines(spark, deliver):
+def test_notifications_report_grown_windows_and_week_old_failures_but_no_repeats(warehouse, deliver):
     paged = []
 
-    def start(feed):
-        return notify_failures(spark, feed, lambda windows: paged.extend(rows(windows, "window_start", "failures")))
+    def notify(windows):
+        paged.append(rows(windows, "window_start", "failures"))
 
-    deliver(tables.JOB_LOGS, start, [log(1, 0)], [log(1, 0), log(2, 299), log(3, -3 * 86_400)])
-    assert paged == [(NOW, 1), (NOW, 2)]
+    start = partial(stream_job_logs, warehouse, with_incidents=False, notify=notify)
+    deliver(tables.JOB_LOGS, start, [log(1, 0), log(4, 600)], [log(1, 0), log(2, 299), log(3, -7 * 86_400)], [log(1, 0)])
+    assert paged == [[(NOW, 1), (ago(minutes=-10), 1)], [(ago(days=7), 1), (NOW, 2)]]
