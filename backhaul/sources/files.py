@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions.documents import is_json_object
 from backhaul.operators.mail import WorkbookDecoder, open_workbooks
 from backhaul.operators.relational import with_costly_column
-from backhaul.runtime import materialize
+from backhaul.runtime import file_system, materialize, stage
 from backhaul.sources.tables import ORDER_RESPONSES
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, decoder: WorkbookDecoder | None = None) -> DataFrame:
     """One row per file in a folder and its subfolders: file_name, size_bytes, and the grid or an error.
 
-    The many small files are decoded once, into a checkpoint with partitions of ordinary size.
+    The many small files are decoded once, into a checkpoint with partitions of ordinary size. Spark's
+    reader passes over empty files and names that start with "_" or "."; if there are any, tasks find and
+    read them through Arrow's file systems.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     files = scan.select(_plain_path("_metadata.file_path"), F.col("length").alias("size_bytes"), "content")
     opened = materialize(open_workbooks(files.hint("rebalance"), decoder))
-    if opened.count() < len(scan._jdf.inputFiles()):
-        opened = opened.unionByName(_empty_files(scan, opened), allowMissingColumns=True)
+    store, root = file_system(spark, folder)
+    if opened.count() < store.getContentSummary(root).getFileCount():
+        overlooked = _list_files(spark, root.toUri().toString()).join(opened, "path", "left_anti")
+        opened = opened.unionByName(materialize(open_workbooks(_read_files(overlooked), decoder)))
     return opened.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
@@ -42,11 +52,34 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("file_name", F.when(corrupt, text).alias("corrupt_line"), "response.*").drop("mismatch")
 
 
-def _empty_files(scan: DataFrame, opened: DataFrame) -> DataFrame:
-    """The files of zero bytes, which Spark lists for a scan but leaves out of its rows."""
-    listed = scan.sparkSession.createDataFrame(scan.inputFiles(), "string").select(_plain_path("value"))
-    unread = listed.join(opened, "path", "left_anti")
-    return unread.selectExpr("path", "0L AS size_bytes", "'the file is empty' AS error")
+def _list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
+    """The uri and path of every file below a folder, apart from Hadoop's checksums. Tasks list a level at a time."""
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            store, path = fs.FileSystem.from_uri(uri)
+            entries = store.get_file_info(fs.FileSelector(path))
+            uris = pa.array([f"{uri}/{quote(entry.base_name)}" for entry in entries], pa.string())
+            yield pa.record_batch({"uri": uris, "is_file": pa.array([entry.is_file for entry in entries], pa.bool_())})
+
+    folders, levels = spark.range(1).select(F.lit(quote(folder_uri, safe=":/%@")).alias("uri")), []
+    while not folders.isEmpty():
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "uri")
+        levels.append(stage(dealt.mapInArrow(list_entries, "uri string, is_file boolean")))
+        folders = levels[-1].where("NOT is_file")
+    files = reduce(DataFrame.union, levels).where(F.col("is_file") & ~F.col("uri").rlike(r"/\.[^/]*\.crc\z"))
+    return files.select("uri", _plain_path("uri"))
+
+
+def _read_files(files: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            store, location = fs.FileSystem.from_uri(file["uri"])
+            with store.open_input_file(location) as opened:
+                yield pa.record_batch({"path": [file["path"]], "size_bytes": [opened.size()], "content": [opened.read()]})
+
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
+    return dealt.mapInArrow(read, "path string, size_bytes bigint, content binary")
 
 
 def _plain_path(uri: str) -> Column:

@@ -13,20 +13,24 @@ from tests.builders import NOW, by_key, response, rows, shop_line, shop_order, w
 def test_every_workbook_file_gets_a_row_and_broken_ones_are_set_aside(warehouse, tmp_path):
     form = workbook([("Oil", 7)], C1=1)
     contents = {"a.xls": form, "2026/same ü+%.xls": form, "cut.xls": form[:-9], "no bytes.xls": b""}
-    (tmp_path / "files" / "2026").mkdir(parents=True)
+    contents |= {"_b.xls": form, "2026/.c.xls": form[:-9], "_old/d e.xls": form}
     for name, content in contents.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "files" / name).write_bytes(content)
 
     result = load_workbook_folder(warehouse, str(tmp_path / "files"))
 
-    assert result.counts == {"loaded": 2, "rejected": 2}
+    assert result.counts == {"loaded": 4, "rejected": 3}
     assert by_key(result.changes, "file_name", "readable", "row_count", "cell_count") == {
         "a.xls": (True, 16, 3),
         "same ü+%.xls": (True, 16, 3),
+        "_b.xls": (True, 16, 3),
+        "d e.xls": (True, 16, 3),
+        ".c.xls": (False, None, None),
         "cut.xls": (False, None, None),
         "no bytes.xls": (False, None, None),
     }
-    assert rows(warehouse.read(tables.WORKBOOK_GRIDS), "grid[15][0].text") == ["Oil", "Oil"]
+    assert rows(warehouse.read(tables.WORKBOOK_GRIDS), "grid[15][0].text") == ["Oil"] * 4
 
 
 def test_orders_survive_their_files_and_corrupt_lines_keep_their_text(warehouse, tmp_path):
