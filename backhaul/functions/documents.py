@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +19,21 @@ def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one complete JSON object.
 
     Spark's parser returns partial results and ignores whatever follows a value. Here it skips over the
-    text as the first entry of a list, and only a sound text leaves the end mark as the second.
+    text as the first entry of a list, and only a sound text leaves the end mark as the second. The mark
+    is the text's own hash, so that no text can imitate it.
     """
-    entries = parse_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), "array<struct<_end: int>>")
-    return entries.eqNullSafe(F.expr("array(named_struct('_end', NULL), named_struct('_end', 1))"))
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    marked = F.transform(
+        parse_json(listed, "array<struct<_end: string>>"),
+        lambda entry, place: F.when(place == 0, entry.isNotNull()).otherwise(entry["_end"] == mark),
+    )
+    return marked.eqNullSafe(F.lit([True, True]))
+
+
+def numbers_as_text(text: Column | str, fields: Sequence[str]) -> Column:
+    """JSON text with the numbers in some fields quoted. Parsed as strings, they would be rewritten as 1.5E7."""
+    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
 
 
 def parse_object(text: Column | str, schema: str) -> Column:

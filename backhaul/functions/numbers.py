@@ -25,6 +25,16 @@ def at_least_zero(number: Column | str) -> Column:
     return F.greatest(number, F.lit(0))
 
 
+def exact_sum(count: Column | str) -> Column:
+    """The sum of bigints as a decimal, which absurd quantities on a form can't overflow."""
+    return F.sum((F.col(count) if isinstance(count, str) else count).cast("decimal(28,0)"))
+
+
+def unit_sum(count: Column | str) -> Column:
+    """The sum of bigints with nulls as 0; null if it is beyond 64 bits."""
+    return or_zero(exact_sum(count)).try_cast("bigint")
+
+
 def entry_count(entries: Column | str) -> Column:
     """The length of a list, 0 for null."""
     return or_zero(F.array_size(entries))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul import codes
-from backhaul.functions.numbers import at_least_zero, or_zero
+from backhaul.functions.numbers import at_least_zero, exact_sum, or_zero, unit_sum
 from backhaul.operators.relational import first_per_key, lookup
 
 
@@ -26,10 +26,10 @@ def allocate_items(items: DataFrame, cases: DataFrame, shop_skus: DataFrame, com
     earlier_items = (
         Window.partitionBy("receipt_id", "shop_sku").orderBy("item_index").rowsBetween(Window.unboundedPreceding, -1)
     )
-    capacity_left = or_zero("capacity") - or_zero(F.sum("received_units").over(earlier_items))
+    capacity_left = or_zero("capacity") - or_zero(exact_sum("received_units").over(earlier_items))
     remainder = F.col("units") % F.col("units_per_pack")
     return (
-        matched.withColumn("units", at_least_zero(F.least("received_units", capacity_left)))
+        matched.withColumn("units", at_least_zero(F.least("received_units", capacity_left)).cast("bigint"))
         .withColumn("kind", F.when(remainder == 0, codes.WHOLE_PACKS).when(remainder > 0, codes.OPENED_PACK))
         .drop("sku_reported")
     )
@@ -40,13 +40,14 @@ def summarize_cases(allocation: DataFrame, cases: DataFrame) -> DataFrame:
     totals = allocation.groupBy("receipt_id").agg(
         F.count("*").alias("item_count"),
         F.count("line_gid").alias("matched_items"),
-        F.sum("received_units").alias("received_units"),
+        exact_sum("received_units").alias("received_units"),
         F.sum("units").alias("refundable_units"),
         F.count_if(F.col("kind") == codes.OPENED_PACK).alias("partial_items"),
     )
     refundable = F.col("refundable_units")
     verdict = F.when(refundable == 0, "none").when(refundable == F.col("received_units"), "full").otherwise("partial")
-    return cases.select("receipt_id").join(totals, "receipt_id", "left").fillna(0).withColumn("verdict", verdict)
+    summaries = cases.select("receipt_id").join(totals, "receipt_id", "left").fillna(0)
+    return summaries.withColumns({"verdict": verdict, "received_units": F.col("received_units").try_cast("bigint")})
 
 
 def double_claims(allocation: DataFrame, cases: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def double_claims(allocation: DataFrame, cases: DataFrame) -> DataFrame:
         .groupBy("order_gid", "line_gid", "shop_sku")
         .agg(
             F.count_distinct("receipt_id").alias("receipt_count"),
-            F.sum("units").alias("claimed_units"),
+            unit_sum("units").alias("claimed_units"),
             F.max("capacity").alias("capacity"),
         )
         .withColumn("excess_units", F.expr("claimed_units - capacity"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
-from backhaul.functions.numbers import MONEY_TOTAL, at_least_zero, or_zero
+from backhaul.functions.numbers import MONEY_TOTAL, at_least_zero, exact_sum, or_zero, unit_sum
 from backhaul.functions.reasons import reason_tokens
 from backhaul.functions.text import different_people, email_key, full_name, word_set
 from backhaul.functions.times import instant, utc_month
@@ -20,13 +20,16 @@ from backhaul.operators.skus import shop_skus
 
 
 def checked_receipts(receipts: DataFrame, items: DataFrame) -> DataFrame:
-    """Each receipt once, with items_qty_sum and qty_check_ok worked out from the stored items."""
-    sums = items.groupBy("receipt_id").agg(F.sum("quantity").alias("stored_units"))
+    """Each receipt once, with items_qty_sum and qty_check_ok worked out from the stored items.
+
+    A sum beyond 64 bits is null and fails the check.
+    """
+    sums = items.groupBy("receipt_id").agg(exact_sum("quantity").alias("stored_units"))
     return (
         latest_receipts(receipts)
         .join(sums, "receipt_id", "left")
-        .withColumn("items_qty_sum", or_zero("stored_units"))
-        .withColumn("qty_check_ok", F.expr("summary_qty <=> items_qty_sum"))
+        .withColumn("items_qty_sum", or_zero("stored_units").try_cast("bigint"))
+        .withColumn("qty_check_ok", F.expr("(summary_qty = items_qty_sum) IS TRUE"))
     )
 
 
@@ -49,7 +52,7 @@ def rows_per_receipt(receipts: DataFrame, items: DataFrame, cases: DataFrame) ->
     )
     return marks.groupBy("receipt_id").agg(
         *[F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in ("receipt", "item", "case")],
-        F.sum(or_zero("quantity")).alias("units"),
+        unit_sum("quantity").alias("units"),
         F.max("written_at").alias("written_at"),
     )
 
@@ -133,7 +136,7 @@ def monthly_quality(cases: DataFrame, receipts: DataFrame, items: DataFrame) ->
         .groupBy(F.trunc("goods_received_date", "month").alias("goods_month"), "channel")
         .agg(
             F.count("*").alias("case_count"),
-            F.sum("items_qty_sum").alias("received_units"),
+            unit_sum("stored_units").alias("received_units"),
             F.count_if(~F.col("qty_check_ok")).alias("mismatched"),
             F.count_if(F.col("enrichment_status").isin("not_found", "order_unresolved")).alias("order_missing"),
             F.count_if(F.col("enrichment_status") == "error").alias("order_errors"),
@@ -157,13 +160,17 @@ def causes_by_product(receipts: DataFrame, items: DataFrame, sku_mapping: DataFr
     returned = (
         lookup(items, shop_skus(sku_mapping), ["sku_reported"])
         .groupBy("receipt_id", "shop_sku")
-        .agg(F.count("*").alias("item_rows"), F.sum(at_least_zero("quantity")).alias("units"))
+        .agg(F.count("*").alias("item_rows"), exact_sum(at_least_zero("quantity")).alias("units"))
     )
     return (
         returned.join(causes, "receipt_id")
         .withColumn("cause_category", F.explode("causes"))
         .groupBy("shop_sku", "cause_category")
-        .agg(F.count("*").alias("receipt_count"), F.sum("item_rows").alias("item_rows"), F.sum("units").alias("units"))
+        .agg(
+            F.count("*").alias("receipt_count"),
+            F.sum("item_rows").alias("item_rows"),
+            unit_sum("units").alias("units"),
+        )
     )
 
 

@@ -76,6 +76,7 @@ def test_a_document_is_complete_exactly_if_it_is_a_json_object():
     inputs = [(whole[:at] + edit + whole[at + cut :],) for at in range(41) for cut in (0, 1, 99) for edit in edits]
     inputs += [(whole + tail,) for tail in (',"x":1', ',"complete":true}', whole, "," + whole, "],0")]
     inputs += [("null",), ('""',), (f"[{whole}]",), ("{}",)]
+    inputs += [('{"_end":2,"a":1}',), ('{"_end":[]}',), ('{"a":1},{"_end":1}] junk',), ('{},{"_end":"1"}] junk',)]
     assert_agrees("x string", inputs, is_json_object(F.col("x")), is_object)
 
 

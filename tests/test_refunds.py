@@ -90,6 +90,14 @@ def test_whole_packs_are_summed_per_line_and_capped():
     }
 
 
+def test_absurd_quantities_are_allocated_up_to_the_capacity(catalogue):
+    cases = frame(tables.CASES, ordered("r", line("a", 3)))
+    items = frame(tables.ITEMS, *[item("r", index, "1", 9 * 10**18) for index in (1, 2, 3)])
+    allocated_items = allocation.allocate_items(items, cases, *catalogue)
+    assert by_key(allocated_items, "item_index", "units") == {1: 3, 2: 0, 3: 0}
+    assert rows(allocation.summarize_cases(allocated_items, cases), "received_units", "verdict") == [(None, "partial")]
+
+
 def test_a_limit_takes_whole_cases():
     lines = due(*[allocated(name, index, "L", 1, 1) for name in "cab" for index in (1, 2)])
     assert rows(refunds.first_cases(lines, 2), "receipt_id") == ["a", "a", "b", "b"]
