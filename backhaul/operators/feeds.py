@@ -8,24 +8,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from backhaul.functions.documents import json_integer, parse_json, parse_object
+from backhaul.functions.documents import is_json_object, json_integer, numbers_as_text, parse_json
 from backhaul.functions.numbers import MONEY, entry_count, or_zero
 from backhaul.functions.text import non_empty
 from backhaul.operators.relational import first_per_key, with_costly_column
+from backhaul.runtime import stage
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A paged feed: the field that lists its entries, their schema, and the field that declares their number."""
+    """A paged feed: the field that lists its entries, their schema, and the field that declares their number.
+
+    In the entries' `text_fields` a number stands for its text, exactly as it is written.
+    """
 
     name: str
     entries_field: str
     entry_schema: str
     declared_field: str | None = None
+    text_fields: tuple[str, ...] = ()
 
     @property
     def page_schema(self) -> str:
@@ -34,14 +40,15 @@ class Feed:
         return f"{self.entries_field} array<string>{declared}"
 
 
+STOCK_TEXTS = ("article_no", "order_id", "description", "ean")
 STOCK_QUANTITIES = ("amount", "in_open", "in_picking", "in_parked", "in_partly_shipped", "open_po_stock")
 
 STOCK = Feed(
     "stock",
     "articles",
-    "article_no string, order_id string, description string, ean string, "
-    + ", ".join(f"{name} variant" for name in STOCK_QUANTITIES),
+    ", ".join([*(f"{name} string" for name in STOCK_TEXTS), *(f"{name} variant" for name in STOCK_QUANTITIES)]),
     declared_field="total_articles",
+    text_fields=STOCK_TEXTS,
 )
 
 PRODUCTS = Feed(
@@ -58,47 +65,72 @@ def latest_fetch_first() -> list[Column]:
     return [F.desc("fetched_at"), F.desc("fetch_id")]
 
 
-def check_days(feed_pages: DataFrame, feed: Feed) -> DataFrame:
-    """Page and entry counts per day. A day is accepted if it has entries and no page is unreadable or short."""
-    page = parse_object("body", feed.page_schema)
+def parse_pages(feed_pages: DataFrame, feed: Feed) -> DataFrame:
+    """The latest fetch of each of a feed's pages: whether it is `unreadable`, its `entries` and the number `declared`."""
+    fetches = feed_pages.where(F.col("feed") == feed.name)
+    latest = first_per_key(fetches, ["snapshot_date", "page_no"], latest_fetch_first())
+    body = numbers_as_text("body", feed.text_fields) if feed.text_fields else "body"
+    page = F.when(is_json_object("body"), parse_json(body, feed.page_schema))
     declared = F.col(f"page.{feed.declared_field}") if feed.declared_field else F.lit(None)
-    sizes = with_costly_column(feed_pages.where(F.col("feed") == feed.name), "page", page).withColumns(
-        {
-            "unreadable": F.isnull("page"),
-            "received": entry_count(f"page.{feed.entries_field}"),
-            "declared": or_zero(declared.try_cast("bigint")),
-        }
+    return with_costly_column(latest, "page", page).select(
+        "snapshot_date",
+        "page_no",
+        F.isnull("page").alias("unreadable"),
+        F.col(f"page.{feed.entries_field}").alias("entries"),
+        or_zero(declared.try_cast("bigint")).alias("declared"),
     )
+
+
+def check_days(pages: DataFrame) -> DataFrame:
+    """Counts per day of parsed pages. A day is accepted if it has entries and no page is unreadable or short."""
+    received = entry_count("entries")
     return (
-        _latest_pages(sizes)
-        .groupBy("snapshot_date")
+        pages.groupBy("snapshot_date")
         .agg(
             F.count("*").alias("page_count"),
             F.count_if("unreadable").alias("unreadable_pages"),
-            F.count_if(F.expr("received < declared")).alias("short_pages"),
-            F.sum("received").alias("articles_received"),
+            F.count_if(received < F.col("declared")).alias("short_pages"),
+            F.sum(received).alias("articles_received"),
             F.sum("declared").alias("articles_declared"),
         )
         .withColumn("accepted", F.expr("unreadable_pages = 0 AND short_pages = 0 AND articles_received > 0"))
     )
 
 
-def accepted_days(feed_pages: DataFrame, feed: Feed) -> list[date]:
-    """The days that pass the check, in order. As literals they reach the scan of the pages."""
-    days = check_days(feed_pages, feed).where("accepted").select("snapshot_date")
-    return sorted(day for (day,) in days.collect())
+class CheckedPages(NamedTuple):
+    """Parsed pages with the checks of their days, in order."""
+
+    pages: DataFrame
+    checks: list[Row]
 
+    @property
+    def days(self) -> list[date]:
+        """The accepted days."""
+        return [check.snapshot_date for check in self.checks if check.accepted]
 
-def current_day(feed_pages: DataFrame, feed: Feed) -> list[date]:
-    """The latest accepted day as a list of at most one. Older pages are parsed only if the newest day fails."""
-    newest = feed_pages.where(F.col("feed") == feed.name).agg(F.max("snapshot_date")).scalar()
-    newest_pages = feed_pages.where(F.col("snapshot_date") == newest)
-    return accepted_days(newest_pages, feed) or accepted_days(feed_pages, feed)[-1:]
+    def on(self, days: Sequence[date]) -> DataFrame:
+        """The pages of some days."""
+        return self.pages.where(F.col("snapshot_date").isin(list(days)))
 
 
-def stock_snapshot(feed_pages: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per article of the stock feed on the given days. The feed calls the shop SKU order_id."""
-    return _entries(feed_pages, STOCK, days).select(
+def checked_pages(feed_pages: DataFrame, feed: Feed) -> CheckedPages:
+    """Parse a feed's pages once, for both their check and their snapshot."""
+    pages = stage(parse_pages(feed_pages, feed))
+    return CheckedPages(pages, sorted(check_days(pages).collect()))
+
+
+def current_pages(feed_pages: DataFrame, feed: Feed) -> DataFrame:
+    """The parsed pages of the latest accepted day. Older ones are parsed only if the newest day fails."""
+    newest = feed_pages.where(F.col("feed") == feed.name).select("snapshot_date").sort(F.desc("snapshot_date")).take(1)
+    checked = checked_pages(feed_pages.where(F.col("snapshot_date").isin([day for (day,) in newest])), feed)
+    if not checked.days:
+        checked = checked_pages(feed_pages, feed)
+    return checked.on(checked.days[-1:])
+
+
+def stock_snapshot(pages: DataFrame) -> DataFrame:
+    """One row per article on parsed pages of the stock feed. The feed calls the shop SKU order_id."""
+    return _entries(pages, STOCK).select(
         "snapshot_date",
         "page_no",
         "entry_no",
@@ -110,8 +142,8 @@ def stock_snapshot(feed_pages: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
-def product_snapshot(feed_pages: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per product of the catalogue feed on the given days, with its bill of materials."""
+def product_snapshot(pages: DataFrame) -> DataFrame:
+    """One row per product on parsed pages of the catalogue feed, with its bill of materials."""
 
     def component(entry: Column) -> Column:
         return F.struct(
@@ -121,7 +153,7 @@ def product_snapshot(feed_pages: DataFrame, days: Sequence[date]) -> DataFrame:
         )
 
     german = F.filter("Title", lambda title: (title["LanguageCode"] == "DE") & (title["Text"] != ""))
-    return _entries(feed_pages, PRODUCTS, days).select(
+    return _entries(pages, PRODUCTS).select(
         "snapshot_date",
         "page_no",
         "entry_no",
@@ -138,12 +170,12 @@ def product_snapshot(feed_pages: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def current_stock(feed_pages: DataFrame) -> DataFrame:
     """All articles of the latest accepted day, so that delisted articles drop out."""
-    return stock_snapshot(feed_pages, current_day(feed_pages, STOCK))
+    return stock_snapshot(current_pages(feed_pages, STOCK))
 
 
 def current_products(feed_pages: DataFrame) -> DataFrame:
     """All products of the latest accepted day."""
-    return product_snapshot(feed_pages, current_day(feed_pages, PRODUCTS))
+    return product_snapshot(current_pages(feed_pages, PRODUCTS))
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -151,14 +183,8 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
 
 
-def _latest_pages(pages: DataFrame) -> DataFrame:
-    return first_per_key(pages, ["snapshot_date", "page_no"], latest_fetch_first())
-
-
-def _entries(feed_pages: DataFrame, feed: Feed, days: Sequence[date]) -> DataFrame:
-    """One row per entry of the pages that count, with its position and the fields of its schema."""
-    pages = _latest_pages(feed_pages.where((F.col("feed") == feed.name) & F.col("snapshot_date").isin(list(days))))
-    listed = parse_json("body", feed.page_schema)[feed.entries_field]
-    entries = pages.select("snapshot_date", "page_no", F.posexplode(listed).alias("index", "entry"))
+def _entries(pages: DataFrame, feed: Feed) -> DataFrame:
+    """One row per entry of parsed pages, with its position and the fields of its schema."""
+    entries = pages.select("snapshot_date", "page_no", F.posexplode("entries").alias("index", "entry"))
     parsed = with_costly_column(entries, "entry", parse_json("entry", feed.entry_schema))
     return parsed.selectExpr("snapshot_date", "page_no", "index + 1 AS entry_no", "entry.*")

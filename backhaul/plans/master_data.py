@@ -77,8 +77,8 @@ def load_snapshot(
     A short, unreadable or empty day leaves what is stored for it alone.
     """
     table, flatten = _SNAPSHOTS[feed]
-    checks = sorted(feeds.check_days(feed_pages, feed).collect())
-    rejected = [check for check in checks if not check.accepted]
+    pages = feeds.checked_pages(feed_pages, feed)
+    rejected = [check for check in pages.checks if not check.accepted]
     for check in rejected:
         LOG.warning(
             "%s feed of %s rejected: %d unreadable pages, %d short pages, %d entries",
@@ -88,7 +88,7 @@ def load_snapshot(
             check.short_pages,
             check.articles_received,
         )
-    rows = flatten(feed_pages, [check.snapshot_date for check in checks if check.accepted])
+    rows = flatten(pages.on(pages.days))
     if not dry_run:
         warehouse.replace_partitions(table, rows)
         rows = warehouse.read(table)

@@ -21,30 +21,30 @@ from backhaul.sources.warehouse import Warehouse
 
 def stock_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's stock feed is complete enough to be stored."""
-    return feeds.check_days(FEED_PAGES.read(spark, data_dir), feeds.STOCK)
+    return feeds.check_days(feeds.parse_pages(FEED_PAGES.read(spark, data_dir), feeds.STOCK))
 
 
 def product_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's product feed is readable, and so why a day is missing from the snapshot."""
-    return feeds.check_days(FEED_PAGES.read(spark, data_dir), feeds.PRODUCTS).selectExpr(
+    return feeds.check_days(feeds.parse_pages(FEED_PAGES.read(spark, data_dir), feeds.PRODUCTS)).selectExpr(
         "snapshot_date", "page_count", "unreadable_pages", "articles_received AS products_received", "accepted"
     )
 
 
 def stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's articles on every accepted day; is_current marks the latest day."""
-    pages = FEED_PAGES.read(spark, data_dir)
-    days = feeds.accepted_days(pages, feeds.STOCK)
-    return feeds.stock_snapshot(pages, days).withColumn("is_current", F.col("snapshot_date").isin(days[-1:]))
+    pages = feeds.checked_pages(FEED_PAGES.read(spark, data_dir), feeds.STOCK)
+    is_current = F.col("snapshot_date").isin(pages.days[-1:])
+    return feeds.stock_snapshot(pages.on(pages.days)).withColumn("is_current", is_current)
 
 
 def product_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's products on every accepted day; is_current marks the latest day."""
-    pages = FEED_PAGES.read(spark, data_dir)
-    days = feeds.accepted_days(pages, feeds.PRODUCTS)
+    pages = feeds.checked_pages(FEED_PAGES.read(spark, data_dir), feeds.PRODUCTS)
+    is_current = F.col("snapshot_date").isin(pages.days[-1:])
     return (
-        feeds.product_snapshot(pages, days)
-        .withColumns({"bom_entries": F.size("bill_of_material"), "is_current": F.col("snapshot_date").isin(days[-1:])})
+        feeds.product_snapshot(pages.on(pages.days))
+        .withColumns({"bom_entries": F.size("bill_of_material"), "is_current": is_current})
         .drop("bill_of_material")
     )
 

@@ -38,15 +38,15 @@ def test_a_day_is_accepted_only_if_its_latest_fetches_are_all_complete():
         page("stock", 3, "[]", page_no=3),
         stock_page(4),
     )
-    checks = feeds.check_days(pages, feeds.STOCK)
+    checks = feeds.check_days(feeds.parse_pages(pages, feeds.STOCK))
     assert by_key(checks, "day(snapshot_date)", "unreadable_pages", "short_pages", "articles_received", "accepted") == {
         1: (0, 0, 1, True),
         2: (0, 1, 4, False),
         3: (2, 0, 1, False),
         4: (0, 0, 0, False),
     }
-    assert feeds.current_day(pages, feeds.STOCK) == [date(2026, 10, 1)]
-    assert feeds.current_day(pages, feeds.PRODUCTS) == []
+    assert rows(feeds.current_pages(pages, feeds.STOCK), "snapshot_date") == [date(2026, 10, 1)]
+    assert feeds.current_pages(pages, feeds.PRODUCTS).isEmpty()
 
 
 def test_stock_quantities_count_only_as_json_numbers():
@@ -56,6 +56,14 @@ def test_stock_quantities_count_only_as_json_numbers():
     assert rows(stock, "article_no") == ["41000"] * 5 + [None] * 2
 
 
+def test_numbers_in_the_stock_feeds_text_fields_keep_their_digits():
+    article = {"article_no": -7, "order_id": 12345678.5, "ean": 4012345678901.0, "description": 'says "ean": 5'}
+    stock = feeds.current_stock(frame(FEED_PAGES, page("stock", 1, {"articles": [article]})))
+    assert rows(stock, "article_no", "shop_sku", "ean", "description") == [
+        ("-7", "12345678.5", "4012345678901.0", 'says "ean": 5')
+    ]
+
+
 def test_products_get_their_defaults():
     titles = [{"LanguageCode": code, "Text": text} for code, text in (("de", "a"), ("DE", ""), ("DE", "b"))]
     products = catalogue({"Id": 2**53 + 1, "SKU": "", "Title": titles, "Price": 2.675}, {})
