@@ -1,30 +1,63 @@
-"""Headers, parts and bodies of a mail whose MIME tree is stored as JSON."""
+"""Headers, parts and bodies of a mail whose MIME tree is stored as JSON.
+
+Spark's JSON parser gives up on deep nesting, so the payload is first cut at the brackets of its lists of
+parts. That leaves a flat sequence of segments: whole nodes without parts, and of the other nodes the
+fields before and the fields after their parts. Each segment is parsed once, however deep it lies.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from backhaul.functions.documents import parse_json, parse_object
+from backhaul.functions.documents import is_json_object, parse_json
 from backhaul.functions.text import email_key
 
-# Children stay JSON text until they are visited, so one flat schema serves trees of any depth.
-NODE = """
-    filename string,
-    headers array<struct<name: string, value: string>>,
-    body struct<attachmentId: string, data: string>,
-    parts array<string>
-"""
+NODE_FIELDS = {
+    "filename": "string",
+    "headers": "array<struct<name: string, value: string>>",
+    "body": "struct<attachmentId: string, data: string>",
+}
+NODE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in NODE_FIELDS.items())}>"
+# How deep a field other than the parts may nest. Headers need two levels.
+FIELD_DEPTH = 64
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
+_NESTED = reduce(lambda inner, _: rf"[\[{{](?:{_PLAIN}|{inner})*+[\]}}]", range(FIELD_DEPTH), "(?!)")
+_PARTS = r'"parts"\s*+:\s*+\[(?!\s*+\])'
+_SEGMENT = rf"[{{\]](?:(?!{_PARTS})(?:{_PLAIN}|{_NESTED}))*+(?:\}}|{_PARTS})"
+# Between segments lie commas and list entries that are no nodes. Matching ends at the first flaw.
+_PIECE = rf"\G(?:{_SEGMENT}|{_PLAIN}|(?=\[){_NESTED})"
 
 NodeTest = Callable[[Column], Column]
 
 
-def root_node(payload: Column) -> Column:
-    """The top of the MIME tree; null if the payload is unreadable."""
-    return parse_object(payload, NODE)
+def segments(payload: Column) -> Column:
+    """A payload's segments in order, each with its `node` fields and whether it `closes` and `opens` a list of parts.
+
+    Null unless the payload is one complete JSON object.
+    """
+
+    def parse(piece: Column) -> Column:
+        node = parse_json(_as_object(piece), NODE)
+        return F.struct(piece.startswith("]").alias("closes"), piece.endswith("[").alias("opens"), node.alias("node"))
+
+    def checked(pieces: Column) -> Column:
+        flat = F.array_join(F.transform(pieces, lambda piece: _as_object(piece, separator=",")), "")
+        well_formed = is_json_object(F.concat(F.lit('{"pieces":['), flat, F.lit("]}")))
+        return F.when(_is_one_tree(pieces, payload) & well_formed, F.transform(F.filter(pieces, _is_segment), parse))
+
+    return _once(F.regexp_extract_all(payload, F.lit(_PIECE), 0), checked)
+
+
+def root_node(tree: Column) -> Column:
+    """The top of a tree of segments; null if the payload is unreadable."""
+    return F.when(tree.isNotNull(), _joined(F.get(tree, 0)["node"], F.try_element_at(tree, F.lit(-1))["node"]))
 
 
 def header(node: Column, name: str) -> Column:
@@ -38,23 +71,40 @@ def mailbox_address(value: Column) -> Column:
     return email_key(F.regexp_replace(value, r"(?s)\A.*<([^<>]*)>.*\z", "$1"))
 
 
-def first_node(root: Column, payload: Column, wanted: NodeTest, pruned: NodeTest | None = None) -> Column:
+def first_node(tree: Column, wanted: NodeTest, pruned: NodeTest) -> Column:
     """The first wanted node in depth-first order, not looking below pruned nodes; null if there is none.
 
-    The walk folds over a stack of unvisited nodes and rests once a wanted node is on top. The
-    payload's opening braces bound the number of steps, so no depth limit is needed.
+    A node is judged at its last segment, and then overrules whatever was found below it. The `heads` of
+    open nodes are stacked only if they name a file or a body, so that a deep tree is not copied at each step.
     """
 
-    def visit(stack: Column, _step: Column) -> Column:
-        node = F.get(stack, 0)
-        parts = F.when(pruned(node), None).otherwise(node["parts"]) if pruned else node["parts"]
-        objects = F.filter(F.coalesce(parts, F.array()), lambda part: part.startswith("{"))
-        children = F.transform(objects, lambda part: parse_json(part, NODE))
-        rest = F.slice(stack, 2, F.size(stack))
-        return F.when(node.isNull() | wanted(node), stack).otherwise(F.concat(children, rest))
+    def walk(depth: Column, heads: Column, found: Column, found_depth: Column) -> Column:
+        return F.struct(depth.alias("depth"), heads.alias("heads"), found.alias("found"), found_depth.alias("found_depth"))
+
+    def step(state: Column, segment: Column) -> Column:
+        depth, top = state.depth - segment.closes.cast("int"), F.get(state.heads, 0)
+        resumes = segment.closes & top.depth.eqNullSafe(depth)
+        heads = F.when(resumes, F.slice(state.heads, 2, F.size(state.heads))).otherwise(state.heads)
+
+        def visit(node: Column) -> Column:
+            head = F.struct(depth.alias("depth"), node.alias("node"))
+            stacked = F.when((node.filename != "") | has_body(node), F.concat(F.array(head), heads)).otherwise(heads)
+            verdict = F.when(wanted(node), node).when(pruned(node), None).otherwise(state.found)
+            return (
+                F.when(segment.opens, walk(depth + 1, stacked, state.found, state.found_depth))
+                .when(state.found.isNull() | (depth < state.found_depth), walk(depth, heads, verdict, depth))
+                .otherwise(walk(depth, heads, state.found, state.found_depth))
+            )
+
+        return _once(F.when(resumes, _joined(top.node, segment.node)).otherwise(segment.node), visit)
+
+    no_heads = F.array().cast(f"array<struct<depth: int, node: {NODE}>>")
+    return F.aggregate(tree, walk(F.lit(0), no_heads, F.lit(None).cast(NODE), F.lit(0)), step).found
 
-    braces = F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit("{")))
-    return F.get(F.aggregate(F.array_repeat(F.lit(True), braces), F.array(root), visit), 0)
+
+def has_body(node: Column) -> Column:
+    """Whether a node holds data or names an attachment."""
+    return (node["body"]["attachmentId"] != "") | (node["body"]["data"] != "")
 
 
 def decode_body(data: Column) -> Column:
@@ -62,3 +112,33 @@ def decode_body(data: Column) -> Column:
     valid = (F.octet_length(data) % 4 == 0) & data.rlike(rf"\A[{ascii_letters}{digits}_-]*={{0,2}}\z")
     standard = F.replace(F.replace(data, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
     return F.when(valid, F.unbase64(standard))
+
+
+def _is_segment(piece: Column) -> Column:
+    return piece.startswith("{") | piece.startswith("]")
+
+
+def _as_object(piece: Column, separator: str = "") -> Column:
+    """A segment as a JSON object, with 0 for its parts and a separator where they stood. Other pieces stay."""
+    start = F.when(piece.startswith("]"), F.overlay(piece, F.lit(separator + '{"parts":0'), 1, 1)).otherwise(piece)
+    return F.when(piece.endswith("["), F.concat(F.rtrim(start, F.lit("[")), F.lit("0}" + separator))).otherwise(start)
+
+
+def _is_one_tree(pieces: Column, payload: Column) -> Column:
+    """Whether the pieces cover the payload, their lists are balanced, and all but white space lies in one root."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth, roots = state[0] - piece.startswith("]").cast("int"), state[1]
+        at_top = F.when(state[0] > 0, 0).when(piece.startswith("{"), 1).when(piece.rlike(r"\S"), 2).otherwise(0)
+        return F.array(depth + piece.endswith("[").cast("int"), roots + at_top, state[2] - F.octet_length(piece))
+
+    return F.aggregate(pieces, F.array(F.lit(0), F.lit(0), F.octet_length(payload)), step) == F.lit([0, 1, 0])
+
+
+def _joined(head: Column, tail: Column) -> Column:
+    return F.struct(*[F.coalesce(tail[name], head[name]).alias(name) for name in NODE_FIELDS])
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often an expression mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -35,12 +35,12 @@ def received_within(days: int, as_of: datetime) -> Column:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the `root` node of each message's MIME tree and its first `spreadsheet` node, if it has one.
+    """Add each message's MIME `tree` as segments, and its first `spreadsheet` node, if it has one.
 
     A spreadsheet node without any body is a hollow template and is skipped with everything below it.
     """
-    rooted = with_costly_column(spread(messages, "message_id"), "root", mime.root_node(F.col("payload")))
-    return with_costly_column(rooted, "spreadsheet", _first_spreadsheet())
+    cut = with_costly_column(spread(messages, "message_id"), "tree", _segments())
+    return with_costly_column(cut.drop("payload"), "spreadsheet", _first_spreadsheet())
 
 
 def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,7 +49,7 @@ def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     A notice has the right sender, the subject phrase and some attachment.
     """
     notices = parse_messages(messages).where(_is_notice(settings.notice_sender, settings.notice_subject))
-    return with_received_at(notices.withColumn("subject", mime.header(F.col("root"), "Subject")))
+    return with_received_at(notices.withColumn("subject", mime.header(mime.root_node(F.col("tree")), "Subject")))
 
 
 def extract_spreadsheets(parsed: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def extract_spreadsheets(parsed: DataFrame) -> DataFrame:
     return (
         with_costly_column(parsed, "content", mime.decode_body(data))
         .withColumns({"file_name": F.col("spreadsheet.filename"), "outcome": outcome})
-        .drop("payload", "attachments", "root", "spreadsheet")
+        .drop("attachments", "tree", "spreadsheet")
     )
 
 
@@ -138,25 +138,26 @@ def notice_outcomes(messages: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return notices.select("message_id", "received_at", "receipt_id", "outcome", "error").distinct()
 
 
+@cache
+def _segments() -> Column:
+    return mime.segments(F.col("payload"))
+
+
 @cache
 def _first_spreadsheet() -> Column:
     def is_spreadsheet(node: Column) -> Column:
         return node["filename"].rlike(r"(?i)\.xlsx?\z")
 
-    def is_filled_spreadsheet(node: Column) -> Column:
-        return is_spreadsheet(node) & ((node["body"]["attachmentId"] != "") | (node["body"]["data"] != ""))
-
-    return mime.first_node(F.col("root"), F.col("payload"), is_filled_spreadsheet, pruned=is_spreadsheet)
+    return mime.first_node(F.col("tree"), lambda node: is_spreadsheet(node) & mime.has_body(node), is_spreadsheet)
 
 
 @cache
 def _is_notice(sender: str, subject_phrase: str) -> Column:
-    root = F.col("root")
-    any_attachment = mime.first_node(root, F.col("payload"), lambda node: node["filename"] != "")
+    root = mime.root_node(F.col("tree"))
     return (
         (mime.mailbox_address(mime.header(root, "From")) == sender.lower())
         & F.lower(mime.header(root, "Subject")).contains(subject_phrase.lower())
-        & F.coalesce("spreadsheet", any_attachment).isNotNull()
+        & F.exists("tree", lambda segment: segment["node"]["filename"] != "")
     )
 
 

@@ -1,7 +1,11 @@
 """Finding notices and their attachments. The mails and broken files are made up for the tests."""
 
 import json
+import time
 from datetime import UTC, datetime
+from random import Random
+
+import pytest
 
 from backhaul.operators import mail
 from backhaul.sources.tables import MAIL_MESSAGES
@@ -53,6 +57,60 @@ def test_the_first_spreadsheet_in_depth_first_order_wins_at_any_depth():
     }
 
 
+def wrapped(message_id, before, after=""):
+    """A notice whose form stands between two stretches of JSON text."""
+    plain = message(message_id, FORM)
+    return plain | {"payload": plain["payload"].replace(json.dumps(FORM), before + json.dumps(FORM) + after)}
+
+
+def test_a_form_far_below_the_json_parsers_nesting_limit_is_found():
+    deep = wrapped("deep", '{"filename": "", "parts": [' * 2000, "]}" * 2000)
+    assert rows(spreadsheets(deep), "outcome") == ["ok"]
+    assert rows(mail.find_notices(frame(MAIL_MESSAGES, deep)), "message_id") == ["deep"]
+
+
+@pytest.mark.parametrize(("before", "after"), [('{"filename": "a.txt"}, ', ""), ('{"parts": [', "]}")])
+def test_the_walk_takes_time_in_proportion_to_the_parts(before, after):
+    def seconds(parts):
+        start = time.perf_counter()
+        assert rows(spreadsheets(wrapped("m", before * parts, after * parts)), "file_name") == ["RB-1.xls"]
+        return time.perf_counter() - start
+
+    assert 8 * seconds(16_000) > seconds(128_000)
+
+
+def test_the_walk_equals_a_recursive_one_on_random_and_damaged_trees():
+    random = Random(3)
+
+    def tree(depth):
+        fields = {
+            "filename": random.choice(["", None, '"parts": [', f"{random.random()}.xls"]),
+            "body": random.choice([{}, {}, None, {"data": "QQ==", "parts": [FORM]}]),
+            "parts": [random.choice([tree(depth - 1)] * 5 + [None, "]", [FORM]]) for _ in range(random.randint(0, depth))],
+        }
+        return dict(random.sample(list(fields.items()), random.randint(2, 3)))
+
+    def first(node):
+        if not isinstance(node, dict):
+            return None
+        if (node.get("filename") or "").endswith(".xls"):
+            return node["filename"] if (node.get("body") or {}).get("data") else None
+        return next(filter(None, map(first, node.get("parts") or [])), None)
+
+    def expected(payload):
+        try:
+            return first(json.loads(payload))
+        except ValueError:
+            return None
+
+    payloads = [json.dumps(tree(3), indent=random.choice([None, 1])) for _ in range(1500)]
+    for payload in [payload for payload in payloads if expected(payload)] * 6:
+        at = random.choice([0, len(payload), *random.choices(range(len(payload)), k=6)])
+        payloads.append(payload[:at] + random.choice(["", " ", ",{}", *'{}[],"']) + payload[at + random.randint(0, 1) :])
+    found = spreadsheets(*[message(payload) | {"payload": payload} for payload in set(payloads)])
+    assert by_key(found, "message_id", "file_name") == {payload: expected(payload) for payload in payloads}
+
+
 def test_an_attachment_id_beats_inline_data_even_if_its_body_is_lost():
     part = {"filename": "a.xls", "body": {"attachmentId": "7", "data": encoded(b"inline")}}
     found = spreadsheets(
