@@ -43,18 +43,29 @@ def cases_to_search(cases: DataFrame, receipts: DataFrame, retry: bool = False)
     )
 
 
+def search_day(as_of: datetime) -> Column:
+    """The day from which a case's search reaches back: that of its goods, or else today."""
+    return F.coalesce("goods_received_date", F.lit(as_of.astimezone(UTC).date()))
+
+
+def polls_for(polls: DataFrame, searching: DataFrame, watching: DataFrame) -> DataFrame:
+    """All polls of the tickets that ever had the address of a searching case, or that a watching case is linked to.
+
+    Nearly all other polls are dropped in the scan, before any shuffle.
+    """
+    addresses = searching.select(email_key("customer_email").alias("email"))
+    of_addresses = sift(polls.withColumn("email", email_key("email")), addresses, "email")
+    return sift(polls, of_addresses.select("ticket_id").union(watching.select("ticket_id")), "ticket_id")
+
+
 def search_tickets(cases: DataFrame, tickets: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Add to each case searched_from, tickets_found, selection_reason, the `chosen` ticket and its `candidates`.
 
     A ticket that names the order beats one that doesn't; next, one created by the goods date beats a
     later one; then the latest update wins. `candidates` lists the latest ones regardless of that choice.
     """
-    anchor = F.coalesce("goods_received_date", F.lit(as_of.astimezone(UTC).date()))
-    cases = materialize(
-        cases.withColumns(
-            {"email": email_key("customer_email"), "mention": non_empty(strip("order_reference")), "day": anchor}
-        )
-    )
+    keys = {"email": email_key("customer_email"), "mention": non_empty(strip("order_reference"))}
+    cases = materialize(cases.withColumns(keys | {"day": search_day(as_of)}))
     tickets = materialize(_searchable_tickets(tickets, cases))
 
     lookback = settings.ticket_lookback_days
@@ -81,22 +92,23 @@ def search_tickets(cases: DataFrame, tickets: DataFrame, as_of: datetime, settin
         return (
             ticket.dropFields("tiebreak", "updated_on")
             .withField("url", F.concat(F.lit(settings.ticket_url), ticket["ticket_id"].cast("string")))
-            .withField("chosen", ticket["ticket_id"] == F.col("choice.ticket.ticket_id"))
+            .withField("chosen", ticket["ticket_id"] == F.col("ticket_id"))
         )
 
-    return (
+    decided = (
         searched.withColumn("searched_from", F.date_sub("day", lookback))
         .withColumn("choice", choice)
-        .select(
-            "receipt_id",
-            "customer_email",
-            "order_reference",
-            "searched_from",
-            or_zero("any.candidates").alias("tickets_found"),
-            F.coalesce("choice.reason", F.lit(codes.TICKET_NONE)).alias("selection_reason"),
-            F.col("choice.ticket").alias("chosen"),
-            F.coalesce(F.transform(F.filter("shortlist", _is_candidate), listed), F.array()).alias("candidates"),
-        )
+        .withColumn("ticket_id", F.col("choice.ticket.ticket_id"))
+    )
+    return lookup(decided, tickets.selectExpr("ticket.ticket_id", "details AS chosen"), ["ticket_id"]).select(
+        "receipt_id",
+        "customer_email",
+        "order_reference",
+        "searched_from",
+        or_zero("any.candidates").alias("tickets_found"),
+        F.coalesce("choice.reason", F.lit(codes.TICKET_NONE)).alias("selection_reason"),
+        "chosen",
+        F.coalesce(F.transform(F.filter("shortlist", _is_candidate), listed), F.array()).alias("candidates"),
     )
 
 
@@ -123,7 +135,7 @@ def link_patch(searched: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _searchable_tickets(tickets: DataFrame, cases: DataFrame) -> DataFrame:
-    """The tickets of the cases' addresses, each as a struct that compares greater when it is preferred.
+    """The tickets of the cases' addresses, with their `details` and a narrow `ticket` that is greater if preferred.
 
     They come with the `initials` and `lengths` of their address's order references, of which there are
     few however many cases the address has.
@@ -132,29 +144,31 @@ def _searchable_tickets(tickets: DataFrame, cases: DataFrame) -> DataFrame:
         F.collect_set(F.substring("mention", 1, 1)).alias("initials"),
         F.collect_set(F.length("mention")).alias("lengths"),
     )
-    ticket = F.struct(
-        "updated_at",
-        F.bitwise_not("ticket_id").alias("tiebreak"),
-        utc_date("updated_at").alias("updated_on"),
-        *_TICKET_FIELDS,
+    preference = "updated_at", F.bitwise_not("ticket_id").alias("tiebreak"), utc_date("updated_at").alias("updated_on")
+    dated = tickets.where("updated_at IS NOT NULL AND email IS NOT NULL").select(
+        "email",
+        F.struct(*preference, "ticket_id", "created_at").alias("ticket"),
+        F.struct(*preference, *_TICKET_FIELDS).alias("details"),
     )
-    dated = tickets.where("updated_at IS NOT NULL AND email IS NOT NULL").select("email", ticket.alias("ticket"))
     return lookup(dated, addresses, ["email"], "inner")
 
 
 def _mentions(tickets: DataFrame, cases: DataFrame) -> DataFrame:
-    """A row for each place at which a ticket's subject contains an order reference of its address.
+    """A row for each order reference of its address that a ticket's subject contains.
 
     Cutting out every piece with a fitting initial and length turns the substring test into an equi-join.
+    Only the distinct pieces reach it, without their subject.
     """
-    pieces = (
-        tickets.select("*", F.posexplode(F.split("ticket.subject", "")).alias("offset", "letter"))
-        .where("array_contains(initials, letter)")
-        .withColumn("length", F.explode("lengths"))
-        .selectExpr("email", "ticket", "substring(ticket.subject, offset + 1, length) AS mention")
-        .where("length(mention) = length")
+    pieces = """flatten(transform(starts, start -> transform(
+        filter(lengths, length -> start + length - 1 <= size(letters)),
+        length -> array_join(slice(letters, start, length), ''))))"""
+    starts = "array_compact(transform(letters, (letter, index) -> if(array_contains(initials, letter), index + 1, NULL)))"
+    cut = (
+        with_costly_column(tickets, "letters", F.split("details.subject", ""))
+        .withColumn("starts", F.expr(starts))
+        .selectExpr("email", "ticket", f"explode(array_distinct({pieces})) AS mention")
     )
-    return lookup(pieces, cases.select("email", "mention").distinct(), ["email", "mention"], "left_semi")
+    return lookup(cut, cases.select("email", "mention").distinct(), ["email", "mention"], "left_semi")
 
 
 def _timeline(tickets: DataFrame, cases: DataFrame, keys: Sequence[str], lookback_days: int, name: str) -> DataFrame:
@@ -184,7 +198,7 @@ def _timeline(tickets: DataFrame, cases: DataFrame, keys: Sequence[str], lookbac
 
 def _shortlists(tickets: DataFrame, size: int) -> DataFrame:
     latest = first_per_key(tickets, ["email"], [F.desc("ticket.updated_at"), "ticket.ticket_id"], size)
-    return latest.groupBy("email").agg(F.sort_array(F.collect_list("ticket"), asc=False).alias("shortlist"))
+    return latest.groupBy("email").agg(F.sort_array(F.collect_list("details"), asc=False).alias("shortlist"))
 
 
 def _best_early(summary: str) -> Column:

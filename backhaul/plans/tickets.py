@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import ticket_search, tickets
 from backhaul.operators.relational import head_of_queue
@@ -35,17 +36,17 @@ def run_tickets(
     chance to look at. The result's `changes` are the new links.
     """
     cases = warehouse.read(tables.CASES)
+    watched = cases.where(F.lit(refresh))
+    unsearched = ticket_search.cases_to_search(cases, warehouse.read(tables.RECEIPTS), retry)
+    queue = stage(head_of_queue(unsearched, ticket_search.latest_goods_first(), limit))
+    polls = ticket_search.polls_for(polls, queue, watched.where(F.col("status") != codes.CASE_CLOSED))
     current = materialize(tickets.labelled_tickets(polls, feed_pages, settings))
 
     def compare() -> DataFrame:
-        watched = cases.where(F.lit(refresh))
         return stage(tickets.refresh_open_cases(watched, warehouse.read(tables.ACTIONS), current))
 
     def link() -> DataFrame:
-        unsearched = ticket_search.cases_to_search(cases, warehouse.read(tables.RECEIPTS), retry)
-        queue = head_of_queue(unsearched, ticket_search.latest_goods_first(), limit)
-        searched = ticket_search.search_tickets(queue, current, as_of, settings)
-        return stage(ticket_search.link_patch(searched, as_of))
+        return stage(ticket_search.link_patch(ticket_search.search_tickets(queue, current, as_of, settings), as_of))
 
     compared, links = side_by_side(warehouse.spark, compare, link)
     counts = tally(

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from backhaul.operators.ticket_search import search_tickets
 from backhaul.queries import overview, receipts, refunds, shop
 from backhaul.runtime import stage
 from backhaul.sources.tables import FEED_PAGES, HELPDESK_TICKETS
-from tests.builders import NOW, frame, rows
+from tests.builders import NOW, frame, rows, ticket
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -117,6 +118,23 @@ def test_one_address_with_all_cases_and_tickets_is_searched_without_pairing_them
     assert searched.where(f"chosen.ticket_id = receipt_id AND tickets_found = {size}").count() == size
 
 
+def test_the_search_shuffles_a_long_subject_only_a_few_times(spark):
+    def shuffled_so_far():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    subject = "".join(Random(4).choices("1112345", k=40_000)) + "100001"
+    polls = frame(HELPDESK_TICKETS, ticket(1, subject=subject))
+    columns = "receipt_id string, customer_email string, order_reference string, goods_received_date date"
+    cases = frame(columns, ("r", "kim@example.org", "100001", None))
+    with configured(spark, AS_IF_LARGE):
+        before = shuffled_so_far()
+        searched = search_tickets(cases, tickets.labelled_tickets(polls, frame(FEED_PAGES)), NOW)
+        assert rows(searched, "selection_reason", "chosen.subject") == [("bestellnummer_im_betreff", subject)]
+        assert 0 < shuffled_so_far() - before < 20 * len(subject)
+
+
 @pytest.mark.parametrize("query", [receipts.receipt_headers, shop.refund_reconciliation, refunds.refund_proposals])
 def test_core_queries_stay_in_the_jvm_and_use_only_equi_joins(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
