@@ -29,6 +29,8 @@ from backhaul.streaming.feed import FileFeed, wall_clock
 
 Options = argparse.Namespace
 
+_QUERY_SWITCHES = ("retry", "retry_orders", "retry_tickets", "reprice")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. Rejected records are data: only a failed job gives a non-zero exit code."""
@@ -98,13 +100,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the landed and stored tables")
     query.add_argument("--sku", help="for components_by_sku: look up this set only")
+    for switch in _QUERY_SWITCHES:
+        query.add_argument(f"--{switch.replace('_', '-')}", action=argparse.BooleanOptionalAction, help="for work lists")
     query.add_argument("--out", help="write the whole result to this new Parquet folder instead of showing its start")
 
     for sub in (master_data, enrich, tickets, refunds):
         sub.add_argument("--dry-run", action="store_true", help="show changes without writing them")
     for sub in (ingest, enrich, tickets, refunds):
         sub.add_argument("--limit", type=int, help="work on at most so many cases")
-    for sub in (ingest, day, load_workbooks, stream):
+    for sub in (ingest, day, load_workbooks, stream, query):
         sub.add_argument("--decoder", type=pkgutil.resolve_name, help="such as backhaul.sources.xls:decode")
     return parser
 
@@ -221,8 +225,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query."""
     query: Callable[..., DataFrame] = named_queries()[options.name]
-    accepted = inspect.signature(query).parameters.keys() & {"as_of", "settings", "sku"}
-    rows = query(spark, options.data, **{name: getattr(options, name) for name in accepted})
+    accepted = inspect.signature(query).parameters.keys() & {"as_of", "settings", "sku", "decoder", *_QUERY_SWITCHES}
+    given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}
+    rows = query(spark, options.data, **given)
     if options.out:
         rows.write.parquet(options.out)
     else:

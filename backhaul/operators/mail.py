@@ -132,9 +132,11 @@ def readable_workbooks(
     return workbooks.select("message_id", "receipt_id", "file_name", "date_mode", "grid")
 
 
-def notice_outcomes(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def notice_outcomes(
+    messages: DataFrame, settings: Settings = DEFAULTS, decoder: WorkbookDecoder | None = None
+) -> DataFrame:
     """One narrow row per distinct notice: its receipt_id, or its outcome and error if it has no form."""
-    notices = attached_workbooks(find_notices(messages, settings), settings)
+    notices = attached_workbooks(find_notices(messages, settings), settings, decoder)
     return notices.select("message_id", "received_at", "receipt_id", "outcome", "error").distinct()
 
 

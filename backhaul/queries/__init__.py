@@ -6,5 +6,10 @@ runs a job does so in a trial warehouse and returns what the job wrote there.
 
 from datetime import UTC, datetime
 
+from backhaul.operators.mail import WorkbookDecoder
+
 # The run time of queries that aren't given one. It is fixed so that their results can be reproduced.
 AS_OF = datetime(2026, 11, 1, tzinfo=UTC)
+
+# How a query opens workbooks; None reads workbook JSON.
+Decoder = WorkbookDecoder | None

@@ -44,9 +44,9 @@ def agreement_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.agreements(CONVERSATIONS.read(spark, data_dir))
 
 
-def ticket_queue(spark: SparkSession, data_dir: str, limit: int = 300) -> DataFrame:
-    """The most recently received cases that have not been searched in the helpdesk."""
-    return numbered_head(_unsearched(spark, data_dir), ticket_search.latest_goods_first(), limit).select(
+def ticket_queue(spark: SparkSession, data_dir: str, limit: int = 300, retry: bool = False) -> DataFrame:
+    """The most recently received cases that have not been searched or, with `retry`, still have no ticket."""
+    return numbered_head(_unsearched(spark, data_dir, retry), ticket_search.latest_goods_first(), limit).select(
         "receipt_id", "queue_no", "customer_email", "order_reference", "goods_received_date", "sender_name"
     )
 
@@ -170,8 +170,8 @@ def _labelled(spark: SparkSession, data_dir: str, settings: Settings) -> DataFra
     return tickets.labelled_tickets(HELPDESK_TICKETS.read(spark, data_dir), FEED_PAGES.read(spark, data_dir), settings)
 
 
-def _unsearched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticket_search.cases_to_search(CASES.read(spark, data_dir), RECEIPTS.read(spark, data_dir))
+def _unsearched(spark: SparkSession, data_dir: str, retry: bool = False) -> DataFrame:
+    return ticket_search.cases_to_search(CASES.read(spark, data_dir), RECEIPTS.read(spark, data_dir), retry)
 
 
 def _searched(spark: SparkSession, data_dir: str, as_of: datetime, settings: Settings) -> DataFrame:

@@ -14,7 +14,7 @@ from backhaul.operators import customers, intake, mail, monitoring, orders, reas
 from backhaul.operators.relational import lookup
 from backhaul.plans.result import report
 from backhaul.plans.schedule import run_day
-from backhaul.queries import AS_OF, helpdesk, refunds
+from backhaul.queries import AS_OF, Decoder, helpdesk, refunds
 from backhaul.runtime import materialize, side_by_side
 from backhaul.sources.tables import CASES, ITEMS, JOB_LOGS, MAIL_MESSAGES, ORDER_RESPONSES, REASON_MAPPING, RECEIPTS
 from backhaul.sources.warehouse import Warehouse
@@ -123,7 +123,7 @@ def reason_category_suggestion(spark: SparkSession, data_dir: str, settings: Set
 
 
 def run_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:
     """What each job would do with the tables as they are, counted by outcome. No table is written."""
 
@@ -131,7 +131,7 @@ def run_summary(
         return rows.select(F.lit(job), outcome).toDF("job", "outcome")
 
     def ingest() -> DataFrame:
-        notices = materialize(mail.notice_outcomes(MAIL_MESSAGES.read(spark, data_dir), settings))
+        notices = materialize(mail.notice_outcomes(MAIL_MESSAGES.read(spark, data_dir), settings, decoder))
         return outcomes(intake.triage(notices, RECEIPTS.read(spark, data_dir)), "ingest", "outcome")
 
     def enrichment() -> DataFrame:
@@ -154,11 +154,11 @@ def run_summary(
 
 
 def scheduled_day_run(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:
     """Every case after all five jobs have run in their scheduled order."""
     warehouse = Warehouse.trial(spark, data_dir)
-    run_day(warehouse, data_dir, as_of, settings)
+    run_day(warehouse, data_dir, as_of, settings, decoder=decoder)
     return warehouse.read(CASES).selectExpr(
         "receipt_id",
         "channel",

@@ -1,4 +1,7 @@
-"""Mail, return forms, reasons and the ingest job."""
+"""Mail, return forms, reasons and the ingest job.
+
+Queries that open workbooks take a `decoder` for formats other than workbook JSON.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,9 @@ from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import forms, intake, mail, reasons
-from backhaul.plans.ingest import IngestMode, refresh_reasons, run_ingest
+from backhaul.plans.ingest import IngestMode, open_notices, refresh_reasons, run_ingest
 from backhaul.plans.result import JobResult
-from backhaul.queries import AS_OF
+from backhaul.queries import AS_OF, Decoder
 from backhaul.runtime import materialize
 from backhaul.sources.tables import CASES, ITEMS, MAIL_MESSAGES, REASON_MAPPING, RECEIPTS, REJECTED_NOTICES
 from backhaul.sources.warehouse import Warehouse
@@ -46,14 +49,16 @@ def mail_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_cells(spark: SparkSession, data_dir: str, decoder: Decoder = None) -> DataFrame:
     """Every filled cell of every attached workbook's first sheet, as text, number and integer."""
-    return forms.list_cells(_workbooks(spark, data_dir).dropDuplicates(["message_id"]))
+    return forms.list_cells(_workbooks(spark, data_dir, decoder).dropDuplicates(["message_id"]))
 
 
-def receipt_headers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def receipt_headers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, decoder: Decoder = None
+) -> DataFrame:
     """The header of each form, with its reported total checked against its items."""
-    headers = forms.with_header(_workbooks(spark, data_dir, settings), settings.layout)
+    headers = forms.with_header(_workbooks(spark, data_dir, decoder, settings), settings.layout)
     checked = forms.with_quantity_check(forms.with_items(headers, settings.layout))
     return checked.select(
         "message_id",
@@ -70,50 +75,58 @@ def receipt_headers(spark: SparkSession, data_dir: str, settings: Settings = DEF
     ).distinct()
 
 
-def receipt_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def receipt_times(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, decoder: Decoder = None
+) -> DataFrame:
     """When each form was reported, and the day its goods came in."""
-    timed = forms.with_times(_workbooks(spark, data_dir, settings), settings)
+    timed = forms.with_times(_workbooks(spark, data_dir, decoder, settings), settings)
     return timed.select("message_id", "reported_at", "goods_received_date").distinct()
 
 
-def receipt_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def receipt_items(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, decoder: Decoder = None
+) -> DataFrame:
     """The item lines of each form."""
-    listed = forms.with_items(_workbooks(spark, data_dir, settings), settings.layout)
+    listed = forms.with_items(_workbooks(spark, data_dir, decoder, settings), settings.layout)
     return listed.dropDuplicates(["message_id"]).select("message_id", F.inline("items"))
 
 
-def receipt_audit_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_audit_copy(spark: SparkSession, data_dir: str, decoder: Decoder = None) -> DataFrame:
     """Each form's whole grid as JSON, for tracing parsing problems."""
-    copies = forms.with_audit_copy(_workbooks(spark, data_dir))
+    copies = forms.with_audit_copy(_workbooks(spark, data_dir, decoder))
     return copies.select("message_id", "row_count", "col_count", "cells_json").distinct()
 
 
-def channel_classification(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def channel_classification(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, decoder: Decoder = None
+) -> DataFrame:
     """The sales channel, shipment number and shop order name that each form's order reference implies."""
-    headers = forms.with_header(_workbooks(spark, data_dir, settings), settings.layout)
+    headers = forms.with_header(_workbooks(spark, data_dir, decoder, settings), settings.layout)
     classified = intake.with_channel(headers.select("message_id", "order_reference_raw").distinct(), settings)
     return classified.drop("order_reference_raw")
 
 
 def receipt_triage(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:
     """Each notice as rejected, already stored, duplicate or new. The rejected ones are quarantined."""
-    notices = materialize(mail.notice_outcomes(MAIL_MESSAGES.read(spark, data_dir), settings))
+    notices = materialize(mail.notice_outcomes(MAIL_MESSAGES.read(spark, data_dir), settings, decoder))
     Warehouse.trial(spark, data_dir).append_new(REJECTED_NOTICES, intake.rejected_notices(notices, as_of), "message_id")
     return intake.triage(notices, RECEIPTS.read(spark, data_dir))
 
 
 def rejected_notices(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:
     """The notices without a readable form, with the stage that failed, so the warehouse can resend them."""
-    return intake.rejected_notices(mail.notice_outcomes(MAIL_MESSAGES.read(spark, data_dir), settings), as_of)
+    return intake.rejected_notices(mail.notice_outcomes(MAIL_MESSAGES.read(spark, data_dir), settings, decoder), as_of)
 
 
-def round_robin_assignment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def round_robin_assignment(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, decoder: Decoder = None
+) -> DataFrame:
     """Who gets each new case when they are handed out in turn."""
-    notices = mail.attached_workbooks(mail.find_notices(MAIL_MESSAGES.read(spark, data_dir), settings), settings)
+    notices = open_notices(MAIL_MESSAGES.read(spark, data_dir), settings, decoder)
     readable = notices.where("error IS NULL").select("receipt_id", "message_id", "received_at")
     new = intake.unseen_notices(readable, RECEIPTS.read(spark, data_dir))
     assigned = intake.assign_in_turn(new, CASES.read(spark, data_dir), settings.roster)
@@ -161,11 +174,11 @@ def reasons_to_review(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def receipt_ingest_live(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:
     """The open, assigned cases that a live ingest of the whole mailbox stores."""
     warehouse = Warehouse.trial(spark, data_dir)
-    result = run_ingest(warehouse, MAIL_MESSAGES.read(spark, data_dir), as_of, settings)
+    result = run_ingest(warehouse, MAIL_MESSAGES.read(spark, data_dir), as_of, settings, decoder=decoder)
     return _added(warehouse.read(CASES), result).select(
         "receipt_id",
         "case_type",
@@ -183,12 +196,14 @@ def receipt_ingest_live(
 
 
 def receipt_ingest_backfill(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:
     """The receipts that a backfill stores as history, with their item counts and closed cases."""
     warehouse = Warehouse.trial(spark, data_dir)
     messages = MAIL_MESSAGES.read(spark, data_dir)
-    result = run_ingest(warehouse, messages, as_of, settings, mode=IngestMode.BACKFILL, days=settings.backfill_days)
+    result = run_ingest(
+        warehouse, messages, as_of, settings, mode=IngestMode.BACKFILL, days=settings.backfill_days, decoder=decoder
+    )
     item_counts = _added(warehouse.read(ITEMS), result).groupBy("receipt_id").agg(F.count("*").alias("item_count"))
     return (
         _added(warehouse.read(RECEIPTS), result)
@@ -213,11 +228,13 @@ def receipt_ingest_backfill(
 
 
 def receipt_ingest_dry_run(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:
     """The forms of the backfill window as the ingest reads them, without touching any stored table."""
     warehouse, messages = Warehouse.trial(spark), MAIL_MESSAGES.read(spark, data_dir)
-    result = run_ingest(warehouse, messages, as_of, settings, mode=IngestMode.DRY_RUN, days=settings.backfill_days)
+    result = run_ingest(
+        warehouse, messages, as_of, settings, mode=IngestMode.DRY_RUN, days=settings.backfill_days, decoder=decoder
+    )
     return result.changes.select(
         "receipt_id",
         "message_id",
@@ -234,8 +251,8 @@ def receipt_ingest_dry_run(
     )
 
 
-def _workbooks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return mail.readable_workbooks(MAIL_MESSAGES.read(spark, data_dir), settings)
+def _workbooks(spark: SparkSession, data_dir: str, decoder: Decoder, settings: Settings = DEFAULTS) -> DataFrame:
+    return mail.readable_workbooks(MAIL_MESSAGES.read(spark, data_dir), settings, decoder)
 
 
 def _added(stored: DataFrame, result: JobResult) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Allocation, quotes and the refund job. The catalogue is derived from the feeds as they have landed."""
+"""Allocation, quotes and the refund job. The catalogue is derived from the feeds as they have landed.
+
+With `reprice`, cases that already have a proposal are due as well.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import allocation, quotes, refunds
+from backhaul.operators.relational import sift
 from backhaul.plans.master_data import Catalogue, fresh_catalogue
 from backhaul.plans.refunds import run_allocation, run_refunds
 from backhaul.queries import AS_OF
@@ -42,9 +46,11 @@ def double_refund_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.double_claims(_allocation(spark, data_dir, cases), cases)
 
 
-def refund_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, limit: int = 300) -> DataFrame:
+def refund_queue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, limit: int = 300, reprice: bool = False
+) -> DataFrame:
     """The first cases that are due for a proposal, each with all its refundable items."""
-    return refunds.first_cases(_due_lines(spark, data_dir, settings), limit).selectExpr(
+    return refunds.first_cases(_due_lines(spark, data_dir, settings, reprice), limit).selectExpr(
         "receipt_id",
         "item_index",
         "order_gid",
@@ -59,14 +65,19 @@ def refund_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
-def refund_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def refund_requests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, reprice: bool = False
+) -> DataFrame:
     """The quotes that the due cases need: all their whole packs, and one pack of an opened line."""
-    return refunds.quote_requests(refunds.claims(_due_lines(spark, data_dir, settings))).select(*_REQUEST_COLUMNS)
+    claims = refunds.claims(_due_lines(spark, data_dir, settings, reprice))
+    return refunds.quote_requests(claims).select(*_REQUEST_COLUMNS)
 
 
-def open_quote_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def open_quote_requests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, reprice: bool = False
+) -> DataFrame:
     """The needed quotes that haven't landed or have failed: the work list of whoever calls the shop."""
-    return refunds.unanswered_requests(_priced(spark, data_dir, settings)).select(*_REQUEST_COLUMNS)
+    return refunds.unanswered_requests(_priced(spark, data_dir, settings, reprice)).select(*_REQUEST_COLUMNS)
 
 
 def partial_pack_refunds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,9 +85,12 @@ def partial_pack_refunds(spark: SparkSession, data_dir: str, settings: Settings
     return _priced(spark, data_dir, settings).where("pack.outcome = 'quoted'").select("receipt_id", "opened_pack.*")
 
 
-def refund_proposals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def refund_proposals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, reprice: bool = False
+) -> DataFrame:
     """The status, pro-rata amount and goodwill amount of each due case."""
-    return _priced(spark, data_dir, settings).select("receipt_id", "status", "pro_rata", "full_amount", "maximum")
+    priced = _priced(spark, data_dir, settings, reprice)
+    return priced.select("receipt_id", "status", "pro_rata", "full_amount", "maximum")
 
 
 def refund_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -141,15 +155,17 @@ def _allocation(spark: SparkSession, data_dir: str, cases: DataFrame) -> DataFra
     return allocation.allocate_items(ITEMS.read(spark, data_dir), cases, *_catalogue(spark, data_dir))
 
 
-def _due_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """Receipts are allocated independently, so only the orders of due cases have to be unpacked."""
-    cases = refunds.due_cases(CASES.read(spark, data_dir), settings)
-    return refunds.due_lines(_allocation(spark, data_dir, cases), cases)
+def _due_lines(spark: SparkSession, data_dir: str, settings: Settings, reprice: bool = False) -> DataFrame:
+    """Receipts are allocated independently, so only the orders and items of due cases have to be looked at."""
+    cases = refunds.due_cases(CASES.read(spark, data_dir), settings, reprice)
+    items = sift(ITEMS.read(spark, data_dir), cases, "receipt_id")
+    return refunds.due_lines(allocation.allocate_items(items, cases, *_catalogue(spark, data_dir)), cases)
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.quote_outcomes(REFUND_QUOTES.read(spark, data_dir))
 
 
-def _priced(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return refunds.price_claims(refunds.claims(_due_lines(spark, data_dir, settings)), _quotes(spark, data_dir))
+def _priced(spark: SparkSession, data_dir: str, settings: Settings, reprice: bool = False) -> DataFrame:
+    claims = refunds.claims(_due_lines(spark, data_dir, settings, reprice))
+    return refunds.price_claims(claims, _quotes(spark, data_dir))

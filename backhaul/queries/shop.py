@@ -66,9 +66,11 @@ def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*ORDER_KEY, "comparison.*").drop("error")
 
 
-def enrichment_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, limit: int = 500) -> DataFrame:
-    """The oldest cases that wait for their order, with the order names to request."""
-    waiting = orders.waiting_cases(CASES.read(spark, data_dir), settings)
+def enrichment_queue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, limit: int = 500, retry: bool = False
+) -> DataFrame:
+    """The oldest cases that wait for their order, with the names to request; `retry` adds failed lookups."""
+    waiting = orders.waiting_cases(CASES.read(spark, data_dir), settings, retry)
     return numbered_head(waiting, orders.OLDEST_CASE_FIRST, limit).selectExpr(
         "receipt_id", "queue_no", "channel", "order_reference", "requested_name AS order_name", "created_at"
     )
