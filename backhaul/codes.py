@@ -14,6 +14,13 @@ CASE_CUSTOMER_CONTACTED = "kunde_kontaktiert"
 CASE_CLOSED = "abgeschlossen"
 RESOLVED_BEFORE_START = "vor_tool_start"
 
+# The resolution under which staff record each remedy.
+RESOLUTIONS = {"refund": "erstattet", "reshipment": "neuversand", "voucher": "gutschein"}
+
+# The two sides of a ticket's dialogue. Notes and system messages have other roles.
+ROLE_AGENT = "agent"
+ROLE_CUSTOMER = "customer"
+
 # Who changed a case last.
 BY_INGEST = "ingest"
 BY_ENRICHMENT = "anreicherung"

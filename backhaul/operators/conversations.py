@@ -1,34 +1,13 @@
-"""The messages of a ticket: its transcript, and what was agreed with the customer."""
+"""The messages of a ticket as a transcript, whole or in pages."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.functions.numbers import MONEY
 from backhaul.operators.relational import lookup, number_rows
 
-STAFF_ROLES = ("agent", "assistant")
-CUSTOMER_ROLES = ("customer", "user")
-
-# German and English wording for the remedies that settle a return; the first match names a clause.
-REMEDIES = {
-    "voucher": r"gutschein|guthaben|voucher|store credit|gift card",
-    "partial_refund": r"teil(rück)?erstatt|anteilig|partial(ly)? refund|pro[ -]rata",
-    "refund": r"erstatt|geld zurück|gutschrift|rücküberweis|refund|money back|reimburse",
-    "exchange": r"umtausch|\btauschen\b|exchange",
-    "new_shipment": r"neuversand|ersatz|nachliefer|(neu|erneut) (zu|ver)?(send|schick)|replacement|\bre-?(ship|send)",
-}
-NEGATION = r"\b(nicht|kein\w*|abgelehnt|not|no|never|cannot|unable|declined)\b|n['’]t\b"
-REASSURANCE = r"\b(kein (problem|thema)|keine sorge|no (problem|worries))\b"
-ACCEPTANCE = r"\b(einverstanden|in ordnung|passt|ja|agreed|sounds good|that works|yes|okay|ok)\b"
-
 _MESSAGE_ORDER = ("turn", "role", "text")
-_NUMBER = r"\d++(?:[.,]\d{3})*+(?:[.,]\d{1,2})?"
-_EURO_AMOUNT = rf"{_NUMBER}(?= ?(€|eur))|(?<=(€|eur) ?){_NUMBER}"
-_CLAUSE_BREAK = r"(?i)(?<=[.!?;])\s+|[\r\n]+|,? (aber|sondern|but) "
 
 
 def transcripts(messages: DataFrame) -> DataFrame:
@@ -54,42 +33,6 @@ def message_pages(messages: DataFrame, page_size: int = 50) -> DataFrame:
     return _transcribe(paged, "ticket_id", "page_no")
 
 
-def agreements(
-    messages: DataFrame, staff_roles: Sequence[str] = STAFF_ROLES, customer_roles: Sequence[str] = CUSTOMER_ROLES
-) -> DataFrame:
-    """One row per ticket with the `remedy` that stands at its end, its `state`, `amount` and `evidence`.
-
-    Each side's last word on a remedy counts. It is offered if staff name it without negation and the
-    customer doesn't refuse it afterwards; agreed if the customer also asked for it or consented later;
-    requested if only the customer wants it; else the state is none. This reads keywords, so it is a
-    hint for staff and never closes a case.
-    """
-    offer_stands = F.expr("NOT staff.negated AND (customer.negated AND customer.place > staff.place) IS NOT TRUE")
-    wanted = F.expr("customer.negated IS FALSE")
-
-    def latest(condition: Column, side: str) -> Column:
-        return F.max(F.when(condition, F.struct(F.col(side).alias("said"), "remedy", wanted.alias("wanted"))))
-
-    tickets = (
-        _last_words(messages, staff_roles, customer_roles)
-        .groupBy("ticket_id")
-        .agg(
-            latest(offer_stands, "staff").alias("offer"),
-            latest(wanted, "customer").alias("wish"),
-            F.max("consent").alias("consent"),
-        )
-    )
-    state = (
-        F.when(F.expr("offer.wanted OR consent > offer.said.place"), "agreed")
-        .when(F.isnotnull("offer"), "offered")
-        .when(F.isnotnull("wish"), "requested")
-        .otherwise("none")
-    )
-    return tickets.withColumns({"state": state, "last": F.coalesce("offer", "wish")}).selectExpr(
-        "ticket_id", "last.remedy", "state", "last.said.amount", "last.said.place.turn", "last.said.clause AS evidence"
-    )
-
-
 def _transcribe(messages: DataFrame, *keys: str) -> DataFrame:
     nulls_last = [part for name in _MESSAGE_ORDER for part in (F.isnull(name).alias(f"no_{name}"), name)]
     histories = messages.groupBy(*keys).agg(
@@ -103,30 +46,3 @@ def _transcribe(messages: DataFrame, *keys: str) -> DataFrame:
         F.element_at("history", -1)["role"].alias("last_role"),
         F.array_join(lines, "\n").alias("transcript"),
     )
-
-
-def _last_words(messages: DataFrame, staff_roles: Sequence[str], customer_roles: Sequence[str]) -> DataFrame:
-    """Per ticket and remedy: the last clause of staff and of the customer, and the customer's last consent."""
-    lowered, role = F.col("lowered"), F.lower("role")
-    negated = F.regexp_replace(lowered, f"(?U){REASSURANCE}", "").rlike(f"(?U){NEGATION}")
-    place = F.struct("turn", "clause_no")
-    statement = F.struct(place.alias("place"), negated.alias("negated"), _euros(lowered).alias("amount"), "clause")
-    remedy = F.coalesce(*[F.when(lowered.rlike(f"(?U){wording}"), name) for name, wording in REMEDIES.items()])
-    by_staff, by_customer, on_topic = role.isin(*staff_roles), role.isin(*customer_roles), F.isnotnull("remedy")
-    return (
-        messages.select("*", F.posexplode_outer(F.split("text", _CLAUSE_BREAK)).alias("clause_no", "clause"))
-        .withColumn("lowered", F.lower("clause"))
-        .withColumn("remedy", remedy)
-        .groupBy(F.col("conv_id").alias("ticket_id"), "remedy")
-        .agg(
-            F.max(F.when(on_topic & by_staff, statement)).alias("staff"),
-            F.max(F.when(on_topic & by_customer, statement)).alias("customer"),
-            F.max(F.when(by_customer & lowered.rlike(f"(?U){ACCEPTANCE}") & ~negated, place)).alias("consent"),
-        )
-    )
-
-
-def _euros(clause: Column) -> Column:
-    """The first amount in euros, written the German or the English way."""
-    ungrouped = F.regexp_replace(F.regexp_extract(clause, _EURO_AMOUNT, 0), r"[.,](?=\d{3})", "")
-    return F.translate(ungrouped, ",", ".").try_cast(MONEY)

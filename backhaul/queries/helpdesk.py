@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
-from backhaul.operators import conversations, suggestions, ticket_search, tickets
+from backhaul.operators import agreements, conversations, suggestions, ticket_search, tickets
 from backhaul.operators.relational import numbered_head
 from backhaul.plans.result import report
 from backhaul.plans.tickets import record_closures, run_tickets
 from backhaul.queries import AS_OF
 from backhaul.runtime import materialize
-from backhaul.sources.tables import ACTIONS, CASES, CONVERSATIONS, FEED_PAGES, HELPDESK_TICKETS, RECEIPTS
+from backhaul.sources.tables import (
+    ACTIONS,
+    CASES,
+    CONVERSATIONS,
+    FEED_PAGES,
+    HELPDESK_MESSAGES,
+    HELPDESK_TICKETS,
+    RECEIPTS,
+)
 from backhaul.sources.warehouse import Warehouse
 
 
@@ -41,7 +49,7 @@ def ticket_message_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agreement_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ticket's messages say was requested, offered or agreed, with the sentence that says so."""
-    return conversations.agreements(CONVERSATIONS.read(spark, data_dir))
+    return agreements.agreements(HELPDESK_MESSAGES.read(spark, data_dir))
 
 
 def ticket_queue(spark: SparkSession, data_dir: str, limit: int = 300, retry: bool = False) -> DataFrame:

@@ -121,6 +121,10 @@ HELPDESK_TICKETS = Table(
     created_at timestamp, updated_at timestamp, fetched_at timestamp""",
 )
 
+HELPDESK_MESSAGES = Table(
+    "helpdesk_messages", "ticket_id bigint, turn bigint, role string, text string, sent_at timestamp"
+)
+
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 JOB_LOGS = Table(

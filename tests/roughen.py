@@ -22,6 +22,7 @@ REQUIRED = {
     "order_responses": ("response_id", "channel", "requested_name", "fetched_at"),
     "refund_quotes": ("quote_id", "channel", "order_gid", "fetched_at", "request"),
     "helpdesk_tickets": ("ticket_id", "fetched_at"),
+    "helpdesk_messages": ("ticket_id", "turn", "sent_at"),
     "job_logs": ("log_id", "ts", "job_name", "run_id"),
     "conversations": ("conv_id",),
     "return_receipts": ("receipt_id", "ingested_at", "sender_lines", "source_message_id", "source_received_at"),

@@ -2,36 +2,69 @@
 
 from decimal import Decimal
 
-from backhaul.operators.conversations import agreements, message_pages, transcripts
-from backhaul.sources.tables import CONVERSATIONS
+from backhaul.codes import RESOLUTIONS
+from backhaul.operators.agreements import agreements
+from backhaul.operators.conversations import message_pages, transcripts
+from backhaul.sources.tables import CASES, CONVERSATIONS, HELPDESK_MESSAGES
 from tests.builders import by_key, frame, rows
 
-# Alternating turns of customer and staff, and what they amount to: remedy, state, amount, turn.
+# Alternating turns of customer and agent, and what they amount to: remedy, state, amount.
 DIALOGUES = {
-    ("Ich möchte mein Geld zurück.", "Kein Problem, wir erstatten 1.204,50 €."): ("refund", "agreed", "1204.50", 1),
-    ("The jar broke.", "We can send a replacement.", "Sounds good!"): ("new_shipment", "agreed", None, 1),
-    ("Yes, it broke.", "We can't refund it, but here is a voucher for EUR 10."): ("voucher", "offered", "10", 1),
-    ("Hallo", "Passt ein Gutschein?", "Keinen Gutschein. Bitte Umtausch."): ("exchange", "requested", None, 2),
+    ("Ich möchte mein Geld zurück.", "Kein Problem, wir erstatten 1.204,50 €."): ("refund", "agreed", "1204.50"),
+    ("The jar broke.", "We can send a replacement.", "Sounds good!"): ("reshipment", "agreed", None),
+    ("Yes, it broke.", "We can't refund it, but here is a voucher for EUR 10."): ("voucher", "offered", "10"),
+    ("Hallo", "Passt ein Gutschein?", "Keinen Gutschein. Bitte Umtausch."): ("reshipment", "requested", None),
     ("Hi", "We will refund you.", "Thanks", "Sorry, no refund. A partial refund of €9.5 then?", "Okay"): (
-        "partial_refund",
+        "refund",
         "agreed",
         "9.50",
-        3,
     ),
-    ("Wo bleibt mein Paket?", "Eine Erstattung ist nicht möglich."): (None, "none", None, None),
-    (None,): (None, "none", None, None),
+    ("Wo bleibt mein Paket?", "Eine Erstattung ist nicht möglich."): (None, "none", None),
+    (None,): (None, "none", None),
+    # A negation belongs to its own clause.
+    ("", "We will refund you, no need to return it.", "Okay"): ("refund", "agreed", None),
+    ("", "Wir erstatten Ihnen 20 €, Sie müssen die Ware nicht zurücksenden.", "Ja, danke."): ("refund", "agreed", "20"),
+    # Refusals.
+    ("", "Wir bieten einen Gutschein an.", "Nein danke. Das ist ja frech."): (None, "none", None),
+    ("", "Shall we resend it?", "That is not okay for me."): (None, "none", None),
+    ("Please refund me.", "I'm afraid that is not possible.", "Okay, thanks."): (None, "none", None),
+    # Choices between two offers.
+    ("", "Would you like a refund or a voucher?", "A refund please, yes."): ("refund", "agreed", None),
+    ("", "Eine Erstattung (8 €) oder ein Gutschein (12,- €)?", "Das zweite, bitte."): ("voucher", "agreed", "12"),
+    ("", "A refund or a voucher?", "A voucher rather than a refund."): ("voucher", "agreed", None),
+    ("", "A refund or a voucher?", "Yes."): ("voucher", "offered", None),
+    # A yes or no to something else.
+    ("", "We can offer a refund.", None, "Is your address still the same?", "Yes."): ("refund", "offered", None),
+    ("", "We can offer a refund.", "Yes, I got that. Let me think about it."): ("refund", "offered", None),
+    ("", "Ein Gutschein?", "Gerne!", "War der Karton heil?", "Nein."): ("voucher", "agreed", None),
+    # Agreements that are confirmed or withdrawn.
+    ("", "A refund of €1,129.40?", "Agreed.", "We have booked a refund."): ("refund", "agreed", "1129.40"),
+    ("", "A refund of €5?", "Agreed.", None, "I changed my mind.", "A refund after all?"): ("refund", "offered", None),
+    # Remedies that are only mentioned, quoted or advertised.
+    ("I paid with a voucher. Where is your refund policy?", "Sure, see below.\n-- \nGift cards!"): (None, "none", None),
+    ("", "A voucher?", "Hm.\n> Yes, a voucher please."): ("voucher", "offered", None),
 }
 
 
-def test_the_last_standing_remedy_is_extracted():
+def test_the_remedy_that_stands_at_the_end_is_extracted():
     messages = [
-        (ticket_id, turn, "assistant" if turn % 2 else "user", text)
+        (ticket_id, 3 * turn, "agent" if turn % 2 else "customer", text)
         for ticket_id, dialogue in enumerate(DIALOGUES)
         for turn, text in enumerate(dialogue)
     ]
-    found = by_key(agreements(frame(CONVERSATIONS, *messages)), "ticket_id", "remedy", "state", "amount", "turn")
-    expected = [(remedy, state, amount and Decimal(amount), turn) for remedy, state, amount, turn in DIALOGUES.values()]
-    assert list(found.values()) == expected
+    notes = [(ticket_id, 4, "note", "No refund, offer a voucher.") for ticket_id in range(len(DIALOGUES))]
+    extracted = agreements(frame(HELPDESK_MESSAGES, *messages, *notes, *messages))
+    assert dict(zip(DIALOGUES, by_key(extracted, "ticket_id", "remedy", "state", "amount").values())) == {
+        dialogue: (remedy, state, amount and Decimal(amount)) for dialogue, (remedy, state, amount) in DIALOGUES.items()
+    }
+    assert by_key(extracted, "ticket_id", "turn", "evidence")[4] == (9, "A partial refund of €9.5 then?")
+
+
+def test_agreements_mostly_match_the_resolutions_that_staff_recorded(spark, sample_dir):
+    resolved = CASES.read(spark, sample_dir).join(agreements(HELPDESK_MESSAGES.read(spark, sample_dir)), "ticket_id")
+    pairs = rows(resolved, "resolution", "if(state = 'agreed', remedy, NULL)")
+    matches = [resolution == RESOLUTIONS.get(remedy) for resolution, remedy in pairs if resolution in RESOLUTIONS.values()]
+    assert sum(matches) > 0.85 * len(matches) > 20
 
 
 def test_a_transcript_keeps_repeats_and_sorts_nulls_last():
