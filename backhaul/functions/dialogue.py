@@ -9,7 +9,9 @@ from backhaul.functions.numbers import MONEY
 
 # The remedies that settle a return, and how people call them.
 REMEDIES = {
-    "refund": r"erstatt|geld zurück|gutschrift|rück(überweis|zahl|buch)|refund|reimburs|repay|money back|pay\b.{0,30} back",
+    "refund": (
+        r"erstatt|geld zurück|gutschrift|rück(überweis|zahl|buch)|refund|reimburs|repay|money back|pay\b.{0,30} back"
+    ),
     "reshipment": (
         r"neuversand|ersatz|nachliefer|umtausch|neues paket|(neu|erneut|noch einmal) \w{0,3}(send|schick)"
         r"|replace|exchange|\bre-?(ship|send)|(new|fresh) (shipment|parcel)|(send|ship)\b.{0,30} again"
@@ -46,7 +48,10 @@ CHOICES = (r"\berste(re)?s?\b|\b(first|former)\b", r"\b(zweite|letztere)s?\b|\b(
 _QUOTES_AND_SIGNATURE = r"(?m)^>.*|^-- ?$(?s:.*)"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|[\r\n]+"
 _CLAUSE_BREAK = r"[,;](?![\d-])|(?<!\d)[,;]| (aber|sondern|oder|but|or) "
-_PREFERENCE = r"\b((?:lieber|rather)\b[^,]{0,60}?) ?\b(?:als|than)\b|\b(?:(?:an)?statt|instead of)\b"
+_PREFERENCE = (
+    r"\b((?:lieber|rather)\b[^,]{0,60}?) ?\b(?:als|than)\b|\b(prefer (?!to )[^,]{1,60}?) (?:to|over)\b"
+    r"|\b(?:(?:an)?statt|instead of)\b"
+)
 _NUMBER = r"\d++(?:[.,]\d{3})*+(?:[.,]\d{1,2})?"
 _EURO_AMOUNT = rf"(?<![\d.,]){_NUMBER}(?=(,-)? ?(€|eur))|(?<=(€|eur) ?){_NUMBER}"
 
@@ -59,7 +64,7 @@ def sentences(text: Column) -> Column:
 
     def forms(sentence: Column) -> Column:
         lowered = F.translate(F.lower(sentence), "’\N{NO-BREAK SPACE}", "' ")
-        plain = F.regexp_replace(F.regexp_replace(lowered, REASSURANCE, "okay"), _PREFERENCE, "$1, not")
+        plain = F.regexp_replace(F.regexp_replace(lowered, REASSURANCE, "okay"), _PREFERENCE, "$1$2, not")
         return F.struct(sentence.alias("written"), plain.alias("plain"))
 
     return F.transform(F.split(F.regexp_replace(text, _QUOTES_AND_SIGNATURE, ""), _SENTENCE_BREAK), forms)
@@ -74,7 +79,8 @@ def named_remedies(said: Column) -> Column:
     def in_sentence(sentence: Column) -> Column:
         def in_clause(clause: Column) -> Column:
             found = F.array_compact(F.array(*[F.when(_says(clause, words), name) for name, words in REMEDIES.items()]))
-            return F.transform(found, lambda name: stance(name, ~_says(clause, NEGATION), _euros(clause), sentence.written))
+            wanted = ~_says(clause, NEGATION)
+            return F.transform(found, lambda name: stance(name, wanted, _euros(clause), sentence.written))
 
         clauses = F.filter(F.split(sentence.plain, _CLAUSE_BREAK), lambda clause: ~_says(clause, MENTION))
         return F.flatten(F.transform(clauses, in_clause))
@@ -100,8 +106,8 @@ def bare_answer(said: Column) -> Column:
     }
 
     def answer(kind: str, wording: str) -> Column:
-        matches = F.filter(said, lambda sentence: _says(sentence.plain, wording))
-        return F.get(F.transform(matches, lambda own: F.struct(F.lit(kind).alias("kind"), own.written.alias("evidence"))), 0)
+        matches = F.filter(said, lambda sentence: _says(sentence.plain, wording)).written
+        return F.get(F.transform(matches, lambda text: F.struct(F.lit(kind).alias("kind"), text.alias("evidence"))), 0)
 
     return F.coalesce(*[answer(kind, wording) for kind, wording in wordings.items()])
 

@@ -78,8 +78,8 @@ def first_node(tree: Column, wanted: NodeTest, pruned: NodeTest) -> Column:
     open nodes are stacked only if they name a file or a body, so that a deep tree is not copied at each step.
     """
 
-    def walk(depth: Column, heads: Column, found: Column, found_depth: Column) -> Column:
-        return F.struct(depth.alias("depth"), heads.alias("heads"), found.alias("found"), found_depth.alias("found_depth"))
+    def walk(*state: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in zip(("depth", "heads", "found", "found_depth"), state)])
 
     def step(state: Column, segment: Column) -> Column:
         depth, top = state.depth - segment.closes.cast("int"), F.get(state.heads, 0)

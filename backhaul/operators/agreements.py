@@ -32,7 +32,9 @@ def agreements(messages: DataFrame) -> DataFrame:
     priced = F.isnotnull("amount")
     source = F.struct(priced, priced & by_agent, "named", "turn", "amount", "evidence")
     state = F.when(F.bool_and(by_agent), "offered").when(F.bool_or(by_agent), "agreed").otherwise("requested")
-    remedies = standing.groupBy(keys).agg(state.alias("state"), F.max("turn").alias("last"), F.max(source).alias("source"))
+    remedies = standing.groupBy(keys).agg(
+        state.alias("state"), F.max("turn").alias("last"), F.max(source).alias("source")
+    )
 
     outcome = F.struct(F.col("state") == "agreed", "last", "remedy", "state", "source").alias("outcome")
     tickets = remedies.select("ticket_id", outcome).unionByName(messages.select("ticket_id"), allowMissingColumns=True)
@@ -82,15 +84,15 @@ def _stances(messages: DataFrame) -> DataFrame:
     spoken = spread(messages, "turn").where(F.col("role").isin(codes.ROLE_AGENT, codes.ROLE_CUSTOMER))
     for name, value in _readings().items():
         spoken = with_costly_column(spoken, name, value)
-    idle = F.expr(f"answer IS NULL OR answer.kind = 'later' OR answer.kind = 'question' AND role = '{codes.ROLE_CUSTOMER}'")
-    moves = spoken.where((F.size("remedies") > 0) | ~idle).select("ticket_id", "turn", "role", "remedies", "answer")
+    kind, named = F.col("answer.kind"), F.size("remedies") > 0
+    idle = kind.isNull() | (kind == "later") | (kind == "question") & (F.col("role") == codes.ROLE_CUSTOMER)
+    moves = spoken.where(named | ~idle).select("ticket_id", "turn", "role", "remedies", "answer")
     moves = number_rows(moves.distinct(), ["ticket_id", "turn"], "place")
     prompts = moves.selectExpr(
         "ticket_id", "place + 1 AS place", "role AS asker", "filter(remedies, said -> said.wanted).remedy AS proposed"
     )
     replies = moves.join(prompts.where("size(proposed) > 0"), ["ticket_id", "place"], "left")
 
-    kind, named = F.col("answer.kind"), F.size("remedies") > 0
     proposed = F.when(F.col("asker") != F.col("role"), F.array_distinct("proposed"))
     meant = (
         F.when(kind == "withdrawal", F.lit(list(dialogue.REMEDIES)))

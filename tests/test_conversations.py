@@ -32,6 +32,7 @@ DIALOGUES = {
     ("", "Would you like a refund or a voucher?", "A refund please, yes."): ("refund", "agreed", None),
     ("", "Eine Erstattung (8 €) oder ein Gutschein (12,- €)?", "Das zweite, bitte."): ("voucher", "agreed", "12"),
     ("", "A refund or a voucher?", "A voucher rather than a refund."): ("voucher", "agreed", None),
+    ("", "A refund or a voucher?", "I prefer a refund to a voucher."): ("refund", "agreed", None),
     ("", "A refund or a voucher?", "Yes."): ("voucher", "offered", None),
     # A yes or no to something else.
     ("", "We can offer a refund.", None, "Is your address still the same?", "Yes."): ("refund", "offered", None),
@@ -61,10 +62,13 @@ def test_the_remedy_that_stands_at_the_end_is_extracted():
 
 
 def test_agreements_mostly_match_the_resolutions_that_staff_recorded(spark, sample_dir):
-    resolved = CASES.read(spark, sample_dir).join(agreements(HELPDESK_MESSAGES.read(spark, sample_dir)), "ticket_id")
+    # Only a ticket of one case can be expected to speak about that case.
+    cases = CASES.read(spark, sample_dir)
+    cases = cases.join(cases.groupBy("ticket_id").count().where("count = 1"), "ticket_id")
+    resolved = cases.join(agreements(HELPDESK_MESSAGES.read(spark, sample_dir)), "ticket_id")
     pairs = rows(resolved, "resolution", "if(state = 'agreed', remedy, NULL)")
-    matches = [resolution == RESOLUTIONS.get(remedy) for resolution, remedy in pairs if resolution in RESOLUTIONS.values()]
-    assert sum(matches) > 0.85 * len(matches) > 20
+    matches = [label == RESOLUTIONS.get(remedy) for label, remedy in pairs if label in RESOLUTIONS.values()]
+    assert sum(matches) > 0.9 * len(matches) > 20
 
 
 def test_a_transcript_keeps_repeats_and_sorts_nulls_last():
