@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.config import DEFAULTS, Settings
 from backhaul.plans import loads, schedule
+from backhaul.plans.agreements import run_agreements
 from backhaul.plans.enrichment import run_enrichment
 from backhaul.plans.ingest import IngestMode, run_ingest
 from backhaul.plans.master_data import run_master_data
@@ -24,11 +25,17 @@ from backhaul.runtime import build_session, staging_scope
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 from backhaul.streaming.alerts import stream_job_logs
-from backhaul.streaming.cases import stream_notices, stream_order_responses, stream_ticket_changes
+from backhaul.streaming.cases import (
+    stream_customer_replies,
+    stream_notices,
+    stream_order_responses,
+    stream_ticket_changes,
+)
 from backhaul.streaming.feed import FileFeed, wall_clock
 
 Options = argparse.Namespace
 
+_STREAM_SOURCES = ("mail_messages", "order_responses", "helpdesk_tickets", "helpdesk_messages", "job_logs")
 _QUERY_SWITCHES = ("retry", "retry_orders", "retry_tickets", "reprice")
 
 
@@ -82,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     refunds = command("refunds", _refunds)
     refunds.add_argument("--reprice", action="store_true", help="include cases that have a proposal")
 
+    agreements = command("agreements", _agreements)
+
     day = command("day", _day)
     day.add_argument("--start-at", choices=schedule.JOBS, default=schedule.JOBS[0], help="resume with this job")
 
@@ -90,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     load_workbooks = command("load-workbooks", _load_workbooks)
 
     stream = command("stream", _stream)
-    stream.add_argument("source", choices=("mail_messages", "order_responses", "helpdesk_tickets", "job_logs"))
+    stream.add_argument("source", choices=_STREAM_SOURCES)
     stream.add_argument("--progress", required=True, help="shared folder in which the stream keeps its position")
     stream.add_argument("--interval", help='keep running, with batches this far apart, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
@@ -101,10 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the landed and stored tables")
     query.add_argument("--sku", help="for components_by_sku: look up this set only")
     for switch in _QUERY_SWITCHES:
-        query.add_argument(f"--{switch.replace('_', '-')}", action=argparse.BooleanOptionalAction, help="for work lists")
+        flag = f"--{switch.replace('_', '-')}"
+        query.add_argument(flag, action=argparse.BooleanOptionalAction, help="for work lists: include such cases")
     query.add_argument("--out", help="write the whole result to this new Parquet folder instead of showing its start")
 
-    for sub in (master_data, enrich, tickets, refunds):
+    for sub in (master_data, enrich, tickets, refunds, agreements):
         sub.add_argument("--dry-run", action="store_true", help="show changes without writing them")
     for sub in (ingest, enrich, tickets, refunds):
         sub.add_argument("--limit", type=int, help="work on at most so many cases")
@@ -184,6 +194,18 @@ def _refunds(spark: SparkSession, options: Options) -> None:
     _preview(result, options.dry_run)
 
 
+def _agreements(spark: SparkSession, options: Options) -> None:
+    """Suggest a resolution for each unresolved case from what was agreed on its ticket."""
+    result = run_agreements(
+        _warehouse(spark, options),
+        tables.HELPDESK_TICKETS.read(spark, options.landing),
+        tables.HELPDESK_MESSAGES.read(spark, options.landing),
+        options.settings,
+        dry_run=options.dry_run,
+    )
+    _preview(result, options.dry_run)
+
+
 def _day(spark: SparkSession, options: Options) -> None:
     """Run all five jobs in their scheduled order."""
     warehouse = _warehouse(spark, options)
@@ -217,6 +239,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         "mail_messages": lambda: stream_notices(warehouse, feed, settings, clock, options.decoder),
         "order_responses": lambda: stream_order_responses(warehouse, feed, settings, clock),
         "helpdesk_tickets": lambda: stream_ticket_changes(warehouse, feed, options.landing, settings, clock),
+        "helpdesk_messages": lambda: stream_customer_replies(warehouse, feed),
         "job_logs": lambda: stream_job_logs(warehouse, feed, settings, notify=options.notify),
     }
     streams[options.source]().awaitTermination()

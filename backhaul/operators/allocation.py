@@ -50,6 +50,19 @@ def summarize_cases(allocation: DataFrame, cases: DataFrame) -> DataFrame:
     return summaries.withColumns({"verdict": verdict, "received_units": F.col("received_units").try_cast("bigint")})
 
 
+def rows_per_allocation(item_rows: DataFrame, case_rows: DataFrame) -> DataFrame:
+    """For every receipt in either allocation table: its rows in each, its units and its verdict."""
+    marks = item_rows.selectExpr("receipt_id", "true AS is_item", "units", "string(NULL) AS verdict").union(
+        case_rows.selectExpr("receipt_id", "false", "0", "verdict")
+    )
+    return marks.groupBy("receipt_id").agg(
+        F.count_if("is_item").alias("item_rows"),
+        F.count_if(~F.col("is_item")).alias("case_rows"),
+        unit_sum("units").alias("units"),
+        F.max("verdict").alias("verdict"),
+    )
+
+
 def double_claims(allocation: DataFrame, cases: DataFrame) -> DataFrame:
     """Order lines on which several receipts together claim more than their capacity.
 

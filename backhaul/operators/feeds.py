@@ -66,7 +66,7 @@ def latest_fetch_first() -> list[Column]:
 
 
 def parse_pages(feed_pages: DataFrame, feed: Feed) -> DataFrame:
-    """The latest fetch of each of a feed's pages: whether it is `unreadable`, its `entries` and the number `declared`."""
+    """The latest fetch of each page: whether it is `unreadable`, its `entries` and the number `declared`."""
     fetches = feed_pages.where(F.col("feed") == feed.name)
     latest = first_per_key(fetches, ["snapshot_date", "page_no"], latest_fetch_first())
     body = numbers_as_text("body", feed.text_fields) if feed.text_fields else "body"

@@ -24,7 +24,7 @@ from backhaul.functions.numbers import or_zero
 from backhaul.functions.text import email_key, non_empty, strip
 from backhaul.functions.times import utc_date
 from backhaul.operators.intake import change_stamp, latest_receipts
-from backhaul.operators.relational import first_per_key, lookup
+from backhaul.operators.relational import first_per_key, lookup, sift, with_costly_column
 from backhaul.runtime import materialize
 
 _TICKET_FIELDS = ("ticket_id", "subject", "ticket_type", "status_code", "label", "created_at")
@@ -38,8 +38,9 @@ def latest_goods_first() -> list[Column]:
 def cases_to_search(cases: DataFrame, receipts: DataFrame, retry: bool = False) -> DataFrame:
     """Cases with an email that were never searched or, with retry, that still have no ticket."""
     due = cases.where(f"customer_email IS NOT NULL AND {'ticket_id' if retry else 'ticket_snapshot'} IS NULL")
+    searched_before = F.isnotnull("ticket_snapshot").alias("searched_before")
     return due.join(latest_receipts(receipts), "receipt_id").select(
-        "receipt_id", "customer_email", "order_reference", "goods_received_date", "sender_name"
+        "receipt_id", "customer_email", "order_reference", "goods_received_date", "sender_name", searched_before
     )
 
 
@@ -162,7 +163,7 @@ def _mentions(tickets: DataFrame, cases: DataFrame) -> DataFrame:
     pieces = """flatten(transform(starts, start -> transform(
         filter(lengths, length -> start + length - 1 <= size(letters)),
         length -> array_join(slice(letters, start, length), ''))))"""
-    starts = "array_compact(transform(letters, (letter, index) -> if(array_contains(initials, letter), index + 1, NULL)))"
+    starts = "array_compact(transform(letters, (letter, at) -> if(array_contains(initials, letter), at + 1, NULL)))"
     cut = (
         with_costly_column(tickets, "letters", F.split("details.subject", ""))
         .withColumn("starts", F.expr(starts))

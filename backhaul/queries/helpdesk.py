@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
-from backhaul.operators import agreements, conversations, suggestions, ticket_search, tickets
+from backhaul.operators import agreements, conversations, suggestions, ticket_links, ticket_search, tickets
 from backhaul.operators.relational import numbered_head
+from backhaul.plans.agreements import run_agreements
 from backhaul.plans.result import report
 from backhaul.plans.tickets import record_closures, run_tickets
 from backhaul.queries import AS_OF
-from backhaul.runtime import materialize
+from backhaul.runtime import materialize, stage
 from backhaul.sources.tables import (
     ACTIONS,
     CASES,
@@ -22,6 +23,7 @@ from backhaul.sources.tables import (
     HELPDESK_MESSAGES,
     HELPDESK_TICKETS,
     RECEIPTS,
+    SUGGESTED_RESOLUTIONS,
 )
 from backhaul.sources.warehouse import Warehouse
 
@@ -52,6 +54,21 @@ def agreement_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreements.agreements(HELPDESK_MESSAGES.read(spark, data_dir))
 
 
+def ticket_link_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each case's ticket names its order or another one. The verdicts per selection reason are logged."""
+    cases, polls, messages = (table.read(spark, data_dir) for table in (CASES, HELPDESK_TICKETS, HELPDESK_MESSAGES))
+    links = stage(ticket_links.audit_links(cases, polls, messages, settings))
+    counts = links.groupBy("selection_reason", "verdict").count().collect()
+    return report("ticket_links", {f"{reason} {verdict}": count for reason, verdict, count in counts}, links).changes
+
+
+def case_agreement_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The resolution that the agreement job suggests for each unresolved case, where its ticket can be trusted."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    run_agreements(warehouse, HELPDESK_TICKETS.read(spark, data_dir), HELPDESK_MESSAGES.read(spark, data_dir), settings)
+    return warehouse.read(SUGGESTED_RESOLUTIONS)
+
+
 def ticket_queue(spark: SparkSession, data_dir: str, limit: int = 300, retry: bool = False) -> DataFrame:
     """The most recently received cases that have not been searched or, with `retry`, still have no ticket."""
     return numbered_head(_unsearched(spark, data_dir, retry), ticket_search.latest_goods_first(), limit).select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
-from backhaul.operators import customers, intake, mail, monitoring, orders, reasons, reports, suggestions
+from backhaul.operators import calls, customers, intake, mail, monitoring, orders, reasons, reports, suggestions
 from backhaul.operators.relational import lookup
 from backhaul.plans.result import report
 from backhaul.plans.schedule import run_day
@@ -122,6 +122,24 @@ def reason_category_suggestion(spark: SparkSession, data_dir: str, settings: Set
     return report("reason_causes", suggestions.accuracy(suggested, "label", "suggested_category"), suggested).changes
 
 
+def retry_work_list(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    settings: Settings = DEFAULTS,
+    retry_orders: bool = True,
+    retry_tickets: bool = True,
+    reprice: bool = True,
+) -> DataFrame:
+    """Every call to the shops and the helpdesk that has to land before the retry and repricing runs."""
+    cases = CASES.read(spark, data_dir)
+    return calls.work_list(
+        calls.order_calls(cases, settings, retry_orders),
+        calls.ticket_calls(cases, RECEIPTS.read(spark, data_dir), as_of, settings, retry_tickets),
+        calls.quote_calls(cases, refunds.refund_requests(spark, data_dir, settings, reprice)),
+    )
+
+
 def run_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
-from backhaul.operators import forms, intake, mail, reasons
+from backhaul.operators import forms, intake, mail, reasons, resent_forms
 from backhaul.plans.ingest import IngestMode, open_notices, refresh_reasons, run_ingest
 from backhaul.plans.result import JobResult
 from backhaul.queries import AS_OF, Decoder
@@ -122,6 +122,14 @@ def rejected_notices(
     return intake.rejected_notices(mail.notice_outcomes(MAIL_MESSAGES.read(spark, data_dir), settings, decoder), as_of)
 
 
+def resent_form_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, decoder: Decoder = None
+) -> DataFrame:
+    """What differs in the forms of stored receipts that were mailed again: the corrections that the ingest skips."""
+    notices = open_notices(MAIL_MESSAGES.read(spark, data_dir), settings, decoder)
+    return resent_forms.form_changes(notices, RECEIPTS.read(spark, data_dir), ITEMS.read(spark, data_dir), settings)
+
+
 def round_robin_assignment(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:

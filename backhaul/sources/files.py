@@ -76,7 +76,8 @@ def _read_files(files: DataFrame) -> DataFrame:
         for file in (file for batch in batches for file in batch.to_pylist()):
             store, location = fs.FileSystem.from_uri(file["uri"])
             with store.open_input_file(location) as opened:
-                yield pa.record_batch({"path": [file["path"]], "size_bytes": [opened.size()], "content": [opened.read()]})
+                content = opened.read()
+            yield pa.record_batch({"path": [file["path"]], "size_bytes": [len(content)], "content": [content]})
 
     dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
     return dealt.mapInArrow(read, "path string, size_bytes bigint, content binary")

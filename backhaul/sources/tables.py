@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backhaul.functions.numbers import MONEY
+from backhaul.functions.numbers import MONEY, MONEY_TOTAL
 from backhaul.functions.times import utc_month
 
 
@@ -295,6 +295,29 @@ MANUAL_REFUND_REVIEWS = Table(
     "manual_refund_reviews", "receipt_id string, channel string, order_gid string, opened_packs bigint", AS_A_WHOLE
 )
 
+# Read from the tickets' messages.
+
+SUGGESTED_RESOLUTIONS = Table(
+    "suggested_resolutions",
+    f"""receipt_id string, ticket_id bigint, link string, suggested_resolution string, agreed_amount {MONEY},
+    evidence string, difference {MONEY_TOTAL}, over_maximum boolean""",
+    AS_A_WHOLE,
+)
+
+DIALOGUE_TURNS = Table(
+    "dialogue_turns",
+    "ticket_id bigint, turn bigint, role string, sent_at timestamp",
+    _by_month("sent_month", of="sent_at"),
+    append_only=True,
+)
+
+CUSTOMER_REPLIES = Table(
+    "customer_replies",
+    """receipt_id string, ticket_id bigint, last_agent_at timestamp, last_customer_at timestamp,
+    unanswered bigint, unanswered_since timestamp, replied boolean""",
+    AS_A_WHOLE,
+)
+
 # Loaded from folders of files.
 
 WORKBOOK_GRIDS = Table(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
-from backhaul.operators import orders, tickets
+from backhaul.operators import orders, ticket_links, tickets
 from backhaul.operators.mail import WorkbookDecoder
 from backhaul.operators.orders import ORDER_KEY
 from backhaul.operators.relational import sift
@@ -57,6 +57,13 @@ def stream_ticket_changes(
     )
 
 
+def stream_customer_replies(warehouse: Warehouse, feed: FileFeed) -> StreamingQuery:
+    """Show which open cases have a customer's reply waiting, with each batch of helpdesk messages."""
+    return feed.start(
+        feed.read(warehouse.spark, tables.HELPDESK_MESSAGES), lambda messages: apply_messages(warehouse, messages)
+    )
+
+
 def apply_order_responses(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> None:
@@ -92,3 +99,10 @@ def apply_ticket_changes(
     )
     record_closures(warehouse, compared, as_of)
     warehouse.update(tables.CASES, "receipt_id", tickets.status_patch(compared, as_of))
+
+
+def apply_messages(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Store when each unseen message was sent, and work out the reply table of the open cases from those times."""
+    warehouse.append_new(tables.DIALOGUE_TURNS, ticket_links.dialogue_turns(messages), ["ticket_id", "turn"])
+    replies = ticket_links.waiting_replies(warehouse.read(tables.CASES), warehouse.read(tables.DIALOGUE_TURNS))
+    warehouse.rebuild(tables.CUSTOMER_REPLIES, replies)

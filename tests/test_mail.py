@@ -83,10 +83,11 @@ def test_the_walk_equals_a_recursive_one_on_random_and_damaged_trees():
     random = Random(3)
 
     def tree(depth):
+        children = range(random.randint(0, depth))
         fields = {
             "filename": random.choice(["", None, '"parts": [', f"{random.random()}.xls"]),
             "body": random.choice([{}, {}, None, {"data": "QQ==", "parts": [FORM]}]),
-            "parts": [random.choice([tree(depth - 1)] * 5 + [None, "]", [FORM]]) for _ in range(random.randint(0, depth))],
+            "parts": [random.choice([tree(depth - 1)] * 5 + [None, "]", [FORM]]) for _ in children],
         }
         return dict(random.sample(list(fields.items()), random.randint(2, 3)))
 
@@ -106,7 +107,8 @@ def test_the_walk_equals_a_recursive_one_on_random_and_damaged_trees():
     payloads = [json.dumps(tree(3), indent=random.choice([None, 1])) for _ in range(1500)]
     for payload in [payload for payload in payloads if expected(payload)] * 6:
         at = random.choice([0, len(payload), *random.choices(range(len(payload)), k=6)])
-        payloads.append(payload[:at] + random.choice(["", " ", ",{}", *'{}[],"']) + payload[at + random.randint(0, 1) :])
+        flaw = random.choice(["", " ", ",{}", *'{}[],"'])
+        payloads.append(payload[:at] + flaw + payload[at + random.randint(0, 1) :])
     found = spreadsheets(*[message(payload) | {"payload": payload} for payload in set(payloads)])
     assert by_key(found, "message_id", "file_name") == {payload: expected(payload) for payload in payloads}
 

@@ -132,5 +132,6 @@ def test_notifications_report_grown_windows_and_week_old_failures_but_no_repeats
         paged.append(rows(windows, "window_start", "failures"))
 
     start = partial(stream_job_logs, warehouse, with_incidents=False, notify=notify)
-    deliver(tables.JOB_LOGS, start, [log(1, 0), log(4, 600)], [log(1, 0), log(2, 299), log(3, -7 * 86_400)], [log(1, 0)])
+    first = [log(1, 0), log(4, 600)]
+    deliver(tables.JOB_LOGS, start, first, [log(1, 0), log(2, 299), log(3, -7 * 86_400)], first)
     assert paged == [[(NOW, 1), (ago(minutes=-10), 1)], [(ago(days=7), 1), (NOW, 2)]]
