@@ -56,7 +56,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select("item_id", terms_of(F.col("text")).alias("words")).where("size(words) > 0")
-    starts = items.withColumn("first", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))))
+    starts = items.withColumn("first", F.expr(f"explode(sequence(1, greatest(size(words) - {width:d} + 1, 1)))"))
     return starts.select("item_id", F.slice("words", "first", width).alias("terms"))
 
 

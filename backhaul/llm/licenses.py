@@ -79,7 +79,7 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_sc
     vocabulary = sorted({word for _, text in templates for word in re.findall(r"[^\W_]+", text.lower())})
     passages = _passages(files, vocabulary).distinct().repartition("file")
 
-    terms = passages.select("file", "passage", F.size("words").alias("length"), F.explode(_terms("words")).alias("term"))
+    terms = passages.withColumns({"length": F.size("words"), "term": F.explode(_terms("words"))})
     counts = terms.groupBy("file", "passage", "length", "term").count().join(F.broadcast(idf), "term", "left")
     vectors = _unit_vectors(counts, F.coalesce("idf", F.lit(1.0)), ["file", "passage"])
     products = vectors.join(F.broadcast(weights.selectExpr("term", "template", "license", "weight AS other")), "term")

@@ -3,7 +3,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
-    SELECT query.vec_id AS query_id, candidate.vec_id, list_inner_product(query.vector, candidate.vector)::BIGINT AS score
+    SELECT query.vec_id AS query_id, candidate.vec_id,
+        list_inner_product(query.vector, candidate.vector)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS candidate ON query.vec_id != candidate.vec_id
     WHERE query.vec_id % 20 = 0
 )

@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 _LONG = np.iinfo(np.int64)
@@ -45,14 +45,14 @@ def top_inner_products(
         "candidate_block": max(1, ceil(candidates.count() / candidate_block)),
     }
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         rows = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(blocks[own])))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k)
 
-    tiles = tiled(queries, "query_block", "candidate_block").cogroup(tiled(candidates, "candidate_block", "query_block"))
+    tiles = tiled(queries, *blocks).cogroup(tiled(candidates, *reversed(blocks)))
     found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from backhaul.llm.batches import bound_batches, map_batches, run_bounds
-from backhaul.llm.frames import doc_key
 from backhaul.llm.logistic import FEATURE_BITS, Features, LogisticModel
 from backhaul.operators.relational import first_per_key
 from backhaul.runtime import stage, staging_scope
@@ -79,17 +78,18 @@ def train_chain(
     """
     columns = [f"label_{number}" for number in range(len(categories))]
     marks = [(labels[name].cast("double") > 0).cast("double").alias(alias) for name, alias in zip(categories, columns)]
-    sizes = docs.select(doc_key(), "doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    sizes = docs.select(text_hash, "doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
     examples = (
         sizes.join(labels.select("doc_id", *marks).distinct(), "doc_id")
-        .groupBy("doc.text_hash", "size")
+        .groupBy("text_hash", "size")
         .agg(*(F.max(column).alias(column) for column in columns))
     )
     head = examples.orderBy("text_hash").limit(max_rows)
     head = head.withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("text_hash")))
     with staging_scope(docs.sparkSession):
         sample = stage(head.where(F.col("bytes_so_far") <= max_bytes).select("text_hash", *columns))
-        texts = docs.select(doc_key().text_hash.alias("text_hash"), _valid_text()).join(F.broadcast(sample), "text_hash")
+        texts = docs.select(text_hash, _valid_text()).join(F.broadcast(sample), "text_hash")
         schema = ", ".join(["text_hash long", "features array<int>", *(f"{column} double" for column in columns)])
         table = map_batches(first_per_key(texts, ["text_hash"], ["text"]), _featurize, schema).toArrow()
 

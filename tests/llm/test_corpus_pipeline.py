@@ -6,7 +6,7 @@ from tests.llm.corpora import bag, odd_rows, prose, table, with_clashes
 
 
 def write_folder(folder, rows, labels, items):
-    docs = table([(*row, None, None, None) for row in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = table(rows, "doc_id long, text string, lang string, source string, n_chars long")
     with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
     table(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     table(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

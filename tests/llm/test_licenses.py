@@ -63,7 +63,7 @@ def test_every_template_is_told_from_all_others_inside_a_text():
 
 
 def test_the_score_is_the_tf_idf_cosine_and_ties_go_by_name():
-    templates = [("B", "license to share and share alike"), ("A", "license to share and share alike"), ("C", "no license")]
+    templates = [*((name, "license to share and share alike") for name in "BA"), ("C", "no license")]
     text = "a license to share and share widely"
 
     def terms(text):
@@ -76,8 +76,8 @@ def test_the_score_is_the_tf_idf_cosine_and_ties_go_by_name():
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(weight * unit(templates[0][1]).get(term, 0) for term, weight in unit(text).items())
-    found = scan([(1, "LICENSE", text), (2, "x/y", None)], templates=templates).orderBy("doc_id").collect()
-    assert [(row.license, row.score, row.inherited_from) for row in found] == [("A", round(cosine, 6), ""), ("A", None, "")]
+    found = scan([(1, "LICENSE", text), (2, "x/y", None)], templates=templates)
+    assert bag(found["license", "score", "inherited_from"]) == bag([("A", round(cosine, 6), ""), ("A", None, "")])
 
 
 def test_an_empty_table_has_no_licences():

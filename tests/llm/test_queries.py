@@ -32,7 +32,8 @@ def test_every_text_survives_the_round_trip(spark, sample_dir):
 
 
 def test_assigned_tokens_are_secrets_and_card_numbers_are_not(spark, sample_dir):
-    found = queries.secret_findings(spark, sample_dir).join(queries.read_table(spark, sample_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, sample_dir, "documents")
+    found = queries.secret_findings(spark, sample_dir).join(docs, "doc_id")
     found = found.selectExpr("substring(text, start + 1, end - start) AS candidate", "is_secret").collect()
     assert {row.is_secret for row in found if len(row.candidate) == 40} == {True}
     assert {row.is_secret for row in found if row.candidate.isdigit() or row.candidate.isalpha()} == {False}

@@ -11,14 +11,15 @@ def repeated_positions(texts, width):
     words = [(text or "").encode().split() for text in texts]
     windows = [[tuple(own[i : i + width]) for i in range(len(own) - width + 1)] for own in words]
     counts = Counter(window for own in windows for window in own)
-    return words, [{i + j for i, window in enumerate(own) if counts[window] > 1 for j in range(width)} for own in windows]
+    starts = [[i for i, window in enumerate(own) if counts[window] > 1] for own in windows]
+    return words, [{start + i for start in own for i in range(width)} for own in starts]
 
 
 def test_removal_equals_brute_force():
     random = Random(3)
     passage, line, own = prose(random, 120).split(), prose(random, 30), prose(random, 40)
     texts = [
-        *(f"{prose(random, 9)} {' '.join(passage[n : n + random.randint(30, 45)])} {prose(random, 9)}" for n in range(70)),
+        *(" ".join([prose(random, 9), *passage[n:][: random.randint(30, 45)], prose(random, 9)]) for n in range(70)),
         *(f"{prose(random, 20, 3)} {line} {prose(random, 20, 3)}" for _ in range(40)),
         f"{own} between {own}",
         "la " * 36,
