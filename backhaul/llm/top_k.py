@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 _LONG = np.iinfo(np.int64)
-_ROWS_AT_ONCE = 2048
+_SCORES_AT_ONCE = 2**21
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -25,7 +25,7 @@ def quantize(embedding: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 1024, candidate_block: int = 16384
+    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 4096, candidate_block: int = 16384
 ) -> DataFrame:
     """The `k` best candidates of each query, or all if there are fewer: query_id, rank from 1, vec_id, score.
 
@@ -79,8 +79,7 @@ def threshold_search(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[
         met = np.union1d(highest, lowest)
         met = met[~seen[met]]
         seen[met] = True
-        for first in range(0, len(met), _ROWS_AT_ONCE):
-            fresh = met[first : first + _ROWS_AT_ONCE]
+        for fresh in np.array_split(met, 1 + len(met) * len(asked) // _SCORES_AT_ONCE):
             rows, scores = _merge(rows, scores, fresh, asked @ vectors[fresh].T, k)
         scored[active] += len(met)
 
