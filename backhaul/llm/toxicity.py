@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from backhaul.llm.batches import bound_batches, map_batches, run_bounds
-from backhaul.llm.logistic import FEATURE_BITS, Features, LogisticModel
+from backhaul.llm.logistic import FEATURE_BITS, Features, LogisticModel, feature_mask
 from backhaul.operators.relational import first_per_key
 from backhaul.runtime import stage, staging_scope
 
@@ -93,11 +94,11 @@ def train_chain(
         schema = ", ".join(["text_hash long", "features array<int>", *(f"{column} double" for column in columns)])
         table = map_batches(first_per_key(texts, ["text_hash"], ["text"]), _featurize, schema).toArrow()
 
-    table = table.sort_by("text_hash")
-    lists = table["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
-    features = Features(len(lists), rows, lists.flatten().to_numpy())
-    return ClassifierChain.fit(features, {name: table[c].to_numpy() for name, c in zip(categories, columns)}, folds)
+    order = np.argsort(table["text_hash"].to_numpy())
+    rows = np.repeat(np.argsort(order).astype(np.int32), pc.list_value_length(table["features"]).to_numpy())
+    features = Features(len(order), rows, pc.list_flatten(table["features"]).to_numpy())
+    targets = {name: table[column].to_numpy()[order] for name, column in zip(categories, columns)}
+    return ClassifierChain.fit(features, targets, folds)
 
 
 def score_documents(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -122,16 +123,14 @@ def text_features(texts: Sequence[str], among: np.ndarray | None = None) -> Feat
     is_space = characters == ord(" ")
     cursors = np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
     text_ends = np.cumsum([len(text) for text in spaced])
-    wanted = np.full(2**FEATURE_BITS, among is None)
-    if among is not None:
-        wanted[among] = True
+    wanted = None if among is None else feature_mask(among)
 
     hashes, found = np.zeros(len(cursors), np.uint64), []
     for length in range(1, PREFIX_LENGTHS.stop):
         hashes = (hashes + characters[cursors]) * _ODD_MULTIPLIER
         if length in PREFIX_LENGTHS:
             features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-            keep = wanted[features]
+            keep = slice(None) if wanted is None else wanted[features]
             found.append(np.searchsorted(text_ends, cursors[keep], "right") << FEATURE_BITS | features[keep])
         unfinished = ~is_space[cursors]
         cursors, hashes = cursors[unfinished] + 1, hashes[unfinished]
