@@ -7,6 +7,7 @@ greedy pass fits them into the shards, and the cuts are placed within that capac
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, field
 from math import isqrt
@@ -25,16 +26,18 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, gro
     Rows of one `group` stay together, groups keep their order, and no such partition has a smaller largest
     shard. Null is a group like any other, and the first. A null or negative `size` counts as 0. Shards stay
     empty only where groups run out. Repeated rows each get a slot. Rows are sorted whole, so pass only the
-    columns that are needed, and no maps.
+    columns that are needed; their names don't matter. An empty table stays empty.
 
     The search holds `groups_per_cut` groups per shard and step in memory, which changes only its cost.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     weight = F.greatest(size.cast("long"), F.lit(0))
+    comparable = [F.col("row")[name] for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     with staging_scope(rows.sparkSession):
-        packed = stage(rows.select(group.alias("group"), weight.alias("size"), F.struct("*").alias("row")))
-        numbered = number_rows(packed, ["group", "row"], "rank")
+        packed = rows.select(group.alias("group"), weight.alias("size"), F.struct("*").alias("row"))
+        packed = stage(packed.withColumn("copy", F.monotonically_increasing_id()))
+        numbered = number_rows(packed, ["group", *comparable, "copy"], "rank")
         first_ranks = _first_ranks(numbered, shards, groups_per_cut)
 
     firsts = F.from_json(F.lit(json.dumps(first_ranks)), "array<long>")

@@ -22,7 +22,8 @@ def least_maximum(sizes, shards):
 def shard_sizes(rows, shards, **options):
     """Assign rows of (group, bytes), check what must always hold, and return each shard's size."""
     given = with_clashes(table(rows, "group int, bytes long"))
-    placed = assign_shards(given.withColumn("slot", F.lit("old")), F.col("group"), F.col("bytes"), shards, **options)
+    outdated = given.withColumn("slot", F.expr("map('old', 1)"))
+    placed = assign_shards(outdated, F.col("group"), F.col("bytes"), shards, **options)
     assert bag(placed.drop("shard", "slot")) == bag(given)
     sizes, groups, slots, homes = Counter(), Counter(), defaultdict(list), set()
     for row in placed.orderBy("group", "slot").collect():
