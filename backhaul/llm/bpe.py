@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import list_array, map_batches
-from backhaul.llm.frames import doc_key
+from backhaul.llm.frames import DOC_KEY, doc_key
 
 # Splits a text into pre-tokens: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,7 +74,7 @@ def encode_documents(
     long = long.groupBy("doc").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
     pieces = _pieces(long, _seams(long, tokenizer.pattern, chunk_bytes, overlap_bytes))
-    schema = "doc struct<doc_id: long, text_hash: long>, copies long, start int, ids array<int>"
+    schema = f"doc {DOC_KEY}, copies long, start int, ids array<int>"
     encoded = map_batches(pieces, partial(_encode, tokenizer), schema)
     ids = F.flatten(F.sort_array(F.collect_list(F.struct("start", "ids"))).ids)
     joined = encoded.groupBy("doc", "copies").agg(ids.alias("ids"))
@@ -103,7 +103,7 @@ def _seams(texts: DataFrame, pattern: str, chunk_bytes: int, overlap_bytes: int)
     scanned = map_batches(
         chunks.repartition("doc", "start"),
         partial(_pre_tokenize, pattern, chunk_bytes, overlap_bytes),
-        "doc struct<doc_id: long, text_hash: long>, start int, head array<int>, tail array<int>",
+        f"doc {DOC_KEY}, start int, head array<int>, tail array<int>",
     )
     ordered = scanned.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "head", "tail"))).alias("scans"))
     agreed = "zip_with(scans.tail, slice(scans.head, 2, size(scans)), (a, b) -> array_min(array_intersect(a, b)))"

@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, StructType
 from backhaul.operators.relational import lookup, sift
 from backhaul.runtime import stage, staging_scope
 
+DOC_KEY = "struct<doc_id: long, text_hash: long>"
+
 
 def doc_key() -> Column:
     """The column `doc`: a document's id with a hash of its text, so that null and repeated ids stay apart."""

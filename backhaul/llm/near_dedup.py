@@ -11,20 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from backhaul.llm.batches import list_array, map_batches, map_groups, run_bounds
 from backhaul.llm.fingerprints import run_prints, scramble, word_prints
-from backhaul.llm.frames import doc_key, keyed, staged_result, text_bytes
+from backhaul.llm.frames import DOC_KEY, doc_key, keyed, staged_result, text_bytes
 from backhaul.llm.hamming import MultiIndex, close_pairs, shared_buckets
 from backhaul.operators.graph import connected_components
 from backhaul.operators.relational import lookup, salted_lookup, sift
 from backhaul.runtime import stage
 
 _SHINGLES_AT_ONCE = 2048
-_SHINGLES_PER_WEIGHT = 2048
+_BYTES_PER_WEIGHT = 16384
 
 
 @dataclass(frozen=True)
@@ -50,19 +51,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words are separated by ASCII white space, with A to Z lower-cased; a text shorter than a shingle is
     one shingle. component_id is the smallest doc_id that links reach, and `kept` marks that document.
     A null or wordless text has no shingles, no links, and is kept. Null ids rank after all others. Rows
-    that share an id are judged by their own texts, and identical rows get identical results.
+    that share an id are judged by their own texts, and identical rows get identical results. Other columns
+    are ignored. Shingles are compared by 64-bit fingerprints.
 
     Equal sets become one node. Each node is first checked against the hub of its buckets, which settles
     large groups of near copies with one check per member. The Hamming join then covers every other pair.
     """
     texts = docs.select(doc_key(), text_bytes())
-    schema = "doc struct<doc_id: long, text_hash: long>, n_shingles long, shingle_set binary, signature array<long>"
+    schema = f"doc {DOC_KEY}, size long, n_shingles long, shingle_set binary, signature array<long>"
     signed = stage(map_batches(texts, partial(_sign, similarity), schema))
-    rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc", "size")
     distinct_sets = signed.where("n_shingles > 0").groupBy("shingle_set", "n_shingles")
     nodes = stage(
         distinct_sets.agg(F.min(rank).alias("rank"), F.first("signature").alias("signature")).withColumns(
-            {"node": F.monotonically_increasing_id(), "weight": F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)}
+            {"node": F.monotonically_increasing_id(), "weight": F.ceil(F.col("rank.size") / _BYTES_PER_WEIGHT)}
         )
     )
     members = stage(shared_buckets(nodes, similarity.index))
@@ -127,6 +129,7 @@ def _sign(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     sets = [_shingles(text, similarity.shingle_words) for text in batch["text"].to_pylist()]
     return {
         "doc": batch["doc"],
+        "size": pc.binary_length(batch["text"]),
         "n_shingles": [len(shingles) for shingles in sets],
         "shingle_set": [xxh3_128_digest(shingles) for shingles in sets],
         "signature": list_array([index.pack(_min_hashes(shingles, multipliers)) for shingles in sets]),
