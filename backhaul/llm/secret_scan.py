@@ -29,6 +29,7 @@ DICTIONARY = tuple(
 )
 # How much of the text on either side of a candidate belongs to a finding.
 CONTEXT_CHARACTERS = 48
+MASK = "[SECRET]"
 
 _KEY_CHARACTER = r"[\w+/-]"
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
@@ -102,7 +103,7 @@ def find_secrets(docs: DataFrame, model: SecretFilter, path: str = "path", thres
 
 
 def redact_secrets(
-    docs: DataFrame, model: SecretFilter, path: str = "path", threshold: float = 0.5, mask: str = "[SECRET]"
+    docs: DataFrame, model: SecretFilter, path: str = "path", threshold: float = 0.5, mask: str = MASK
 ) -> DataFrame:
     """All rows with all their columns, and with the mask in place of each secret in the text. Null stays null."""
     files = _files(docs, path)
