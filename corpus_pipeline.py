@@ -1,10 +1,20 @@
-"""From raw documents to training tokens: five stages, each of which works on what the one before it kept."""
+"""From raw documents to training tokens: five stages, each of which works on what the one before it kept.
+
+Every stage reads whole texts. Null and empty texts pass all filters and end as no tokens. Rows with null or
+repeated ids are judged by their own texts, and of identical rows the second stage keeps one. The first four
+stages hand on all columns they are given, whatever their names, and an empty table stays empty.
+
+Run it as `spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`.
+"""
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul import build_session
 from backhaul.llm import bpe, decontamination, near_dedup, secret_scan, toxicity
 from backhaul.llm.frames import staged_result
 from backhaul.llm.queries import read_documents, read_table, standard_tokenizer, toxicity_chain
@@ -29,7 +39,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a mask. All documents stay, with the length of their new text."""
     redacted = secret_scan.redact_secrets(docs, secret_scan.train_filter(starter_findings(spark)), path="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    masked = F.col("text").contains(secret_scan.MASK)
+    return redacted.withColumn("n_chars", F.when(masked, F.length("text")).otherwise(F.col("n_chars")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +73,8 @@ def _apply_stages(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
     """The last stage's result. That of the stage before it is removed as soon as this one is written."""
     *earlier, (_, last) = stages
     return last(docs.sparkSession, _apply_stages(docs, earlier, sf_dir) if earlier else docs, sf_dir)
+
+
+if __name__ == "__main__":
+    data_dir, out_dir = sys.argv[1:]
+    run(build_session(), data_dir).write.parquet(out_dir)
