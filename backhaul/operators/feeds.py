@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from backhaul.functions.documents import is_json_object, json_integer, numbers_as_text, parse_json
@@ -83,18 +83,7 @@ def parse_pages(feed_pages: DataFrame, feed: Feed) -> DataFrame:
 
 def check_days(pages: DataFrame) -> DataFrame:
     """Counts per day of parsed pages. A day is accepted if it has entries and no page is unreadable or short."""
-    received = entry_count("entries")
-    return (
-        pages.groupBy("snapshot_date")
-        .agg(
-            F.count("*").alias("page_count"),
-            F.count_if("unreadable").alias("unreadable_pages"),
-            F.count_if(received < F.col("declared")).alias("short_pages"),
-            F.sum(received).alias("articles_received"),
-            F.sum("declared").alias("articles_declared"),
-        )
-        .withColumn("accepted", F.expr("unreadable_pages = 0 AND short_pages = 0 AND articles_received > 0"))
-    )
+    return pages.groupBy("snapshot_date").agg(*_checks())
 
 
 class CheckedPages(NamedTuple):
@@ -121,10 +110,13 @@ def checked_pages(feed_pages: DataFrame, feed: Feed) -> CheckedPages:
 
 def current_pages(feed_pages: DataFrame, feed: Feed) -> DataFrame:
     """The parsed pages of the latest accepted day. Older ones are parsed only if the newest day fails."""
-    newest = feed_pages.where(F.col("feed") == feed.name).select("snapshot_date").sort(F.desc("snapshot_date")).take(1)
-    checked = checked_pages(feed_pages.where(F.col("snapshot_date").isin([day for (day,) in newest])), feed)
-    if not checked.days:
-        checked = checked_pages(feed_pages, feed)
+    dates = feed_pages.where(F.col("feed") == feed.name).select("snapshot_date")
+    days = [day for (day,) in dates.orderBy(F.desc("snapshot_date")).take(1)]
+    pages, check = parse_pages(feed_pages.where(F.col("snapshot_date").isin(days)), feed), Observation()
+    pages = stage(pages.observe(check, *_checks()))
+    if check.get["accepted"]:
+        return pages
+    checked = checked_pages(feed_pages, feed)
     return checked.on(checked.days[-1:])
 
 
@@ -183,6 +175,19 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
 
 
+def _checks() -> list[Column]:
+    received = entry_count("entries")
+    unreadable, short = F.count_if("unreadable"), F.count_if(received < F.col("declared"))
+    return [
+        F.count("*").alias("page_count"),
+        unreadable.alias("unreadable_pages"),
+        short.alias("short_pages"),
+        F.sum(received).alias("articles_received"),
+        F.sum("declared").alias("articles_declared"),
+        ((unreadable + short == 0) & (F.sum(received) > 0)).alias("accepted"),
+    ]
+
+
 def _entries(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per entry of parsed pages, with its position and the fields of its schema."""
     entries = pages.select("snapshot_date", "page_no", F.posexplode("entries").alias("index", "entry"))

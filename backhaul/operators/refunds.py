@@ -50,12 +50,13 @@ def first_cases(lines: DataFrame, limit: int | None) -> DataFrame:
 def claims(lines: DataFrame) -> DataFrame:
     """One row per due case with its two possible requests, whole_key and pack_key, and its `opened` pack.
 
-    A case with several opened packs gets no request: staff decide it rather than a guess.
+    A case with several opened packs gets no request: staff decide it rather than a guess. A case's lines
+    come from one form, so one shuffle by case serves both groupings.
     """
     is_whole = F.col("kind") == codes.WHOLE_PACKS
     opened = F.struct("line_gid", "line_sku", "units", "units_per_pack", "ordered_quantity", "line_value")
     case = ("receipt_id", "channel", "order_gid")
-    per_line = lines.groupBy(*case, "line_gid").agg(
+    per_line = lines.repartition("receipt_id").groupBy(*case, "line_gid").agg(
         F.sum(F.when(is_whole, F.expr("units div units_per_pack")).otherwise(0)).alias("packs"),
         F.min_by("refundable_quantity", F.when(is_whole, F.col("item_index"))).alias("refundable_packs"),
         F.count_if(~is_whole).alias("opened_packs"),

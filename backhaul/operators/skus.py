@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,7 @@ from backhaul.functions.times import instant
 from backhaul.operators.relational import lookup
 from backhaul.runtime import materialize
 
-
-def reported_skus(items: DataFrame) -> DataFrame:
-    """Every SKU that was ever reported, once."""
-    return items.select("sku_reported").where("sku_reported != ''").distinct()
+_ARTICLE = ("article_no", "shop_sku", "ean", "product_name")
 
 
 def resolve_skus(items: DataFrame, stock: DataFrame) -> DataFrame:
@@ -26,36 +24,21 @@ def resolve_skus(items: DataFrame, stock: DataFrame) -> DataFrame:
     article has the value. An exact match gives a row for each stock row with the number. Confidence is
     high if no other article has the match's EAN.
     """
-    articles = materialize(stock.selectExpr("article_no", "shop_sku", "ean", "description AS product_name"))
-    skus = reported_skus(items)
-    numbered = articles.withColumn("sku_reported", F.col("article_no"))
-    exact = lookup(numbered, skus, ["sku_reported"], "left_semi").withColumn("match_method", F.lit(codes.MATCH_EXACT))
-
-    by_value = articles.groupBy(parse_integer("article_no").alias("value")).agg(
-        F.when(F.count("*") == 1, F.any_value(F.struct(*articles.columns))).alias("article"),
-        F.when(F.count("*") == 1, codes.MATCH_ZERO_PADDED).otherwise(codes.MATCH_AMBIGUOUS).alias("method"),
-    )
-    others = skus.join(numbered.select("sku_reported").distinct(), "sku_reported", "left_anti")
-    inexact = lookup(others.withColumn("value", parse_integer("sku_reported")), by_value, ["value"]).select(
-        "sku_reported", "article.*", F.coalesce("method", F.lit(codes.MATCH_NONE)).alias("match_method")
-    )
-
-    unique_eans = articles.groupBy("ean").agg((F.count("*") == 1).alias("unique_ean"))
-    return lookup(inexact.unionByName(exact), unique_eans, ["ean"]).select(
-        *inexact.columns,
-        F.when(F.col("unique_ean"), "high").otherwise("medium").alias("match_confidence"),
-        (F.col("match_method") == codes.MATCH_AMBIGUOUS).alias("is_ambiguous"),
-    )
+    articles = _articles(stock)
+    return _with_confidence(_matches(_known_skus(reported=items, stocked=articles), articles), articles)
 
 
-def refresh_mapping(mapping: DataFrame, items: DataFrame, stock: DataFrame, as_of: datetime) -> DataFrame:
+def refresh_mapping(
+    mapping: DataFrame, items: DataFrame, stock: DataFrame, as_of: datetime, with_confidence: bool = True
+) -> DataFrame:
     """The mapping with every reported SKU resolved anew. A manual row stays and blocks the resolution."""
-    key = ["sku_reported"]
-    is_manual = F.col("match_method").eqNullSafe(codes.MATCH_MANUAL)
+    articles, is_manual = _articles(stock), F.col("match_method").eqNullSafe(codes.MATCH_MANUAL)
     manual = mapping.where(is_manual)
-    unreported = lookup(mapping.where(~is_manual), reported_skus(items), key, "left_anti")
-    fresh = lookup(resolve_skus(items, stock), manual.select(*key).distinct(), key, "left_anti")
-    return manual.unionByName(unreported).unionByName(fresh.withColumn("resolved_at", instant(as_of)))
+    skus = _known_skus(reported=items, stocked=articles, manual=manual)
+    unreported = lookup(mapping.where(~is_manual), skus.where("reported"), ["sku_reported"], "left_anti")
+    fresh = _matches(skus.where("NOT manual"), articles)
+    fresh = (_with_confidence(fresh, articles) if with_confidence else fresh).withColumn("resolved_at", instant(as_of))
+    return manual.unionByName(unreported).unionByName(fresh, allowMissingColumns=True)
 
 
 def shop_skus(mapping: DataFrame) -> DataFrame:
@@ -77,3 +60,36 @@ def unresolved_skus(mapping: DataFrame, items: DataFrame) -> DataFrame:
         .select("sku_reported", "article_no", "match_method", "is_ambiguous", "resolved_at", "item_rows")
         .orderBy("sku_reported")
     )
+
+
+def _articles(stock: DataFrame) -> DataFrame:
+    named = stock.withColumnRenamed("description", "product_name")
+    return materialize(named.selectExpr("article_no AS sku_reported", *_ARTICLE))
+
+
+def _known_skus(**sources: DataFrame) -> DataFrame:
+    """Every non-empty SKU of some tables once, with a flag for each table that says whether it has the SKU."""
+    tagged = [rows.select("sku_reported", F.lit(name).alias("source")) for name, rows in sources.items()]
+    flags = [F.bool_or(F.col("source") == name).alias(name) for name in sources]
+    return materialize(reduce(DataFrame.union, tagged).where("sku_reported != ''").groupBy("sku_reported").agg(*flags))
+
+
+def _matches(skus: DataFrame, articles: DataFrame) -> DataFrame:
+    exact = lookup(articles, skus.where("reported"), ["sku_reported"], "left_semi")
+    by_value = articles.groupBy(parse_integer("article_no").alias("value")).agg(
+        F.when(F.count("*") == 1, F.any_value(F.struct(*_ARTICLE))).alias("article"),
+        F.when(F.count("*") == 1, codes.MATCH_ZERO_PADDED).otherwise(codes.MATCH_AMBIGUOUS).alias("method"),
+    )
+    others = skus.where("reported AND NOT stocked").withColumn("value", parse_integer("sku_reported"))
+    inexact = lookup(others, by_value, ["value"]).select(
+        "sku_reported", "article.*", F.coalesce("method", F.lit(codes.MATCH_NONE)).alias("match_method")
+    )
+    matches = inexact.unionByName(exact.withColumn("match_method", F.lit(codes.MATCH_EXACT)))
+    return matches.withColumn("is_ambiguous", F.col("match_method") == codes.MATCH_AMBIGUOUS)
+
+
+def _with_confidence(matches: DataFrame, articles: DataFrame) -> DataFrame:
+    unique_eans = articles.groupBy("ean").agg((F.count("*") == 1).alias("unique_ean"))
+    confidence = F.when(F.col("unique_ean"), "high").otherwise("medium").alias("match_confidence")
+    rated = lookup(matches, unique_eans, ["ean"])
+    return rated.select("sku_reported", *_ARTICLE, "match_method", confidence, "is_ambiguous")

@@ -127,7 +127,7 @@ def fresh_catalogue(feed_pages: DataFrame, mapping: DataFrame, items: DataFrame,
     """The catalogue as a master data run would leave it now, without storing anything."""
     return _staged_catalogue(
         feed_pages.sparkSession,
-        lambda: skus.refresh_mapping(mapping, items, feeds.current_stock(feed_pages), as_of),
+        lambda: skus.refresh_mapping(mapping, items, feeds.current_stock(feed_pages), as_of, with_confidence=False),
         lambda: fresh_components(feed_pages),
     )
 
