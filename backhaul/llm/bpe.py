@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import list_array, map_batches
-from backhaul.llm.frames import DOC_KEY, doc_key
+from backhaul.runtime import stage
 
 # Splits a text into pre-tokens: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,17 +69,14 @@ def encode_documents(
         raise ValueError("the overlap must be positive and no longer than a chunk")
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary").alias("text")
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes + overlap_bytes
-    short = docs.where(~is_long).select(F.col("doc_id").cast("long"), text)
-    long = docs.where(is_long).select(doc_key(), text)
-    long = long.groupBy("doc").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    short, long = (docs.where(part).select(F.col("doc_id").cast("long"), text) for part in (~is_long, is_long))
+    long = stage(long.withColumn("row", F.monotonically_increasing_id()))
 
     pieces = _pieces(long, _seams(long, tokenizer.pattern, chunk_bytes, overlap_bytes))
-    schema = f"doc {DOC_KEY}, copies long, start int, ids array<int>"
-    encoded = map_batches(pieces, partial(_encode, tokenizer), schema)
+    encoded = map_batches(pieces, partial(_encode, tokenizer), "row long, doc_id long, start int, ids array<int>")
     ids = F.flatten(F.sort_array(F.collect_list(F.struct("start", "ids"))).ids)
-    joined = encoded.groupBy("doc", "copies").agg(ids.alias("ids"))
-    repeated = joined.withColumn("copy", F.expr("explode(sequence(1, copies))")).select("doc.doc_id", "ids")
-    return map_batches(short, partial(_encode, tokenizer), "doc_id long, ids array<int>").unionByName(repeated)
+    joined = encoded.groupBy("row", "doc_id").agg(ids.alias("ids")).drop("row")
+    return map_batches(short, partial(_encode, tokenizer), "doc_id long, ids array<int>").unionByName(joined)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -93,28 +90,28 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _seams(texts: DataFrame, pattern: str, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
-    """Per document, the byte offsets `seams` at which its pieces begin.
+    """Per row, the byte offsets `seams` at which its pieces begin.
 
     A chunk's boundaries are right from its seam on only if its predecessor's were. So where an overlap has
     no common boundary, as inside one very long pre-token, the rest of the text is a single piece.
     """
     starts = texts.withColumn("start", F.expr(f"explode(sequence(0, length(text) - 1, {chunk_bytes:d}))"))
-    chunks = starts.selectExpr("doc", "start", f"substring(text, start + 1, {chunk_bytes + overlap_bytes:d}) AS text")
+    chunks = starts.selectExpr("row", "start", f"substring(text, start + 1, {chunk_bytes + overlap_bytes:d}) AS text")
     scanned = map_batches(
-        chunks.repartition("doc", "start"),
+        chunks.repartition("row", "start"),
         partial(_pre_tokenize, pattern, chunk_bytes, overlap_bytes),
-        f"doc {DOC_KEY}, start int, head array<int>, tail array<int>",
+        "row long, start int, head array<int>, tail array<int>",
     )
-    ordered = scanned.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "head", "tail"))).alias("scans"))
+    ordered = scanned.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "head", "tail"))).alias("scans"))
     agreed = "zip_with(scans.tail, slice(scans.head, 2, size(scans)), (a, b) -> array_min(array_intersect(a, b)))"
     trusted = "slice(agreed, 1, int(array_position(transform(agreed, seam -> seam IS NULL), true)) - 1)"
-    return ordered.selectExpr("doc", f"{agreed} AS agreed").selectExpr("doc", f"array_prepend({trusted}, 0) AS seams")
+    return ordered.selectExpr("row", f"{agreed} AS agreed").selectExpr("row", f"array_prepend({trusted}, 0) AS seams")
 
 
 def _pieces(texts: DataFrame, seams: DataFrame) -> DataFrame:
-    starts = texts.join(seams, "doc").select("*", F.posexplode("seams").alias("piece", "start"))
+    starts = texts.join(seams, "row").select("*", F.posexplode("seams").alias("piece", "start"))
     piece = "substring(text, start + 1, coalesce(get(seams, piece + 1), length(text)) - start) AS text"
-    return starts.selectExpr("doc", "copies", "start", piece).repartition("doc", "start")
+    return starts.selectExpr("row", "doc_id", "start", piece).repartition("row", "start")
 
 
 def _pre_tokenize(pattern: str, chunk_bytes: int, overlap_bytes: int, chunks: pa.RecordBatch) -> dict:
@@ -124,7 +121,7 @@ def _pre_tokenize(pattern: str, chunk_bytes: int, overlap_bytes: int, chunks: pa
         boundaries = _boundaries(splitter, chunk)
         heads.append([start + offset for offset in boundaries if offset < overlap_bytes])
         tails.append([start + offset for offset in boundaries if offset >= chunk_bytes])
-    return {"doc": chunks["doc"], "start": chunks["start"], "head": heads, "tail": tails}
+    return {"row": chunks["row"], "start": chunks["start"], "head": heads, "tail": tails}
 
 
 def _boundaries(splitter: regex.Pattern, chunk: bytes) -> list[int]:
