@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -119,20 +120,19 @@ def test_one_address_with_all_cases_and_tickets_is_searched_without_pairing_them
 
 
 def test_the_search_shuffles_a_long_subject_only_a_few_times(spark):
-    def shuffled_so_far():
-        context = spark._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
 
     subject = "".join(Random(4).choices("1112345", k=40_000)) + "100001"
     polls = frame(HELPDESK_TICKETS, ticket(1, subject=subject))
     columns = "receipt_id string, customer_email string, order_reference string, goods_received_date date"
     cases = frame(columns, ("r", "kim@example.org", "100001", None))
     with configured(spark, AS_IF_LARGE):
-        before = shuffled_so_far()
+        before = shuffle_files()
         searched = search_tickets(cases, tickets.labelled_tickets(polls, frame(FEED_PAGES)), NOW)
         assert rows(searched, "selection_reason", "chosen.subject") == [("bestellnummer_im_betreff", subject)]
-        assert 0 < shuffled_so_far() - before < 20 * len(subject)
+        assert 0 < sum(file.stat().st_size for file in shuffle_files() - before) < 20 * len(subject)
 
 
 @pytest.mark.parametrize("query", [receipts.receipt_headers, shop.refund_reconciliation, refunds.refund_proposals])
