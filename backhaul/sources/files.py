@@ -32,7 +32,8 @@ def read_workbook_folder(spark: SparkSession, folder: str, decoder: WorkbookDeco
     if opened.count() < store.getContentSummary(root).getFileCount():
         overlooked = _list_files(spark, root.toUri().toString()).join(opened, "path", "left_anti")
         opened = opened.unionByName(materialize(open_workbooks(_read_files(overlooked), decoder)))
-    return opened.withColumn("file_name", F.substring_index("path", "/", -1))
+    error = F.when(F.col("size_bytes") == 0, "the file is empty").otherwise(F.col("error"))
+    return opened.withColumns({"file_name": F.substring_index("path", "/", -1), "error": error})
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
