@@ -31,7 +31,7 @@ def ticket_calls(
         F.lit("ticket").alias("source"),
         email_key("customer_email").alias("target"),
         F.date_sub(search_day(as_of), settings.ticket_lookback_days).alias("searched_from"),
-        F.col("searched_before").alias("is_retry"),
+        F.isnotnull("last_tried").alias("is_retry"),
     )
     return searches.where("target IS NOT NULL")
 

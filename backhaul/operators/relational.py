@@ -14,6 +14,7 @@ BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 # A sieve has 2 ** SIEVE_BITS bits however many keys it holds: at most 262,144 rows of 64 bits.
 SIEVE_BITS = 24
+_SPREAD_BYTES_PER_CORE = 2 * 2**20
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
@@ -88,9 +89,12 @@ def size_checked(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, ahead of work that costs more than a shuffle."""
+    """Deal out a scan that is too small to occupy the cores, ahead of work that costs more than a shuffle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    if scan.isStreaming:
+        return scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores, key) if size < cores * _SPREAD_BYTES_PER_CORE else scan
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

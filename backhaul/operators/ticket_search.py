@@ -36,11 +36,14 @@ def latest_goods_first() -> list[Column]:
 
 
 def cases_to_search(cases: DataFrame, receipts: DataFrame, retry: bool = False) -> DataFrame:
-    """Cases with an email that were never searched or, with retry, that still have no ticket."""
+    """Cases with an email that were never searched or, with retry, that still have no ticket.
+
+    For a case that was searched before, last_tried is the time of its last change.
+    """
     due = cases.where(f"customer_email IS NOT NULL AND {'ticket_id' if retry else 'ticket_snapshot'} IS NULL")
-    searched_before = F.isnotnull("ticket_snapshot").alias("searched_before")
+    last_tried = F.when(F.isnotnull("ticket_snapshot"), F.col("updated_at")).alias("last_tried")
     return due.join(latest_receipts(receipts), "receipt_id").select(
-        "receipt_id", "customer_email", "order_reference", "goods_received_date", "sender_name", searched_before
+        "receipt_id", "customer_email", "order_reference", "goods_received_date", "sender_name", last_tried
     )
 
 

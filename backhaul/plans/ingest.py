@@ -64,15 +64,17 @@ def run_ingest(
         if counts["receipts"]:
             store_items_and_cases(warehouse, forms, as_of, settings, mode)
             warehouse.append(tables.RECEIPTS, intake.receipt_rows(forms, as_of, settings))
-        refresh_reasons(warehouse, settings, as_of)
 
     def quarantine() -> None:
         if counts["errors"]:
             warehouse.append_new(tables.REJECTED_NOTICES, rejected, "message_id")
 
+    def settle() -> None:
+        if not counts.get("deferred"):
+            warehouse.append(tables.SETTLED_MESSAGES, new_ids.withColumn("settled_at", instant(as_of)))
+
     side_by_side(warehouse.spark, store_forms, quarantine)
-    if not counts.get("deferred"):
-        warehouse.append(tables.SETTLED_MESSAGES, new_ids.withColumn("settled_at", instant(as_of)))
+    side_by_side(warehouse.spark, settle, lambda: refresh_reasons(warehouse, settings, as_of))
     return report("ingest", counts, forms)
 
 

@@ -11,7 +11,7 @@ from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import ticket_search, tickets
 from backhaul.operators.relational import head_of_queue
-from backhaul.plans.result import JobResult, figures, report, tally
+from backhaul.plans.result import JobResult, deferred_figures, figures, report, tally
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
@@ -31,14 +31,14 @@ def run_tickets(
 ) -> JobResult:
     """Refresh and close, then link all unsearched cases or the `limit` most recently received.
 
-    `retry` searches again for every case without a ticket; `refresh=False` only links. The refresh sees
-    the links as they were before the run, so a case is never closed by a ticket that staff had no
-    chance to look at. The result's `changes` are the new links.
+    `retry` searches again for every case without a ticket, under a limit for those first that have waited
+    longest; `refresh=False` only links. The refresh sees the links as they were before the run, so a case is
+    never closed by a ticket that staff had no chance to look at. The result's `changes` are the new links.
     """
     cases = warehouse.read(tables.CASES)
     watched = cases.where(F.lit(refresh))
     unsearched = ticket_search.cases_to_search(cases, warehouse.read(tables.RECEIPTS), retry)
-    queue = stage(head_of_queue(unsearched, ticket_search.latest_goods_first(), limit))
+    queue = stage(head_of_queue(unsearched, ["last_tried", *ticket_search.latest_goods_first()], limit))
     polls = ticket_search.polls_for(polls, queue, watched.where(F.col("status") != codes.CASE_CLOSED))
     current = materialize(tickets.labelled_tickets(polls, feed_pages, settings))
 
@@ -59,6 +59,7 @@ def run_tickets(
             errors=F.count_if(F.col("refresh") == "missing"),
         ),
         figures(links, linked=F.count("ticket_id"), without_ticket=F.count_if(F.isnull("ticket_id"))),
+        *deferred_figures(unsearched, limit),
     )
     if not dry_run:
         if counts["closed"]:

@@ -157,3 +157,12 @@ def test_a_dry_retry_takes_cases_searched_in_vain_and_writes_nothing(warehouse,
     result = run_tickets(warehouse, *helpdesk, NOW, dry_run=True, retry=True, limit=2)
     assert by_key(result.changes, "receipt_id", "ticket_id") == {"new link": 5, "searched in vain": 5}
     assert data_files(warehouse.root) == files
+
+
+def test_limited_retries_take_turns_among_cases_whose_search_stays_fruitless(warehouse):
+    warehouse.append(CASES, frame(CASES, *[case(name, customer_email="x@example.org") for name in "ab"]))
+    warehouse.append(RECEIPTS, frame(RECEIPTS, receipt("a"), receipt("b")))
+    landed = frame(HELPDESK_TICKETS), frame(FEED_PAGES)
+    results = [run_tickets(warehouse, *landed, NOW, retry=True, limit=1) for _ in range(2)]
+    taken = [(rows(result.changes, "receipt_id"), result.counts["deferred"]) for result in results]
+    assert taken == [(["a"], 1), (["b"], 1)]
