@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from backhaul.llm import bpe, decontamination, near_dedup, secret_scan, sharding, substring_dedup, top_k, toxicity
 from backhaul.llm.secret_examples import starter_findings
-from backhaul.runtime import file_system
+from backhaul.operators.relational import spread
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
 # What a stored document takes beside its text.
 ROW_OVERHEAD_BYTES = 16
-# Spark doesn't split a Parquet row group, so a corpus smaller than this may be read by a single task.
-_SMALL_CORPUS_BYTES = 16 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,10 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents; dealt out to all cores if they are few, since the operators cost far more than that."""
-    docs = read_table(spark, data_dir, "documents")
-    files, path = file_system(spark, f"{data_dir}/documents.parquet")
-    small = files.getContentSummary(path).getLength() < _SMALL_CORPUS_BYTES
-    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if small else docs
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def standard_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
