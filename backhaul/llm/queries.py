@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.llm import bpe, decontamination, near_dedup, secret_scan, sharding, substring_dedup, top_k, toxicity
+from backhaul.llm.frames import text_bytes
 from backhaul.llm.secret_examples import starter_findings
 from backhaul.operators.relational import spread
 
@@ -52,11 +53,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. The shards are near equal in bytes, and equal texts share one."""
-    docs = read_table(spark, data_dir, "documents").select(
+    """Each document's shard and slot. The shards are near equal in bytes, and equal texts share one.
+
+    A null text counts as empty.
+    """
+    texts = read_table(spark, data_dir, "documents").select("doc_id", text_bytes())
+    docs = texts.select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length("text").cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32("text").alias("text_crc32"),
         F.unhex(_sha256(F.col("text"))).alias("text_digest"),
     )
     placed = sharding.assign_shards(docs, F.col("text_digest"), F.col("size"), SHARDS)
