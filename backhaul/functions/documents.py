@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often an expression mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_json(text: Column | str, schema: str) -> Column:
     """JSON text under a fixed schema. Missing and mistyped fields are null."""
     return F.from_json(text, schema, _STRICT)
@@ -22,13 +27,17 @@ def is_json_object(text: Column | str) -> Column:
     text as the first entry of a list, and only a sound text leaves the end mark as the second. The mark
     is the text's own hash, so that no text can imitate it.
     """
-    mark = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
-    marked = F.transform(
-        parse_json(listed, "array<struct<_end: string>>"),
-        lambda entry, place: F.when(place == 0, entry.isNotNull()).otherwise(entry["_end"] == mark),
-    )
-    return marked.eqNullSafe(F.lit([True, True]))
+
+    def ends_on_its_mark(document: Column) -> Column:
+        mark = F.xxhash64(document).cast("string")
+        listed = F.concat(F.lit("["), document, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+        marked = F.transform(
+            parse_json(listed, "array<struct<_end: string>>"),
+            lambda entry, place: F.when(place == 0, entry.isNotNull()).otherwise(entry["_end"] == mark),
+        )
+        return marked.eqNullSafe(F.lit([True, True]))
+
+    return once(text, ends_on_its_mark)
 
 
 def numbers_as_text(text: Column | str, fields: Sequence[str]) -> Column:

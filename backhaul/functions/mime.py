@@ -14,7 +14,7 @@ from string import ascii_letters, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from backhaul.functions.documents import is_json_object, parse_json
+from backhaul.functions.documents import is_json_object, once, parse_json
 from backhaul.functions.text import email_key
 
 NODE_FIELDS = {
@@ -26,7 +26,7 @@ NODE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in NODE_FIELDS.items
 # How deep a field other than the parts may nest. Headers need two levels.
 FIELD_DEPTH = 64
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
 _NESTED = reduce(lambda inner, _: rf"[\[{{](?:{_PLAIN}|{inner})*+[\]}}]", range(FIELD_DEPTH), "(?!)")
 _PARTS = r'"parts"\s*+:\s*+\[(?!\s*+\])'
@@ -52,7 +52,7 @@ def segments(payload: Column) -> Column:
         well_formed = is_json_object(F.concat(F.lit('{"pieces":['), flat, F.lit("]}")))
         return F.when(_is_one_tree(pieces, payload) & well_formed, F.transform(F.filter(pieces, _is_segment), parse))
 
-    return _once(F.regexp_extract_all(payload, F.lit(_PIECE), 0), checked)
+    return once(F.regexp_extract_all(payload, F.lit(_PIECE), 0), checked)
 
 
 def root_node(tree: Column) -> Column:
@@ -96,7 +96,7 @@ def first_node(tree: Column, wanted: NodeTest, pruned: NodeTest) -> Column:
                 .otherwise(walk(depth, heads, state.found, state.found_depth))
             )
 
-        return _once(F.when(resumes, _joined(top.node, segment.node)).otherwise(segment.node), visit)
+        return once(F.when(resumes, _joined(top.node, segment.node)).otherwise(segment.node), visit)
 
     no_heads = F.array().cast(f"array<struct<depth: int, node: {NODE}>>")
     return F.aggregate(tree, walk(F.lit(0), no_heads, F.lit(None).cast(NODE), F.lit(0)), step).found
@@ -137,8 +137,3 @@ def _is_one_tree(pieces: Column, payload: Column) -> Column:
 
 def _joined(head: Column, tail: Column) -> Column:
     return F.struct(*[F.coalesce(tail[name], head[name]).alias(name) for name in NODE_FIELDS])
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often an expression mentions it."""
-    return F.transform(F.array(value), use)[0]
