@@ -8,7 +8,7 @@ import numpy as np
 
 FEATURE_BITS = 24
 # How many of the features most tied to the label a model may use.
-SHORTLIST = 1024
+SHORTLIST = 1000
 # A feature's L1 penalty is L1_PENALTY over its likelihood ratio, as in the adaptive lasso: a word that clearly
 # goes with the label gets enough weight to decide alone, and one that may do so by chance gets none.
 L1_PENALTY, L2_PENALTY = 20.0, 0.001
@@ -42,8 +42,8 @@ class LogisticModel:
         known = np.flatnonzero(~np.isnan(labels))
         if not labels[known].any():
             return cls(np.empty(0, int), np.empty(0), np.zeros(dense.shape[1]), -20.0)
-        shortlist, gains = _shortlist(features, labels)
-        chosen = feature_mask(shortlist)[features.ids] & ~np.isnan(labels)[features.rows]
+        shortlist, gains = best_features(features, labels)
+        chosen = np.isin(features.ids, shortlist) & ~np.isnan(labels)[features.rows]
         order = np.lexsort((features.rows[chosen], features.ids[chosen]))
         ids, rows = features.ids[chosen][order], features.rows[chosen][order]
         spans = zip(np.searchsorted(ids, shortlist), np.searchsorted(ids, shortlist, "right"))
@@ -56,36 +56,28 @@ class LogisticModel:
 
     def predict(self, features: Features, dense: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each example."""
-        used = feature_mask(self.features)[features.ids]
+        used = np.isin(features.ids, self.features)
         weights = self.weights[np.searchsorted(self.features, features.ids[used])]
         evidence = np.bincount(features.rows[used], weights, features.count)
         return _sigmoid(self.bias + dense @ self.dense_weights + evidence)
 
 
-def feature_mask(ids: np.ndarray) -> np.ndarray:
-    """A table over all features that is true for the given ones."""
-    mask = np.zeros(2**FEATURE_BITS, bool)
-    mask[ids] = True
-    return mask
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
-
-
-def _shortlist(features: Features, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that go with label 1 most clearly, best first, and the log-likelihood ratios of their counts."""
-    ids, hits = np.unique(features.ids[(labels == 1)[features.rows]], return_counts=True)
-    counts = np.zeros(2**FEATURE_BITS, np.int32)
-    np.add.at(counts, features.ids[(labels == 0)[features.rows]], np.int32(1))
-    misses, base_rate = counts[ids], np.clip(np.nanmean(labels), 1e-9, 1 - 1e-9)
-    rate = np.minimum(hits / (hits + misses), 1 - 1e-9)
+def best_features(features: Features, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The SHORTLIST features that go with label 1 most clearly, best first, and their log-likelihood ratios."""
+    ids, places = np.unique(features.ids, return_inverse=True)
+    misses, hits = (np.bincount(places[(labels == label)[features.rows]], minlength=len(ids)) for label in (0, 1))
+    base_rate = np.clip((labels == 1).sum() / max((labels >= 0).sum(), 1), 1e-9, 1 - 1e-9)
+    rate = np.clip(hits / np.maximum(hits + misses, 1), 1e-9, 1 - 1e-9)
     gain = hits * np.log(rate / base_rate) + misses * np.log((1 - rate) / (1 - base_rate))
     candidates = np.flatnonzero((rate > base_rate) & (hits > 1) & (gain > 1))
     best = candidates[np.argsort(-gain[candidates], kind="stable")[:SHORTLIST]]
     return ids[best], gain[best]
 
 
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
 def _descend(free: list[tuple], penalized: list[tuple], penalties: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Newton steps on one weight at a time. A column is (rows, values); penalized weights stay non-negative."""
     columns = free + penalized

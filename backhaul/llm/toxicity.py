@@ -10,16 +10,16 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from backhaul.llm.batches import bound_batches, map_batches, run_bounds
-from backhaul.llm.logistic import FEATURE_BITS, Features, LogisticModel, feature_mask
+from backhaul.llm.batches import bound_batches, map_batches, map_groups, run_bounds
+from backhaul.llm.logistic import FEATURE_BITS, SHORTLIST, Features, LogisticModel, best_features
 from backhaul.operators.relational import first_per_key
 from backhaul.runtime import stage, staging_scope
 
@@ -42,15 +42,13 @@ class ClassifierChain:
         Later models learn from earlier probabilities that were predicted out of fold. Those are as
         uncertain as the ones they will get on new texts, whereas a model is too sure of its own examples.
         """
-        fold = np.arange(features.count) % folds
         earlier, models = np.empty((features.count, 0)), {}
         for name, label in labels.items():
             models[name] = LogisticModel.fit(features, earlier, label)
             if len(models) < len(labels):
                 held_out = np.empty(features.count)
-                for number in range(folds):
-                    model = LogisticModel.fit(features, earlier, np.where(fold == number, np.nan, label))
-                    held_out[fold == number] = model.predict(features, earlier)[fold == number]
+                for fold, others in _folds(label, folds):
+                    held_out[fold] = LogisticModel.fit(features, earlier, others).predict(features, earlier)[fold]
                 earlier = np.column_stack((earlier, held_out))
         return cls(models)
 
@@ -75,7 +73,8 @@ def train_chain(
 
     It learns from a repeatable sample of whole labelled texts: at most `max_rows` of `max_bytes` together.
     Copies of a text count once, with 1 if their labels disagree. Null texts and ids teach nothing. A
-    category without any example of 1 gets a probability near 0 for every text.
+    category without any example of 1 gets a probability near 0 for every text. Spark shortlists the
+    sample's features, and only those are collected.
     """
     columns = [f"label_{number}" for number in range(len(categories))]
     marks = [(labels[name].cast("double") > 0).cast("double").alias(alias) for name, alias in zip(categories, columns)]
@@ -86,18 +85,17 @@ def train_chain(
         .groupBy("text_hash", "size")
         .agg(*(F.max(column).alias(column) for column in columns))
     )
+    in_order = Window.orderBy("text_hash")
     head = examples.orderBy("text_hash").limit(max_rows)
-    head = head.withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("text_hash")))
+    head = head.withColumns({"row": F.row_number().over(in_order) - 1, "bytes": F.sum("size").over(in_order)})
     with staging_scope(docs.sparkSession):
-        sample = stage(head.where(F.col("bytes_so_far") <= max_bytes).select("text_hash", *columns))
-        texts = docs.select(text_hash, _valid_text()).join(F.broadcast(sample), "text_hash")
-        schema = ", ".join(["text_hash long", "features array<int>", *(f"{column} double" for column in columns)])
-        table = map_batches(first_per_key(texts, ["text_hash"], ["text"]), _featurize, schema).toArrow()
-
-    order = np.argsort(table["text_hash"].to_numpy())
-    rows = np.repeat(np.argsort(order).astype(np.int32), pc.list_value_length(table["features"]).to_numpy())
-    features = Features(len(order), rows, pc.list_flatten(table["features"]).to_numpy())
-    targets = {name: table[column].to_numpy()[order] for name, column in zip(categories, columns)}
+        sample = stage(head.where(F.col("bytes") <= max_bytes))
+        known = sample.toArrow().sort_by("row")
+        targets = {name: known[column].to_numpy() for name, column in zip(categories, columns)}
+        texts = docs.select(text_hash, _valid_text()).join(F.broadcast(sample), "text_hash").select("row", "text")
+        pairs = stage(map_batches(first_per_key(texts, ["row"], ["text"]), _featurize, "row int, feature int"))
+        useful = pairs.join(F.broadcast(_shortlists(pairs, targets, folds)), "feature", "left_semi").toArrow()
+    features = Features(known.num_rows, useful["row"].to_numpy(), useful["feature"].to_numpy())
     return ClassifierChain.fit(features, targets, folds)
 
 
@@ -123,14 +121,16 @@ def text_features(texts: Sequence[str], among: np.ndarray | None = None) -> Feat
     is_space = characters == ord(" ")
     cursors = np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
     text_ends = np.cumsum([len(text) for text in spaced])
-    wanted = None if among is None else feature_mask(among)
+    wanted = np.full(2**FEATURE_BITS, among is None)
+    if among is not None:
+        wanted[among] = True
 
     hashes, found = np.zeros(len(cursors), np.uint64), []
     for length in range(1, PREFIX_LENGTHS.stop):
         hashes = (hashes + characters[cursors]) * _ODD_MULTIPLIER
         if length in PREFIX_LENGTHS:
             features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-            keep = slice(None) if wanted is None else wanted[features]
+            keep = wanted[features]
             found.append(np.searchsorted(text_ends, cursors[keep], "right") << FEATURE_BITS | features[keep])
         unfinished = ~is_space[cursors]
         cursors, hashes = cursors[unfinished] + 1, hashes[unfinished]
@@ -143,10 +143,30 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def _folds(label: np.ndarray, folds: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each fold, which examples are in it, and the labels with theirs unknown."""
+    members = [np.arange(len(label)) % folds == number for number in range(folds)]
+    return [(fold, np.where(fold, np.nan, label)) for fold in members]
+
+
 def _featurize(batch: pa.RecordBatch) -> dict:
     features = text_features(batch["text"].to_pylist())
-    offsets = np.searchsorted(features.rows, np.arange(features.count + 1))
-    return dict(zip(batch.column_names, batch.columns)) | {"features": pa.ListArray.from_arrays(offsets, features.ids)}
+    return {"row": batch["row"].take(features.rows), "feature": features.ids}
+
+
+def _shortlists(pairs: DataFrame, targets: dict[str, np.ndarray], folds: int) -> DataFrame:
+    """The features that any model of the chain may use. That of a fold picks its own, without the fold's labels."""
+    labels = list(targets.values())
+    labels += [others for label in labels[:-1] for _, others in _folds(label, folds)]
+    rated = map_groups(pairs, "feature", partial(_rate_features, labels), "model int, feature int, gain double")
+    return first_per_key(rated, ["model"], [F.desc("gain"), "feature"], SHORTLIST).select("feature")
+
+
+def _rate_features(labels: list[np.ndarray], pairs: pa.RecordBatch) -> dict:
+    features = Features(len(labels[0]), pairs["row"].to_numpy(), pairs["feature"].to_numpy())
+    ids, gains = zip(*(best_features(features, label) for label in labels))
+    models = np.repeat(np.arange(len(labels)), [len(best) for best in ids])
+    return {"model": models, "feature": np.concatenate(ids), "gain": np.concatenate(gains)}
 
 
 def _probabilities(chain: ClassifierChain) -> Column:
