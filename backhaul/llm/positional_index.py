@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.llm.frames import doc_key, lower_ascii
-from backhaul.operators.relational import sift, size_checked
+from backhaul.operators.relational import lookup, sift, size_checked
 from backhaul.runtime import stage
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -85,7 +85,7 @@ class PositionalIndex:
         slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
         asked = self.postings.join(size_checked(stage(slots.select("term").distinct())), "term", "left_semi")
         order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        counted = slots.join(asked.groupBy("term").count(), "term", "left")
+        counted = lookup(slots, asked.groupBy("term").count(), ["term"])
         return counted.withColumn("rarity", F.row_number().over(order)).drop("count")
 
 
