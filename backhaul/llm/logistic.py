@@ -11,7 +11,7 @@ FEATURE_BITS = 24
 SHORTLIST = 1000
 # A feature's L1 penalty is L1_PENALTY over its likelihood ratio, as in the adaptive lasso: a word that clearly
 # goes with the label gets enough weight to decide alone, and one that may do so by chance gets none.
-L1_PENALTY, L2_PENALTY = 20.0, 0.001
+L1_PENALTY, L2_PENALTY = 5.0, 0.001
 _PASSES, _PASSES_PER_FULL_PASS = 60, 10
 
 
