@@ -73,21 +73,26 @@ def _inherited_by_folder(tree: DataFrame) -> DataFrame:
 
 
 def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_score: float) -> DataFrame:
-    """The (file, license, score) of files that state a licence. All steps share one shuffle by file."""
+    """The (file, license, score) of files that state a licence. A passage that many files share is scored once."""
     weights = stage(_template_weights(files.sparkSession, templates))
-    idf = weights.select("term", "idf").distinct()
     vocabulary = sorted({word for _, text in templates for word in re.findall(r"[^\W_]+", text.lower())})
-    passages = _passages(files, vocabulary).distinct().repartition("file")
+    passages = stage(_passages(files, vocabulary))
+    scores = _cosines(passages.drop("file").dropDuplicates(["passage"]), weights).where(F.col("score") >= min_score)
+    order = [F.desc("length"), F.desc("score"), "license"]
+    matches = lookup(passages.drop("words"), first_per_key(scores, ["passage"], order), ["passage"], "inner")
+    return first_per_key(matches, ["file"], order).select("file", "license", "score")
+
 
+def _cosines(passages: DataFrame, weights: DataFrame) -> DataFrame:
+    """The `score` of each passage for each template with which it shares a term. Other terms weigh least."""
     terms = passages.withColumns({"length": F.size("words"), "term": F.explode(_terms("words"))})
-    counts = terms.groupBy("file", "passage", "length", "term").count().join(F.broadcast(idf), "term", "left")
-    vectors = _unit_vectors(counts, F.coalesce("idf", F.lit(1.0)), ["file", "passage"])
+    idf = F.broadcast(weights.select("term", "idf").distinct())
+    counts = terms.groupBy("passage", "length", "term").count().join(idf, "term", "left")
+    vectors = _unit_vectors(counts, F.coalesce("idf", F.lit(1.0)), "passage")
     products = vectors.join(F.broadcast(weights.selectExpr("term", "template", "license", "weight AS other")), "term")
-    scores = products.groupBy("file", "passage", "length", "template", "license").agg(
+    return products.groupBy("passage", "length", "template", "license").agg(
         F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("score")
     )
-    order = [F.desc("length"), F.desc("score"), "license"]
-    return first_per_key(scores.where(F.col("score") >= min_score), ["file"], order).select("file", "license", "score")
 
 
 def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -101,16 +106,16 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]])
     counts = counts.groupBy("template", "license", "term").count()
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     counts = counts.withColumn("idf", 1 + F.log(len({name for name, _ in templates}) / users))
-    return _unit_vectors(counts, F.col("idf"), ["template"])
+    return _unit_vectors(counts, F.col("idf"), "template")
 
 
-def _unit_vectors(counts: DataFrame, idf: Column, keys: list[str]) -> DataFrame:
+def _unit_vectors(counts: DataFrame, idf: Column, key: str) -> DataFrame:
     weight = (1 + F.log("count")) * idf
-    return counts.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys))))
+    return counts.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key))))
 
 
 def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The (file, passage, words) that may state a licence, each holding a cue.
+    """The `words` of each file that may state a licence, since they hold a cue, with their digest `passage`.
 
     They are single lines or sentences, runs of those that consist mostly of the templates' words, and the
     whole text of a licence file.
@@ -126,7 +131,8 @@ def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
     runs = F.split(F.array_join(F.transform("sentences", in_run), " "), re.escape(_BREAK))
     whole = F.array(F.when(F.col("is_license_file"), F.array_join(F.flatten("sentences"), " ")))
     passages = F.array_distinct(F.transform(F.filter(F.concat(singles, runs, whole), _has_cue), _words))
-    return cued.select("file", F.posexplode(passages).alias("passage", "words"))
+    digest = F.unhex(F.md5(F.array_join("words", " ")))
+    return cued.select("file", F.explode(passages).alias("words")).withColumn("passage", digest)
 
 
 def _has_cue(lowered: Column) -> Column:
