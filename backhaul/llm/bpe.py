@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import list_array, map_batches
@@ -22,13 +22,16 @@ from backhaul.runtime import stage
 # Splits a text into pre-tokens: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+# A pre-token ends between these two characters, whatever came before them.
+_ANCHOR = regex.compile(r"\S ")
 
 
 @dataclass(frozen=True)
 class Tokenizer:
     """Merge ranks, which are the token ids, and a split pattern.
 
-    The pattern must match every character, never look behind, and look ahead only after white space.
+    The pattern must match every character, never look behind, look ahead only after white space, and end
+    a pre-token wherever a space follows a character that isn't white space.
     """
 
     ranks: dict[bytes, int]
@@ -40,11 +43,28 @@ class Tokenizer:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one piece of text.
+
+        The merger's own splitter runs out of stack in about a million characters of white space. Such a
+        piece is split here, and its pre-tokens are merged one by one.
+        """
+        try:
+            return self.merger.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        except ValueError:
+            merged = map(self.pre_token_merger.encode_ordinary, regex.findall(self.pattern, text))
+            return np.fromiter(chain.from_iterable(merged), np.int32)
+
     @cached_property
     def merger(self) -> tiktoken.Encoding:
         """What applies the merges inside one piece of text."""
         return tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
 
+    @cached_property
+    def pre_token_merger(self) -> tiktoken.Encoding:
+        """What applies them to a single pre-token, without splitting it again."""
+        return tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
     @cached_property
     def tokens(self) -> pa.BinaryArray:
         """The bytes of each id, and a null at the end for ids out of range."""
@@ -92,20 +112,27 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _seams(texts: DataFrame, pattern: str, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
     """Per row, the byte offsets `seams` at which its pieces begin.
 
-    A chunk's boundaries are right from its seam on only if its predecessor's were. So where an overlap has
-    no common boundary, as inside one very long pre-token, the rest of the text is a single piece.
+    A chunk's boundaries are right from its seam on, or from an anchor. So where an overlap has no common
+    boundary, as inside one very long pre-token, the piece runs on through the next chunk with an anchor.
     """
     starts = texts.withColumn("start", F.expr(f"explode(sequence(0, length(text) - 1, {chunk_bytes:d}))"))
     chunks = starts.selectExpr("row", "start", f"substring(text, start + 1, {chunk_bytes + overlap_bytes:d}) AS text")
     scanned = map_batches(
         chunks.repartition("row", "start"),
         partial(_pre_tokenize, pattern, chunk_bytes, overlap_bytes),
-        "row long, start int, head array<int>, tail array<int>",
+        "row long, start int, head array<int>, tail array<int>, anchored boolean",
     )
-    ordered = scanned.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "head", "tail"))).alias("scans"))
+    scan = F.struct("start", "head", "tail", "anchored")
+    ordered = scanned.groupBy("row").agg(F.sort_array(F.collect_list(scan)).alias("scans"))
     agreed = "zip_with(scans.tail, slice(scans.head, 2, size(scans)), (a, b) -> array_min(array_intersect(a, b)))"
-    trusted = "slice(agreed, 1, int(array_position(transform(agreed, seam -> seam IS NULL), true)) - 1)"
-    return ordered.selectExpr("row", f"{agreed} AS agreed").selectExpr("row", f"array_prepend({trusted}, 0) AS seams")
+    overlaps = F.arrays_zip(F.expr(agreed).alias("agreed"), F.col("scans.anchored").alias("anchored"))
+
+    def stitch(seams: Column, overlap: Column) -> Column:
+        in_step = overlap.anchored | F.element_at(seams, -1).isNotNull()
+        return F.array_append(seams, F.when(in_step, overlap.agreed))
+
+    seams = F.aggregate(overlaps, F.lit([0]).cast("array<int>"), stitch)
+    return ordered.select("row", F.array_compact(seams).alias("seams"))
 
 
 def _pieces(texts: DataFrame, seams: DataFrame) -> DataFrame:
@@ -116,12 +143,13 @@ def _pieces(texts: DataFrame, seams: DataFrame) -> DataFrame:
 
 def _pre_tokenize(pattern: str, chunk_bytes: int, overlap_bytes: int, chunks: pa.RecordBatch) -> dict:
     """The boundaries of each chunk in its overlap with the previous one, `head`, and with the next, `tail`."""
-    splitter, heads, tails = regex.compile(pattern), [], []
+    splitter, heads, tails, anchored = regex.compile(pattern), [], [], []
     for start, chunk in zip(chunks["start"].to_pylist(), chunks["text"].to_pylist()):
         boundaries = _boundaries(splitter, chunk)
         heads.append([start + offset for offset in boundaries if offset < overlap_bytes])
         tails.append([start + offset for offset in boundaries if offset >= chunk_bytes])
-    return {"row": chunks["row"], "start": chunks["start"], "head": heads, "tail": tails}
+        anchored.append(bool(_ANCHOR.search(chunk[:chunk_bytes].decode(errors="ignore"))))
+    return {"row": chunks["row"], "start": chunks["start"], "head": heads, "tail": tails, "anchored": anchored}
 
 
 def _boundaries(splitter: regex.Pattern, chunk: bytes) -> list[int]:
@@ -139,8 +167,7 @@ def _boundaries(splitter: regex.Pattern, chunk: bytes) -> list[int]:
 
 def _encode(tokenizer: Tokenizer, pieces: pa.RecordBatch) -> dict:
     """Replace the column `text` by its `ids`."""
-    encode = partial(tokenizer.merger.encode_to_numpy, disallowed_special=())
-    ids = list_array([encode(text.decode()).astype(np.int32) for text in pieces["text"].to_pylist()])
+    ids = list_array([tokenizer.encode(text.decode()) for text in pieces["text"].to_pylist()])
     return dict(zip(pieces.column_names, pieces.columns)) | {"ids": ids}
 
 

@@ -3,7 +3,7 @@ from random import Random
 import pytest
 import tiktoken
 
-from backhaul.llm.bpe import SPLIT_PATTERN, decode_documents, encode_documents
+from backhaul.llm.bpe import SPLIT_PATTERN, _seams, decode_documents, encode_documents
 from backhaul.llm.queries import standard_tokenizer
 from tests.llm.corpora import bag, documents, odd_rows, table
 
@@ -30,6 +30,22 @@ def test_chunked_encoding_equals_encoding_at_once_and_decodes_back(tokenizer, ch
     )
 
 
+def test_a_million_characters_of_white_space_are_one_pre_token(tokenizer):
+    blank = " " * 1_100_000
+    found = decode_documents(encode_documents(documents([(1, f"it's{blank} over")]), tokenizer), tokenizer).first()
+    unsplit = tiktoken.Encoding("blanks", pat_str=" +", mergeable_ranks=tokenizer.ranks, special_tokens={})
+    around = tokenizer.merger.encode_ordinary
+    assert found.ids == around("it's") + unsplit.encode_ordinary(blank) + around(" over")
+    assert found.decoded == f"it's{blank} over".encode()
+
+
+def test_stitching_resumes_after_a_pre_token_that_outlasts_the_overlap():
+    text = b"some words " * 20 + b"x" * 500 + b" and more" * 100
+    seams = _seams(table([(0, text)], "row long, text binary"), SPLIT_PATTERN, 64, 32).first().seams
+    *others, longest = sorted(end - start for start, end in zip(seams, [*seams[1:], len(text)]))
+    assert longest < 500 + 3 * 64 and max(others) < 2 * 64
+
+
 def test_bytes_that_are_not_utf8_are_replaced(tokenizer):
     docs = table([(1, b"a\xffb")], "doc_id long, text binary").selectExpr("doc_id", "string(text) AS text")
     assert decode_documents(encode_documents(docs, tokenizer), tokenizer).first().decoded == "a�b".encode()
