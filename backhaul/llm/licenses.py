@@ -85,7 +85,8 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_sc
 
 def _cosines(passages: DataFrame, weights: DataFrame) -> DataFrame:
     """The `score` of each passage for each template with which it shares a term. Other terms weigh least."""
-    terms = passages.withColumns({"length": F.size("words"), "term": F.explode(_terms("words"))})
+    measured = passages.withColumn("length", F.size("words"))
+    terms = measured.select("passage", "length", F.explode(_terms("words")).alias("term"))
     idf = F.broadcast(weights.select("term", "idf").distinct())
     counts = terms.groupBy("passage", "length", "term").count().join(idf, "term", "left")
     vectors = _unit_vectors(counts, F.coalesce("idf", F.lit(1.0)), "passage")
@@ -130,7 +131,8 @@ def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
     singles = F.transform("sentences", lambda words: F.array_join(words, " "))
     runs = F.split(F.array_join(F.transform("sentences", in_run), " "), re.escape(_BREAK))
     whole = F.array(F.when(F.col("is_license_file"), F.array_join(F.flatten("sentences"), " ")))
-    passages = F.array_distinct(F.transform(F.filter(F.concat(singles, runs, whole), _has_cue), _words))
+    wordings = F.transform(F.filter(F.concat(singles, runs, whole), _has_cue), lambda wording: F.trim(wording))
+    passages = F.transform(F.array_distinct(wordings), _words)
     digest = F.unhex(F.md5(F.array_join("words", " ")))
     return cued.select("file", F.explode(passages).alias("words")).withColumn("passage", digest)
 

@@ -87,3 +87,10 @@ def test_an_empty_table_has_no_licences():
 def test_a_template_that_no_cue_would_find_is_refused():
     with pytest.raises(ValueError, match="Own"):
         scan([], templates=[("Own", "do as you like")])
+
+
+def test_a_notice_of_ten_thousand_lines_is_read_to_its_end():
+    name, wording = next(template for template in TEMPLATES if len(template[1]) > 300)
+    holders = "\n".join(f"Copyright {number} the authors of the software" for number in range(10_000))
+    rows = [(1, "NOTICE", f"{holders}\nzebra giraffe okapi\n{wording}")]
+    assert scan_licenses(table(rows, "doc_id long, path string, text string")).first().license == name
