@@ -107,13 +107,15 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows with all their columns, and with the mask in place of each secret in the text. Null stays null."""
     files = _files(docs, path)
-    secrets = model.score(_candidates(files)).where(F.col("probability") >= threshold)
-    found = attach(files, stage(secrets.groupBy("file").agg(F.collect_set("number").alias("secrets"))), "file")
+    verdict = F.struct("number", (F.col("probability") >= threshold).alias("is_secret"))
+    in_order = F.sort_array(F.collect_set(verdict)).is_secret.alias("secrets")
+    verdicts = model.score(_candidates(files)).groupBy("file").agg(in_order)
+    found = attach(files, stage(verdicts.where(F.array_contains("secrets", True))), "file")
 
     text = F.col("row.text")
     masked = F.transform(
         F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
-        lambda candidate, number: F.when(F.array_contains("secrets", number), mask).otherwise(candidate),
+        lambda candidate, number: F.when(F.get("secrets", number), mask).otherwise(candidate),
     )
     rebuilt = F.array_join(F.zip_with(F.split(text, CANDIDATE), masked, lambda a, b: F.concat_ws("", a, b)), "")
     redacted = F.when(F.col("secrets").isNull(), text).otherwise(rebuilt)
