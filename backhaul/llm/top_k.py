@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from backhaul.operators.relational import first_per_key
+
 _LONG = np.iinfo(np.int64)
 _SCORES_AT_ONCE = 2**21
 
@@ -44,6 +46,8 @@ def top_inner_products(
         "query_block": max(1, ceil(queries.count() / query_block)),
         "candidate_block": max(1, ceil(candidates.count() / candidate_block)),
     }
+    # Identical rows fall into one block, and no more than k of them can rank.
+    candidates = first_per_key(candidates, ["vec_id", "vector"], ["vec_id"], k)
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         rows = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(blocks[own])))
@@ -112,6 +116,7 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     own_rows = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
     rows, scores, _ = threshold_search(matrix[: asked.num_rows], matrix[asked.num_rows :], k + own_rows.max())
     others = ids[rows] != query_ids[:, None]
+    others &= others.cumsum(axis=1) <= k
     return pa.table(
         {
             "query_id": np.repeat(query_ids, others.sum(axis=1)),

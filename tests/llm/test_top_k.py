@@ -36,6 +36,13 @@ def test_blocks_merge_to_the_brute_force_answer():
     assert bag(found) == bag(brute_force(queries, candidates, 12))
 
 
+def test_one_repeated_row_and_one_shared_id_may_each_hold_a_third():
+    queries = [(0, [1, 1]), (7, [1, 1]), (8, [-1, 2])]
+    rows = [(7, [90, 90])] * 100 + [(8, [-n, n]) for n in range(100)] + [(n, [n % 9, n % 5]) for n in range(10, 110)]
+    found = top_inner_products(vectors(queries), vectors(rows), 5, candidate_block=40)
+    assert bag(found) == bag(brute_force(queries, rows, 5))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(0, [1]), (1, [-2]), (2, [-2])]])
 def test_fewer_candidates_than_asked_for(rows):
     assert bag(top_inner_products(vectors(rows), vectors(rows), 5)) == bag(brute_force(rows, rows, 5))
