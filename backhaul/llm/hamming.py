@@ -7,7 +7,7 @@ only a few errors, so every way to place those errors is enumerated as a bucket
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import map_groups, run_bounds
-from backhaul.operators.relational import sift
+from backhaul.operators.relational import lookup, sift
 from backhaul.runtime import stage
 
 _PROBE_BITS = 12
 _PAIRS_AT_ONCE = 4096
+# Tiles copy a node once per block of its bucket. Beyond so many, screening the nodes first is cheaper.
+CROWDED_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -100,21 +102,37 @@ def shared_buckets(signed: DataFrame, index: MultiIndex) -> DataFrame:
     return sift(entries, shared, "bucket").join(shared, "bucket")
 
 
-def close_pairs(members: DataFrame, nodes: DataFrame, index: MultiIndex, block_weight: int = 512) -> DataFrame:
+def close_pairs(
+    members: DataFrame,
+    nodes: DataFrame,
+    index: MultiIndex,
+    block_weight: int = 512,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Every pair of nodes within the radius whose labels differ, once, as adjacency lists.
 
     `members` are the shared buckets and `nodes` has node, signature, label and weight. Nodes of one label
     are known to belong together. A row (tile, node, partners) pairs the node with each partner, and every
     partner has a row in the same tile. A tile holds nodes of about twice `block_weight` at most.
+
+    A `screen` is given the nodes of all crowded buckets, and returns those whose pairs with one another can
+    matter to the caller. The others leave these buckets, and stay in all that aren't crowded.
     """
-    rows = _tiles(members, nodes, block_weight)
+    buckets = _mixed_buckets(members, nodes, block_weight)
+    crowded = buckets.where(F.col("mixed") > CROWDED_BLOCKS).select("bucket")
+    if screen and not crowded.isEmpty():
+        inside, outside = (lookup(members, crowded, ["bucket"], how) for how in ("left_semi", "left_anti"))
+        passed = screen(nodes.join(inside.select("node").distinct(), "node", "left_semi"))
+        members = stage(outside.unionByName(inside.join(passed, "node", "left_semi")))
+        buckets = _mixed_buckets(members, nodes, block_weight)
+    rows = _tiles(members, nodes, buckets)
     return map_groups(rows, "tile", partial(_compare, index), "tile long, node long, partners array<long>", ["side"])
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, block_weight: int) -> DataFrame:
-    """Cut each bucket of mixed labels into blocks, and give each pair of blocks a tile.
+def _mixed_buckets(members: DataFrame, nodes: DataFrame, block_weight: int) -> DataFrame:
+    """Each bucket of several labels, with the numbers of `mixed` and `pure` blocks to cut it into.
 
-    In a heavy bucket the commonest label gets blocks of its own, which need not meet each other. So a
+    In a heavy bucket the `commonest` label gets the pure blocks, which need not meet each other. So a
     large group of near copies with a few strangers costs work in proportion to its size.
     """
     labels = members.join(nodes, "node").groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
@@ -122,7 +140,7 @@ def _tiles(members: DataFrame, nodes: DataFrame, block_weight: int) -> DataFrame
         F.sum("weight").alias("total"), F.max("weight").alias("most"), F.max_by("label", "weight").alias("commonest")
     )
     heavy = F.col("total") > block_weight
-    buckets = stage(
+    return stage(
         totals.where("most < total").select(
             "bucket",
             F.when(heavy, F.col("commonest")).alias("commonest"),
@@ -130,6 +148,10 @@ def _tiles(members: DataFrame, nodes: DataFrame, block_weight: int) -> DataFrame
             F.when(heavy, F.ceil(F.col("most") / block_weight)).otherwise(0).alias("pure"),
         )
     )
+
+
+def _tiles(members: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Deal the members of the buckets to their blocks, and give each pair of blocks that must meet a tile."""
     placed = sift(members, buckets, "bucket").join(buckets, "bucket").join(nodes, "node")
     block = "if(label <=> commonest, mixed + pmod(xxhash64(node), pure), pmod(xxhash64(node), mixed))"
     others = "explode(sequence(0, if(block < mixed, mixed + pure, mixed) - 1))"

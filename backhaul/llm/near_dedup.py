@@ -56,6 +56,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Equal sets become one node. Each node is first checked against the hub of its buckets, which settles
     large groups of near copies with one check per member. The Hamming join then covers every other pair.
+    Where boilerplate crowds a bucket, the documents with too much text of their own to be linked leave it first.
     """
     texts = docs.select(doc_key(), text_bytes())
     schema = f"doc {DOC_KEY}, size long, n_shingles long, shingle_set binary, signature array<long>"
@@ -73,7 +74,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     hub_links = stage(_confirm(spokes, nodes.withColumn("label", F.col("node")), texts, similarity))
     nodes = nodes.join(hub_links.selectExpr("a AS node", "b AS hub"), "node", "left")
     nodes = nodes.withColumn("label", F.coalesce("hub", "node")).drop("hub")
-    links = _confirm(close_pairs(members, nodes, similarity.index, similarity.block_weight), nodes, texts, similarity)
+    screen = partial(_linkable, texts=texts, similarity=similarity)
+    candidates = close_pairs(members, nodes, similarity.index, similarity.block_weight, screen)
+    links = _confirm(candidates, nodes, texts, similarity)
 
     components = lookup(nodes, connected_components(links).withColumnRenamed("node", "label"), ["label"])
     components = stage(components.select("shingle_set", "rank", F.coalesce("component", "label").alias("component")))
@@ -109,6 +112,20 @@ def _hub_pairs(members: DataFrame, nodes: DataFrame, index: MultiIndex) -> DataF
     )
 
 
+def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the nodes that share `percent` of their shingles with the nodes of other labels, taken together.
+
+    No other node can be similar to one of them. This takes a count per shingle, and forms no pairs.
+    """
+    wanted = stage(nodes.select("node", "label", "n_shingles", "rank.doc"))
+    rows = sift(texts, wanted, "doc").dropDuplicates(["doc"]).join(wanted, "doc").select("node", "label", "text")
+    sets = stage(map_batches(rows, partial(_list_shingles, similarity), "node long, label long, shingles array<long>"))
+    held = sets.select("node", "label", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
+    counts = lookup(held, shared, ["shingle"], "left_semi").groupBy("node").count()
+    return counts.join(wanted, "node").where(f"100 * count >= {similarity.percent:d} * n_shingles").select("node")
+
+
 def _confirm(candidates: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) between the labels of candidates whose full sets are similar: a spanning forest per tile."""
     wanted = stage(lookup(candidates, nodes.select("node", "label", "rank.doc"), ["node"], "inner"))
@@ -123,6 +140,11 @@ def _shingles(text: bytes, width: int) -> np.ndarray:
     return prints[run_bounds(prints)[:-1]] if len(prints) else prints
 
 
+def _list_shingles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
+    sets = [_shingles(text, similarity.shingle_words).view(np.int64) for text in batch["text"].to_pylist()]
+    return {"node": batch["node"], "label": batch["label"], "shingles": list_array(sets)}
+
+
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     index = similarity.index
     multipliers = np.random.RandomState(0).randint(2**32, size=(index.chunks * index.symbols, 1), dtype=np.uint32) | 1

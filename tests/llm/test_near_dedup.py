@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from backhaul.llm import hamming
 from backhaul.llm.hamming import MultiIndex, close_pairs, shared_buckets
 from backhaul.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import bag, documents, odd_rows, prose, table
@@ -49,6 +50,35 @@ def test_groups_equal_brute_force_when_buckets_are_cut_into_many_blocks():
     assert bag(found.select(COLUMNS)) == bag(brute_force(rows))
 
 
+def test_documents_that_share_only_boilerplate_are_not_compared_and_no_link_is_lost(monkeypatch):
+    random = Random(3)
+    boilerplate = prose(random, 79)
+    texts = [f"{boilerplate} {prose(random, 45)}" for _ in range(400)]
+    for _ in range(12):
+        texts.append(edited(random, texts[-1], 2))
+    # The bare boilerplate has 75 shingles: exactly 75 % of the second of these texts, and less of the third.
+    texts += [f"{boilerplate} {prose(random, own)}" for own in (0, 25, 26, 10, 12, 20)]
+    rows, largest, tiles = list(enumerate(texts)), [], hamming._tiles
+
+    def measured_tiles(members, nodes, buckets):
+        largest.append(buckets.agg(F.max("mixed")).first()[0])
+        return tiles(members, nodes, buckets)
+
+    monkeypatch.setattr(hamming, "_tiles", measured_tiles)
+    found = near_duplicate_groups(documents(rows), Similarity(block_weight=2))
+    assert bag(found.select(COLUMNS)) == bag(brute_force(rows))
+    assert largest[0] <= hamming.CROWDED_BLOCKS
+
+
+def test_a_screen_takes_nodes_only_out_of_crowded_buckets():
+    index = MultiIndex(chunks=2, symbols=1, bits=8, errors=0)
+    rows = [(node, [0, node], node, 1) for node in range(40)] + [(40, [1, 39], 40, 1)]
+    nodes = table(rows, "node long, signature array<long>, label long, weight long")
+    tiles = close_pairs(shared_buckets(nodes, index), nodes, index, 2, lambda crowd: crowd.where("node < 3")).collect()
+    pairs = sorted(tuple(sorted((row.node, partner))) for row in tiles for partner in row.partners)
+    assert pairs == [(0, 1), (0, 2), (1, 2), (39, 40)]
+
+
 def test_exactly_75_percent_links_and_one_document_of_each_group_stays():
     words = [f"w{number}" for number in range(400)]
     rows = [
