@@ -14,6 +14,7 @@ BATCH_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchFunction = Callable[[pa.RecordBatch], Mapping[str, object]]
+PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping[str, object]]]
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -39,6 +40,21 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str,
     return _map(grouped, function, schema, lambda batches: _whole_groups(batches, key))
 
 
+def map_partitions(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
+    """Apply a generator to all batches of a task, for work that spans them. Columns that it leaves out are null."""
+    bound_batches(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(batch for batch in batches if batch.num_rows):
+            length = len(next(iter(columns.values())))
+            missing = {field.name: pa.nulls(length, field.type) for field in arrow_schema if field.name not in columns}
+            yield pa.RecordBatch.from_pydict({**columns, **missing}, arrow_schema)
+
+    run.__name__ = getattr(function, "func", function).__name__
+    return rows.mapInArrow(run, schema)
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, and where the last one ends."""
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))

@@ -13,14 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.llm import bpe, decontamination, near_dedup, secret_scan, sharding, substring_dedup, top_k, toxicity
+from backhaul.llm.clustering import cluster_vectors
 from backhaul.llm.frames import text_bytes
+from backhaul.llm.line_dedup import remove_repeated_lines
 from backhaul.llm.secret_examples import starter_findings
-from backhaul.operators.relational import spread
+from backhaul.llm.token_alignment import align_tokenizers
+from backhaul.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
+from backhaul.operators.relational import spread, with_costly_column
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHARDS = 40
 # What a stored document takes beside its text.
 ROW_OVERHEAD_BYTES = 16
+_LONG_MAX = 2**63 - 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,5 +130,42 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional vector's place among eight clusters after ten rounds, with components in steps of 1/1024.
+
+    A sum of distances beyond the range of a long is reported as the largest long.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = with_costly_column(embeddings, "vector", top_k.quantize(F.col("embedding"), 1024))
+    clustering = cluster_vectors(vectors, dimensions=64, clusters=8, rounds=10, seed=3)
+    inertias = [min(inertia, _LONG_MAX) for inertia in clustering.inertias()]
+    written = [",".join(map(str, centroid)) for centroid in clustering.centroids]
+    return clustering.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(inertias).cast("array<long>"), "cluster"),
+            "inertia": F.lit(min(sum(inertias), _LONG_MAX)).cast("long"),
+            "centroid_sha256": _sha256(F.get(F.lit(written).cast("array<string>"), "cluster")),
+        }
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document if a line of 20 characters that three documents hold stays only in the last."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("kept_text")).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual those links are."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    aligned = align_tokenizers(
+        read_documents(spark, data_dir),
+        ByteLevelVocabulary.from_file(folder / BYTE_LEVEL_FILE),
+        PieceVocabulary.from_file(folder / PIECE_FILE),
+        keep_groups=lambda groups: F.when(groups == "", "").otherwise(_sha256(groups)),
+    )
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value.cast("binary"), 256)
