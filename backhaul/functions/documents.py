@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A token runs up to the next opening bracket or through the next closing one. Brackets in strings don't count.
+_TOKEN = r'(?s)\G[ \t\r\n]*+(?!\z)([\[{]?+(?:[^"\[\]{}]++|"(?:[^"\\]+|\\.?+)*+"?+)*+[\]}]?+)'
+# JSON allows this character nowhere.
+_SEPARATOR = "\x01"
 
 
 def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
@@ -40,6 +44,51 @@ def is_json_object(text: Column | str) -> Column:
     return once(text, ends_on_its_mark)
 
 
+def flatten_object(text: Column | str) -> Column:
+    """A JSON object of any depth as its objects and lists, in the order in which they open; null for other texts.
+
+    Each has its `depth` from 1 and its `text`, in which a nested object or list is replaced by its number in
+    the result, as in {"a": [1], "b": 5}. Spark's parser, which gives up on deep nesting, can read all of those.
+
+    The text is cut into tokens at its brackets. A token lies one level deeper than the one before if it opens
+    with a bracket, and else one higher. So its depth follows from how many of each kind came before it, and
+    sorting by depth brings the tokens of each object and list together.
+    """
+
+    def opens(token: Column) -> Column:
+        return token.startswith("{") | token.startswith("[")
+
+    def by_depth(tokens: Column) -> Column:
+        def placed(opening: bool, depth: Callable[[Column, Column], Column]) -> Column:
+            places = F.filter(F.transform(tokens, lambda _, at: at), lambda at: opens(F.get(tokens, at)) == opening)
+            return F.transform(places, lambda at, rank: F.struct(depth(at, rank).alias("depth"), at.alias("at")))
+
+        deeper, higher = placed(True, lambda at, n: 2 * n + 1 - at), placed(False, lambda at, n: at - 2 * n - 1)
+        return once(F.sort_array(F.concat(deeper, higher)), lambda ordered: assemble(tokens, ordered))
+
+    def assemble(tokens: Column, ordered: Column) -> Column:
+        def piece(token: Column) -> Column:
+            own, opened_so_far = F.get(tokens, token.at), F.shiftright(token.depth + token.at + 1, 1)
+            nested = F.concat(F.lit("["), opened_so_far.cast("string"), F.lit("]"))
+            before_nested = opens(F.get(tokens, token.at + 1))
+            return F.concat_ws("", F.when(opens(own), _SEPARATOR), own, F.when(before_nested, nested))
+
+        def entry(start: Column, flat: Column) -> Column:
+            return F.struct(start.at.alias("at"), start.depth.alias("depth"), flat.alias("text"))
+
+        def checked(texts: Column) -> Column:
+            starts = F.filter(ordered, lambda token: opens(F.get(tokens, token.at)))
+            is_sound = is_json_object(F.concat(F.lit('{"all":['), F.array_join(texts, ","), F.lit("]}")))
+            return F.when(is_sound, F.sort_array(F.zip_with(starts, texts, entry)))
+
+        one_root = (F.get(ordered, 0).at == 0) & F.get(tokens, 0).startswith("{")
+        joined = F.array_join(F.transform(ordered, piece), "")
+        return F.when(one_root, once(F.array_remove(F.split(joined, _SEPARATOR), ""), checked))
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)
+    return F.when(~F.contains(text, F.lit(_SEPARATOR)), once(tokens, by_depth))
+
+
 def numbers_as_text(text: Column | str, fields: Sequence[str]) -> Column:
     """JSON text with the numbers in some fields quoted. Parsed as strings, they would be rewritten as 1.5E7."""
     return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
@@ -50,7 +99,11 @@ def parse_object(text: Column | str, schema: str) -> Column:
     return F.when(is_json_object(text), parse_json(text, schema))
 
 
+def is_json_number(value: Column) -> Column:
+    """Whether a variant is a JSON number, which a quoted number is not."""
+    return F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+
+
 def json_integer(value: Column) -> Column:
     """A variant that is a JSON number, cut toward zero. Anything else is null, a quoted number too."""
-    is_number = F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("bigint"))
+    return F.when(is_json_number(value), value.try_cast("bigint"))

@@ -1,68 +1,55 @@
 """Headers, parts and bodies of a mail whose MIME tree is stored as JSON.
 
-Spark's JSON parser gives up on deep nesting, so the payload is first cut at the brackets of its lists of
-parts. That leaves a flat sequence of segments: whole nodes without parts, and of the other nodes the
-fields before and the fields after their parts. Each segment is parsed once, however deep it lies.
+A `tree` is the payload's objects and lists in the order in which they open, each with its depth. So neither
+the parts nor any other field can nest too deeply to be read, and each object is parsed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from backhaul.functions.documents import is_json_object, once, parse_json
+from backhaul.functions.documents import flatten_object, once, parse_json
 from backhaul.functions.text import email_key
 
-NODE_FIELDS = {
-    "filename": "string",
-    "headers": "array<struct<name: string, value: string>>",
-    "body": "struct<attachmentId: string, data: string>",
-}
-NODE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in NODE_FIELDS.items())}>"
-# How deep a field other than the parts may nest. Headers need two levels.
-FIELD_DEPTH = 64
-
-_STRING = r'"(?:[^"\\]+|\\.)*+"'
-_PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
-_NESTED = reduce(lambda inner, _: rf"[\[{{](?:{_PLAIN}|{inner})*+[\]}}]", range(FIELD_DEPTH), "(?!)")
-_PARTS = r'"parts"\s*+:\s*+\[(?!\s*+\])'
-_SEGMENT = rf"[{{\]](?:(?!{_PARTS})(?:{_PLAIN}|{_NESTED}))*+(?:\}}|{_PARTS})"
-# Between segments lie commas and list entries that are no nodes. Matching ends at the first flaw.
-_PIECE = rf"\G(?:{_SEGMENT}|{_PLAIN}|(?=\[){_NESTED})"
+NODE = "struct<filename: string, body: struct<attachmentId: string, data: string>>"
+# The fields of nodes, bodies and headers. One that nests holds the number of that object or list in the tree.
+_FIELDS = """filename string, body array<int>, headers array<int>, parts array<int>,
+    attachmentId string, data string, name string, value string"""
 
 NodeTest = Callable[[Column], Column]
 
 
-def segments(payload: Column) -> Column:
-    """A payload's segments in order, each with its `node` fields and whether it `closes` and `opens` a list of parts.
+def parse_tree(payload: Column) -> Column:
+    """Each object and list of a payload with its `depth` and, unless it is a list, its `fields`.
 
     Null unless the payload is one complete JSON object.
     """
 
-    def parse(piece: Column) -> Column:
-        node = parse_json(_as_object(piece), NODE)
-        return F.struct(piece.startswith("]").alias("closes"), piece.endswith("[").alias("opens"), node.alias("node"))
+    def parse(entry: Column) -> Column:
+        fields = F.when(entry.text.startswith("{"), parse_json(entry.text, _FIELDS))
+        return F.struct(entry.depth.alias("depth"), fields.alias("fields"))
 
-    def checked(pieces: Column) -> Column:
-        flat = F.array_join(F.transform(pieces, lambda piece: _as_object(piece, separator=",")), "")
-        well_formed = is_json_object(F.concat(F.lit('{"pieces":['), flat, F.lit("]}")))
-        return F.when(_is_one_tree(pieces, payload) & well_formed, F.transform(F.filter(pieces, _is_segment), parse))
+    return F.transform(flatten_object(payload), parse)
 
-    return once(F.regexp_extract_all(payload, F.lit(_PIECE), 0), checked)
 
+def headers(tree: Column) -> Column:
+    """The objects in the root's list of headers, which ends where the root's next object or list begins."""
+    number = F.get(F.get(tree, 0).fields.headers, 0)
 
-def root_node(tree: Column) -> Column:
-    """The top of a tree of segments; null if the payload is unreadable."""
-    return F.when(tree.isNotNull(), _joined(F.get(tree, 0)["node"], F.try_element_at(tree, F.lit(-1))["node"]))
+    def entries(later: Column) -> Column:
+        inside = F.slice(later, 1, (F.array_position(F.array_append(later.depth, 2), 2) - 1).cast("int"))
+        return F.filter(inside, lambda entry: entry.depth == 3).fields
 
+    return F.when(F.get(tree, number).fields.isNull(), once(F.slice(tree, number + 2, F.array_size(tree)), entries))
 
-def header(node: Column, name: str) -> Column:
+
+def header(entries: Column, name: str) -> Column:
     """The value of a header. Names ignore case, and of repeated headers the last one counts."""
-    matches = F.filter(node["headers"], lambda entry: F.lower(entry["name"]) == name.lower())
+    matches = F.filter(entries, lambda entry: F.lower(entry["name"]) == name.lower())
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
@@ -74,32 +61,31 @@ def mailbox_address(value: Column) -> Column:
 def first_node(tree: Column, wanted: NodeTest, pruned: NodeTest) -> Column:
     """The first wanted node in depth-first order, not looking below pruned nodes; null if there is none.
 
-    A node is judged at its last segment, and then overrules whatever was found below it. The `heads` of
-    open nodes are stacked only if they name a file or a body, so that a deep tree is not copied at each step.
+    The walk keeps no stack, only its `reach`: the depth down to which entries are still nodes or their fields.
+    Whatever is no node or list of parts ends the reach at its own depth, so all that it holds is passed over.
     """
+    nothing = F.lit(None).cast(NODE)
 
-    def walk(*state: Column) -> Column:
-        return F.struct(*[value.alias(name) for name, value in zip(("depth", "heads", "found", "found_depth"), state)])
+    def walk(reach: Column, found: Column = nothing) -> Column:
+        return F.struct(reach.alias("reach"), found.alias("found"))
 
-    def step(state: Column, segment: Column) -> Column:
-        depth, top = state.depth - segment.closes.cast("int"), F.get(state.heads, 0)
-        resumes = segment.closes & top.depth.eqNullSafe(depth)
-        heads = F.when(resumes, F.slice(state.heads, 2, F.size(state.heads))).otherwise(state.heads)
+    def step(state: Column, stop: Column) -> Column:
+        entry = F.get(tree, stop.number)
+        depth, is_list = entry.depth, entry.fields.isNull()
+        body = F.get(tree, F.get(entry.fields.body, 0)).fields
+        content = F.struct(body.attachmentId.alias("attachmentId"), body.data.alias("data"))
 
         def visit(node: Column) -> Column:
-            head = F.struct(depth.alias("depth"), node.alias("node"))
-            stacked = F.when((node.filename != "") | has_body(node), F.concat(F.array(head), heads)).otherwise(heads)
-            verdict = F.when(wanted(node), node).when(pruned(node), None).otherwise(state.found)
-            return (
-                F.when(segment.opens, walk(depth + 1, stacked, state.found, state.found_depth))
-                .when(state.found.isNull() | (depth < state.found_depth), walk(depth, heads, verdict, depth))
-                .otherwise(walk(depth, heads, state.found, state.found_depth))
-            )
+            return walk(F.when(pruned(node), depth).otherwise(depth + 1), F.when(wanted(node), node))
 
-        return once(F.when(resumes, _joined(top.node, segment.node)).otherwise(segment.node), visit)
+        return (
+            F.when(state.found.isNotNull() | (depth > state.reach), state)
+            .when(is_list & stop.is_parts, walk(depth + 1))
+            .when(is_list | (depth % 2 == 0), walk(depth))
+            .otherwise(once(F.struct(entry.fields.filename.alias("filename"), content.alias("body")), visit))
+        )
 
-    no_heads = F.array().cast(f"array<struct<depth: int, node: {NODE}>>")
-    return F.aggregate(tree, walk(F.lit(0), no_heads, F.lit(None).cast(NODE), F.lit(0)), step).found
+    return F.aggregate(once(F.flatten(F.array_compact(tree.fields.parts)), _stops(tree)), walk(F.lit(1)), step).found
 
 
 def has_body(node: Column) -> Column:
@@ -114,26 +100,11 @@ def decode_body(data: Column) -> Column:
     return F.when(valid, F.unbase64(standard))
 
 
-def _is_segment(piece: Column) -> Column:
-    return piece.startswith("{") | piece.startswith("]")
-
-
-def _as_object(piece: Column, separator: str = "") -> Column:
-    """A segment as a JSON object, with 0 for its parts and a separator where they stood. Other pieces stay."""
-    start = F.when(piece.startswith("]"), F.overlay(piece, F.lit(separator + '{"parts":0'), 1, 1)).otherwise(piece)
-    return F.when(piece.endswith("["), F.concat(F.rtrim(start, F.lit("[")), F.lit("0}" + separator))).otherwise(start)
-
-
-def _is_one_tree(pieces: Column, payload: Column) -> Column:
-    """Whether the pieces cover the payload, their lists are balanced, and all but white space lies in one root."""
-
-    def step(state: Column, piece: Column) -> Column:
-        depth, roots = state[0] - piece.startswith("]").cast("int"), state[1]
-        at_top = F.when(state[0] > 0, 0).when(piece.startswith("{"), 1).when(piece.rlike(r"\S"), 2).otherwise(0)
-        return F.array(depth + piece.endswith("[").cast("int"), roots + at_top, state[2] - F.octet_length(piece))
-
-    return F.aggregate(pieces, F.array(F.lit(0), F.lit(0), F.octet_length(payload)), step) == F.lit([0, 1, 0])
+def _stops(tree: Column) -> Callable[[Column], Column]:
+    """Given the numbers that objects name as their parts, each entry's `number` and whether it `is_parts`."""
 
+    def marked(numbers: Column, is_parts: bool) -> Column:
+        return F.transform(numbers, lambda number: F.struct(number.alias("number"), F.lit(is_parts).alias("is_parts")))
 
-def _joined(head: Column, tail: Column) -> Column:
-    return F.struct(*[F.coalesce(tail[name], head[name]).alias(name) for name in NODE_FIELDS])
+    numbers = F.sequence(F.lit(0), F.array_size(tree) - 1)
+    return lambda parts: F.sort_array(F.concat(marked(parts, True), marked(F.array_except(numbers, parts), False)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from backhaul.config import DEFAULTS, Settings
 from backhaul.functions import mime
-from backhaul.functions.documents import parse_object
+from backhaul.functions.documents import once, parse_object
 from backhaul.functions.numbers import entry_count
 from backhaul.functions.times import from_epoch_millis, instant
 from backhaul.operators.relational import spread, with_costly_column
@@ -35,21 +35,28 @@ def received_within(days: int, as_of: datetime) -> Column:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's MIME `tree` as segments, and its first `spreadsheet` node, if it has one.
+    """Add each message's MIME `tree`, null if it is unreadable, and its first `spreadsheet` node, if it has one.
 
     A spreadsheet node without any body is a hollow template and is skipped with everything below it.
     """
-    cut = with_costly_column(spread(messages, "message_id"), "tree", _segments())
+    cut = with_costly_column(spread(messages, "message_id"), "tree", _tree())
     return with_costly_column(cut.drop("payload"), "spreadsheet", _first_spreadsheet())
 
 
-def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The warehouse's return notices as parsed messages, with their subject and received_at.
+def screen_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Parsed messages with their subject and received_at, and unless they are notices, why they are `passed_over`.
 
-    A notice has the right sender, the subject phrase and some attachment.
+    A notice has the right sender, the subject phrase and some attachment. The reason is the first that applies
+    of unreadable_payload, other_sender, other_subject and no_attachment.
     """
-    notices = parse_messages(messages).where(_is_notice(settings.notice_sender, settings.notice_subject))
-    return with_received_at(notices.withColumn("subject", mime.header(mime.root_node(F.col("tree")), "Subject")))
+    screening = _screening(settings.notice_sender, settings.notice_subject)
+    screened = with_costly_column(parse_messages(messages), "_screening", screening)
+    return with_received_at(screened.select("*", "_screening.*").drop("_screening"))
+
+
+def find_notices(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The warehouse's return notices as parsed messages, with their subject and received_at."""
+    return screen_messages(messages, settings).where("passed_over IS NULL").drop("passed_over")
 
 
 def extract_spreadsheets(parsed: DataFrame) -> DataFrame:
@@ -121,6 +128,20 @@ def attached_workbooks(
     )
 
 
+def open_mail(messages: DataFrame, settings: Settings = DEFAULTS, decoder: WorkbookDecoder | None = None) -> DataFrame:
+    """Every message with its outcome: that of `attached_workbooks` for a notice, and else why it is none.
+
+    Only the attachments of notices are decoded, and only a rejected notice has an error.
+    """
+    is_notice = F.isnull("passed_over")
+    screened = screen_messages(messages, settings).withColumn("spreadsheet", F.when(is_notice, F.col("spreadsheet")))
+    return (
+        attached_workbooks(screened, settings, decoder)
+        .withColumns({"outcome": F.coalesce("passed_over", "outcome"), "error": F.when(is_notice, F.col("error"))})
+        .drop("thread_id", "internal_date", "subject", "passed_over", "sheet_count")
+    )
+
+
 def readable_workbooks(
     messages: DataFrame, settings: Settings = DEFAULTS, decoder: WorkbookDecoder | None = None
 ) -> DataFrame:
@@ -141,8 +162,8 @@ def notice_outcomes(
 
 
 @cache
-def _segments() -> Column:
-    return mime.segments(F.col("payload"))
+def _tree() -> Column:
+    return mime.parse_tree(F.col("payload"))
 
 
 @cache
@@ -154,13 +175,22 @@ def _first_spreadsheet() -> Column:
 
 
 @cache
-def _is_notice(sender: str, subject_phrase: str) -> Column:
-    root = mime.root_node(F.col("tree"))
-    return (
-        (mime.mailbox_address(mime.header(root, "From")) == sender.lower())
-        & F.lower(mime.header(root, "Subject")).contains(subject_phrase.lower())
-        & F.exists("tree", lambda segment: segment["node"]["filename"] != "")
-    )
+def _screening(sender: str, subject_phrase: str) -> Column:
+    def is_named(node: Column) -> Column:
+        return node["filename"] != ""
+
+    def judge(headers: Column) -> Column:
+        subject = mime.header(headers, "Subject")
+        reason = (
+            F.when(tree.isNull(), "unreadable_payload")
+            .when(~mime.mailbox_address(mime.header(headers, "From")).eqNullSafe(sender.lower()), "other_sender")
+            .when(~F.lower(subject).contains(subject_phrase.lower()).eqNullSafe(True), "other_subject")
+            .when(F.isnull("spreadsheet") & mime.first_node(tree, is_named, is_named).isNull(), "no_attachment")
+        )
+        return F.struct(subject.alias("subject"), reason.alias("passed_over"))
+
+    tree = F.col("tree")
+    return once(mime.headers(tree), judge)
 
 
 def _decoder_udf(decoder: WorkbookDecoder) -> Callable[[str], Column]:

@@ -69,7 +69,38 @@ def test_a_form_far_below_the_json_parsers_nesting_limit_is_found():
     assert rows(mail.find_notices(frame(MAIL_MESSAGES, deep)), "message_id") == ["deep"]
 
 
-@pytest.mark.parametrize(("before", "after"), [('{"filename": "a.txt"}, ', ""), ('{"parts": [', "]}")])
+def test_unrelated_fields_may_nest_to_any_depth_but_must_be_json_and_hold_no_parts():
+    def with_field(name, place, value):
+        plain = message(name, FORM)
+        return plain | {"payload": plain["payload"].replace(place, f'"x": {value}, {place}', 1)}
+
+    decoy = json.dumps({"parts": [file_part("decoy.xls", b"a")], "name": "From", "value": "x@example.org"})
+    deep = '[{"parts": ' * 1000 + decoy + "}]" * 1000
+    places = ['"headers"', '"value"', '"parts"', '"body"', '"data"']
+    flaws = [deep[:-2] + "]}", deep.replace(decoy, "nul"), deep[:-1], deep.replace(decoy, "[1\x012]")]
+    messages = [with_field(place, place, deep) for place in places]
+    messages += [with_field(f"flaw {number}", '"parts"', flaw) for number, flaw in enumerate(flaws)]
+    assert by_key(mail.open_mail(frame(MAIL_MESSAGES, *messages)), "message_id", "outcome", "receipt_id") == {
+        **dict.fromkeys(places, ("ok", "wh|RB-1")),
+        **{f"flaw {number}": ("unreadable_payload", None) for number in range(len(flaws))},
+    }
+
+
+def test_keys_may_be_escaped_and_of_repeated_keys_the_last_counts():
+    plain = message("m", FORM)["payload"]
+    escaped = plain
+    for key in ("headers", "name", "parts", "filename", "body", "data"):
+        escaped = escaped.replace(f'"{key}"', rf'"\u{ord(key[0]):04X}{key[1:]}"')
+    payloads = {"escaped": escaped, "last": '{"parts": [], ' + plain[1:], "first": plain[:-1] + ', "parts": []}'}
+    messages = frame(MAIL_MESSAGES, *[message(name) | {"payload": payload} for name, payload in payloads.items()])
+    outcomes = by_key(mail.open_mail(messages), "message_id", "outcome")
+    assert outcomes == {"escaped": "ok", "last": "ok", "first": "no_attachment"}
+
+
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [('{"filename": "a.txt"}, ', ""), ('{"parts": [', "]}"), ('{"filename": "a", "parts": [', "]}")],
+)
 def test_the_walk_takes_time_in_proportion_to_the_parts(before, after):
     def seconds(parts):
         start = time.perf_counter()
