@@ -60,6 +60,11 @@ def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return files, files.makeQualified(path)
 
 
+def as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """A Java array of paths as texts, fetched in one call instead of one for each."""
+    return spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0") if array else []
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder inside the shared one that `spark.checkpoint.dir` names.
 

@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions.documents import is_json_object
 from backhaul.operators.mail import WorkbookDecoder, open_workbooks
 from backhaul.operators.relational import with_costly_column
-from backhaul.runtime import file_system, materialize, stage
+from backhaul.runtime import as_strings, file_system, materialize
 from backhaul.sources.tables import ORDER_RESPONSES
 
+# The names of the files and folders that Spark's readers leave out, as a Hadoop glob.
+_HIDDEN_NAMES = "{[_.]*,*._COPYING_}"
+_LINKS_PER_VIEW = 2000
+
 
 def read_workbook_folder(spark: SparkSession, folder: str, decoder: WorkbookDecoder | None = None) -> DataFrame:
     """One row per file in a folder and its subfolders: file_name, size_bytes, and the grid or an error.
 
-    The many small files are decoded once, into a checkpoint with partitions of ordinary size. Spark's
-    reader passes over empty files and names that start with "_" or "."; if there are any, tasks find and
-    read them through Arrow's file systems.
+    The many small files are decoded once, into a checkpoint with partitions of ordinary size. Spark's reader
+    passes over empty files and names that start with "_" or "."; those get their rows too. Everything goes
+    through Hadoop's file systems, so the folder may lie on any store that Spark can read.
     """
+
+    def opened(files: DataFrame) -> DataFrame:
+        described = files.select(_plain_path("uri"), F.col("length").alias("size_bytes"), "content")
+        return materialize(open_workbooks(described.hint("rebalance"), decoder))
+
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = scan.select(_plain_path("_metadata.file_path"), F.col("length").alias("size_bytes"), "content")
-    opened = materialize(open_workbooks(files.hint("rebalance"), decoder))
+    books = opened(scan.withColumn("uri", F.col("_metadata.file_path")))
     store, root = file_system(spark, folder)
-    if opened.count() < store.getContentSummary(root).getFileCount():
-        overlooked = _list_files(spark, root.toUri().toString()).join(opened, "path", "left_anti")
-        opened = opened.unionByName(materialize(open_workbooks(_read_files(overlooked), decoder)))
+    if books.count() < store.getContentSummary(root).getFileCount():
+        hidden = _hidden_files(spark, folder)
+        if hidden:
+            books = books.unionByName(opened(_read_through_views(spark, hidden)))
+        listed = _table(spark, uri=sorted({*as_strings(spark, scan._jdf.inputFiles()), *hidden}))
+        unread = listed.withColumn("path", _plain_path("uri")).join(books, "path", "left_anti")
+        books = books.unionByName(opened(unread.selectExpr("uri", "0L AS length", "X'' AS content")))
     error = F.when(F.col("size_bytes") == 0, "the file is empty").otherwise(F.col("error"))
-    return opened.withColumns({"file_name": F.substring_index("path", "/", -1), "error": error})
+    return books.withColumns({"file_name": F.substring_index("path", "/", -1), "error": error})
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,35 +63,39 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("file_name", F.when(corrupt, text).alias("corrupt_line"), "response.*").drop("mismatch")
 
 
-def _list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
-    """The uri and path of every file below a folder, apart from Hadoop's checksums. Tasks list a level at a time."""
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            store, path = fs.FileSystem.from_uri(uri)
-            entries = store.get_file_info(fs.FileSelector(path))
-            uris = pa.array([f"{uri}/{quote(entry.base_name)}" for entry in entries], pa.string())
-            yield pa.record_batch({"uri": uris, "is_file": pa.array([entry.is_file for entry in entries], pa.bool_())})
-
-    folders, levels = spark.range(1).select(F.lit(quote(folder_uri, safe=":/%@")).alias("uri")), []
-    while not folders.isEmpty():
-        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "uri")
-        levels.append(stage(dealt.mapInArrow(list_entries, "uri string, is_file boolean")))
-        folders = levels[-1].where("NOT is_file")
-    files = reduce(DataFrame.union, levels).where(F.col("is_file") & ~F.col("uri").rlike(r"/\.[^/]*\.crc\z"))
-    return files.select("uri", _plain_path("uri"))
+def _hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The URIs of the files below a folder that have a hidden name or lie in a folder with one."""
+    store, root = file_system(spark, folder)
+    level, found = str(root).rstrip("/"), set()
+    while store.globStatus(file_system(spark, f"{level}/*")[1]):
+        for entry in store.globStatus(file_system(spark, f"{level}/{_HIDDEN_NAMES}")[1]):
+            files = store.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                found.add(files.next().getPath().toUri().toString())
+        level += "/*"
+    return sorted(found)
 
 
-def _read_files(files: DataFrame) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            store, location = fs.FileSystem.from_uri(file["uri"])
-            with store.open_input_file(location) as opened:
-                content = opened.read()
-            yield pa.record_batch({"path": [file["path"]], "size_bytes": [len(content)], "content": [content]})
+def _read_through_views(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """The uri, length and content of the non-empty ones of some files, whatever they are called.
 
-    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
-    return dealt.mapInArrow(read, "path string, size_bytes bigint, content binary")
+    Hadoop's view file system shows each under a number instead of its name. Nothing is copied or renamed: the
+    links are options of the scan, and its tasks read the files where they are.
+    """
+    scans = []
+    for start in range(0, len(uris), _LINKS_PER_VIEW):
+        view, targets = f"view{uuid.uuid4().hex}", uris[start : start + _LINKS_PER_VIEW]
+        aliases = [str(number) for number in range(len(targets))]
+        links = {f"fs.viewfs.mounttable.{view}.link./{alias}": uri for alias, uri in zip(aliases, targets)}
+        reader = spark.read.format("binaryFile").options(**links).option("fs.viewfs.enable.inner.cache", "false")
+        scan = reader.load([f"viewfs://{view}/{alias}" for alias in aliases])
+        names = F.broadcast(_table(spark, alias=aliases, uri=targets))
+        scans.append(scan.withColumn("alias", F.col("_metadata.file_name")).join(names, "alias"))
+    return reduce(DataFrame.union, scans)
+
+
+def _table(spark: SparkSession, **columns: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}))
 
 
 def _plain_path(uri: str) -> Column:

@@ -4,28 +4,42 @@ import importlib
 import json
 import sys
 from types import SimpleNamespace
+from uuid import uuid4
+
+import pytest
 
 from backhaul.plans.loads import load_order_files, load_workbook_folder
 from backhaul.sources import tables
 from tests.builders import NOW, by_key, response, rows, shop_line, shop_order, workbook
 
 
-def test_every_workbook_file_gets_a_row_and_broken_ones_are_set_aside(warehouse, tmp_path):
+@pytest.fixture(params=["file", "viewfs"])
+def store(request, spark, tmp_path):
+    """The test's folder as a plain path, and under a scheme that only Hadoop knows."""
+    if request.param == "file":
+        return str(tmp_path)
+    name = f"store{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
+def test_every_workbook_file_gets_a_row_and_broken_ones_are_set_aside(warehouse, tmp_path, store):
     form = workbook([("Oil", 7)], C1=1)
     contents = {"a.xls": form, "2026/same ü+%.xls": form, "cut.xls": form[:-9], "no bytes.xls": b""}
-    contents |= {"_b.xls": form, "2026/.c.xls": form[:-9], "_old/d e.xls": form}
+    contents |= {"_b.xls": form, "2026/.c.xls": form[:-9], "_old/d e%ü.xls": form, "_SUCCESS": b""}
     for name, content in contents.items():
         (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "files" / name).write_bytes(content)
 
-    result = load_workbook_folder(warehouse, str(tmp_path / "files"))
+    result = load_workbook_folder(warehouse, f"{store}/files")
 
-    assert result.counts == {"loaded": 4, "rejected": 3}
+    assert result.counts == {"loaded": 4, "rejected": 4}
     assert by_key(result.changes, "file_name", "readable", "row_count", "cell_count") == {
         "a.xls": (True, 16, 3),
         "same ü+%.xls": (True, 16, 3),
         "_b.xls": (True, 16, 3),
-        "d e.xls": (True, 16, 3),
+        "d e%ü.xls": (True, 16, 3),
+        "_SUCCESS": (False, None, None),
         ".c.xls": (False, None, None),
         "cut.xls": (False, None, None),
         "no bytes.xls": (False, None, None),
@@ -33,6 +47,13 @@ def test_every_workbook_file_gets_a_row_and_broken_ones_are_set_aside(warehouse,
     assert rows(warehouse.read(tables.WORKBOOK_GRIDS), "grid[15][0].text") == ["Oil"] * 4
 
 
+def test_a_folder_with_nothing_but_a_marker_loads(warehouse, tmp_path, store):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "_SUCCESS").touch()
+    loaded = load_workbook_folder(warehouse, f"{store}/files").changes
+    assert rows(loaded, "file_name", "size_bytes", "error") == [("_SUCCESS", 0, "the file is empty")]
+
+
 def test_orders_survive_their_files_and_corrupt_lines_keep_their_text(warehouse, tmp_path):
     created = NOW.replace(microsecond=123456)
     order = shop_order("#1 ü\N{GRINNING FACE}", shop_line("a", "1"), createdAt=created)
