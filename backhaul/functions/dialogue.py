@@ -1,125 +1,189 @@
-"""What a helpdesk message says about the remedies for a return, read from German and English wording."""
+"""What a helpdesk message says about the remedies for a return.
+
+Nothing counts by default. A remedy is proposed only in a clause that wants, grants or suggests it, and a
+clause is an answer only if it is `bare`: made of nothing but yes, no and filler, so that it can't be about
+anything else. Wording that is unknown is therefore no consent.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from backhaul.functions import wording
+from backhaul.functions.documents import once
 from backhaul.functions.numbers import MONEY
 
-# The remedies that settle a return, and how people call them.
-REMEDIES = {
-    "refund": (
-        r"erstatt|geld zurück|gutschrift|rück(überweis|zahl|buch)|refund|reimburs|repay|money back|pay\b.{0,30} back"
-    ),
-    "reshipment": (
-        r"neuversand|ersatz|nachliefer|umtausch|neues paket|(neu|erneut|noch einmal) \w{0,3}(send|schick)"
-        r"|replace|exchange|\bre-?(ship|send)|(new|fresh) (shipment|parcel)|(send|ship)\b.{0,30} again"
-    ),
-    "voucher": r"gutschein|guthaben|wertcode|voucher|coupon|gift card|\bcredit\b(?! card)",
-}
-NEGATION = r"\b(nicht|kein\w*|fehlt|ablehnen|abgelehnt|not|no|never|cannot|unable|declined?)\b|n't\b"
-# Phrases that hold a negation and mean yes.
-REASSURANCE = (
-    r"\b(kein (problem|thema)|keine sorge|nichts dagegen|nichts im weg|nicht nein"
-    r"|no (problem|worries|objections?)|why not)\b"
-)
-ACCEPTANCE = (
-    r"(^|[,.!] ?)(ja|yes|sure|of course|gerne?)\b|\b(einverstanden|in ordnung|passt|klingt gut|machen wir|angebot an"
-    r"|veranlasst|erledigt|okay|ok|agreed|sounds good|that works|fine|go ahead|accept|done|arranged|happy to)\b"
-)
-REFUSAL = (
-    r"\bnein\b|\bno\b ?([,.!]|thanks|way|$)|\b(nicht|not) (einverstanden|in ordnung|ok|möglich|possible|acceptable)"
-    r"|(lieber|geht|passt) nicht|rather not|keinen fall|\blehne|ablehnen|decline|n't (agree|accept)|could say yes"
-)
-# A step back from whatever was settled before.
-WITHDRAWAL = r"zusage zurück|anders überlegt|abblasen|take back our|changed my mind|call (it|that|everything) .{0,4}off"
-# A sentence that puts the answer off.
-DEFERRAL = (
-    r"überlege\b|besprechen|entschieden|sehe nach|kläre|prüfen|melde mich"
-    r"|think about|talk it over|decided|have a look|check|come back to you"
-)
-# A clause in which a remedy is merely talked about.
-MENTION = (
-    r"^\W*(wie|wo|wann|how(?! about)|where|when)\b|bezahlt|wollte ich|ich wollte|paid with|had hoped|policy|richtlinie"
-)
-CHOICES = (r"\berste(re)?s?\b|\b(first|former)\b", r"\b(zweite|letztere)s?\b|\b(second|latter)\b")
-
-_QUOTES_AND_SIGNATURE = r"(?m)^>.*|^-- ?$(?s:.*)"
+_QUOTES_AND_SIGNATURE = r"(?m)^[ \t]*>.*|^-- ?$(?s:.*)"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|[\r\n]+"
-_CLAUSE_BREAK = r"[,;](?![\d-])|(?<!\d)[,;]| (aber|sondern|oder|but|or) "
-_PREFERENCE = (
-    r"\b((?:lieber|rather)\b[^,]{0,60}?) ?\b(?:als|than)\b|\b(prefer (?!to )[^,]{1,60}?) (?:to|over)\b"
-    r"|\b(?:(?:an)?statt|instead of)\b"
-)
+_CLAUSE_BREAK = r"[,;](?![\d-])|(?<!\d)[,;]| [-–—] | (?:aber|sondern|und|but|and) "
+_ALTERNATIVE = r"\b(?:oder|or|nor)\b"
 _NUMBER = r"\d++(?:[.,]\d{3})*+(?:[.,]\d{1,2})?"
 _EURO_AMOUNT = rf"(?<![\d.,]){_NUMBER}(?=(,-)? ?(€|eur))|(?<=(€|eur) ?){_NUMBER}"
+_ANY_REMEDY = "|".join(wording.REMEDIES.values())
+
+_ANSWERS = (wording.ASSENT, wording.YES, wording.NO, wording.NEGATION, *wording.CHOICES)
+_EMPTY_WORD = "|".join((r"\W", r"\b\w{1,8}n't\b", *_ANSWERS, wording.GERMAN_FILLER, wording.ENGLISH_FILLER))
+_BARE = rf"\A(?:{_EMPTY_WORD})*+\z"
+_BARE_TERMS = rf"\A(?:\b\w{{0,20}}?(?:{_ANY_REMEDY})\w*+|\d|eur(?:os?)?|{_EMPTY_WORD})*+\z"
 
 
 def sentences(text: Column) -> Column:
-    """The sentences that the sender wrote, without quotes and signature: as `written`, and in a `plain` form.
+    """The sentences that the sender wrote, without quotes and signature: as `written`, `plain`, and as `clauses`.
 
-    That is lower-case, has "okay" for reassurances, and says "A, not B" for "A rather than B".
+    The plain form is lower-case, has a yes for each reassurance, and says "A, not B" for "A rather than B".
     """
 
     def forms(sentence: Column) -> Column:
-        lowered = F.translate(F.lower(sentence), "’\N{NO-BREAK SPACE}", "' ")
-        plain = F.regexp_replace(F.regexp_replace(lowered, REASSURANCE, "okay"), _PREFERENCE, "$1$2, not")
-        return F.struct(sentence.alias("written"), plain.alias("plain"))
+        plain = F.translate(F.lower(sentence), "’\N{NO-BREAK SPACE}", "' ")
+        for meaning, phrases in wording.REASSURANCES.items():
+            plain = F.regexp_replace(plain, phrases, meaning)
+
+        def described(plain: Column) -> Column:
+            return _struct(
+                written=sentence,
+                plain=plain,
+                clauses=F.split(plain, _CLAUSE_BREAK),
+                asks=plain.contains("?"),
+                hedged=plain.contains("?") | _says(plain, wording.CONDITION),
+            )
+
+        return once(F.regexp_replace(plain, wording.PREFERENCE, "$1$2, not"), described)
 
     return F.transform(F.split(F.regexp_replace(text, _QUOTES_AND_SIGNATURE, ""), _SENTENCE_BREAK), forms)
 
 
-def named_remedies(said: Column) -> Column:
-    """Each remedy that some sentences speak for or against, in order: remedy, wanted, amount and evidence.
+def statements(said: Column) -> Column:
+    """What some sentences speak for or against, in order: remedy, wanted, amount, firm, hedged and evidence.
 
-    A negation or an amount belongs only to the remedy in its own clause.
+    The remedy is null where only a sum is proposed. A negation covers its clause, and a sum belongs to the
+    remedy beside it. A `firm` statement commits its sender; a `hedged` one asks or sets a condition.
     """
 
     def in_sentence(sentence: Column) -> Column:
         def in_clause(clause: Column) -> Column:
-            found = F.array_compact(F.array(*[F.when(_says(clause, words), name) for name, words in REMEDIES.items()]))
-            wanted = ~_says(clause, NEGATION)
-            return F.transform(found, lambda name: stance(name, wanted, _euros(clause), sentence.written))
+            def in_option(option: Column) -> Column:
+                names = [F.when(_says(option, words), name) for name, words in wording.REMEDIES.items()]
+                only_a_sum = F.array_repeat(F.lit(None).cast("string"), _euros(option).isNotNull().cast("int"))
+                remedies = F.when(_says(option, _ANY_REMEDY), F.array_compact(F.array(*names))).otherwise(only_a_sum)
+                return F.transform(remedies, lambda remedy: _struct(remedy=remedy, amount=_euros(option)))
+
+            def stated(mood: Column) -> Column:
+                terms = F.flatten(F.transform(F.split(clause, _ALTERNATIVE), in_option))
+                told = {"wanted": mood != "against", "firm": mood == "firm", "hedged": sentence.hedged}
+                return F.transform(
+                    F.when(mood.isNotNull(), terms),
+                    lambda term: _struct(remedy=term.remedy, amount=term.amount, **told, evidence=sentence.written),
+                )
+
+            return once(_mood(clause), stated)
+
+        return F.flatten(F.array_compact(F.transform(sentence.clauses, in_clause)))
+
+    on_topic = F.filter(said, lambda sentence: _says(sentence.plain, f"{_ANY_REMEDY}|€|eur"))
+    return F.flatten(F.transform(on_topic, in_sentence))
+
+
+def proposals(stated: Column) -> Column:
+    """Of a message's statements, one for each remedy that it wants, with the last sum named for it.
+
+    A sum that stands alone belongs to the message's only remedy, and is a proposal by itself if there is none.
+    """
+
+    def per_remedy(wanted: Column) -> Column:
+        def chosen(remedy: Column, names: Column) -> Column:
+            own = F.filter(wanted, lambda said: F.coalesce(said.remedy == remedy, F.size(names) == 1))
+            priced = F.filter(own, lambda said: said.amount.isNotNull())
+            return F.coalesce(F.try_element_at(priced, F.lit(-1)), F.get(own, 0)).withField("remedy", remedy)
+
+        def each(names: Column) -> Column:
+            named = F.transform(names, lambda remedy: chosen(remedy, names))
+            return F.when(F.size(names) > 0, named).otherwise(F.slice(wanted, -1, 1))
+
+        return once(F.array_distinct(F.array_compact(wanted.remedy)), each)
+
+    return once(F.filter(stated, lambda said: said.wanted), per_remedy)
 
-        clauses = F.filter(F.split(sentence.plain, _CLAUSE_BREAK), lambda clause: ~_says(clause, MENTION))
-        return F.flatten(F.transform(clauses, in_clause))
 
-    on_topic = "|".join(REMEDIES.values())
-    decided = F.filter(said, lambda sentence: _says(sentence.plain, on_topic) & ~_says(sentence.plain, DEFERRAL))
-    return F.flatten(F.transform(decided, in_sentence))
+def refusals(stated: Column) -> Column:
+    """Of a message's statements, the first against each remedy."""
+
+    def against(remedy: Column) -> Column:
+        return F.get(F.filter(stated, lambda said: ~said.wanted & (said.remedy == remedy)), 0)
+
+    return F.array_compact(F.transform(F.lit(list(wording.REMEDIES)), against))
 
 
 def bare_answer(said: Column) -> Column:
     """What some sentences amount to apart from any remedy: its `kind` and the `evidence`; null if nothing.
 
-    The kind is the first that occurs of withdrawal, no, later, choice 1 or 2, question and yes.
+    The kind is the first that occurs of withdrawal, decline, choice 1 or 2, assent, later, no and yes. A plain
+    yes or no counts only in a sentence that says nothing else.
+    """
+    kinds = F.lit(["withdrawal", "decline", "choice 1", "choice 2", "assent", "later", "no", "yes"])
+
+    def rank(sentence: Column) -> Column:
+        def judge(bare: Column) -> Column:
+            def holds(words: str) -> Column:
+                return F.exists(bare, lambda clause: _says(clause, words))
+
+            def is_negative(clause: Column) -> Column:
+                beyond_no = F.regexp_replace(clause, wording.NO, "")
+                return _says(beyond_no, wording.NEGATION) & ~_says(clause, wording.DEFERRAL)
+
+            outright = ~sentence.hedged
+            alone = outright & (F.size(bare) == F.size(sentence.clauses))
+            tests = (
+                _says(sentence.plain, wording.WITHDRAWAL),
+                outright & F.exists(bare, is_negative),
+                *(outright & holds(words) for words in (*wording.CHOICES, wording.ASSENT)),
+                _says(sentence.plain, wording.DEFERRAL),
+                alone & holds(wording.NO),
+                alone & holds(wording.YES),
+            )
+            return F.coalesce(*[F.when(test, number) for number, test in enumerate(tests)])
+
+        bare = F.filter(sentence.clauses, lambda clause: _says(clause, _BARE))
+        return _struct(rank=once(bare, judge), evidence=sentence.written)
+
+    answers = F.filter(F.transform(said, rank), lambda answer: answer.rank.isNotNull())
+    return once(F.array_min(answers), lambda best: _struct(kind=F.get(kinds, best.rank), evidence=best.evidence))
+
+
+def asks_aside(said: Column, stated: Column) -> Column:
+    """Whether some sentences ask about anything but the proposals that are stated in them."""
+
+    def is_aside(sentence: Column) -> Column:
+        about_consent = _says(sentence.plain, "|".join((wording.ASSENT, wording.YES, wording.ASKS_FOR_CHOICE)))
+        proposes = F.array_contains(stated.evidence, sentence.written)
+        return sentence.asks & ~proposes & ~(about_consent & _says(sentence.plain, _BARE))
+
+    return F.exists(said, is_aside)
+
+
+def _mood(clause: Column) -> Column:
+    """Whether a clause is against its remedy, firm about it, or only suggests it; null for a mere mention.
+
+    A name and filler alone, as in "A voucher, please", are firm, unless they say what something is.
     """
-    wordings = {
-        "withdrawal": WITHDRAWAL,
-        "no": REFUSAL,
-        "later": DEFERRAL,
-        "choice 1": CHOICES[0],
-        "choice 2": CHOICES[1],
-        "question": r"\?",
-        "yes": ACCEPTANCE,
-    }
-
-    def answer(kind: str, wording: str) -> Column:
-        matches = F.filter(said, lambda sentence: _says(sentence.plain, wording)).written
-        return F.get(F.transform(matches, lambda text: F.struct(F.lit(kind).alias("kind"), text.alias("evidence"))), 0)
-
-    return F.coalesce(*[answer(kind, wording) for kind, wording in wordings.items()])
-
-
-def stance(remedy: Column, wanted: Column, amount: Column, evidence: Column) -> Column:
-    """One side's word for or against a remedy."""
-    fields = {"remedy": remedy, "wanted": wanted, "amount": amount.cast(MONEY), "evidence": evidence}
+    named, negated = _says(clause, _ANY_REMEDY), _says(clause, wording.NEGATION)
+    idle_sum = ~named & (negated | _says(clause, wording.FEES) | _euros(clause).isNull())
+    approves = _says(clause, f"{wording.ASSENT}|{wording.YES}")
+    return (
+        F.when(idle_sum | _says(clause, wording.MENTION) | _says(clause, wording.DEFERRAL), None)
+        .when(negated | _says(clause, wording.WITHDRAWAL), "against")
+        .when(_says(clause, wording.COMMITMENT), "firm")
+        .when(_says(clause, wording.SUGGESTION), "suggested")
+        .when(_says(clause, _BARE_TERMS) & (approves | ~_says(clause, r"\b(?:is|ist|s)\b")), "firm")
+    )
+
+
+def _struct(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def _says(text: Column, wording: str) -> Column:
-    return text.rlike(f"(?U){wording}")
+def _says(text: Column, words: str) -> Column:
+    return text.rlike(f"(?U){words}")
 
 
 def _euros(clause: Column) -> Column:

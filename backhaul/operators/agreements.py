@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,45 +10,55 @@ from pyspark.sql import functions as F
 
 from backhaul import codes
 from backhaul.functions import dialogue
-from backhaul.functions.numbers import MONEY_TOTAL
+from backhaul.functions.documents import once
+from backhaul.functions.numbers import MONEY, MONEY_TOTAL
 from backhaul.functions.text import value_for
-from backhaul.operators.relational import lookup, number_rows, spread, with_costly_column
+from backhaul.operators.relational import greatest_so_far, lookup, spread, with_costly_column
 from backhaul.runtime import stage
 
+# Each side of a dialogue, and the other one.
+_SIDES = {codes.ROLE_AGENT: codes.ROLE_CUSTOMER, codes.ROLE_CUSTOMER: codes.ROLE_AGENT}
+_NEVER = -(2**63)
+
 
 def agreements(messages: DataFrame) -> DataFrame:
-    """One row per ticket with the `remedy` that stands at its end, its `state`, `amount`, `turn` and `evidence`.
+    """One row per ticket with the `remedy` of its last proposal, that one's `state`, `amount`, `turn` and `evidence`.
+
+    The state is agreed if the other side accepted, refused if the proposal was declined or withdrawn, and
+    else offered or requested. Another sum is a counter-proposal. Turn and evidence are the message and the
+    sentence that decided. Without any proposal the state is none and the rest is null.
 
-    A remedy is agreed if both the agent and the customer spoke for it since either last spoke against it.
-    The latest agreement counts; without one, the latest remedy that is only offered or requested; else the
-    state is none. The evidence is the sentence that gave the amount, or else the last that named the remedy.
-    This reads wording, so it is a hint for staff and never closes a case.
+    This reads only wording, never a case, and is a hint for staff. Every step is an aggregate or a split
+    scan, so a ticket caught in a mail loop is never gathered in one task.
     """
-    stances = stage(_stances(messages))
-    keys = ["ticket_id", "remedy"]
-    refusals = stances.where("NOT wanted").groupBy(keys).agg(F.max("turn").alias("refused_at"))
-    standing = lookup(stances.where("wanted"), refusals, keys).where("(turn < refused_at) IS NOT TRUE")
-
-    by_agent = F.col("role") == codes.ROLE_AGENT
-    priced = F.isnotnull("amount")
-    source = F.struct(priced, priced & by_agent, "named", "turn", "amount", "evidence")
-    state = F.when(F.bool_and(by_agent), "offered").when(F.bool_or(by_agent), "agreed").otherwise("requested")
-    remedies = standing.groupBy(keys).agg(
-        state.alias("state"), F.max("turn").alias("last"), F.max(source).alias("source")
-    )
+    stances = stage(_stances(_moves(messages)))
+    current = lookup(stances, _last_terms(stances), ["ticket_id", "remedy"], "inner").where("turn >= since")
+    tickets = messages.select("ticket_id").distinct()
+    return tickets.join(_outcomes(current), "ticket_id", "left").fillna({"state": "none"})
 
-    outcome = F.struct(F.col("state") == "agreed", "last", "remedy", "state", "source").alias("outcome")
-    tickets = remedies.select("ticket_id", outcome).unionByName(messages.select("ticket_id"), allowMissingColumns=True)
-    return (
-        tickets.groupBy("ticket_id")
-        .agg(F.max("outcome").alias("outcome"))
-        .selectExpr(
-            "ticket_id",
-            "outcome.remedy",
-            "coalesce(outcome.state, 'none') AS state",
-            *[f"outcome.source.{name}" for name in ("amount", "turn", "evidence")],
-        )
+
+def agreement_quality(agreed: DataFrame, cases: DataFrame) -> DataFrame:
+    """How well `agreed` matches what staff recorded, for each remedy and for `all`: its precision and recall.
+
+    The labelled tickets are those with messages and a single case, which was either resolved with a remedy or
+    is still waiting for the customer. All are held out, since agreements are read without any label.
+    """
+    remedy_of = {resolution: remedy for remedy, resolution in codes.RESOLUTIONS.items()}
+    labels = cases.groupBy("ticket_id").agg(
+        F.count("*").alias("cases"),
+        F.max(value_for(F.col("resolution"), remedy_of)).alias("recorded"),
+        F.bool_or(F.col("status") == codes.CASE_CUSTOMER_CONTACTED).alias("waiting"),
+    )
+    found = agreed.selectExpr("ticket_id", "if(state = 'agreed', remedy, NULL) AS found")
+    labelled = found.join(labels.where("cases = 1 AND (waiting OR recorded IS NOT NULL)"), "ticket_id")
+    scoped = labelled.withColumn("remedy", F.explode(F.lit([*codes.RESOLUTIONS, "all"])))
+    counts = scoped.groupBy("remedy").agg(
+        F.expr("count_if(recorded IS NOT NULL AND remedy IN (recorded, 'all')) AS recorded"),
+        F.expr("count_if(found IS NOT NULL AND remedy IN (found, 'all')) AS agreed"),
+        F.expr("count_if(found = recorded AND remedy IN (found, 'all')) AS confirmed"),
     )
+    shares = {"precision": F.try_divide("confirmed", "agreed"), "recall": F.try_divide("confirmed", "recorded")}
+    return counts.withColumns(shares)
 
 
 def suggested_resolutions(cases: DataFrame, links: DataFrame, agreed: DataFrame) -> DataFrame:
@@ -75,43 +86,157 @@ def suggested_resolutions(cases: DataFrame, links: DataFrame, agreed: DataFrame)
     )
 
 
-def _stances(messages: DataFrame) -> DataFrame:
-    """Each word for or against a remedy, and whether the message `named` it or only answered the one before.
-
-    Messages that say nothing to the point drop out. The others are numbered across partitions to find their
-    predecessors, so that a ticket caught in a mail loop is never gathered in one task.
-    """
-    spoken = spread(messages, "turn").where(F.col("role").isin(codes.ROLE_AGENT, codes.ROLE_CUSTOMER))
+def _moves(messages: DataFrame) -> DataFrame:
+    """What each message says, the `topic` or remedies last named before it, and when each side last did what."""
+    spoken = spread(messages, "turn").where(F.col("role").isin(*_SIDES) & F.col("text").rlike(r"\S"))
     for name, value in _readings().items():
         spoken = with_costly_column(spoken, name, value)
-    kind, named = F.col("answer.kind"), F.size("remedies") > 0
-    idle = kind.isNull() | (kind == "later") | (kind == "question") & (F.col("role") == codes.ROLE_CUSTOMER)
-    moves = spoken.where(named | ~idle).select("ticket_id", "turn", "role", "remedies", "answer")
-    moves = number_rows(moves.distinct(), ["ticket_id", "turn"], "place")
-    prompts = moves.selectExpr(
-        "ticket_id", "place + 1 AS place", "role AS asker", "filter(remedies, said -> said.wanted).remedy AS proposed"
-    )
-    replies = moves.join(prompts.where("size(proposed) > 0"), ["ticket_id", "place"], "left")
+    moves = spoken.select("ticket_id", "turn", "role", "move.*").distinct()
+
+    kind, named = F.col("answer.kind"), F.array_compact("proposals.remedy")
+    events = {
+        "proposed": F.size("proposals") > 0,
+        "asked": F.col("asks_aside"),
+        "answered": (kind != "later") | (F.size("refusals") > 0),
+        "wrote": F.lit(True),
+    }
+    history = {
+        f"{role}_{event}": F.when((F.col("role") == role) & happens, F.col("turn"))
+        for role in _SIDES
+        for event, happens in events.items()
+    }
+    history["withdrawn"] = F.when(kind == "withdrawal", F.col("turn"))
+    history["topic"] = F.when(F.size(named) > 0, F.struct("turn", named.alias("remedies")))
+    return greatest_so_far(moves, "ticket_id", "turn", history).fillna(_NEVER, list(history)[:-1])
+
+
+def _stances(moves: DataFrame) -> DataFrame:
+    """Each word for or against a remedy. It `proposes` the remedy, `accepts` it, or both, and may be `firm`.
 
-    proposed = F.when(F.col("asker") != F.col("role"), F.array_distinct("proposed"))
+    An answer without a remedy means the other side's open proposal, unless it answers a later question. A
+    plain yes or no must also be the first answer, and no other matter may have come up in between.
+    """
+
+    def last(event: str, own: bool) -> Column:
+        by_agent = (F.col("role") == codes.ROLE_AGENT) == own
+        return F.when(by_agent, F.col(f"{codes.ROLE_AGENT}_{event}")).otherwise(F.col(f"{codes.ROLE_CUSTOMER}_{event}"))
+
+    prompt, question, own_question = last("proposed", False), last("asked", False), last("asked", True)
+    is_open = (prompt > last("proposed", True)) & (prompt >= F.col("withdrawn"))
+    distracted = (question >= prompt) | (own_question > prompt) & (last("wrote", False) > own_question)
+    said = F.col("answer.kind")
+    means_it = F.when(said.isin("yes", "no"), ~distracted & (last("answered", True) < prompt)).otherwise(
+        question <= F.greatest(prompt, last("wrote", True))
+    )
+    kind, topic = F.when((said == "withdrawal") | is_open & means_it, said), F.col("topic.remedies")
+    sole_topic, silent = F.when(F.size(topic) == 1, topic), F.size("proposals") + F.size("refusals") == 0
     meant = (
-        F.when(kind == "withdrawal", F.lit(list(dialogue.REMEDIES)))
-        .when(named, None)
-        .when((kind == "no") | (kind == "yes") & (F.size(proposed) == 1), proposed)
-        .when(kind == "choice 1", F.slice(proposed, 1, 1))
-        .when(kind == "choice 2", F.slice(proposed, 2, 1))
+        F.when(kind.isin("withdrawal", "decline", "no"), topic)
+        .when(~silent, None)
+        .when(kind.isin("assent", "yes"), sole_topic)
+        .when(kind == "choice 1", F.slice(topic, 1, 1))
+        .when(kind == "choice 2", F.slice(topic, 2, 1))
     )
-    wanted = ~kind.isin("withdrawal", "no")
-    implied = F.transform(meant, lambda remedy: dialogue.stance(remedy, wanted, F.lit(None), F.col("answer.evidence")))
-    stances = F.concat("remedies", F.coalesce(implied, F.array()))
-    return replies.select("ticket_id", "turn", "role", named.alias("named"), F.inline(stances))
+
+    def stance(remedy: Column, wanted: Column, amount: Column, evidence: Column, **force: Column) -> Column:
+        fields = {"remedy": remedy, "wanted": wanted, "amount": amount.cast(MONEY), "evidence": evidence}
+        fields |= {name: wanted & value for name, value in force.items()}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def stated(words: Column) -> Column:
+        remedy, amount = F.coalesce(words.remedy, F.get(sole_topic, 0)), F.when(words.wanted, words.amount)
+        accepts = ~words.hedged & (F.size("proposals") == 1) & (words.firm | ~F.col("asks"))
+        force = {"proposes": F.lit(True), "accepts": accepts, "firm": accepts & words.firm}
+        return stance(remedy, words.wanted, amount, words.evidence, **force)
+
+    def implied(remedy: Column) -> Column:
+        force = {"proposes": said.startswith("choice"), "accepts": F.lit(True), "firm": F.lit(True)}
+        return stance(remedy, ~said.isin("withdrawal", "decline", "no"), F.lit(None), F.col("answer.evidence"), **force)
+
+    stances = F.concat(
+        F.transform(F.concat("refusals", "proposals"), stated), F.coalesce(F.transform(meant, implied), F.array())
+    )
+    listed = moves.withColumn("all", F.filter(stances, lambda one: one.remedy.isNotNull()))
+    options = F.filter("all", lambda one: one.proposes).remedy.alias("options")
+    placed = listed.select("ticket_id", "turn", "role", options, F.posexplode_outer("all").alias("place", "stance"))
+    return placed.where("stance IS NOT NULL").select("*", "stance.*").drop("stance")
+
+
+def _last_terms(stances: DataFrame) -> DataFrame:
+    """Each ticket's last proposed remedy, when it was `proposed_at`, and `since` when it stands.
+
+    It stands since it was last refused or replaced by another remedy or sum; in the last case it was `haggled`.
+    """
+    turn, remedy, amount = F.col("turn"), F.col("remedy"), F.col("amount")
+    prices = {name: F.max_by(amount, F.when((remedy == name) & amount.isNotNull(), turn)) for name in codes.RESOLUTIONS}
+    last = F.max(F.struct("turn", "place", "remedy"))
+    price = F.coalesce(*[F.when(last.remedy == name, value) for name, value in prices.items()])
+    terms = stances.where("proposes").groupBy("ticket_id")
+    terms = terms.agg(last.remedy.alias("last"), last.turn.alias("proposed_at"), price.alias("price"))
+
+    is_last = remedy == F.col("last")
+    refused = F.max(F.when(is_last & ~F.col("wanted") & (turn <= F.col("proposed_at")), turn))
+    replaced = F.max(F.when(F.col("proposes") & ~F.array_contains("options", F.col("last")), turn + 1))
+    repriced = F.max(F.when(is_last & (amount != F.col("price")), turn + 1))
+    since = F.greatest(refused, replaced, repriced, F.lit(_NEVER))
+    return (
+        lookup(stances, terms, ["ticket_id"], "inner")
+        .groupBy("ticket_id", "last", "proposed_at")
+        .agg(since.alias("since"), since.eqNullSafe(repriced).alias("haggled"))
+        .withColumnRenamed("last", "remedy")
+    )
+
+
+def _outcomes(current: DataFrame) -> DataFrame:
+    """Each ticket's row, from the stances on its last terms.
+
+    Consent must come after the other side put the terms forward. For a sum that means after it was named,
+    unless the agent simply granted it. A refusal stands unless the same side accepted later after all.
+    """
+    said, priced = F.struct("turn", "evidence"), F.isnotnull("amount")
+
+    def by(role: str, condition: Column | str) -> Column:
+        return F.when((F.col("role") == role) & (F.expr(condition) if isinstance(condition, str) else condition), said)
+
+    def after(one: Column, other: Column) -> Column:
+        return F.when(one.turn > other.turn, one)
+
+    granted = F.count(by(codes.ROLE_AGENT, F.col("firm") & priced)) > 0
+    sum_is_open = F.bool_or(priced) & (F.col("haggled") | ~granted)
+
+    def proposal(role: str, pick: Callable[[Column], Column]) -> Column:
+        return F.when(sum_is_open, pick(by(role, priced))).otherwise(pick(by(role, "proposes")))
+
+    consents, refusals = [], []
+    for role, other in _SIDES.items():
+        accepted, refused = by(role, "accepts"), F.max(by(role, "NOT wanted AND turn > proposed_at"))
+        consents.append(F.coalesce(*[after(pick(accepted), proposal(other, F.min)) for pick in (F.min, F.max)]))
+        refusals.append(F.when(after(F.max(accepted), refused).isNull(), refused))
+    decisions = {
+        "refused": F.least(*refusals),
+        "agreed": F.least(*consents),
+        "offered": proposal(codes.ROLE_AGENT, F.max),
+        "requested": proposal(codes.ROLE_CUSTOMER, F.max),
+    }
+    decided = current.groupBy("ticket_id", "remedy", "haggled").agg(
+        F.max("amount").alias("amount"), *[message.alias(state) for state, message in decisions.items()]
+    )
+    state, deciding = F.coalesce(*[F.when(F.isnotnull(name), name) for name in decisions]), F.coalesce(*decisions)
+    told = [deciding[name].alias(name) for name in ("turn", "evidence")]
+    return decided.select("ticket_id", "remedy", state.alias("state"), "amount", *told)
 
 
 @cache
 def _readings() -> dict[str, Column]:
     said = F.col("sentences")
-    return {
-        "sentences": dialogue.sentences(F.col("text")),
-        "remedies": dialogue.named_remedies(said),
-        "answer": dialogue.bare_answer(said),
-    }
+
+    def move(stated: Column) -> Column:
+        return F.struct(
+            dialogue.proposals(stated).alias("proposals"),
+            dialogue.refusals(stated).alias("refusals"),
+            dialogue.bare_answer(said).alias("answer"),
+            F.array_contains(said.asks, True).alias("asks"),
+            dialogue.asks_aside(said, stated).alias("asks_aside"),
+        )
+
+    return {"sentences": dialogue.sentences(F.col("text")), "move": once(dialogue.statements(said), move)}

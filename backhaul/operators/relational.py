@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,12 +77,16 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     Spark would go by the size of their files, but a snapshot repeated in a million cases compresses
     to almost nothing.
     """
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    sizes = rows.selectExpr(f"{row_bytes} AS size").coalesce(1).limit(BROADCAST_ROWS + 1)
+    sizes = rows.select(row_bytes(rows).alias("size")).coalesce(1).limit(BROADCAST_ROWS + 1)
     count, size = sizes.agg(F.count("*"), F.sum("size")).collect()[0]
     return count <= BROADCAST_ROWS and (size or 0) <= max_bytes
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each of the rows takes in memory."""
+    return F.expr(" + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema))
+
+
 def size_checked(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Stored rows marked for a broadcast join if they measure small, and for a shuffled join otherwise."""
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows.hint("merge")
@@ -124,6 +128,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, F.col("_id") + F.get(by_range, "_range")).drop("_range", "_id")
 
 
+def greatest_so_far(rows: DataFrame, key: str, order: str, values: Mapping[str, Column]) -> DataFrame:
+    """Add the greatest of each value among the earlier rows of the same key, without gathering a key in one task.
+
+    Rows are range-partitioned on key and order, and scanned within each range. Only one row per key and
+    range is carried across. The checkpoint pins the sampled ranges.
+    """
+    ranged = rows.withColumns(dict(values)).repartitionByRange(key, order)
+    placed = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    within = Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(key, "_range").agg(*[F.max(name).alias(name) for name in values])
+    carried = totals.select(key, "_range", *[F.max(name).over(across).alias(f"_{name}") for name in values])
+    so_far = {name: F.greatest(F.max(name).over(within), f"_{name}") for name in values}
+    return placed.join(carried, [key, "_range"]).withColumns(so_far).select(*rows.columns, *values)
+
+
 def head_of_queue(rows: DataFrame, order: Sequence[Column | str], limit: int | None) -> DataFrame:
     """The first rows in an order; all rows, unsorted, without a limit."""
     return rows if limit is None else rows.orderBy(*order).limit(limit)

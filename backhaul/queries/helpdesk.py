@@ -50,8 +50,19 @@ def ticket_message_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agreement_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each ticket's messages say was requested, offered or agreed, with the sentence that says so."""
-    return agreements.agreements(HELPDESK_MESSAGES.read(spark, data_dir))
+    """Whether each ticket's last proposal was agreed, refused or left open, with the sentence that says so.
+
+    The precision and recall of `agreed` on the tickets that staff have labelled are logged.
+    """
+    agreed = stage(agreements.agreements(HELPDESK_MESSAGES.read(spark, data_dir)))
+    quality = agreements.agreement_quality(agreed, CASES.read(spark, data_dir)).where("remedy = 'all'").first()
+    return report("agreements", quality.asDict() if quality else {"recorded": 0}, agreed).changes
+
+
+def agreement_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far staff can trust the agreements read from tickets: precision and recall against their own records."""
+    agreed = agreements.agreements(HELPDESK_MESSAGES.read(spark, data_dir))
+    return agreements.agreement_quality(agreed, CASES.read(spark, data_dir))
 
 
 def ticket_link_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

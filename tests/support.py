@@ -1,13 +1,46 @@
-"""Comparing Spark results with DuckDB over the same Parquet files."""
+"""Comparing Spark results with DuckDB over the same Parquet files, and measuring the work behind them."""
 
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@contextmanager
+def configured(spark, conf):
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def work_done(spark):
+    """A dict that, once the block has ended, says how much its tasks read, wrote and shuffled."""
+    counters = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    names = ("recordsRead", "recordsWritten", "shuffleRecordsWritten", "shuffleBytesWritten")
+    work = {name: -counters.counter(name).getCount() for name in names}
+    yield work
+    for name in names:
+        work[name] += counters.counter(name).getCount()
+
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in a folder."""

@@ -3,10 +3,10 @@
 from decimal import Decimal
 
 from backhaul.codes import RESOLUTIONS
-from backhaul.operators.agreements import agreements
+from backhaul.operators.agreements import agreement_quality, agreements
 from backhaul.operators.conversations import message_pages, transcripts
 from backhaul.sources.tables import CASES, CONVERSATIONS, HELPDESK_MESSAGES
-from tests.builders import by_key, frame, rows
+from tests.builders import by_key, case, frame, rows
 
 # Alternating turns of customer and agent, and what they amount to: remedy, state, amount.
 DIALOGUES = {
@@ -25,9 +25,34 @@ DIALOGUES = {
     ("", "We will refund you, no need to return it.", "Okay"): ("refund", "agreed", None),
     ("", "Wir erstatten Ihnen 20 €, Sie müssen die Ware nicht zurücksenden.", "Ja, danke."): ("refund", "agreed", "20"),
     # Refusals.
-    ("", "Wir bieten einen Gutschein an.", "Nein danke. Das ist ja frech."): (None, "none", None),
-    ("", "Shall we resend it?", "That is not okay for me."): (None, "none", None),
-    ("Please refund me.", "I'm afraid that is not possible.", "Okay, thanks."): (None, "none", None),
+    ("", "Wir bieten einen Gutschein an.", "Nein danke. Das ist ja frech."): ("voucher", "refused", None),
+    ("", "Shall we resend it?", "That is not okay for me."): ("reshipment", "refused", None),
+    ("Please refund me.", "I'm afraid that is not possible.", "Okay, thanks."): ("refund", "refused", None),
+    ("I want a refund.", "A refund is out of the question."): ("refund", "refused", None),
+    ("Ich möchte eine Erstattung.", "Eine Erstattung ist leider ausgeschlossen."): ("refund", "refused", None),
+    ("I want a refund.", "Unfortunately we are unable to accept that."): ("refund", "refused", None),
+    ("A voucher, please.", "We can't offer a refund or a voucher."): ("voucher", "refused", None),
+    ("", "We can offer a voucher of 10 EUR.", "A voucher is useless to me."): ("voucher", "refused", "10"),
+    ("", "We can refund 20 EUR.", "That is not fine."): ("refund", "refused", "20"),
+    ("", "We can refund 20 EUR.", "That doesn't work for me."): ("refund", "refused", "20"),
+    # Wording that no list knows is no consent.
+    ("I want a refund.", "A refund would ruin us."): ("refund", "requested", None),
+    ("I want a refund.", "Refunds are handled by another team."): ("refund", "requested", None),
+    ("", "We can offer a voucher.", "You know where to put your voucher."): ("voucher", "offered", None),
+    ("", "Wir bieten einen Gutschein an.", "Einen Gutschein finde ich albern."): ("voucher", "offered", None),
+    ("", "We can offer a voucher.", "The box was fine."): ("voucher", "offered", None),
+    ("", "We can offer a voucher.", "Fine, if you also pay my postage."): ("voucher", "offered", None),
+    # Another sum is a counter-proposal.
+    ("", "We can refund 20 EUR.", "I want a refund of 80 EUR."): ("refund", "requested", "80"),
+    ("", "We can refund 20 EUR.", "Make it 30 EUR.", "Deal."): ("refund", "agreed", "30"),
+    ("Bitte erstatten Sie mir 80 €.", "Wir können 50 € anbieten."): ("refund", "offered", "50"),
+    ("", "We can refund 20 EUR.", "Yes.", "We will refund 15 EUR."): ("refund", "offered", "15"),
+    ("", "Would you like a refund?", "Yes, a refund of 80 EUR please."): ("refund", "requested", "80"),
+    ("", "We can refund 20 EUR.", "I paid 80 EUR, but 20 EUR is fine."): ("refund", "agreed", "20"),
+    # Consent beside a question or a request.
+    ("", "We can refund 20 EUR.", "Yes please. How long will it take?"): ("refund", "agreed", "20"),
+    ("Can I get a refund?", "Yes, we refund 30 EUR, please check your account."): ("refund", "agreed", "30"),
+    ("", "We can refund 20 EUR.", "How long would it take?", "Three days.", "Agreed."): ("refund", "agreed", "20"),
     # Choices between two offers.
     ("", "Would you like a refund or a voucher?", "A refund please, yes."): ("refund", "agreed", None),
     ("", "Eine Erstattung (8 €) oder ein Gutschein (12,- €)?", "Das zweite, bitte."): ("voucher", "agreed", "12"),
@@ -38,9 +63,12 @@ DIALOGUES = {
     ("", "We can offer a refund.", None, "Is your address still the same?", "Yes."): ("refund", "offered", None),
     ("", "We can offer a refund.", "Yes, I got that. Let me think about it."): ("refund", "offered", None),
     ("", "Ein Gutschein?", "Gerne!", "War der Karton heil?", "Nein."): ("voucher", "agreed", None),
+    ("", "We can offer a refund.", "Is it vegan?", "See our help page.", "Okay, thanks."): ("refund", "offered", None),
+    ("Please refund me.", "We will refund you. Anything else?", "No, thanks."): ("refund", "agreed", None),
     # Agreements that are confirmed or withdrawn.
     ("", "A refund of €1,129.40?", "Agreed.", "We have booked a refund."): ("refund", "agreed", "1129.40"),
     ("", "A refund of €5?", "Agreed.", None, "I changed my mind.", "A refund after all?"): ("refund", "offered", None),
+    ("", "Ein Gutschein?", "Gerne!", "Leider muss ich unsere Zusage zurücknehmen.", "Ok"): ("voucher", "refused", None),
     # Remedies that are only mentioned, quoted or advertised.
     ("I paid with a voucher. Where is your refund policy?", "Sure, see below.\n-- \nGift cards!"): (None, "none", None),
     ("", "A voucher?", "Hm.\n> Yes, a voucher please."): ("voucher", "offered", None),
@@ -58,7 +86,7 @@ def test_the_remedy_that_stands_at_the_end_is_extracted():
     assert dict(zip(DIALOGUES, by_key(extracted, "ticket_id", "remedy", "state", "amount").values())) == {
         dialogue: (remedy, state, amount and Decimal(amount)) for dialogue, (remedy, state, amount) in DIALOGUES.items()
     }
-    assert by_key(extracted, "ticket_id", "turn", "evidence")[4] == (9, "A partial refund of €9.5 then?")
+    assert by_key(extracted, "ticket_id", "turn", "evidence")[4] == (12, "Okay")
 
 
 def test_agreements_mostly_match_the_resolutions_that_staff_recorded(spark, sample_dir):
@@ -71,6 +99,26 @@ def test_agreements_mostly_match_the_resolutions_that_staff_recorded(spark, samp
     assert sum(matches) > 0.9 * len(matches) > 20
 
 
+def test_a_proposal_is_answered_across_a_mail_loop_that_fills_several_tasks(spark):
+    loop = spark.range(1, 20_000).selectExpr("7L AS ticket_id", "id AS turn", "'customer' AS role", "'Away' AS text")
+    ends = frame(HELPDESK_MESSAGES, (7, 0, "agent", "We can offer a voucher."), (7, 20_000, "customer", "Yes, please."))
+    extracted = agreements(ends.unionByName(loop, allowMissingColumns=True))
+    assert rows(extracted) == [(7, "voucher", "agreed", None, 20_000, "Yes, please.")]
+
+
+def test_quality_is_measured_on_labelled_tickets_of_a_single_case():
+    states = ["agreed", "agreed", "refused", "agreed", "agreed", "agreed"]
+    agreed = frame("ticket_id long, remedy string, state string", *[(n, "refund", s) for n, s in enumerate(states)])
+    cases = [case("a", ticket_id=n, resolution="gutschein" if n == 1 else "erstattet") for n in (0, 1, 2, 4, 4, 9)]
+    cases += [case("waiting", ticket_id=3, status="kunde_kontaktiert"), case("unlabelled", ticket_id=5)]
+    assert rows(agreement_quality(agreed, frame(CASES, *cases))) == [
+        ("all", 3, 3, 1, 1 / 3, 1 / 3),
+        ("refund", 2, 3, 1, 1 / 3, 1 / 2),
+        ("reshipment", 0, 0, 0, None, None),
+        ("voucher", 1, 0, 0, None, 0.0),
+    ]
+
+
 def test_a_transcript_keeps_repeats_and_sorts_nulls_last():
     messages = [(1, None, None, "z"), (1, 1, "user", None), *[(1, 1, "user", "a")] * 2, (1, 0, "bot", "b")]
     assert rows(transcripts(frame(CONVERSATIONS, *messages))) == [

@@ -1,7 +1,6 @@
 """The plan properties that keep the jobs alive on large, skewed tables."""
 
 import re
-from contextlib import contextmanager
 from pathlib import Path
 from random import Random
 
@@ -9,33 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul.operators import tickets
-from backhaul.operators.relational import first_per_key, lookup, number_rows, salted_lookup, sift, size_checked
+from backhaul.operators.relational import (
+    first_per_key,
+    greatest_so_far,
+    lookup,
+    number_rows,
+    salted_lookup,
+    sift,
+    size_checked,
+)
 from backhaul.operators.ticket_search import search_tickets
 from backhaul.queries import overview, receipts, refunds, shop
 from backhaul.runtime import stage
 from backhaul.sources.tables import FEED_PAGES, HELPDESK_TICKETS
 from tests.builders import NOW, frame, rows, ticket
-
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
-
-
-@contextmanager
-def configured(spark, conf):
-    before = {key: spark.conf.get(key) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+from tests.support import AS_IF_LARGE, configured
 
 
 def final_plan(result):
@@ -104,6 +91,13 @@ def test_rows_are_numbered_across_partitions_although_a_third_share_a_sort_key(s
     assert rows(numbered, "place", "id") == list(enumerate(expected))
 
 
+def test_a_running_maximum_is_carried_through_a_key_that_spans_partitions(spark, skewed):
+    with configured(spark, AS_IF_LARGE):
+        scanned = greatest_so_far(skewed, "key", "id", {"mark": F.expr("if(id % 27000 = 0, id, NULL)")})
+    expected = [(n, (n - 1) // 27_000 * 27_000 if n and n % 3 == 0 else None) for n in range(60_000)]
+    assert rows(scanned, "id", "mark") == expected
+
+
 def test_one_address_with_all_cases_and_tickets_is_searched_without_pairing_them(spark):
     size = 50_000
     numbers = spark.range(100_000, 100_000 + size)
