@@ -15,9 +15,10 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.plans import loads, schedule
 from backhaul.plans.agreements import run_agreements
 from backhaul.plans.enrichment import run_enrichment
-from backhaul.plans.ingest import IngestMode, run_ingest
+from backhaul.plans.ingest import IngestMode, retry_rejected, run_ingest
 from backhaul.plans.master_data import run_master_data
 from backhaul.plans.refunds import run_refunds
+from backhaul.plans.reparse import run_reparse
 from backhaul.plans.result import LOG, JobResult
 from backhaul.plans.tickets import run_tickets
 from backhaul.queries.index import named_queries
@@ -56,13 +57,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="backhaul", description="Returns analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[SparkSession, Options], None], job: bool = True) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable[[SparkSession, Options], None], job: bool = True, landed: bool = True
+    ) -> argparse.ArgumentParser:
         sub = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--settings", type=Settings.from_toml, default=DEFAULTS, help="TOML file of overrides")
         sub.add_argument("--as-of", type=_run_time, help="ISO run time instead of the clock; UTC unless zoned")
-        if job:
+        if job and landed:
             sub.add_argument("--landing", required=True, help="folder of the landed input")
+        if job:
             sub.add_argument("--warehouse", required=True, help="folder of the stored tables")
             sub.add_argument("--base", help="read-only folder with the tables' starting state")
             sub.add_argument("--buckets", type=int, default=Warehouse.buckets, help="partitions per month of new cases")
@@ -78,6 +82,11 @@ def _parser() -> argparse.ArgumentParser:
     window.add_argument("--any-age", action="store_true", help="take notices of any age")
     ingest.add_argument("--rescan", action="store_true", help="open the messages that earlier runs settled again")
 
+    retry = command("retry-rejected", _retry_rejected)
+
+    reparse = command("reparse", _reparse, landed=False)
+    reparse.add_argument("--parser-version", help="what the receipts record; by default the layout's version")
+
     enrich = command("enrich", _enrich)
     enrich.add_argument("--retry", action="store_true", help="include cases whose lookup failed")
     enrich.add_argument("--compare", action="store_true", help="compare our refund sum with the shop's quote")
@@ -114,11 +123,11 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument(flag, action=argparse.BooleanOptionalAction, help="for work lists: include such cases")
     query.add_argument("--out", help="write the whole result to this new Parquet folder instead of showing its start")
 
-    for sub in (master_data, enrich, tickets, refunds, agreements):
+    for sub in (master_data, reparse, enrich, tickets, refunds, agreements):
         sub.add_argument("--dry-run", action="store_true", help="show changes without writing them")
     for sub in (ingest, enrich, tickets, refunds):
         sub.add_argument("--limit", type=int, help="work on at most so many cases")
-    for sub in (ingest, day, load_workbooks, stream, query):
+    for sub in (ingest, retry, day, load_workbooks, stream, query):
         sub.add_argument("--decoder", type=pkgutil.resolve_name, help="such as backhaul.sources.xls:decode")
     return parser
 
@@ -149,6 +158,26 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     _preview(result, mode is IngestMode.DRY_RUN)
 
 
+def _retry_rejected(spark: SparkSession, options: Options) -> None:
+    """Try the quarantined notices again, and no other mail."""
+    messages = tables.MAIL_MESSAGES.read(spark, options.landing)
+    retry_rejected(_warehouse(spark, options), messages, options.as_of, options.settings, decoder=options.decoder)
+
+
+def _reparse(spark: SparkSession, options: Options) -> None:
+    """Repair items and quantity checks from the stored audit copies, with the layout of the settings."""
+    result = run_reparse(
+        _warehouse(spark, options),
+        options.as_of,
+        options.settings.layout,
+        parser_version=options.parser_version,
+        dry_run=options.dry_run,
+    )
+    _preview(result, options.dry_run)
+    if result.counts["unreadable_copies"]:
+        result.changes.where("NOT readable").selectExpr("receipt_id AS unreadable_copy").show(truncate=False)
+
+
 def _enrich(spark: SparkSession, options: Options) -> None:
     """Attach shop orders to the waiting cases."""
     result = run_enrichment(

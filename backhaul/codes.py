@@ -23,6 +23,7 @@ ROLE_CUSTOMER = "customer"
 
 # Who changed a case last.
 BY_INGEST = "ingest"
+BY_REPARSE = "reparse"
 BY_ENRICHMENT = "anreicherung"
 BY_TICKETS = "tickets"
 BY_AUTO_CLOSE = "auto_ticket_geschlossen"

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from backhaul.functions.documents import is_json_number, once, parse_object
 from backhaul.functions.numbers import entry_count, or_zero, parse_number, plain_decimal, truncate
 from backhaul.functions.text import non_empty, strip
 from backhaul.functions.times import FIRST_DAY, LAST_DAY, SECONDS_PER_DAY, UNIX_EPOCH
@@ -116,3 +117,21 @@ def grid_json(grid: Column | str, columns: Column, date_mode: Column) -> Column:
         return json_array(F.concat(values, F.array_repeat(blank, columns - entry_count(row))))
 
     return json_array(F.transform(grid, padded))
+
+
+def grid_from_json(copy: Column | str) -> Column:
+    """The grid of an audit copy, with all its strings as text cells; null unless it is rows of strings and numbers."""
+
+    def cell(value: Column) -> Column:
+        def typed(kind: str, text: Column, number: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), text.cast("string").alias("text"), number.alias("number"))
+
+        as_text = typed("text", value, F.lit(None).cast("double"))
+        as_number = typed("number", F.lit(None), value.try_cast("double"))
+        return F.when(F.schema_of_variant(value) == "STRING", as_text).when(is_json_number(value), as_number)
+
+    def if_complete(grid: Column) -> Column:
+        return F.when(F.forall(grid, lambda row: F.forall(row, F.isnotnull)), grid)
+
+    rows = parse_object(F.concat(F.lit('{"rows":'), copy, F.lit("}")), "rows array<array<variant>>")["rows"]
+    return once(F.transform(rows, lambda row: F.transform(row, cell)), if_complete)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
+from backhaul.functions.numbers import or_zero
 from backhaul.functions.order_keys import bare_reference, order_name, sales_channel, shipment_number
 from backhaul.functions.text import non_empty, value_for
 from backhaul.functions.times import instant
+from backhaul.operators.keys import KeySet
 from backhaul.operators.relational import first_per_key, lookup, number_rows
+from backhaul.runtime import stage
 
 
 def newest_first() -> list[Column]:
@@ -26,15 +29,29 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     return first_per_key(receipts, ["receipt_id"], [F.desc("ingested_at")])
 
 
+def newest_per_receipt(messages: DataFrame) -> DataFrame:
+    """The newest of the opened messages for each receipt, and each message without a form once."""
+    keyed = messages.withColumn("_alone", F.when(F.isnull("receipt_id"), F.col("message_id")))
+    return first_per_key(keyed, ["receipt_id", "_alone"], newest_first()).drop("_alone")
+
+
 def unseen_notices(notices: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The newest notice of each receipt that isn't stored, and each rejected notice once.
+    """The newest of the readable notices for each receipt that isn't stored.
 
     Only a receipt row makes a receipt stored: items and cases may be leftovers of a stopped run.
-    Resent forms are dropped before the join, so a mail loop can't skew it.
+    Resent forms are dropped first, so a mail loop can't skew the probe of the stored ids.
     """
-    keyed = notices.withColumn("_unit", F.coalesce("receipt_id", F.concat(F.lit("rejected:"), "message_id")))
-    stored = receipts.select(F.col("receipt_id").alias("_unit")).distinct()
-    return first_per_key(keyed, ["_unit"], newest_first()).join(stored, "_unit", "left_anti").drop("_unit")
+    return without_stored(stage(newest_per_receipt(notices)), receipts)
+
+
+def without_stored(newest: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Staged rows, at most one per receipt, without those whose receipt is stored by now.
+
+    The stored ids are probed from the rows' side, so only the few that match are ever shuffled. They are
+    pinned too, since after the next write the new receipts would count as stored.
+    """
+    asked = KeySet.of(newest.select("receipt_id"))
+    return KeySet.of(stage(asked.among(receipts.select("receipt_id")).distinct())).others(newest)
 
 
 def triage(notices: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -54,12 +71,35 @@ def triage(notices: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def rejected_notices(notices: DataFrame, as_of: datetime) -> DataFrame:
     """Quarantine rows for the notices without a readable form."""
-    stage = F.when(F.col("outcome") == "unreadable", "workbook").otherwise("attachment")
-    return notices.where("outcome != 'ok'").select(
-        "message_id", "received_at", stage.alias("stage"), "error", instant(as_of).alias("rejected_at")
+    failed_at = F.when(F.col("outcome") == "unreadable", "workbook").otherwise("attachment")
+    return notices.where("error IS NOT NULL").select(
+        "message_id", "received_at", failed_at.alias("stage"), "error", instant(as_of).alias("rejected_at")
     )
 
 
+def quarantine_outcome() -> Column:
+    """The outcome for which a row of the quarantine was rejected."""
+    return F.when(F.col("stage") == "workbook", "unreadable").otherwise(F.col("error"))
+
+
+def message_outcomes(ids: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Add what becomes of each message: outcome, receipt_id and, if it is rejected, error.
+
+    A form that isn't among the unseen ones is already_stored, whether by an earlier run or from a newer mail.
+    """
+    outcome = F.when(F.col("outcome") == "ok", "ingested").otherwise(F.coalesce("outcome", F.lit("already_stored")))
+    judged = ids.join(unseen.select("message_id", "receipt_id", "outcome", "error"), "message_id", "left")
+    return judged.withColumn("outcome", outcome)
+
+
+def mail_ledger(settled: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The last word on every message that a run has opened: its outcome, receipt_id, and if it is quarantined."""
+    waiting = quarantine.select("message_id", quarantine_outcome().alias("outcome"), F.lit(True).alias("quarantined"))
+    entries = settled.withColumn("quarantined", F.lit(False)).unionByName(waiting, allowMissingColumns=True)
+    order = [F.desc("quarantined"), F.desc("settled_at"), F.desc("receipt_id")]
+    return first_per_key(entries, ["message_id"], order).select("message_id", "outcome", "receipt_id", "quarantined")
+
+
 def with_channel(forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the channel, order_reference, shipment_no and order_name that order_reference_raw implies."""
     raw = F.col("order_reference_raw")
@@ -134,30 +174,39 @@ def change_stamp(actor: Column | str, as_of: datetime) -> list[Column]:
     return [instant(as_of).alias("updated_at"), F.lit(actor).alias("updated_by")]
 
 
-def assignee_load(cases: DataFrame, roster: Sequence[str]) -> DataFrame:
-    """Each roster member's position, case_count and open_count, and who is_next: the least loaded."""
-    assignee, is_open = F.col("assignee"), F.col("status") != codes.CASE_CLOSED
+def case_counts(cases: DataFrame, *parts: str) -> DataFrame:
+    """The case_count and open_count of each assignee, in each part of the cases."""
+    open_count = F.count_if(F.col("status") != codes.CASE_CLOSED).alias("open_count")
+    return cases.groupBy("assignee", *parts).agg(F.count("*").alias("case_count"), open_count)
+
+
+def assignee_load(counts: DataFrame, roster: Sequence[str]) -> DataFrame:
+    """From case counts, each roster member's position, case_count and open_count, and who is_next: the least loaded."""
+
+    def total(name: str, count: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("assignee") == name, F.col(count)))).alias(count)
+
     members = [
         F.struct(
-            F.count_if(assignee == name).alias("case_count"),
+            total(name, "case_count"),
             F.lit(position).alias("position"),
             F.lit(name).alias("assignee"),
-            F.count_if((assignee == name) & is_open).alias("open_count"),
+            total(name, "open_count"),
         )
         for position, name in enumerate(roster)
     ]
     return (
-        cases.agg(F.array(*members).alias("members"))
+        counts.agg(F.array(*members).alias("members"))
         .select(F.inline("members"), F.array_min("members")["position"].alias("next_position"))
         .selectExpr("assignee", "position", "case_count", "open_count", "position = next_position AS is_next")
     )
 
 
-def assign_in_turn(new_cases: DataFrame, stored_cases: DataFrame, roster: Sequence[str]) -> DataFrame:
+def assign_in_turn(new_cases: DataFrame, counts: DataFrame, roster: Sequence[str]) -> DataFrame:
     """Add turn and assignee: newest notice first, cycling through the roster from its least loaded member.
 
     Starting there keeps many small runs from always favouring the first name.
     """
-    start = assignee_load(stored_cases, roster).where("is_next").first()["position"]
+    start = assignee_load(counts, roster).where("is_next").first()["position"]
     position = ((F.col("turn") + start) % len(roster)).cast("int")
     return number_rows(new_cases, newest_first(), "turn").withColumn("assignee", F.get(F.lit(list(roster)), position))

@@ -9,6 +9,7 @@ from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.functions.numbers import or_zero
 from backhaul.functions.text import non_empty
+from backhaul.operators.keys import KeySet
 from backhaul.operators.relational import lookup, sift
 from backhaul.operators.tickets import current_tickets
 from backhaul.runtime import stage
@@ -58,18 +59,25 @@ def dialogue_turns(messages: DataFrame) -> DataFrame:
     return spoken.select("ticket_id", "turn", "role", "sent_at").distinct()
 
 
-def waiting_replies(cases: DataFrame, turns: DataFrame) -> DataFrame:
-    """For each open case with a ticket: each side's last message, and the customer's messages since the agent's.
+def watched_cases(cases: DataFrame, *columns: str) -> DataFrame:
+    """The open cases with a ticket. contacted_at is when one whose customer was contacted began to wait."""
+    contacted_at = F.when(F.col("status") == codes.CASE_CUSTOMER_CONTACTED, F.col("waiting_since"))
+    watched = cases.where(F.isnotnull("ticket_id") & (F.col("status") != codes.CASE_CLOSED))
+    return watched.select("receipt_id", "ticket_id", contacted_at.alias("contacted_at"), *columns)
+
 
-    `replied` says that a contacted customer has written since the case began to wait.
+def waiting_replies(watched: DataFrame, turns: DataFrame, ticket_ids: KeySet) -> DataFrame:
+    """Give watched cases each side's last message, and the customer's messages since the agent's.
+
+    `replied` says that a contacted customer has written since the case began to wait. The turns are those of
+    the measured `ticket_ids`; unless these are very many, no turn is shuffled.
     """
-    watched = cases.where(F.isnotnull("ticket_id") & (F.col("status") != codes.CASE_CLOSED))
-    turns, by_agent = sift(turns, watched, "ticket_id"), F.col("role") == codes.ROLE_AGENT
+    by_agent = F.col("role") == codes.ROLE_AGENT
     answers = turns.where(by_agent).groupBy("ticket_id").agg(F.max("sent_at").alias("last_agent_at"))
     from_customer = F.when(~by_agent, F.col("sent_at"))
     unanswered = F.when(F.expr("(sent_at <= last_agent_at) IS NOT TRUE"), from_customer)
     tickets = (
-        lookup(turns, answers, ["ticket_id"])
+        lookup(turns, ticket_ids.hinted(answers), ["ticket_id"])
         .groupBy("ticket_id", "last_agent_at")
         .agg(
             F.max(from_customer).alias("last_customer_at"),
@@ -77,13 +85,7 @@ def waiting_replies(cases: DataFrame, turns: DataFrame) -> DataFrame:
             F.min(unanswered).alias("unanswered_since"),
         )
     )
-    replied = (F.col("status") == codes.CASE_CUSTOMER_CONTACTED) & F.expr("(last_customer_at > waiting_since) IS TRUE")
-    return lookup(watched, tickets, ["ticket_id"]).select(
-        "receipt_id",
-        "ticket_id",
-        "last_agent_at",
-        "last_customer_at",
-        or_zero("unanswered").alias("unanswered"),
-        "unanswered_since",
-        replied.alias("replied"),
+    replied = F.expr("(last_customer_at > contacted_at) IS TRUE")
+    return lookup(watched, ticket_ids.hinted(tickets), ["ticket_id"]).withColumns(
+        {"unanswered": or_zero("unanswered"), "replied": replied}
     )

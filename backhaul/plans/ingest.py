@@ -1,8 +1,9 @@
 """The ingest job: mailed return forms become receipts, items and cases.
 
 The receipt row is written last and is the only mark of completion. Whatever a stopped run left in the
-other tables is replaced when its notices are taken again. After that, the run records the messages that it
-has settled, so that no later run opens them.
+other tables is replaced when its notices are taken again. After that, the run records what became of each
+message, so that no later run opens it. A rejected notice is not settled: it waits in the quarantine until a
+later run can read it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from backhaul.config import DEFAULTS, Settings
 from backhaul.functions.times import instant
 from backhaul.operators import intake, mail, reasons
 from backhaul.operators.forms import parse_forms
-from backhaul.operators.relational import first_per_key, head_of_queue, sift, size_checked
+from backhaul.operators.keys import KeySet
+from backhaul.operators.relational import first_per_key, head_of_queue
+from backhaul.plans.case_views import assignee_counts
 from backhaul.plans.result import JobResult, deferred_figures, figures, report, tally
 from backhaul.runtime import materialize, side_by_side, stage
 from backhaul.sources import tables
@@ -46,36 +49,45 @@ def run_ingest(
 ) -> JobResult:
     """Ingest the notices among the messages: those of the last `days`, or of any age.
 
-    `limit` stores only the newest so many new receipts and counts the others as deferred to the next run.
-    `rescan` opens settled messages too, as is needed after the sender, the subject or the decoder changed.
+    Those of them that an earlier run rejected are tried again. `limit` stores only the newest so many new
+    receipts and counts the others as deferred to the next run. `rescan` opens settled messages too, as is
+    needed after the sender or the subject changed.
     """
     if days is not None:
         messages = mail.with_received_at(messages).where(mail.received_within(days, as_of))
     if IngestMode(mode) is IngestMode.DRY_RUN:
         return _inspect(open_notices(messages, settings, decoder), settings, limit)
 
-    unsettled, new_ids = _unsettled(warehouse, messages)
-    notices = open_notices(messages if rescan else unsettled, settings, decoder)
-    unseen, rejected = take_unseen(notices, warehouse.read(tables.RECEIPTS), as_of, settings)
-    forms = head_of_queue(unseen, intake.newest_first(), limit)
-    counts = tally(_form_figures(forms), figures(rejected, errors=F.count("*")), *deferred_figures(unseen, limit))
+    ids = _message_states(warehouse, messages)
+    if warehouse.has(tables.SETTLED_MESSAGES) and not rescan:
+        ids = ids.where("quarantined OR NOT settled")
+        messages = KeySet.of(ids.select("message_id")).among(messages)
+    counts, forms = _store(warehouse, ids, mail.open_mail(messages, settings, decoder), as_of, settings, mode, limit)
+    return report("ingest", counts, forms)
 
-    def store_forms() -> None:
-        if counts["receipts"]:
-            store_items_and_cases(warehouse, forms, as_of, settings, mode)
-            warehouse.append(tables.RECEIPTS, intake.receipt_rows(forms, as_of, settings))
 
-    def quarantine() -> None:
-        if counts["errors"]:
-            warehouse.append_new(tables.REJECTED_NOTICES, rejected, "message_id")
+def retry_rejected(
+    warehouse: Warehouse,
+    messages: DataFrame,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    *,
+    decoder: mail.WorkbookDecoder | None = None,
+) -> JobResult:
+    """Ingest the quarantined notices, of any age, and no other mail. Those that can now be read are released.
 
-    def settle() -> None:
-        if not counts.get("deferred"):
-            warehouse.append(tables.SETTLED_MESSAGES, new_ids.withColumn("settled_at", instant(as_of)))
+    The result's `changes` give each one's first_outcome, and its outcome and receipt_id as triage finds them now.
+    A notice that is no longer among the messages stays quarantined and has no new outcome.
+    """
+    quarantine = warehouse.read(tables.REJECTED_NOTICES)
+    waiting = stage(quarantine.select("message_id", intake.quarantine_outcome().alias("first_outcome")))
+    messages = KeySet.of(waiting.select("message_id")).among(messages)
+    opened = stage(first_per_key(mail.open_mail(messages, settings, decoder), ["message_id"], ["error"]))
+    triaged = stage(intake.triage(opened, warehouse.read(tables.RECEIPTS)))
 
-    side_by_side(warehouse.spark, store_forms, quarantine)
-    side_by_side(warehouse.spark, settle, lambda: refresh_reasons(warehouse, settings, as_of))
-    return report("ingest", counts, forms)
+    counts, _ = _store(warehouse, _message_states(warehouse, opened), opened, as_of, settings)
+    counts["still_rejected"] = waiting.count() - counts["recovered"]
+    return report("retry", counts, waiting.join(triaged.drop("received_at"), "message_id", "left"))
 
 
 def open_notices(
@@ -86,15 +98,9 @@ def open_notices(
     return mail.attached_workbooks(notices, settings, decoder).drop("sheet_count")
 
 
-def take_unseen(
-    notices: DataFrame, receipts: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
-) -> tuple[DataFrame, DataFrame]:
-    """The parsed forms of new receipts and the rejected notices, from one pass over the mail.
-
-    Both are pinned before the first write; evaluated later, the new receipts would count as stored.
-    """
-    unseen = stage(parse_forms(intake.unseen_notices(notices, receipts), settings))
-    return unseen.where("outcome = 'ok'").drop("outcome", "error"), intake.rejected_notices(unseen, as_of)
+def take_unseen(opened: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The parsed forms of new receipts, whose outcome is ok, and the messages without a form, from one pass."""
+    return intake.without_stored(stage(parse_forms(intake.newest_per_receipt(opened), settings)), receipts)
 
 
 def store_items_and_cases(
@@ -105,13 +111,13 @@ def store_items_and_cases(
     mode: IngestMode = IngestMode.LIVE,
 ) -> None:
     """Write the items, then the cases, of new receipts in place of any leftovers under their ids."""
-    receipt_ids = size_checked(forms.select("receipt_id"))
+    receipt_ids = KeySet.of(forms.select("receipt_id"))
 
     def new_cases() -> DataFrame:
         cases = intake.open_cases(forms, as_of, settings)
         if mode == IngestMode.BACKFILL:
             return intake.close_as_history(cases, as_of)
-        return intake.assign_in_turn(cases, warehouse.read(tables.CASES), settings.roster)
+        return intake.assign_in_turn(cases, assignee_counts(warehouse), settings.roster)
 
     cases, _ = side_by_side(
         warehouse.spark,
@@ -140,14 +146,65 @@ def refresh_reasons(warehouse: Warehouse, settings: Settings = DEFAULTS, as_of:
     warehouse.rebuild(tables.REASON_MAPPING, reasons.merge_reasons(warehouse.read(tables.REASON_MAPPING), statistics))
 
 
-def _unsettled(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The messages that no run has settled, and their distinct ids. Of the others only the ids are shuffled."""
+def _store(
+    warehouse: Warehouse,
+    ids: DataFrame,
+    opened: DataFrame,
+    as_of: datetime,
+    settings: Settings,
+    mode: IngestMode = IngestMode.LIVE,
+    limit: int | None = None,
+) -> tuple[dict[str, int], DataFrame]:
+    """Write what some opened messages hold, given the states of their `ids`. Returns the counts and new forms."""
+    unseen = take_unseen(opened, warehouse.read(tables.RECEIPTS), settings)
+    new_forms = unseen.where("outcome = 'ok'").drop("outcome", "error")
+    forms = head_of_queue(new_forms, intake.newest_first(), limit)
+    done = intake.message_outcomes(ids, unseen).where("error IS NULL")
+    recovered, unreadable = done.where("quarantined").select("message_id"), F.col("outcome") == "unreadable_payload"
+    counts = tally(
+        _form_figures(forms),
+        figures(unseen, errors=F.count("error"), unreadable_payloads=F.count_if(unreadable)),
+        figures(ids.where("quarantined"), retried=F.count("*")),
+        figures(recovered, recovered=F.count("*")),
+        *deferred_figures(new_forms, limit),
+    )
+
+    def store_forms() -> None:
+        if counts["receipts"]:
+            store_items_and_cases(warehouse, forms, as_of, settings, mode)
+            warehouse.append(tables.RECEIPTS, intake.receipt_rows(forms, as_of, settings))
+
+    def quarantine() -> None:
+        if counts["errors"] > counts["retried"] - counts["recovered"]:
+            rejected = intake.rejected_notices(unseen, as_of).join(ids.where("quarantined"), "message_id", "left_anti")
+            warehouse.append(tables.REJECTED_NOTICES, rejected)
+
+    def settle() -> None:
+        if counts.get("deferred"):
+            return
+        news = done.where("outcome = 'ingested' OR NOT settled")
+        warehouse.append(tables.SETTLED_MESSAGES, news.withColumn("settled_at", instant(as_of)))
+        if counts["recovered"]:
+            warehouse.remove(tables.REJECTED_NOTICES, stage(recovered))
+
+    side_by_side(warehouse.spark, store_forms, quarantine)
+    side_by_side(warehouse.spark, settle, lambda: refresh_reasons(warehouse, settings, as_of))
+    return counts, forms
+
+
+def _message_states(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    """Each distinct message_id, and whether earlier runs have `settled` or `quarantined` it."""
     ids = messages.select("message_id").distinct()
-    if not warehouse.has(tables.SETTLED_MESSAGES):
-        return messages, ids
-    settled = sift(warehouse.read(tables.SETTLED_MESSAGES), messages, "message_id")
-    ids = stage(ids.join(settled, "message_id", "left_anti"))
-    return sift(messages, ids, "message_id").join(size_checked(ids), "message_id", "left_semi"), ids
+    fresh = "message_id", "false AS settled", "false AS quarantined"
+    if not warehouse.has(tables.SETTLED_MESSAGES) and not warehouse.has(tables.REJECTED_NOTICES):
+        return ids.selectExpr(*fresh)
+    keys = KeySet.of(stage(ids))
+    marks = (
+        keys.rows.selectExpr(*fresh)
+        .union(warehouse.find(tables.SETTLED_MESSAGES, keys).selectExpr("message_id", "true", "false"))
+        .union(warehouse.find(tables.REJECTED_NOTICES, keys).selectExpr("message_id", "false", "true"))
+    )
+    return stage(marks.groupBy("message_id").agg(*[F.bool_or(name).alias(name) for name in marks.columns[1:]]))
 
 
 def _inspect(notices: DataFrame, settings: Settings, limit: int | None) -> JobResult:

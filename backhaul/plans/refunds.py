@@ -15,7 +15,7 @@ from backhaul.operators.quotes import quote_outcomes
 from backhaul.operators.relational import head_of_queue
 from backhaul.plans.master_data import Catalogue, stored_catalogue
 from backhaul.plans.result import LOG, JobResult, deferred_figures, figures, report, tally
-from backhaul.runtime import materialize, side_by_side, stage
+from backhaul.runtime import side_by_side, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 
@@ -71,19 +71,18 @@ def run_refunds(
 def run_allocation(warehouse: Warehouse, catalogue: Catalogue | None = None, *, dry_run: bool = False) -> JobResult:
     """Rebuild the item and case allocation tables, so that the service app only has to look a case up.
 
-    A table whose rebuild fails keeps its old rows.
+    Both are computed before either is swapped in, and if anything fails, both keep their old rows.
     """
     cases = warehouse.read(tables.CASES)
-    items = allocate_items(warehouse.read(tables.ITEMS), cases, *(catalogue or stored_catalogue(warehouse)))
-    if dry_run:
-        items = materialize(items)
-        counts = tally(figures(items, allocated_items=F.count("*")), figures(cases, allocated_cases=F.count("*")))
-        return report("allocation", counts, items)
     try:
-        item_count = warehouse.rebuild(tables.ITEM_ALLOCATION, items)
-        items = warehouse.read(tables.ITEM_ALLOCATION)
-        case_count = warehouse.rebuild(tables.CASE_ALLOCATION, summarize_cases(items, cases))
+        items = stage(allocate_items(warehouse.read(tables.ITEMS), cases, *(catalogue or stored_catalogue(warehouse))))
+        if dry_run:
+            counts = tally(figures(items, allocated_items=F.count("*")), figures(cases, allocated_cases=F.count("*")))
+            return report("allocation", counts, items)
+        case_count, item_count = warehouse.rebuild_together(
+            (tables.CASE_ALLOCATION, summarize_cases(items, cases)), (tables.ITEM_ALLOCATION, items)
+        )
     except Exception:
-        LOG.error("allocation: the rebuild failed; what was not replaced keeps its old rows")
+        LOG.error("allocation: the rebuild failed and was abandoned")
         raise
     return report("allocation", {"allocated_items": item_count, "allocated_cases": case_count}, items)

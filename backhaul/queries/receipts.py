@@ -16,7 +16,15 @@ from backhaul.plans.ingest import IngestMode, open_notices, refresh_reasons, run
 from backhaul.plans.result import JobResult
 from backhaul.queries import AS_OF, Decoder
 from backhaul.runtime import materialize
-from backhaul.sources.tables import CASES, ITEMS, MAIL_MESSAGES, REASON_MAPPING, RECEIPTS, REJECTED_NOTICES
+from backhaul.sources.tables import (
+    CASES,
+    ITEMS,
+    MAIL_MESSAGES,
+    REASON_MAPPING,
+    RECEIPTS,
+    REJECTED_NOTICES,
+    SETTLED_MESSAGES,
+)
 from backhaul.sources.warehouse import Warehouse
 
 
@@ -137,13 +145,13 @@ def round_robin_assignment(
     notices = open_notices(MAIL_MESSAGES.read(spark, data_dir), settings, decoder)
     readable = notices.where("error IS NULL").select("receipt_id", "message_id", "received_at")
     new = intake.unseen_notices(readable, RECEIPTS.read(spark, data_dir))
-    assigned = intake.assign_in_turn(new, CASES.read(spark, data_dir), settings.roster)
+    assigned = intake.assign_in_turn(new, intake.case_counts(CASES.read(spark, data_dir)), settings.roster)
     return assigned.select("receipt_id", "turn", "assignee")
 
 
 def assignee_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of cases of each roster member, and who gets the next one."""
-    return intake.assignee_load(CASES.read(spark, data_dir), settings.roster).drop("position")
+    return intake.assignee_load(intake.case_counts(CASES.read(spark, data_dir)), settings.roster).drop("position")
 
 
 def sender_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +211,15 @@ def receipt_ingest_live(
     )
 
 
+def mail_ledger(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
+) -> DataFrame:
+    """What a live ingest records for every message, so that a missing return can be traced to its mail's fate."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    run_ingest(warehouse, MAIL_MESSAGES.read(spark, data_dir), as_of, settings, decoder=decoder)
+    return intake.mail_ledger(warehouse.read(SETTLED_MESSAGES), warehouse.read(REJECTED_NOTICES))
+
+
 def receipt_ingest_backfill(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS, decoder: Decoder = None
 ) -> DataFrame:

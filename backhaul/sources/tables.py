@@ -31,12 +31,18 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table called `name`.parquet. Rows of an append-only table never change."""
+    """A Parquet table called `name`.parquet.
+
+    Rows of an append-only table never change, except in its `correctable` columns. Files are sorted by the
+    `lookup_key` and carry a Bloom filter of it, so that a search for a few keys skips nearly all of them.
+    """
 
     name: str
     ddl: str
     partitioning: Partitioning | None = None
     append_only: bool = False
+    lookup_key: str | None = None
+    correctable: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -145,6 +151,8 @@ RECEIPTS = Table(
     source_message_id string, source_received_at timestamp, ingested_at timestamp, goods_received_date date""",
     Partitioning("goods_received_date"),
     append_only=True,
+    lookup_key="receipt_id",
+    correctable=("summary_qty", "items_qty_sum", "qty_check_ok", "layout_version"),
 )
 
 ITEMS = Table(
@@ -152,6 +160,7 @@ ITEMS = Table(
     """receipt_id string, item_index bigint, description string, sku_reported string, storage_bin string,
     quantity bigint, condition_flag string, ingested_at timestamp""",
     _by_month("ingested_month", of="ingested_at"),
+    lookup_key="receipt_id",
 )
 
 _ORDER_SNAPSHOT = f"""struct<
@@ -198,6 +207,7 @@ CASES = Table(
     ticket_version struct<updated_at: timestamp, fetched_at: timestamp>,
     proposed_refund {MONEY}, refund_options {_REFUND_OPTIONS}""",
     _by_month("created_month", of="created_at", bucket_key="receipt_id"),
+    lookup_key="receipt_id",
 )
 
 ACTIONS = Table(
@@ -206,6 +216,7 @@ ACTIONS = Table(
     success boolean, executed_by string, executed_at timestamp""",
     _by_month("executed_month", of="executed_at"),
     append_only=True,
+    lookup_key="action_id",
 )
 
 REASON_MAPPING = Table(
@@ -219,14 +230,15 @@ REJECTED_NOTICES = Table(
     "rejected_notices",
     "message_id string, received_at timestamp, stage string, error string, rejected_at timestamp",
     _by_month("rejected_month", of="rejected_at"),
-    append_only=True,
+    lookup_key="message_id",
 )
 
 SETTLED_MESSAGES = Table(
     "settled_messages",
-    "message_id string, settled_at timestamp",
+    "message_id string, outcome string, receipt_id string, settled_at timestamp",
     _by_month("settled_month", of="settled_at"),
     append_only=True,
+    lookup_key="message_id",
 )
 
 REASON_COUNTS = Table(
@@ -309,13 +321,25 @@ DIALOGUE_TURNS = Table(
     "ticket_id bigint, turn bigint, role string, sent_at timestamp",
     _by_month("sent_month", of="sent_at"),
     append_only=True,
+    lookup_key="ticket_id",
+)
+
+# Derived from the cases, partition by partition.
+
+SOURCE_VERSIONS = Table(
+    "source_versions", "source_partition string, version bigint, derived_table string", Partitioning("derived_table")
+)
+
+ASSIGNEE_COUNTS = Table(
+    "assignee_counts", "assignee string, case_count bigint, open_count bigint, case_partition string", AS_A_WHOLE
 )
 
 CUSTOMER_REPLIES = Table(
     "customer_replies",
     """receipt_id string, ticket_id bigint, last_agent_at timestamp, last_customer_at timestamp,
-    unanswered bigint, unanswered_since timestamp, replied boolean""",
-    AS_A_WHOLE,
+    unanswered bigint, unanswered_since timestamp, replied boolean, contacted_at timestamp, case_partition string""",
+    Partitioning("case_partition"),
+    lookup_key="ticket_id",
 )
 
 # Loaded from folders of files.

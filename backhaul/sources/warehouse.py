@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import re
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backhaul.operators.relational import fits_broadcast, patch_rows, replace_rows, sift
-from backhaul.runtime import file_system, scratch_folder
+from backhaul.operators.keys import KeySet
+from backhaul.operators.relational import fits_broadcast, patch_rows, replace_rows
+from backhaul.runtime import as_strings, file_system, scratch_folder, stage
 from backhaul.sources.tables import ADOPTED, AS_A_WHOLE, WHOLE_TABLE, Table
 
+# The one partition of a table that is still in the base.
+IN_BASE = "base"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A bucketed partition's name ends in its bucket and how many there were when it was written, as in 3of16.
+_BUCKET = re.compile(r"\d+of(\d+)$")
 
 
 @dataclass(frozen=True)
@@ -30,7 +38,7 @@ class Warehouse:
     tables are read in place, followed by the rows appended here. Any other table moves here with its
     first change.
 
-    A month of cases is split into so many `buckets`, so that a patch rewrites only those of its cases.
+    A month of cases is split into so many `buckets`, so that a patch reads and writes only those of its cases.
     Rows stay in the bucket they were written to, so the number may be raised as the months grow.
     """
 
@@ -50,14 +58,24 @@ class Warehouse:
 
     def adopt(self, folder: str) -> list[Table]:
         """Copy existing tables into this warehouse's partitioning and return them. Tables it holds are skipped."""
-        missing = [table for table in ADOPTED if self._exists(table.path(folder)) and not self._holds(table)]
+        missing = [table for table in ADOPTED if self._exists(table.path(folder)) and not self.holds(table)]
         for table in missing:
             self.append(table, table.read(self.spark, folder))
         return missing
 
     def has(self, table: Table) -> bool:
         """Whether a table was ever written, here or in the base."""
-        return self._holds(table) or self._in_base(table)
+        return self.holds(table) or self._in_base(table)
+
+    def holds(self, table: Table) -> bool:
+        """Whether a table was ever written here."""
+        path = table.path(self.root)
+        if self._exists(f"{path}/{table.partitioning.column}=*"):
+            return True
+        files, location = file_system(self.spark, path)
+        if files.isFile(location) or self._exists(f"{path}/[^_.]*"):
+            raise ValueError(f"{path} is not partitioned by {table.partitioning.column}; adopt it into a new folder")
+        return False
 
     def read(self, table: Table, partitions: Sequence | None = None) -> DataFrame:
         """The rows of a table or of some of its partitions; none if it was never written.
@@ -69,9 +87,28 @@ class Warehouse:
             rows = rows.where(F.col(table.partitioning.column).isin(list(partitions)))
         return rows.selectExpr(*table.schema.names)
 
+    def find(self, table: Table, keys: KeySet) -> DataFrame:
+        """The stored rows of some keys. Only their buckets are read, and of those only the files that may hold one."""
+        return self._find(table, keys).selectExpr(*table.schema.names)
+
+    def versions(self, table: Table) -> dict[str, int]:
+        """For each partition by name, a number that changes whenever its files do. No row is read for it."""
+        if not self.has(table):
+            return {}
+        folder, name = (self.root, _name(table)) if self.holds(table) else (self.base, F.lit(IN_BASE))
+        files = self.spark.read.format("binaryFile").load(table.path(folder))
+        return dict(files.groupBy(name).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+
+    def read_partitions(self, table: Table, names: Collection[str], name_column: str) -> DataFrame:
+        """The rows of some of the partitions that `versions` names, with that name in a further column."""
+        if self._only_in_base(table):
+            return self.read(table).where(F.lit(IN_BASE in names)).withColumn(name_column, F.lit(IN_BASE))
+        return self._open(table, names).withColumn(name_column, _name(table)).select(*table.schema.names, name_column)
+
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
         """The partitions of a table in which some rows belong."""
-        return _partitions(table, self._with_partition(table, rows))
+        values = self._with_partition(table, rows).select(table.partitioning.column).distinct()
+        return [value for (value,) in values.collect()]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns of the schema that the rows lack are null."""
@@ -85,9 +122,12 @@ class Warehouse:
     def append_new(self, table: Table, rows: DataFrame, key: str | list[str]) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing.
 
-        The table is first sifted for the rows' keys, which spares it a shuffle. The rows are read twice.
+        The table is probed for the rows' keys, which spares it a shuffle. The rows are read repeatedly.
         """
-        known = sift(self.read(table), rows, F.struct(key))
+        if not self.has(table):
+            self.append(table, rows)
+            return
+        known = self.find(table, KeySet.of(rows.select(key)))
         self.append(table, rows.join(known, key, "left_anti"))
 
     def rebuild(self, table: Table, rows: DataFrame) -> int:
@@ -103,6 +143,23 @@ class Warehouse:
             self._clear(table, WHOLE_TABLE)
         return written.get["rows"]
 
+    def rebuild_together(self, *contents: tuple[Table, DataFrame]) -> list[int]:
+        """Rebuild tables that belong together, all or none, and return their new sizes.
+
+        Stage the rows of all but the first, so that everything is computed before the first swap. Should a
+        later swap still fail, the earlier tables get their old rows back. All but the last are copied aside
+        for that, so put the largest last.
+        """
+        sizes = []
+        with ExitStack() as undo:
+            for table, rows in contents[:-1]:
+                old_rows = stage(self.read(table)) if self.has(table) else self.read(table)
+                sizes.append(self.rebuild(table, rows))
+                undo.callback(self.rebuild, table, old_rows)
+            sizes.append(self.rebuild(*contents[-1]))
+            undo.pop_all()
+        return sizes
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall. The others stay, so no rows change nothing."""
         rows = self._conform(table, rows)
@@ -110,27 +167,34 @@ class Warehouse:
             rows = replace_rows(self._stored(table), rows.select(table.partitioning.column).distinct(), rows)
         self._swap_in(table, rows)
 
-    def replace_by_key(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove all rows of the given distinct keys and add new rows. Both inputs are read twice.
+    def clear_partitions(self, table: Table, names: Collection[str]) -> None:
+        """Leave some partitions without rows."""
+        for name in names and self._folders(table).keys() & names:
+            self._clear(table, name)
+
+    def replace_by_key(self, table: Table, keys: KeySet | DataFrame, rows: DataFrame) -> None:
+        """Remove all rows of the given distinct keys and add new rows. Both inputs are read repeatedly.
 
         If none of the keys is stored, as is usual, this is a plain append.
         """
-        stored, rows, partition = self._stored(table), self._conform(table, rows), table.partitioning.column
-        if not self._holds(table):
-            self._swap_in(table, replace_rows(stored, keys, rows))
+        keys, rows = keys if isinstance(keys, KeySet) else KeySet.of(keys), self._conform(table, rows)
+        if not self.holds(table):
+            self._swap_in(table, keys.others(self._stored(table)).unionByName(rows))
             if self._only_in_base(table):
                 self._clear(table, _NULL_PARTITION)
             return
-        touched = _partitions(table, stored.join(keys, keys.columns, "left_semi"))
+        touched = _names(table, self._find(table, keys))
         if not touched:
             self.append(table, rows)
             return
-        receiving = _partitions(table, rows)
-        merged = replace_rows(stored.where(F.col(partition).isin(touched + receiving)), keys, rows)
-        emptied = set(touched) - set(_partitions(table, merged))
+        merged = keys.others(self._open(table, touched | _names(table, rows))).unionByName(rows)
+        emptied = touched - _names(table, merged)
         self._swap_in(table, merged)
-        for value in emptied:
-            self._clear(table, value)
+        self.clear_partitions(table, emptied)
+
+    def remove(self, table: Table, keys: KeySet | DataFrame) -> None:
+        """Remove all rows of the given distinct keys."""
+        self.replace_by_key(table, keys, self._empty(table))
 
     def update(self, table: Table, key: str, *patches: DataFrame) -> None:
         """Apply update-only patches, in order, in one write. Patches are read repeatedly, so stage them.
@@ -138,22 +202,49 @@ class Warehouse:
         A patch must leave alone the column from which the table's partitions derive. Small patches are
         applied file by file, without any shuffle.
         """
-        rows, partition = self._stored(table), table.partitioning.column
-        small, held = [fits_broadcast(patch) for patch in patches], self._holds(table)
-        patches = [patch.hint("broadcast" if fits else "merge") for patch, fits in zip(patches, small)]
+        if not self._in_base(table) and all(set(patch.columns) <= {key, *table.correctable} for patch in patches):
+            table = replace(table, append_only=False)
+        small, held = [fits_broadcast(patch) for patch in patches], self.holds(table)
+        patches = [patch.to(StructType([table.schema[name] for name in patch.columns])) for patch in patches]
         if held:
-            patched = reduce(DataFrame.union, [rows.join(patch, key, "left_semi") for patch in patches])
-            touched = _partitions(table, patched)
+            keys = KeySet.of(reduce(DataFrame.union, [patch.select(key) for patch in patches]))
+            touched = _names(table, self._find(table, keys))
             if not touched:
                 return
-            rows = rows.where(F.col(partition).isin(touched))
-        for patch in patches:
-            rows = patch_rows(rows, patch.to(StructType([table.schema[name] for name in patch.columns])), key)
+        rows = self._open(table, touched) if held else self._stored(table)
+        for patch, fits in zip(patches, small):
+            rows = patch_rows(rows, patch.hint("broadcast" if fits else "merge"), key)
         self._swap_in(table, rows, gather=not (held and all(small)))
 
+    def _find(self, table: Table, keys: KeySet) -> DataFrame:
+        """The rows of some keys with their partition column. A partition that names no bucket may hold any key."""
+        key = table.partitioning.bucket_key
+        if key in keys.rows.columns and self.holds(table):
+            buckets = {name: _BUCKET.search(name) for name in self._folders(table)}
+            counts = {int(bucket[1]) for bucket in buckets.values() if bucket}
+            # With several keys to a bucket, hardly any bucket would be left out.
+            if keys.count < 4 * (max(counts, default=1) - 1):
+                labels = keys.rows.select(F.explode(F.array(*[_bucket(key, count) for count in counts])))
+                wanted = {label for (label,) in labels.collect()}
+                names = [name for name, bucket in buckets.items() if not bucket or bucket[0] in wanted]
+                return keys.among(self._open(table, names))
+        return keys.among(self._stored(table))
+
+    def _folders(self, table: Table) -> dict[str, str]:
+        """The folder of each partition that was written here, by name."""
+        files, pattern = file_system(self.spark, f"{table.path(self.root)}/{table.partitioning.column}=*")
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(pattern))
+        return {unquote(path.rpartition("=")[2]): path for path in as_strings(self.spark, paths)}
+
+    def _open(self, table: Table, names: Collection[str]) -> DataFrame:
+        """The rows of some partitions with their partition column. The other folders aren't even listed."""
+        folders, empty = [path for name, path in self._folders(table).items() if name in names], self._empty(table)
+        reader = self.spark.read.schema(empty.schema).option("basePath", table.path(self.root))
+        return reader.parquet(*folders) if folders else empty
+
     def _stored(self, table: Table) -> DataFrame:
         """The table's rows with their partition column."""
-        own = table.scan(self.spark, self.root) if self._holds(table) else None
+        own = table.scan(self.spark, self.root) if self.holds(table) else None
         if self._in_base(table) and (own is None or table.append_only):
             inherited = self._with_partition(table, table.read(self.spark, self.base))
             return inherited if own is None else inherited.unionByName(own)
@@ -169,7 +260,7 @@ class Warehouse:
             return rows
         value = partitioning.derive()
         if partitioning.bucket_key:
-            value = F.concat_ws("_", value, F.pmod(F.xxhash64(partitioning.bucket_key), F.lit(self.buckets)))
+            value = F.concat_ws("_", value, _bucket(partitioning.bucket_key, self.buckets))
         return rows.withColumn(partitioning.column, value)
 
     def _empty(self, table: Table) -> DataFrame:
@@ -187,31 +278,43 @@ class Warehouse:
         folder = f"{table.path(self.root)}/{partition}={value}"
         self._empty(table).drop(partition).write.mode("overwrite").parquet(folder)
 
-    def _holds(self, table: Table) -> bool:
-        path = table.path(self.root)
-        if self._exists(f"{path}/{table.partitioning.column}=*"):
-            return True
-        files, location = file_system(self.spark, path)
-        if files.isFile(location) or self._exists(f"{path}/[^_.]*"):
-            raise ValueError(f"{path} is not partitioned by {table.partitioning.column}; adopt it into a new folder")
-        return False
-
     def _in_base(self, table: Table) -> bool:
         return self.base is not None and self._exists(table.path(self.base))
 
     def _only_in_base(self, table: Table) -> bool:
-        return not table.append_only and not self._holds(table) and self._in_base(table)
+        return not table.append_only and not self.holds(table) and self._in_base(table)
 
     def _exists(self, pattern: str) -> bool:
         files, location = file_system(self.spark, pattern)
         return bool(files.globStatus(location))
 
 
-def _partitions(table: Table, rows: DataFrame) -> list:
-    return [value for (value,) in rows.select(table.partitioning.column).distinct().collect()]
+def _bucket(key: str, count: int) -> Column:
+    return F.concat(F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), F.lit(f"of{count}"))
+
+
+def _name(table: Table) -> Column:
+    """A row's partition as its folder names it."""
+    return F.coalesce(F.col(table.partitioning.column).cast("string"), F.lit(_NULL_PARTITION))
+
+
+def _names(table: Table, rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.select(_name(table)).distinct().collect()}
 
 
 def _writer(table: Table, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
     """To `gather` is to merge small partitions into few files and split large ones over many tasks, by a shuffle."""
-    partition = table.partitioning.column
-    return (rows.hint("rebalance", partition) if gather else rows).write.partitionBy(partition)
+    partition, key = table.partitioning.column, table.lookup_key
+    rows = rows.hint("rebalance", partition) if gather else rows
+    if key is None:
+        return rows.write.partitionBy(partition)
+    # About five bytes a key, so that a thousand keys together still rule out nearly every row group. A filter
+    # shrinks with its row group, which ends before the largest filter would be full.
+    bloom_filter = {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.fpp#{key}": "0.000001",
+        f"parquet.bloom.filter.candidates.number#{key}": "10",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.block.row.count.limit": "200000",
+    }
+    return rows.sortWithinPartitions(partition, key).write.partitionBy(partition).options(**bloom_filter)

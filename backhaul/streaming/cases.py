@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import orders, ticket_links, tickets
+from backhaul.operators.keys import KeySet
 from backhaul.operators.mail import WorkbookDecoder
 from backhaul.operators.orders import ORDER_KEY
 from backhaul.operators.relational import sift
+from backhaul.plans.case_views import refresh_replies
 from backhaul.plans.ingest import run_ingest
 from backhaul.plans.tickets import record_closures
 from backhaul.runtime import stage
@@ -102,7 +104,7 @@ def apply_ticket_changes(
 
 
 def apply_messages(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Store when each unseen message was sent, and work out the reply table of the open cases from those times."""
-    warehouse.append_new(tables.DIALOGUE_TURNS, ticket_links.dialogue_turns(messages), ["ticket_id", "turn"])
-    replies = ticket_links.waiting_replies(warehouse.read(tables.CASES), warehouse.read(tables.DIALOGUE_TURNS))
-    warehouse.rebuild(tables.CUSTOMER_REPLIES, replies)
+    """Store when each unseen message was sent, and bring the reply rows of the batch's tickets up to date."""
+    turns = stage(ticket_links.dialogue_turns(messages))
+    warehouse.append_new(tables.DIALOGUE_TURNS, turns, ["ticket_id", "turn"])
+    refresh_replies(warehouse, KeySet.of(turns.select("ticket_id").distinct()))

@@ -8,8 +8,17 @@ import pytest
 
 from backhaul import Warehouse
 from backhaul.cli import main
+from backhaul.operators.intake import mail_ledger
 from backhaul.plans.ingest import IngestMode, refresh_reasons, run_ingest
-from backhaul.sources.tables import CASES, ITEMS, MAIL_MESSAGES, REASON_MAPPING, RECEIPTS, REJECTED_NOTICES
+from backhaul.sources.tables import (
+    CASES,
+    ITEMS,
+    MAIL_MESSAGES,
+    REASON_MAPPING,
+    RECEIPTS,
+    REJECTED_NOTICES,
+    SETTLED_MESSAGES,
+)
 from tests.builders import NOW, ago, by_key, case, data_files, file_part, frame, item, message, notice, receipt, rows
 
 
@@ -31,7 +40,8 @@ def test_a_live_run_stores_each_receipt_once_and_a_second_run_adds_nothing(wareh
 
     counts = run_ingest(warehouse, mailbox, NOW).counts
 
-    assert counts == {"receipts": 2, "items": 2, "cases": 2, "quantity_mismatches": 1, "errors": 1}
+    untroubled = {"unreadable_payloads": 0, "retried": 0, "recovered": 0}
+    assert counts == {"receipts": 2, "items": 2, "cases": 2, "quantity_mismatches": 1, "errors": 1, **untroubled}
     assert rows(warehouse.read(ITEMS), "sku_reported") == ["7", "8", "kept"]
     assert by_key(warehouse.read(CASES), "receipt_id", "assignee", "received_units") == {
         "wh|A": ("agent_b", 3),
@@ -125,8 +135,37 @@ def test_settled_mail_is_decoded_again_only_on_request(warehouse, mailbox):
 
     run_ingest(warehouse, mailbox, NOW)
     grown = mailbox.union(frame(MAIL_MESSAGES, notice("m5", "D")))
-    assert (run_ingest(warehouse, grown, NOW, decoder=decode).counts["receipts"], decoded.value) == (1, 1)
-    assert (run_ingest(warehouse, grown, NOW, decoder=decode, rescan=True).counts["receipts"], decoded.value) == (0, 6)
+    # The new mail and the rejected one, which is not settled.
+    assert (run_ingest(warehouse, grown, NOW, decoder=decode).counts["receipts"], decoded.value) == (1, 2)
+    assert (run_ingest(warehouse, grown, NOW, decoder=decode, rescan=True).counts["receipts"], decoded.value) == (0, 7)
+
+
+def test_every_message_leaves_a_trace_and_unreadable_payloads_are_counted(warehouse, mailbox):
+    def edited(name, old, new):
+        plain = notice(name, name)
+        return plain | {"payload": plain["payload"].replace(old, new)}
+
+    others = frame(
+        MAIL_MESSAGES,
+        edited("deep", '"parts"', f'"trace": {"[" * 2000}{"]" * 2000}, "parts"'),
+        edited("escaped", '"parts"', r'"\u0070arts"'),
+        edited("cut", "}]}", ""),
+        edited("stranger", "depot.example", "example.org"),
+        edited("newsletter", "Return booked", "News"),
+        message("bare"),
+    )
+    assert run_ingest(warehouse, mailbox.union(others).union(others), NOW).counts["unreadable_payloads"] == 1
+    ledger = mail_ledger(warehouse.read(SETTLED_MESSAGES), warehouse.read(REJECTED_NOTICES))
+    assert by_key(ledger, "message_id", "outcome") == {
+        **dict.fromkeys(["m1", "m3", "deep", "escaped"], "ingested"),
+        "m2": "already_stored",
+        "m4": "unreadable",
+        "cut": "unreadable_payload",
+        "stranger": "other_sender",
+        "newsletter": "other_subject",
+        "bare": "no_attachment",
+    }
+    assert rows(ledger.dropna(), "receipt_id") == rows(warehouse.read(RECEIPTS), "receipt_id")
 
 
 def test_reasons_are_recounted_only_from_the_last_counted_day(warehouse):

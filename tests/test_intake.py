@@ -69,7 +69,7 @@ def test_a_new_case_starts_as_its_channel_demands():
 def test_turns_start_at_the_least_loaded_member_and_never_rebalance():
     stored = frame(CASES, *[case(str(index), assignee=name) for index, name in enumerate([*"aaaaabbcc", "B", None])])
     new = frame(NOTICES, *[(f"m{hours}", ago(hours=hours)) for hours in range(4)])
-    assigned = intake.assign_in_turn(new, stored, "abc")
+    assigned = intake.assign_in_turn(new, intake.case_counts(stored), "abc")
     assert rows(assigned, "message_id", "turn", "assignee") == [
         ("m0", 0, "b"),
         ("m1", 1, "c"),
@@ -79,7 +79,8 @@ def test_turns_start_at_the_least_loaded_member_and_never_rebalance():
 
 
 def test_members_without_cases_have_a_load_of_zero():
-    load = intake.assignee_load(frame(CASES, case("r", assignee="a", status="abgeschlossen")), "abc")
+    counts = intake.case_counts(frame(CASES, case("r", assignee="a", status="abgeschlossen")))
+    load = intake.assignee_load(counts, "abc")
     assert by_key(load, "assignee", "case_count", "open_count", "is_next") == {
         "a": (1, 0, False),
         "b": (0, 0, True),

@@ -69,7 +69,7 @@ def test_replies_wait_until_an_agent_writes_later_whatever_the_order_of_arrival(
     for batch in (first * 2, late, first):
         apply_messages(warehouse, frame(HELPDESK_MESSAGES, *batch))
 
-    assert by_key(warehouse.read(CUSTOMER_REPLIES), "receipt_id", *CUSTOMER_REPLIES.schema.names[2:]) == {
+    assert by_key(warehouse.read(CUSTOMER_REPLIES), "receipt_id", *CUSTOMER_REPLIES.schema.names[2:7]) == {
         "replied": (ago(days=3), ago(days=1), 1, ago(days=1), True),
         "open": (ago(days=3), ago(days=1), 1, ago(days=1), False),
         "never answered": (None, ago(days=2), 1, ago(days=2), False),

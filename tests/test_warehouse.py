@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul import Warehouse
-from backhaul.sources.tables import ACTIONS, CASE_ALLOCATION, CASES, ITEMS, PACK_COMPONENTS, SKU_MAPPING
+from backhaul.plans import refunds
+from backhaul.sources.tables import (
+    ACTIONS,
+    CASE_ALLOCATION,
+    CASES,
+    ITEM_ALLOCATION,
+    ITEMS,
+    PACK_COMPONENTS,
+    SKU_MAPPING,
+)
 from tests.builders import NOW, ago, by_key, case, data_files, frame, item, rows, sent_mail
 
 
@@ -71,6 +80,25 @@ def test_a_failed_rebuild_leaves_the_old_rows_and_an_empty_one_leaves_none(wareh
         assert CASE_ALLOCATION.read(warehouse.spark, warehouse.root).isEmpty()
 
 
+@pytest.mark.parametrize("failing", [CASE_ALLOCATION, ITEM_ALLOCATION], ids=lambda table: table.name)
+def test_a_failure_in_either_allocation_table_leaves_both_as_they_were(warehouse, monkeypatch, failing):
+    def allocate(receipt_id):
+        warehouse.append(CASES, frame(CASES, case(receipt_id)))
+        warehouse.append(ITEMS, frame(ITEMS, item(receipt_id, 1, "7")))
+        refunds.run_allocation(warehouse)
+
+    def fail_in_its_tasks(self, table, new_rows):
+        poisoned = new_rows.withColumn("received_units", F.raise_error("lost for the test").cast("bigint"))
+        return rebuild(self, table, poisoned if table is failing else new_rows)
+
+    allocate("old")
+    rebuild = Warehouse.rebuild
+    monkeypatch.setattr(Warehouse, "rebuild", fail_in_its_tasks)
+    with pytest.raises(Exception, match="lost for the test"):
+        allocate("new")
+    assert [rows(warehouse.read(table), "receipt_id") for table in (ITEM_ALLOCATION, CASE_ALLOCATION)] == [["old"]] * 2
+
+
 def test_an_append_does_not_pick_up_the_finished_tasks_of_a_killed_one(warehouse):
     abandoned = f"{ACTIONS.path(warehouse.root)}/_temporary/0/task_0001/executed_month=2026-10-01"
     frame(ACTIONS, sent_mail("a")).write.parquet(abandoned)
