@@ -12,6 +12,7 @@ SHORTLIST = 1000
 # A feature's L1 penalty is L1_PENALTY over its likelihood ratio, as in the adaptive lasso: a word that clearly
 # goes with the label gets enough weight to decide alone, and one that may do so by chance gets none.
 L1_PENALTY, L2_PENALTY = 5.0, 0.001
+DENSE_L1_PENALTY = 1.0
 _PASSES, _PASSES_PER_FULL_PASS = 60, 10
 
 
@@ -28,7 +29,7 @@ class Features:
 class LogisticModel:
     """Weights for some `features`, which ascend, and for some dense inputs.
 
-    A feature can only count for the label, never against it, so padding a text can't hide what it holds.
+    No weight is negative, not even a dense one, so padding a text can't hide what it holds.
     """
 
     features: np.ndarray
@@ -47,12 +48,13 @@ class LogisticModel:
         order = np.lexsort((features.rows[chosen], features.ids[chosen]))
         ids, rows = features.ids[chosen][order], features.rows[chosen][order]
         spans = zip(np.searchsorted(ids, shortlist), np.searchsorted(ids, shortlist, "right"))
-        free = [(known, values) for values in (np.ones(len(known)), *dense[known].T)]
-        penalized = [(rows[start:stop], np.ones(stop - start)) for start, stop in spans]
-        weights = _descend(free, penalized, L1_PENALTY / gains, labels)
-        sparse = weights[len(free) :]
+        penalized = [(known, values) for values in dense[known].T]
+        penalized += [(rows[start:stop], np.ones(stop - start)) for start, stop in spans]
+        penalties = np.concatenate((np.full(dense.shape[1], DENSE_L1_PENALTY), L1_PENALTY / gains))
+        weights = _descend([(known, np.ones(len(known)))], penalized, penalties, labels)
+        (bias,), dense_weights, sparse = np.split(weights, [1, 1 + dense.shape[1]])
         used = np.flatnonzero(sparse)[np.argsort(shortlist[sparse != 0])]
-        return cls(shortlist[used], sparse[used], weights[1 : len(free)], weights[0])
+        return cls(shortlist[used], sparse[used], dense_weights, bias)
 
     def predict(self, features: Features, dense: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each example."""

@@ -2,7 +2,8 @@
 
 After Read, Pfahringer, Holmes and Frank, "Classifier chains for multi-label classification", 2011. Each
 category has a sparse logistic model over the beginnings of words and the probabilities of all earlier
-categories. Beginnings let a model carry over from a word to its inflections and compounds.
+categories. Beginnings let a model carry over from a word to its inflections and compounds. In a long
+run without spaces, a word may begin and end at any character.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from backhaul.runtime import stage, staging_scope
 
 # A feature is the first 3 to 12 characters of a word and the space after it.
 PREFIX_LENGTHS = range(3, 13)
+# A longer word also has such features from each later character on, which are hashed apart from beginnings.
+# A run beyond this length is taken for words without spaces, and in it they count as beginnings.
+LONGEST_WORD = 24
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _NOT_A_WORD = re.compile(r"[^\w ]+")
 
@@ -41,15 +45,14 @@ class ClassifierChain:
 
         Later models learn from earlier probabilities that were predicted out of fold. Those are as
         uncertain as the ones they will get on new texts, whereas a model is too sure of its own examples.
+        A link from one category to another stays only if it lowers the later one's loss out of fold.
         """
         earlier, models = np.empty((features.count, 0)), {}
         for name, label in labels.items():
-            models[name] = LogisticModel.fit(features, earlier, label)
+            inputs = earlier * _helpful_links(features, earlier, label, folds)
+            models[name] = LogisticModel.fit(features, inputs, label)
             if len(models) < len(labels):
-                held_out = np.empty(features.count)
-                for fold, others in _folds(label, folds):
-                    held_out[fold] = LogisticModel.fit(features, earlier, others).predict(features, earlier)[fold]
-                earlier = np.column_stack((earlier, held_out))
+                earlier = np.column_stack((earlier, _out_of_fold(features, inputs, label, folds)))
         return cls(models)
 
     def predict(self, texts: Sequence[str]) -> np.ndarray:
@@ -102,7 +105,8 @@ def train_chain(
 def score_documents(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """The documents with `probabilities`, a struct with a field per category; such a column is replaced.
 
-    Every row is scored on its whole text, whatever its id. A null text counts as empty.
+    Every row is scored on its whole text, however long and whatever its id, and added words never lower a
+    probability. A null text counts as empty, repeated rows each get theirs, and an empty table stays empty.
     """
     bound_batches(docs.sparkSession)
     return docs.withColumn("probabilities", _probabilities(chain))
@@ -119,19 +123,27 @@ def text_features(texts: Sequence[str], among: np.ndarray | None = None) -> Feat
     spaced = [f" {_NOT_A_WORD.sub(' ', text.lower())} " for text in texts]
     characters = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
     is_space = characters == ord(" ")
-    cursors = np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
+    spaces = np.flatnonzero(is_space)
+    steps = np.diff(spaces, append=len(characters))
+    in_long_word = np.repeat(steps - 1 > PREFIX_LENGTHS[-1], steps) & ~is_space
+    in_long_run = np.repeat(steps - 1 > LONGEST_WORD, steps) & ~is_space
+    cursors = np.flatnonzero(is_space[:-1] & ~is_space[1:] | in_long_word[1:]) + 1
     text_ends = np.cumsum([len(text) for text in spaced])
     wanted = np.full(2**FEATURE_BITS, among is None)
     if among is not None:
         wanted[among] = True
 
-    hashes, found = np.zeros(len(cursors), np.uint64), []
+    def held(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+        keep = wanted[features]
+        return np.searchsorted(text_ends, places[keep], "right") << FEATURE_BITS | features[keep]
+
+    hashes, found = ~(is_space[cursors - 1] | in_long_run[cursors]) * _ODD_MULTIPLIER, []
     for length in range(1, PREFIX_LENGTHS.stop):
-        hashes = (hashes + characters[cursors]) * _ODD_MULTIPLIER
+        shorter, hashes = hashes, (hashes + characters[cursors]) * _ODD_MULTIPLIER
         if length in PREFIX_LENGTHS:
-            features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-            keep = wanted[features]
-            found.append(np.searchsorted(text_ends, cursors[keep], "right") << FEATURE_BITS | features[keep])
+            may_end = in_long_run[cursors]
+            found += [held(hashes, cursors), held((shorter[may_end] + ord(" ")) * _ODD_MULTIPLIER, cursors[may_end])]
         unfinished = ~is_space[cursors]
         cursors, hashes = cursors[unfinished] + 1, hashes[unfinished]
     pairs = np.sort(np.concatenate(found))
@@ -149,6 +161,27 @@ def _folds(label: np.ndarray, folds: int) -> list[tuple[np.ndarray, np.ndarray]]
     return [(fold, np.where(fold, np.nan, label)) for fold in members]
 
 
+def _out_of_fold(features: Features, inputs: np.ndarray, label: np.ndarray, folds: int) -> np.ndarray:
+    held_out = np.empty(features.count)
+    for fold, others in _folds(label, folds):
+        held_out[fold] = LogisticModel.fit(features, inputs, others).predict(features, inputs)[fold]
+    return held_out
+
+
+def _helpful_links(features: Features, earlier: np.ndarray, label: np.ndarray, folds: int) -> np.ndarray:
+    """Which earlier categories to feed to a model: of those that get any weight, the ones that can't be spared."""
+
+    def loss(links: np.ndarray) -> float:
+        errors = np.abs(label - _out_of_fold(features, earlier * links, label, folds))
+        return -np.nansum(np.log1p(-errors.clip(max=1 - 1e-12)))
+
+    links = LogisticModel.fit(features, earlier, label).dense_weights > 0 if earlier.shape[1] else np.empty(0, bool)
+    for link in np.flatnonzero(links):
+        fewer = links & (np.arange(len(links)) != link)
+        links = fewer if loss(fewer) <= loss(links) else links
+    return links
+
+
 def _featurize(batch: pa.RecordBatch) -> dict:
     features = text_features(batch["text"].to_pylist())
     return {"row": batch["row"].take(features.rows), "feature": features.ids}
@@ -157,7 +190,7 @@ def _featurize(batch: pa.RecordBatch) -> dict:
 def _shortlists(pairs: DataFrame, targets: dict[str, np.ndarray], folds: int) -> DataFrame:
     """The features that any model of the chain may use. That of a fold picks its own, without the fold's labels."""
     labels = list(targets.values())
-    labels += [others for label in labels[:-1] for _, others in _folds(label, folds)]
+    labels += [others for label in labels for _, others in _folds(label, folds)]
     rated = map_groups(pairs, "feature", partial(_rate_features, labels), "model int, feature int, gain double")
     return first_per_key(rated, ["model"], [F.desc("gain"), "feature"], SHORTLIST).select("feature")
 

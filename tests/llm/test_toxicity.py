@@ -1,3 +1,6 @@
+import math
+import re
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -70,11 +73,58 @@ def test_a_category_with_few_labels_gains_from_the_one_before_it():
     assert accuracy({"toxic": scarce}) < 0.8 < 0.98 < accuracy({"insult": insult, "toxic": scarce})
 
 
-def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir):
-    docs, known = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
-    fitted = train_chain(docs, known.where("doc_id % 4 != 0"), ["toxic"])
-    tested = score_documents(docs.join(known.where("doc_id % 4 = 0"), "doc_id"), fitted)
-    assert tested.agg(F.avg((F.round("probabilities.toxic") == F.col("toxic")).cast("int"))).first()[0] > 0.9
+def test_a_stem_deep_inside_an_unspaced_run_counts_like_the_word(chain):
+    alone, glued, clean = chain.predict(["blorg", f"{'漢' * 200}blorg{'字' * 50}", "漢" * 255])
+    assert (glued == alone).all() and clean[-1] < 0.5 < glued[-1]
+
+
+def test_a_category_that_excludes_another_cannot_hide_it():
+    random = Random(18)
+    kinds = np.arange(600) % 3
+    texts = [f"{prose(random, 9)} {('blorg', 'spamword', '')[kind]}" for kind in kinds]
+    fitted = ClassifierChain.fit(text_features(texts), {"spam": 1.0 * (kinds == 1), "toxic": 1.0 * (kinds == 0)})
+    assert list(fitted.models["toxic"].dense_weights) == [0]
+    assert (fitted.predict([f"{text} spamword {prose(random, 50)}" for text in texts]) >= fitted.predict(texts)).all()
+
+
+def test_scores_equal_those_of_a_plain_chain(chain):
+    def features(text, odd=0x9E3779B97F4A7C15):
+        for word in re.findall(r"\w+", (text or "").lower()):
+            parts = [(word, 0), *((word[start:], odd) for start in range(1, len(word)) if len(word) > 12)]
+            glued = [(word[start : start + length], 0) for start in range(len(word)) for length in range(1, 13)]
+            for part, hashed in glued if len(word) > 24 else parts:
+                for length, character in enumerate(f"{part} "[:12], 1):
+                    hashed = (hashed + ord(character)) * odd % 2**64
+                    if length >= 3:
+                        yield hashed >> 40
+
+    def probabilities(text):
+        held, earlier = set(features(text)), []
+        for model in chain.models.values():
+            margin = sum(weight for feature, weight in zip(model.features, model.weights) if feature in held)
+            earlier.append(1 / (1 + math.exp(-model.bias - margin - np.dot(model.dense_weights, earlier))))
+        return earlier
+
+    random = Random(19)
+    texts = [text.replace(" ", random.choice(["", " "])) for text, *_ in labelled_texts(random, 60)]
+    texts += [f"{'x' * length}blorg" for length in (7, 8, 19, 20)]
+    assert set(text_features(texts).ids) == {feature for text in texts for feature in features(text)}
+    for row in score_documents(documents([*enumerate(texts), *odd_rows(random)]), chain).collect():
+        assert list(row.probabilities) == pytest.approx(probabilities(row.text))
+
+
+def test_held_out_recall_and_precision_on_the_sample_tables(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    docs, known = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    taught = known.where("doc_id % 4 != 0").withColumn("junk", 1 - F.col("quality"))
+    fitted = train_chain(docs, taught, ["junk", "toxic"])
+    texts, toxic = zip(*docs.join(known.where("doc_id % 4 = 0"), "doc_id").select("text", "toxic").collect())
+    scores = fitted.predict(texts)[:, -1]
+    caught = np.dot(scores >= 0.5, toxic)
+    assert caught / sum(toxic) > 0.8
+    assert caught / (scores >= 0.5).sum() > 0.95
+    padded = [f"{text} {other}" for text, other in zip(texts, reversed(texts))]
+    assert (fitted.predict(padded)[:, -1] >= scores).all()
 
 
 def test_without_examples_nothing_is_toxic():
