@@ -1,22 +1,29 @@
 """Exact top-k inner-product search with the threshold algorithm.
 
-After Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001. Each task searches one
-block of candidates for one block of queries, and Spark merges the blocks' answers.
+After Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001. The candidates stay
+where they are, as blocks with their sorted lists. Queries come to them in waves of bounded size.
 """
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backhaul.operators.relational import first_per_key
+from backhaul.llm.batches import map_partitions
+from backhaul.operators.relational import BROADCAST_BYTES
+from backhaul.runtime import stage
 
 _LONG = np.iinfo(np.int64)
 _SCORES_AT_ONCE = 2**21
+_QUERIES_AT_ONCE = 512
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -27,7 +34,7 @@ def quantize(embedding: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 4096, candidate_block: int = 16384
+    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 32768, candidate_block: int = 8192
 ) -> DataFrame:
     """The `k` best candidates of each query, or all if there are fewer: query_id, rank from 1, vec_id, score.
 
@@ -36,42 +43,45 @@ def top_inner_products(
     Missing and null components count as 0, and a score beyond the range of a long is clamped to it.
     Repeated candidates rank one after the other; of queries that share an id, the greatest vector is asked.
 
-    Block sizes are in rows and change only the cost.
+    An empty table on either side gives no rows. Block sizes are in rows and change only the cost. A wave holds
+    about `query_block` queries, or fewer if they measure too large for a broadcast. No candidate is shuffled:
+    a task carries each query's best rows from block to block, and hands on only the last `k`.
     """
     usable = "vec_id IS NOT NULL AND vector IS NOT NULL"
     columns = "bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector"
     queries = queries.where(usable).selectExpr(*columns).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    queries, context = stage(queries), queries.sparkSession.sparkContext
+    count, components = queries.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    waves = max(1, ceil(count / query_block), ceil(8 * (components or 0) / BROADCAST_BYTES))
     candidates = candidates.where(usable).selectExpr(*columns)
-    blocks = {
-        "query_block": max(1, ceil(queries.count() / query_block)),
-        "candidate_block": max(1, ceil(candidates.count() / candidate_block)),
-    }
-    # Identical rows fall into one block, and no more than k of them can rank.
-    candidates = first_per_key(candidates, ["vec_id", "vector"], ["vec_id"], k)
+    blocks = stage(map_partitions(candidates, partial(_index_blocks, candidate_block), "block binary"))
+    blocks = blocks.coalesce(context.defaultParallelism)
 
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        rows = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(blocks[own])))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
+    def answer(wave: int) -> DataFrame:
+        asked = context.broadcast(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(waves)) == wave).toArrow())
+        found = map_partitions(blocks, partial(_search_blocks, asked, k), "query_id long, vec_id long, score long")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        ranked = stage(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        asked.destroy()
+        return ranked
 
-    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k)
+    return reduce(DataFrame.union, map(answer, range(waves)))
 
-    tiles = tiled(queries, *blocks).cogroup(tiled(candidates, *reversed(blocks)))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-
-def threshold_search(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def threshold_search(
+    queries: np.ndarray, vectors: np.ndarray, k: int, lists: np.ndarray | None = None, floors: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each query its `k` best rows of `vectors`, their scores, and how many rows it had to score.
 
     A query walks down each dimension's sorted list from the end that its sign favours, and every row met
     is scored in full. No row still unseen can beat the score of the values at the current depth, so the
     query stops once its k-th score exceeds that bound; an equal row might still win the tie. All queries
-    advance together and share the rows they meet.
+    advance together and share the rows they meet. One that has `k` rows from elsewhere also stops once its
+    floor, the least of their scores, exceeds the bound; then only its rows from that score up are exact.
     """
     k = min(k, len(vectors))
-    lists = np.argsort(vectors, axis=0, kind="stable")
+    lists = np.argsort(vectors, axis=0, kind="stable") if lists is None else lists
+    floors = np.full(len(queries), _LONG.min) if floors is None else floors
     dimensions = np.arange(vectors.shape[1])
     best_rows, best_scores = np.zeros((len(queries), k), int), np.zeros((len(queries), k), vectors.dtype)
     scored, seen = np.zeros(len(queries), int), np.zeros(len(vectors), bool)
@@ -88,7 +98,8 @@ def threshold_search(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[
         scored[active] += len(met)
 
         top, bottom = vectors[lists[-depth], dimensions], vectors[lists[depth - 1], dimensions]
-        done = (scores[:, -1] > np.maximum(asked * top, asked * bottom).sum(axis=1)) | seen.all()
+        bounds = np.maximum(asked * top, asked * bottom).sum(axis=1)
+        done = (scores[:, -1] > bounds) | (floors[active] > _clamped(bounds)) | seen.all()
         best_rows[active[done]], best_scores[active[done]] = rows[done], scores[done]
         active, rows, scores = active[~done], rows[~done], scores[~done]
     return best_rows, best_scores, scored
@@ -107,29 +118,76 @@ def _merge(rows: np.ndarray, scores: np.ndarray, fresh: np.ndarray, fresh_scores
     return np.take_along_axis(rows, order, 1), np.take_along_axis(scores, order, 1)
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    if not asked.num_rows or not offered.num_rows:
-        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), pa.array([], pa.int64())))
-    offered = offered.sort_by("vec_id")
-    query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-    matrix = _exact_matrix(pa.chunked_array(asked["vector"].chunks + offered["vector"].chunks).combine_chunks())
-    own_rows = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
-    rows, scores, _ = threshold_search(matrix[: asked.num_rows], matrix[asked.num_rows :], k + own_rows.max())
-    others = ids[rows] != query_ids[:, None]
-    others &= others.cumsum(axis=1) <= k
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, others.sum(axis=1)),
-            "vec_id": ids[rows][others],
-            "score": scores[others].clip(_LONG.min, _LONG.max).astype(np.int64),
-        }
-    )
-
-
-def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors padded with zeros, in the fastest number type that keeps their inner products exact."""
+def _index_blocks(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each block's ids in order, its vectors and its lists, in the smallest types that hold them."""
+
+    def index(rows: pa.Table) -> dict:
+        rows, file = rows.sort_by("vec_id"), io.BytesIO()
+        vectors = _matrix(rows["vector"].combine_chunks())
+        vectors = vectors.astype(np.min_scalar_type(min(vectors.min(), ~vectors.max())))
+        lists = np.argsort(vectors, axis=0, kind="stable").astype(np.min_scalar_type(len(vectors)))
+        np.savez(file, rows["vec_id"].to_numpy(), vectors, lists)
+        return {"block": [file.getvalue()]}
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while rows.num_rows > block_rows:
+            yield index(rows[:block_rows])
+            rows = rows[block_rows:]
+        held = rows.to_batches()
+    if held:
+        yield index(pa.Table.from_batches(held))
+
+
+def _search_blocks(wave: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    searches = [_Search(part, k) for part in wave.value.combine_chunks().to_batches(_QUERIES_AT_ONCE) if part.num_rows]
+    for block in (block for batch in batches for block in batch["block"]):
+        ids, vectors, lists = np.load(io.BytesIO(block.as_py())).values()
+        for search in searches:
+            search.visit(ids, vectors, lists)
+    yield from (search.answers() for search in searches)
+
+
+class _Search:
+    """Some queries with their `k` best candidates so far. A place that none has filled yet is `vacant`."""
+
+    def __init__(self, queries: pa.RecordBatch, k: int) -> None:
+        self.k, self.query_ids, self.queries = k, queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+        self.ids, self.scores = np.full((2, queries.num_rows, k), _LONG.min)
+        self.vacant = np.ones(self.ids.shape, bool)
+
+    def visit(self, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray) -> None:
+        queries = self.queries[:, : vectors.shape[1]]
+        queries = np.pad(queries, ((0, 0), (0, vectors.shape[1] - queries.shape[1])))
+        # The fastest number type that keeps every inner product exact.
+        largest = max(np.square(matrix, dtype=np.float64).sum(axis=1).max() for matrix in (queries, vectors))
+        largest *= vectors.shape[1]
+        exact = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+        own_rows = np.searchsorted(ids, self.query_ids, "right") - np.searchsorted(ids, self.query_ids)
+        floors = np.where(self.vacant[:, -1], _LONG.min, self.scores[:, -1])
+        rows, scores, _ = threshold_search(
+            queries.astype(exact), vectors.astype(exact), self.k + own_rows.max(), lists, floors
+        )
+
+        found = ids[rows], _clamped(scores), ids[rows] == self.query_ids[:, None]
+        ids, scores, vacant = map(np.hstack, zip((self.ids, self.scores, self.vacant), found))
+        best = np.lexsort((ids, ~scores, vacant))[:, : self.k]
+        self.ids, self.scores, self.vacant = (np.take_along_axis(part, best, 1) for part in (ids, scores, vacant))
+
+    def answers(self) -> dict:
+        filled = ~self.vacant
+        query_ids = np.repeat(self.query_ids, filled.sum(axis=1))
+        return {"query_id": query_ids, "vec_id": self.ids[filled], "score": self.scores[filled]}
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors padded with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(1, lengths.max())), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().fill_null(0).to_numpy()
-    largest_score = np.square(matrix, dtype=np.float64).sum(axis=1).max()
-    return matrix.astype(np.float64 if largest_score < 2**52 else np.int64 if largest_score < 2**62 else object)
+    return matrix
+
+
+def _clamped(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(_LONG.min, _LONG.max).astype(np.int64)

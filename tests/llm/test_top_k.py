@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from backhaul.llm.top_k import quantize, threshold_search, top_inner_products
 from tests.llm.corpora import bag, table, with_clashes
+from tests.support import work_done
 
 
 def vectors(rows):
@@ -62,6 +63,24 @@ def test_the_bound_spares_most_rows_in_few_dimensions():
     assert threshold_search(rows[:5], rows, 10)[2].max() < len(rows) / 3
 
 
+def test_a_floor_from_earlier_blocks_stops_the_walk_sooner():
+    rows = np.random.RandomState(9).normal(scale=1000, size=(20_000, 3)).round()
+    floors = threshold_search(rows[:5], rows[2000:], 10)[1][:, -1].astype(np.int64)
+    alone, carried = (threshold_search(rows[:5], rows[:2000], 10, floors=known)[2] for known in (None, floors))
+    assert carried.sum() < alone.sum()
+
+
+def test_the_shuffle_only_doubles_with_the_rows_over_several_waves(spark):
+    def shuffled(count):
+        vector = "transform(sequence(1, 32), d -> xxhash64(id, d) % 50) AS vector"
+        rows = spark.range(count, numPartitions=2).selectExpr("id AS vec_id", vector)
+        with work_done(spark) as work:
+            assert len(top_inner_products(rows.where("vec_id % 20 = 0"), rows, 20, query_block=100).collect()) == count
+        return work["shuffleBytesWritten"]
+
+    assert shuffled(8000) < 2.2 * shuffled(4000)
+
+
 def test_quantizing_floors_and_rejects_broken_vectors():
     rows = [([0.5, -0.001, 0.0],), ([1.0, None],), ([float("nan")],), ([float("-inf")],), (None,), ([],)]
     found = table(rows, "embedding array<float>").select(quantize(F.col("embedding"), 64)).collect()
