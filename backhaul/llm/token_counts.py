@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import map_batches
+from backhaul.operators.relational import size_checked
 from backhaul.runtime import stage
 
 # The prefix scan runs within pages of so many blocks, and then over the pages of a file.
@@ -27,27 +30,37 @@ def list_token_files(spark: SparkSession, folder: str, glob: str = "*.bin") -> D
 def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = 2**22) -> DataFrame:
     """A row per document: path, doc_no from 0, the `start` of its tokens, n_tokens and `terminated`.
 
-    `files` has a `path`, a URI that Arrow can open on every executor, and a `length` in bytes. A file is an
-    array of ids of the NumPy `dtype`, in which `separator` follows each document and isn't counted. Two
-    separators in a row enclose an empty document. Tokens after the last one are a document that isn't
-    terminated. An empty file has no documents, and bytes that don't fill an id are ignored. A file listed
-    twice is read once, and rows with a null path or length are skipped. Other columns are ignored.
+    `files` has a `path`, which is a URI, and a `length` in bytes. A file is an array of ids of the NumPy
+    `dtype`, in which `separator` follows each document and isn't counted. Two separators in a row enclose an
+    empty document, and a very long one may span any number of blocks. Tokens after the last separator are a
+    document that isn't terminated. An empty file or table has no documents, and bytes that don't fill an id
+    are ignored. A file listed twice is read once, and rows with a null path or length are skipped. Other
+    columns are ignored.
+
+    Where Arrow can open a store, tasks read just their blocks. Any other store is read through Spark, which
+    takes a file at a time and refuses one of more than 2 GB.
 
     Blocks of `block_tokens` are searched independently. A prefix scan of their separator counts and last
     separators then tells each block which document is open at its start, however far back that began.
     """
     sizes = files.where("path IS NOT NULL").groupBy("path").agg(F.max("length").alias("length"))
     sizes = sizes.selectExpr("path", f"length DIV {np.dtype(dtype).itemsize} AS tokens").where("tokens > 0")
-    total = sizes.agg(F.sum("tokens")).first()[0] or 0
+    sizes = sizes.withColumn("store", F.regexp_extract("path", r"^[^:/]+:(//[^/]*)?", 0))
+    stores = sizes.groupBy("store").agg(F.min("path"), F.sum("tokens")).collect()
+    foreign = [store for store, sample, _ in stores if not _arrow_opens(sample)]
+    total = sum(tokens for *_, tokens in stores)
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // _TOKENS_PER_TASK)
-    blocks = sizes.withColumn("block", F.expr(f"explode(sequence(0, (tokens - 1) DIV {block_tokens:d}))"))
-    scanned = stage(
-        map_batches(
-            blocks.repartition(tasks, "path", "block"),
-            partial(_find_separators, separator, dtype, block_tokens),
-            "path string, tokens long, block long, ends array<long>",
-        )
-    )
+
+    block = F.expr(f"explode(sequence(0, (tokens - 1) DIV {block_tokens:d}))")
+    blocks = sizes.where(~F.col("store").isin(foreign)).withColumn("block", block).repartition(tasks, "path", "block")
+    blocks = blocks.withColumn("content", F.lit(None).cast("binary"))
+    if foreign:
+        size = block_tokens * np.dtype(dtype).itemsize
+        loaded = _read_whole(sizes.where(F.col("store").isin(foreign))).withColumn("block", block)
+        own_bytes = F.expr(f"substring(content, block * {size:d} + 1, {size:d})")
+        blocks = blocks.unionByName(loaded.withColumn("content", own_bytes))
+    find = partial(_find_separators, separator, dtype, block_tokens)
+    scanned = stage(map_batches(blocks, find, "path string, tokens long, block long, ends array<long>"))
     ends = _with_prefix(scanned).select("*", F.posexplode("ends").alias("place", "end"))
     start = F.coalesce(F.get("ends", F.col("place") - 1), "end_before", F.lit(-1)) + 1
     return ends.select(
@@ -59,6 +72,32 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     )
 
 
+def _open(uri: str) -> pa.NativeFile:
+    """Arrow knows Hadoop's schemes s3a and s3n as s3."""
+    store, location = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return store.open_input_file(location)
+
+
+def _arrow_opens(uri: str) -> bool:
+    try:
+        _open(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _read_whole(files: DataFrame) -> DataFrame:
+    """Give files their `content` by Spark's reader, which is told their paths and may spell them a little otherwise."""
+
+    def spelling(uri: str) -> Column:
+        path = F.replace(F.regexp_replace(uri, r"^([^:/]+:)?/+", ""), F.lit("+"), F.lit("%2B"))
+        return F.url_decode(path).alias("file")
+
+    paths = [unquote(path) for (path,) in files.select("path").collect()]
+    scan = files.sparkSession.read.format("binaryFile").load(paths).select(spelling("_metadata.file_path"), "content")
+    return scan.join(size_checked(stage(files.select("*", spelling("path")))), "file").drop("file")
+
+
 def _with_prefix(blocks: DataFrame) -> DataFrame:
     """Give each block the number of documents that end before it in its file, and where the last of them ends."""
     summaries = blocks.selectExpr(
@@ -80,12 +119,13 @@ def _exclusive_scan(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
 def _find_separators(separator: int, dtype: str, block_tokens: int, blocks: pa.RecordBatch) -> dict:
     """Where documents end in each block: at a separator, or at the end of a file that lacks its last one."""
     width, ends = np.dtype(dtype).itemsize, []
-    for path, tokens, block in zip(*(blocks[name].to_pylist() for name in ("path", "tokens", "block"))):
-        start = block * block_tokens
+    for row in blocks.to_pylist():
+        tokens, content, start = row["tokens"], row["content"], row["block"] * block_tokens
         count = min(block_tokens, tokens - start)
-        store, location = fs.FileSystem.from_uri(path)
-        with store.open_input_file(location) as file:
-            ids = np.frombuffer(file.read_at(count * width, start * width), dtype, count)
+        if content is None:
+            with _open(row["path"]) as file:
+                content = file.read_at(count * width, start * width)
+        ids = np.frombuffer(content, dtype, count)
         found = start + np.flatnonzero(ids == separator)
         ends.append(np.append(found, tokens) if start + count == tokens and ids[-1] != separator else found)
     return dict(zip(blocks.column_names, blocks.columns)) | {"ends": ends}

@@ -17,8 +17,11 @@ def split(name, ids):
     return [(name, number, start, end - start, end < len(ids)) for number, (start, end) in enumerate(zip(starts, ends))]
 
 
-@pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 3), (">u4", 64), ("<u2", 2**22)])
-def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_tokens):
+@pytest.mark.parametrize(
+    ("dtype", "block_tokens", "hadoop_only"),
+    [("<u2", 3, False), (">u4", 64, False), ("<u2", 2**22, False), ("<u2", 64, True)],
+)
+def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_tokens, hadoop_only):
     random = Random(10)
     lengths = [0, 0, 1, 2, 3, 7000, *(random.randrange(40) for _ in range(200))]
     files = {
@@ -32,7 +35,9 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
     folder.mkdir()
     for name, ids in files.items():
         (folder / f"{name}.bin").write_bytes(np.array(ids, dtype).tobytes() + b"\x07" * (name == "cut"))
-    listed = list_token_files(spark, str(tmp_path))
+    if hadoop_only:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    listed = list_token_files(spark, "viewfs://tokens/data" if hadoop_only else str(tmp_path))
     odd = table([(None, 8), ("file:/nowhere.bin", None)], "path string, length long")
     found = count_tokens(with_clashes(listed.union(listed).union(odd)), SEPARATOR, dtype, block_tokens).collect()
     assert bag((row.path.rpartition("/")[2].removesuffix(".bin"), *row[1:]) for row in found) == bag(
