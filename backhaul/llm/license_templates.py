@@ -1,4 +1,4 @@
-"""The public wording of common licences: their short texts, standard headers and one-line notices."""
+"""The public wording of common licences: their short texts, titles, standard headers and one-line notices."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ _NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
+    "EPL-2.0": ("the Eclipse Public License, Version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
@@ -20,6 +21,26 @@ _NAMES = {
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
+}
+# The headings by which long licence texts are known.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
 }
 _NOTICES = ("Licensed under {}.", "This work is licensed under {}.", "Released under {}.")
 
@@ -89,7 +110,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-Proprietary", "All rights reserved."),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *_TITLES.items(),
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +14,33 @@ from backhaul.llm.license_templates import TEMPLATES
 from backhaul.operators.relational import first_per_key, lookup, with_costly_column
 from backhaul.runtime import stage
 
-# What a licence file that matches no template states, in SPDX's words.
-UNKNOWN = "NOASSERTION"
+# A licence that is stated but matches no template, in SPDX's words, and what a bare reservation of rights means.
+UNKNOWN, PROPRIETARY = "NOASSERTION", "LicenseRef-Proprietary"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # Lower-case wording of which every statement of a licence holds some.
-CUES = ("licen", "copyright", "rights reserved", "released under", "public domain", "permission", "warrant")
-_WORD = r"[\p{L}\p{N}]+"
+CUES = ("licen", "copyright", "rights reserved", "released under", "public domain", "permission", "warrant", "commons")
+# A passage that is less than this share of a licence file may be a quotation, so it must match almost verbatim.
+MAIN_SHARE, VERBATIM_SCORE = 0.2, 0.95
+# A licence file that reserves all rights in at most so many words has no room to grant any.
+NOTE_WORDS = 20
+
+# The patterns below apply to a passage's words, joined by spaces. A number loses a trailing ".0".
+WORD, ZERO_FRACTION = r"\p{L}++|\d++(?:\.\d++)*+", r"(?<=\d)\.0\b"
+# Licences that differ in a version or restriction read almost alike, so a match must agree in all of these.
+VARIANT = (
+    r"(?<=\b(?:version|v|license|apache|bsd|by|sa|nc|nd|attribution|alike|sharealike|noncommercial|noderivatives) )"
+    r"\d(?:\.\d+)?\b|\b(?:lesser|library general|affero|nc|nd|sa|(?:non)?commercial|sharealike|noderiv\w+"
+    r"|endorse|advertising|evil)\b"
+)
+# A passage must also have each of these that the template has.
+FAMILY = r"\b(?:mit|isc|apache|bsd|mozilla|eclipse|gnu|cc|commons)\b"
+# Wording that puts a file under some licence.
+STATEMENT = (
+    r"\blicen[sc]ed under|\b(?:released|distributed|published|available) under (?:\S+ ){0,9}(?:licen|terms|\w?gpl|cc)"
+    r"|\b(?:governed by|subject to|under the terms of) (?:\S+ ){0,9}licen|\bpermission is (?:hereby )?granted"
+)
+_SPDX_ID = r"\(*+\w[\w.-]*(?<=\w)\+?\)*+"
+_SPDX_TAG = rf"(?i)SPDX-License-Identifier:[ \t]*+({_SPDX_ID}(?: +(?:AND|OR|WITH) +{_SPDX_ID})*+)"
 _BREAK = "|"
 
 
@@ -27,34 +49,38 @@ def scan_licenses(
 ) -> DataFrame:
     """A row per file (doc_id, path, text): doc_id, path, license, origin, score, inherited and inherited_from.
 
-    A file's own licence is that of its longest passage whose cosine to a template reaches `min_score`;
-    ties go to the higher score, then to the first licence by name. Its origin is "license_file" or
-    "header". A header is found anywhere in a text. A licence file that matches nothing states UNKNOWN.
+    A file's own licence, with the origin "license_file" or "header", is its SPDX tag as written. Without a
+    tag, it is that of its longest passage whose cosine to a template reaches `min_score` and which agrees with
+    it in name, version and restrictions; ties go to the higher score, then to the first licence by name. A
+    licence file also states every other licence that it holds verbatim, joined by " AND ". A licence file, or
+    a statement of a licence, that matches nothing is UNKNOWN. Texts of any length are searched to their end.
 
     `inherited` is what the licence files of the nearest directory at or above the file state, joined by
     " AND ", and `inherited_from` is that directory, "" for the root. It is the licence of a file without
-    one of its own, with origin "inherited". With neither, licence and origin are null.
+    one of its own, with origin "inherited". With neither, a file that reserves all rights is PROPRIETARY,
+    and for others licence and origin are null.
 
     A null or empty text states nothing, and a file without a path inherits nothing. Rows with null or
-    repeated ids are judged by their own path and text. Other columns are ignored.
+    repeated ids are judged by their own path and text. An empty table gives no rows. Other columns are ignored.
     """
     key = F.struct("doc_id", "path", F.xxhash64("text").alias("text_hash"))
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     files = files.select(key.alias("file"), is_license_file.alias("is_license_file"), "text")
-    own = stage(_best_matches(files, templates, min_score))
+    own = stage(_own_licenses(files, templates, min_score))
     folders = F.array_remove(F.split(F.regexp_replace("file.path", "[^/]*$", ""), "/"), "")
-    stated = F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
+    stated = F.coalesce("license", F.when(F.col("is_license_file"), F.coalesce("last_resort", F.lit(UNKNOWN))))
     tree = stage(lookup(files.drop("text"), own, ["file"]).withColumns({"folders": folders, "license": stated}))
 
     origin = (
         F.when(F.col("is_license_file"), "license_file")
         .when(F.col("license").isNotNull(), "header")
         .when(F.col("inherited").isNotNull(), "inherited")
+        .when(F.col("last_resort").isNotNull(), "header")
     )
     return lookup(tree, _inherited_by_folder(tree), ["folders"]).select(
         "file.doc_id",
         "file.path",
-        F.coalesce("license", "inherited").alias("license"),
+        F.coalesce("license", "inherited", "last_resort").alias("license"),
         origin.alias("origin"),
         "score",
         "inherited",
@@ -72,28 +98,54 @@ def _inherited_by_folder(tree: DataFrame) -> DataFrame:
     return nearest.select("folders", "inherited", F.array_join("ancestor", "/").alias("inherited_from"))
 
 
-def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_score: float) -> DataFrame:
-    """The (file, license, score) of files that state a licence. A passage that many files share is scored once."""
+def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_score: float) -> DataFrame:
+    """The license, score and last_resort of files with a cue. A passage that many files share is scored once."""
     weights = stage(_template_weights(files.sparkSession, templates))
-    vocabulary = sorted({word for _, text in templates for word in re.findall(r"[^\W_]+", text.lower())})
-    passages = stage(_passages(files, vocabulary))
-    scores = _cosines(passages.drop("file").dropDuplicates(["passage"]), weights).where(F.col("score") >= min_score)
-    order = [F.desc("length"), F.desc("score"), "license"]
-    matches = lookup(passages.drop("words"), first_per_key(scores, ["passage"], order), ["passage"], "inner")
-    return first_per_key(matches, ["file"], order).select("file", "license", "score")
+    wordings = " ".join(re.sub(ZERO_FRACTION, "", text.lower()) for _, text in templates)
+    passages = stage(_passages(files, sorted(set(regex.findall(WORD, wordings)))))
+    scores = _cosines(passages.select("passage", "words").dropDuplicates(["passage"]), weights)
+    best = first_per_key(scores.where(F.col("score") >= min_score), ["passage"], [F.desc("score"), "license"])
+
+    wording, length, in_license_file = F.array_join("words", " "), F.size("words"), F.col("is_license_file")
+    is_main = ~in_license_file | (length >= MAIN_SHARE * F.col("file_words"))
+    verbatim = F.col("score") >= VERBATIM_SCORE
+    match = F.when(verbatim | is_main & F.isnotnull("score"), F.struct(-length, -F.col("score"), "license", "score"))
+    reserves = wording.contains("all rights reserved") & (~in_license_file | (F.col("file_words") <= NOTE_WORDS))
+    found = (
+        lookup(passages, best, ["passage"])
+        .groupBy("file", "tag", "states_one")
+        .agg(
+            F.min(match).alias("best"),
+            F.collect_set(F.when(in_license_file & verbatim, F.col("license"))).alias("bundled"),
+            F.when(F.bool_or(reserves), PROPRIETARY).alias("last_resort"),
+        )
+    )
+    matched = F.array_join(F.sort_array(F.array_union("bundled", F.array("best.license"))), " AND ")
+    name = F.coalesce("tag", F.nullif(matched, F.lit("")), F.when(F.col("states_one"), UNKNOWN)).alias("license")
+    return found.select("file", name, F.expr("nvl2(tag, 1D, best.score) AS score"), "last_resort")
 
 
 def _cosines(passages: DataFrame, weights: DataFrame) -> DataFrame:
-    """The `score` of each passage for each template with which it shares a term. Other terms weigh least."""
-    measured = passages.withColumn("length", F.size("words"))
-    terms = measured.select("passage", "length", F.explode(_terms("words")).alias("term"))
+    """The `score` of each passage for each template that it may match. Terms of no template weigh least."""
+    terms = passages.select("passage", F.explode(_terms("words")).alias("term"))
     idf = F.broadcast(weights.select("term", "idf").distinct())
-    counts = terms.groupBy("passage", "length", "term").count().join(idf, "term", "left")
+    counts = terms.groupBy("passage", "term").count().join(idf, "term", "left")
     vectors = _unit_vectors(counts, F.coalesce("idf", F.lit(1.0)), "passage")
-    products = vectors.join(F.broadcast(weights.selectExpr("term", "template", "license", "weight AS other")), "term")
-    return products.groupBy("passage", "length", "template", "license").agg(
-        F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("score")
-    )
+    products = vectors.join(F.broadcast(weights.selectExpr("term", "template", "weight AS other")), "term")
+    score = F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("score")
+
+    wanted = weights.selectExpr("template", "license", "variants", "families AS needed").distinct()
+    fitting = passages.withColumns(_marks()).join(F.broadcast(wanted), "variants")
+    fitting = fitting.where(F.size(F.array_except("needed", "families")) == 0).select("passage", "template", "license")
+    return products.groupBy("passage", "template").agg(score).join(fitting, ["passage", "template"]).drop("template")
+
+
+def _marks() -> dict[str, Column]:
+    """The versions and restrictions, and the names of licences, among some `words`."""
+    return {
+        name: F.sort_array(F.array_distinct(F.regexp_extract_all(F.array_join("words", " "), F.lit(pattern), 0)))
+        for name, pattern in (("variants", VARIANT), ("families", FAMILY))
+    }
 
 
 def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -102,9 +154,9 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]])
         raise ValueError(f"templates without any of {CUES} would never be looked for: {uncued}")
     rows = [(number, *template) for number, template in enumerate(templates)]
     texts = literal_table(spark, rows, "template int, license string, text string")
-    words = texts.withColumn("words", _words(F.lower("text")))
-    counts = words.select("template", "license", F.explode(_terms("words")).alias("term"))
-    counts = counts.groupBy("template", "license", "term").count()
+    words = texts.withColumn("words", _words(F.lower("text"))).withColumns(_marks())
+    counts = words.withColumn("term", F.explode(_terms("words")))
+    counts = counts.groupBy("template", "license", "variants", "families", "term").count()
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     counts = counts.withColumn("idf", 1 + F.log(len({name for name, _ in templates}) / users))
     return _unit_vectors(counts, F.col("idf"), "template")
@@ -118,8 +170,9 @@ def _unit_vectors(counts: DataFrame, idf: Column, key: str) -> DataFrame:
 def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
     """The `words` of each file that may state a licence, since they hold a cue, with their digest `passage`.
 
-    They are single lines or sentences, runs of those that consist mostly of the templates' words, and the
-    whole text of a licence file.
+    They are single lines or sentences, and runs of those that consist mostly of the templates' words. A licence
+    file adds its whole text and every two adjacent lines, which is how titles are set. Each passage has its
+    file's SPDX `tag`, its number of words, and whether its wording `states_one` licence or other.
     """
 
     def in_run(words: Column) -> Column:
@@ -130,11 +183,15 @@ def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
     cued = with_costly_column(cued, "sentences", F.transform(F.split("lowered", r"\n|\. "), _words))
     singles = F.transform("sentences", lambda words: F.array_join(words, " "))
     runs = F.split(F.array_join(F.transform("sentences", in_run), " "), re.escape(_BREAK))
-    whole = F.array(F.when(F.col("is_license_file"), F.array_join(F.flatten("sentences"), " ")))
-    wordings = F.transform(F.filter(F.concat(singles, runs, whole), _has_cue), lambda wording: F.trim(wording))
+    whole = F.array(F.array_join(F.flatten("sentences"), " "))
+    more = F.when(F.col("is_license_file"), F.concat(whole, _pairs(F.array_remove(singles, "")))).otherwise(F.array())
+    wordings = F.transform(F.filter(F.concat(singles, runs, more), _has_cue), lambda wording: F.trim(wording))
     passages = F.transform(F.array_distinct(wordings), _words)
     digest = F.unhex(F.md5(F.array_join("words", " ")))
-    return cued.select("file", F.explode(passages).alias("words")).withColumn("passage", digest)
+    tag = F.when(F.col("lowered").contains("spdx"), F.nullif(F.regexp_extract("text", _SPDX_TAG, 1), F.lit("")))
+    facts = {"tag": tag, "file_words": F.size(F.flatten("sentences")), "states_one": whole[0].rlike(STATEMENT)}
+    listed = cued.withColumns(facts).select("file", "is_license_file", *facts, F.explode(passages).alias("words"))
+    return listed.withColumn("passage", digest)
 
 
 def _has_cue(lowered: Column) -> Column:
@@ -142,10 +199,14 @@ def _has_cue(lowered: Column) -> Column:
 
 
 def _words(lowered: Column) -> Column:
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.regexp_replace(lowered, ZERO_FRACTION, ""), F.lit(WORD), 0)
 
 
 def _terms(words: str) -> Column:
     """Words and pairs of adjacent words, which tell "version 2" from "version 3"."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
-    return F.concat(words, F.array_compact(pairs))
+    return F.concat(words, _pairs(F.col(words)))
+
+
+def _pairs(texts: Column) -> Column:
+    following = F.slice(texts, 2, F.size(texts))
+    return F.array_compact(F.zip_with(texts, following, lambda text, after: F.concat(text, F.lit(" "), after)))

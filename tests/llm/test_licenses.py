@@ -2,12 +2,13 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from backhaul.llm.license_templates import TEMPLATES
-from backhaul.llm.licenses import UNKNOWN, scan_licenses
+from backhaul.llm.licenses import PROPRIETARY, UNKNOWN, scan_licenses
 from tests.llm.corpora import bag, prose, table, with_clashes
 
 FULL_TEXT = dict(reversed(TEMPLATES))
@@ -80,6 +81,75 @@ def test_the_score_is_the_tf_idf_cosine_and_ties_go_by_name():
     assert bag(found["license", "score", "inherited_from"]) == bag([("A", round(cosine, 6), ""), ("A", None, "")])
 
 
+def test_other_versions_and_unknown_licences_are_not_mistaken_for_known_ones_and_stop_inheritance():
+    reserved = "Copyright 2020 The Authors. All rights reserved."
+    expected = {
+        f"// {reserved}\n// Use of this source code is governed by a BSD-style\n// license.": UNKNOWN,
+        reserved: "BSD-3-Clause",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC 3.0.": UNKNOWN,
+        "Licensed under the Apache License, Version 1.1.": UNKNOWN,
+        "This work is licensed under the GNU General Public License, version 1.": UNKNOWN,
+        "This work is licensed under the Zope Public License, Version 2.0.": UNKNOWN,
+        f"{FULL_TEXT['MIT']} The Software shall be used for Good, not Evil.": UNKNOWN,
+        "/* SPDX-License-Identifier: EPL-2.0 */": "EPL-2.0",
+        f"<!-- SPDX-License-Identifier: MIT OR Apache-2.0-->\n{reserved}": "MIT OR Apache-2.0",
+    }
+    rows = [(number, "a/file", text) for number, text in enumerate(expected)]
+    rows += [(-1, "a/LICENSE", FULL_TEXT["BSD-3-Clause"]), (-2, "b/file", reserved), (-3, "c/LICENSE", reserved)]
+    rows += [(-4, "d/COPYING", f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\nw1 w2\n{FULL_TEXT['MIT']}")]
+    others = [(-1, "BSD-3-Clause"), (-2, PROPRIETARY), (-3, PROPRIETARY), (-4, "GPL-2.0 AND MIT")]
+    assert bag(scan(rows).select("doc_id", "license")) == bag([*enumerate(expected.values()), *others])
+
+
+def test_the_systems_licence_texts_get_their_own_name_or_none():
+    known = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    known |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    known |= dict.fromkeys(["Artistic", "GFDL-1.2", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"], UNKNOWN)
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if file.name in known]
+    if not files:
+        pytest.skip("this system ships no licence texts")
+    found = scan([(0, f"{file.name}/LICENSE", file.read_text()) for file in files])
+    assert dict(found.select("inherited_from", "license").collect()) == {file.name: known[file.name] for file in files}
+
+
+def test_a_random_tree_equals_a_plain_scorer_and_a_walk_to_the_root():
+    def terms(text):
+        words = [word.removesuffix(".0") for word in re.findall(r"[a-z]+|\d+(?:\.\d+)*", text.lower())]
+        return Counter([*words, *map(" ".join, pairwise(words))])
+
+    def unit(text):
+        weights = {t: (1 + math.log(n)) * (1 + math.log(5 / (users[t] or 5))) for t, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def own(text):
+        cosines = [(sum(w * unit(other).get(t, 0) for t, w in unit(text).items()), name) for name, other in templates]
+        score, name = max(cosines)
+        return (name, round(score, 6)) if score >= 0.7 and "license" in text else (None, None)
+
+    def wording():
+        words = random.choice(templates)[1].split()
+        return " ".join(word if random.random() < 0.85 else random.choice(vocabulary) for word in words)
+
+    # The words of these licences are made up for the test.
+    random = Random(20)
+    vocabulary = ["".join(random.choices("bdfgklo", k=5)) for _ in range(60)]
+    templates = [(name, " ".join(["license", *random.choices(vocabulary, k=25)])) for name in "ABCDE"]
+    users = Counter(term for _, text in templates for term in terms(text))
+    folders = [tuple(random.choices("xyz", k=random.randint(1, 5))) for _ in range(150)]
+    files = [(folder, "file" if n % 6 else "LICENSE", wording() * (n % 3 == 0)) for n, folder in enumerate(folders)]
+
+    expected = []
+    for number, (folder, name, text) in enumerate(files):
+        above = [folder[:depth] for depth in range(len(folder), -1, -1)]
+        stated = [{own(t)[0] or UNKNOWN for f, n, t in files if f == ancestor and n == "LICENSE"} for ancestor in above]
+        inherited = next((" AND ".join(sorted(names)) for names in stated if names), None)
+        expected.append((number, own(text)[0] or (UNKNOWN if name == "LICENSE" else inherited), own(text)[1]))
+    rows = [(number, "/".join([*folder, name]), text) for number, (folder, name, text) in enumerate(files)]
+    assert bag(scan(rows, templates=templates).select("doc_id", "license", "score")) == bag(expected)
+
+
 def test_an_empty_table_has_no_licences():
     assert scan([]).isEmpty()
 
