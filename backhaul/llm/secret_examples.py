@@ -1,6 +1,7 @@
 """Labelled findings to start a secret filter with, until there are findings that people have labelled.
 
-Every value is drawn at random in the public format of a credential or of something that looks like one.
+Every value is drawn at random in the public format of a credential, the way people make up passwords, or
+like something harmless that resembles either.
 """
 
 from __future__ import annotations
@@ -28,7 +29,15 @@ _ISSUED = (
 )
 _CREDENTIAL_NAMES = ("password", "db_password", "passwd", "token", "auth_token", "api_key", "secret", "client_secret")
 _HARMLESS_NAMES = ("commit", "sha256", "md5", "checksum", "etag", "id", "request_id", "revision", "order", "integrity")
-_ASSIGNMENTS = (("{}=", ""), ("{}: ", ""), ('{} = "', '"'), ("{} = '", "'"), ('"{}": "', '",'), ("{} ", ""))
+_PASSWORD_NAMES = ("password", "db_password", "passwd", "pwd", "smtp_pass", "passphrase")
+_PLAIN_KEY_NAMES = ("key", "sort_key", "primary_key", "token")
+# What stands before and after a value, given its name.
+_ASSIGNMENTS = (
+    *(("{}=", ""), ("{}: ", ""), ('{} = "', '"'), ("{} = '", "'"), ('"{}": "', '",'), ("{} ", "")),
+    *(('{}    = "', '"'), ('{} := "', '"'), ("'{}' => '", "',"), ("<{}>", "</value>"), ("--{} ", "")),
+)
+_IN_URL = ("mysql://app:", "@db.example/shop")
+_LOOK_ALIKE_LETTERS = str.maketrans("aeios", "@310$")
 _LIVE_PATHS = (".env", "config/production.yml", "deploy/settings.py", "src/client.js", "notes.txt", "crawl", None)
 _SAMPLE_PATHS = ("tests/fixtures/login.json", "docs/setup.md", "examples/basic.py", "README.md", "package-lock.json")
 
@@ -43,7 +52,8 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
 class _Draw(Random):
     def finding(self, is_secret: bool) -> tuple:
         candidate, names = self._secret() if is_secret else self._look_alike()
-        opening, closing = self.choice(_ASSIGNMENTS) if names else ("", "")
+        forms = (*_ASSIGNMENTS, _IN_URL) if "password" in names else _ASSIGNMENTS
+        opening, closing = self.choice(forms) if names else ("", "")
         name = self.choice((str.lower, str.lower, str.upper))(self.choice(names or ("",)))
         path = self.choice(_SAMPLE_PATHS if self.random() < (0.1 if is_secret else 0.3) else _LIVE_PATHS)
         before, after = f"{self._prose()} {opening.format(name)}", f"{closing} {self._prose()}"
@@ -59,6 +69,9 @@ class _Draw(Random):
                 (self._hex(self.randint(12, 64)), _CREDENTIAL_NAMES),
                 (self._text(_BASE62 + "+/", self.randint(16, 64)), _CREDENTIAL_NAMES),
                 (self._text(_BASE62 + "!#$%&*@", self.randint(8, 20)), _CREDENTIAL_NAMES),
+                (self._password(), _PASSWORD_NAMES),
+                (self._password(), _PASSWORD_NAMES),
+                (self._password() + self._text(digits, 2) + self.choice("!#$"), _CREDENTIAL_NAMES),
             ]
         )
 
@@ -77,17 +90,31 @@ class _Draw(Random):
                 (words[0] + "".join(map(str.capitalize, words[1:])), any_names),
                 (self.choice(("<{}>", "${{{}}}", "your_{}_here", "{}()")).format("_".join(words)), _CREDENTIAL_NAMES),
                 (self.choice("x*0X") * self.randint(6, 32), _CREDENTIAL_NAMES),
+                (self.choice(("{}.{}", "{}.{}(", "{}[", "{}({})", "${}_{}")).format(*words), _CREDENTIAL_NAMES),
+                (any_case(" ".join(words[: self.randint(1, 4)])), _PASSWORD_NAMES),
+                (any_case(self._syllables(self.randint(2, 4), most_consonants=2)), _PLAIN_KEY_NAMES),
             ]
         )
 
+    def _password(self) -> str:
+        """A word or a few, with the capitals, digits and signs that people add to get past a password rule."""
+        count, is_common = self.choice((1, 1, 1, 2, 4)), self.random() < 0.25
+        words = [self._syllables(self.randint(2, 3), most_consonants=2) for _ in range(count)]
+        cased = map(self.choice((str.lower, str.capitalize)), [self.choice(DICTIONARY)] if is_common else words)
+        stem = self.choice(("", "", "-", "_", " ")).join(cased)
+        stem = stem[0] + stem[1:].translate(_LOOK_ALIKE_LETTERS) if self.random() < 0.2 else stem
+        number = self.choice((str(self.randint(1960, 2030)), "123", str(self.randrange(100)), "1" * is_common))
+        return stem + number + self.choice(("", "", "!", "#", "$", "?"))
+
     def _text(self, alphabet: str, length: int) -> str:
         return "".join(self.choices(alphabet, k=length))
 
     def _hex(self, length: int) -> str:
         return self._text(self.choice((_HEX, _HEX, _HEX.upper())), length)
 
-    def _syllables(self, count: int) -> str:
-        return "".join(self._text("bcdfghklmnprstw", self.randint(0, 3)) + self.choice("aeiou") for _ in range(count))
+    def _syllables(self, count: int, most_consonants: int = 3) -> str:
+        onsets = (self._text("bcdfghklmnprstw", self.randint(0, most_consonants)) for _ in range(count))
+        return "".join(onset + self.choice("aeiou") for onset in onsets)
 
     def _prose(self) -> str:
         return " ".join(self.choice((self.choice(DICTIONARY), self._syllables(2))) for _ in range(self.randint(0, 8)))

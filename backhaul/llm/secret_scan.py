@@ -25,7 +25,7 @@ DICTIONARY = tuple(
     process product production project property provider public query read record redacted replace request resource
     response result sample secret server service session set setting source start state static status store string
     system table template test text the this time todo token type update url user util value version view word
-    write xxx your""".split()
+    write xxx your boolean confirm current forgot invalid must optional required reset undefined wrong""".split()
 )
 # How much of the text on either side of a candidate belongs to a finding.
 CONTEXT_CHARACTERS = 48
@@ -34,13 +34,23 @@ MASK = "[SECRET]"
 _KEY_CHARACTER = r"[\w+/-]"
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
 _WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
-_ASSIGNED = r"""(?<=[:=][ "']{0,2})(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[:=] ?["']?)[^\s"'`,;]{6,}+"""
+_PASSWORD_WORD = "(?:pass(?:word|wort|wd|phrase)?|pwd|kennwort)"
+# What stands between a name and its value: a sign of assignment, the end of an XML tag, or only an option's space.
+_ASSIGNS = r"""(?:["'\]]{0,2}[ \t]{0,32}(?:[:=>]|:=|=>)[ \t]{0,32})"""
+_NAMED = rf"""(?<=(?i:(?:{_PASSWORD_WORD}|secret|token|key){_ASSIGNS}|--(?:password|token) )["'`]?)"""
+_VALUE = r"""(?:(?<=")[^"\n]{4,200}+(?=")|(?<=')[^'\n]{4,200}+(?=')|(?<=>)[^\s<]{4,200}+(?=<)|[^\s"'`,;]{6,}+)"""
+# The first look back is a cheap test that spares most words the second.
+_ASSIGNED = rf"""(?<=[:=>"'`\t]|[:=> \t] |ord |ken )(?![\s=>"'`]){_NAMED}{_VALUE}"""
+_IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]{3,200}(?=@)"
 _LONG_RUN = rf"(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}{{20}}|{_KEY_CHARACTER}*\d){_KEY_CHARACTER}++={{0,2}}"
-CANDIDATE = rf"(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_ASSIGNED}|{_LONG_RUN})"
+CANDIDATE = rf"(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_IN_URL}|{_ASSIGNED}|{_LONG_RUN})"
 
 # How the keys of well-known issuers begin.
 _ISSUER_PREFIX = r"^(AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|[sr]k_live_|sk-|eyJ|-----BEGIN)"
-_CREDENTIAL_WORD = "(pass(word|wd)?|pwd|secret|token|key|bearer|credentials?|auth)"
+_CREDENTIAL_WORD = f"({_PASSWORD_WORD}|secret|token|key|bearer|credentials?|auth)"
+# A value that stands for another one, and one that is an expression in a program.
+_PLACEHOLDER = r"(?i)^[<{\[]|^[$%][{(]|^\$\w+$|your|here|example|change.?me|placeholder|redacted|dummy|xxx|\*\*\*"
+_EXPRESSION = r"^[A-Za-z_]\w*+(\.[A-Za-z_]|[(\[])"
 _HARMLESS_WORD = "(commit|sha[0-9]*|md5|hash|checksum|digest|integrity|etag|u?uid|id|revision|order|example|sample)"
 _SAMPLE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|fixtures?|mocks?|readme|lock|sum)([/_.-]|$)"
 _SETTINGS_PATH = r"(?i)(^|[/_.-])(env|config|settings|secrets?|credentials?|deploy|ya?ml|ini|properties|pem)([/_.-]|$)"
@@ -87,8 +97,9 @@ def find_secrets(docs: DataFrame, model: SecretFilter, path: str = "path", thres
 
     [start, end) counts characters from 0, and is_secret says that the probability reaches the threshold.
     Once corrected by hand, such rows are what `train_filter` learns from. `path` names the column that says
-    where a document lies; it may hold nulls. A null or empty text has no candidates. Rows that agree in id,
-    path and text are reported once; otherwise null and repeated ids don't matter. Other columns are ignored.
+    where a document lies; it may hold nulls or be missing. A null or empty text has no candidates, nor has an
+    empty table, and a very long text is searched to its end. Rows that agree in id, path and text are reported
+    once; otherwise null and repeated ids don't matter. Other columns are ignored.
     """
     scored = model.score(_candidates(_files(docs, path))).dropDuplicates(["file", "number"])
     end = F.sum(F.col("gap") + F.length("candidate")).over(Window.partitionBy("file").orderBy("number"))
@@ -105,7 +116,10 @@ def find_secrets(docs: DataFrame, model: SecretFilter, path: str = "path", thres
 def redact_secrets(
     docs: DataFrame, model: SecretFilter, path: str = "path", threshold: float = 0.5, mask: str = MASK
 ) -> DataFrame:
-    """All rows with all their columns, and with the mask in place of each secret in the text. Null stays null."""
+    """All rows with all their columns, and with the mask in place of each secret that `find_secrets` finds.
+
+    A null text stays null, and repeated rows all stay, masked alike.
+    """
     files = _files(docs, path)
     verdict = F.struct("number", (F.col("probability") >= threshold).alias("is_secret"))
     in_order = F.sort_array(F.collect_set(verdict)).is_secret.alias("secrets")
@@ -124,7 +138,8 @@ def redact_secrets(
 
 
 def _files(docs: DataFrame, path: str) -> DataFrame:
-    key = F.struct("doc_id", F.col(path).cast("string").alias("path"), F.xxhash64("text").alias("text_hash"))
+    place = F.col(path) if path in docs.columns else F.lit(None)
+    key = F.struct("doc_id", place.cast("string").alias("path"), F.xxhash64("text").alias("text_hash"))
     return docs.select(key.alias("file"), F.struct("*").alias("row"))
 
 
@@ -165,7 +180,10 @@ def _features(dictionary: Sequence[str]) -> Column:
         candidate.rlike(_ISSUER_PREFIX),
         path.rlike(_SAMPLE_PATH),
         path.rlike(_SETTINGS_PATH),
-        before.rlike(rf"(?i){_CREDENTIAL_WORD}( is)?\W{{1,5}}$"),
+        candidate.rlike(_PLACEHOLDER),
+        candidate.rlike(_EXPRESSION),
+        before.rlike(rf"(?i)({_PASSWORD_WORD}\W+|://[^\s/:@]*:)$"),
+        before.rlike(rf"(?i)({_CREDENTIAL_WORD}( is)?\W+|://[^\s/:@]*:)$"),
         before.rlike(rf"(?i)(?<![a-z]){_HARMLESS_WORD}\W{{1,5}}$"),
         F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![a-z]){_CREDENTIAL_WORD}(?![a-z])"),
         F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![a-z]){_HARMLESS_WORD}(?![a-z])"),
