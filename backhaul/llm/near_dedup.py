@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     one shingle. component_id is the smallest doc_id that links reach, and `kept` marks that document.
     A null or wordless text has no shingles, no links, and is kept. Null ids rank after all others. Rows
     that share an id are judged by their own texts, and identical rows get identical results. Other columns
-    are ignored. Shingles are compared by 64-bit fingerprints.
+    are ignored. A very long text is read whole, in one task, and an empty table gives no rows.
+    Shingles are compared by 64-bit fingerprints.
 
     Equal sets become one node. Each node is first checked against the hub of its buckets, which settles
     large groups of near copies with one check per member. The Hamming join then covers every other pair.
@@ -69,6 +70,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         )
     )
     members = stage(shared_buckets(nodes, similarity.index))
+    # The only time that the corpus meets a join. All later checks read just the texts that share a bucket.
+    involved = stage(nodes.join(members.select("node").distinct(), "node", "left_semi").select("rank.doc"))
+    texts = stage(sift(texts, involved, "doc").dropDuplicates(["doc"]).join(involved, "doc"))
 
     spokes = _hub_pairs(members, nodes, similarity.index)
     hub_links = stage(_confirm(spokes, nodes.withColumn("label", F.col("node")), texts, similarity))
@@ -118,7 +122,7 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     No other node can be similar to one of them. This takes a count per shingle, and forms no pairs.
     """
     wanted = stage(nodes.select("node", "label", "n_shingles", "rank.doc"))
-    rows = sift(texts, wanted, "doc").dropDuplicates(["doc"]).join(wanted, "doc").select("node", "label", "text")
+    rows = sift(texts, wanted, "doc").join(wanted, "doc").select("node", "label", "text")
     sets = stage(map_batches(rows, partial(_list_shingles, similarity), "node long, label long, shingles array<long>"))
     held = sets.select("node", "label", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
@@ -129,7 +133,7 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _confirm(candidates: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) between the labels of candidates whose full sets are similar: a spanning forest per tile."""
     wanted = stage(lookup(candidates, nodes.select("node", "label", "rank.doc"), ["node"], "inner"))
-    rows = salted_lookup(wanted, sift(texts, wanted, "doc").dropDuplicates(["doc"]), ["doc"], "tile")
+    rows = salted_lookup(wanted, sift(texts, wanted, "doc"), ["doc"], "tile")
     return map_groups(rows.drop("doc"), "tile", partial(_link, similarity), "a long, b long")
 
 
