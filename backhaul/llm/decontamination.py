@@ -21,7 +21,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
 
     Null and empty texts have no words, in documents and in items. Items that share an id are listed once,
     and one without an id hits words but isn't listed. Documents with null or repeated ids are judged by
-    their own texts. Other columns are ignored.
+    their own texts, and very long ones are indexed whole. An empty benchmark hits nothing, and an empty corpus
+    gives no rows. Other columns are ignored.
     """
     windows = _windows(benchmark, window_words)
     phrases = stage(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))

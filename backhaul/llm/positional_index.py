@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.llm.frames import doc_key, lower_ascii
-from backhaul.operators.relational import lookup, sift, size_checked
+from backhaul.operators.relational import fits_broadcast, lookup, sift, size_checked
 from backhaul.runtime import stage
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -17,6 +18,8 @@ WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 END_TERM = ""
 # Postings are fetched for the neighbourhoods of candidates, in stretches of 2 ** _STRETCH_BITS positions.
 _STRETCH_BITS = 5
+# About so many stretches are broadcast at a time.
+_STRETCHES_PER_WAVE = 2**20
 
 
 def words_of(text: Column) -> Column:
@@ -31,9 +34,9 @@ def terms_of(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Postings (term, doc, position), partitioned by document: a file holds the lists of some documents.
+    """Postings (term, doc, position, part), partitioned by document: a part holds the lists of some documents.
 
-    So building it needs no shuffle, and the list of a frequent term is spread over all files. To keep an
+    So building it needs no shuffle, and the list of a frequent term is spread over all parts. To keep an
     index, write its `postings` and construct it again from them.
     """
 
@@ -41,15 +44,15 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, vocabulary: DataFrame | None = None) -> PositionalIndex:
-        """Index every word of every text, or only the terms in the column `term` of a vocabulary."""
+        """Index every word of every text, or the terms in the column `term` of a vocabulary and few others."""
         texts = docs.select(doc_key(), F.array_append(words_of(F.col("text")), END_TERM).alias("words"))
         words = texts.select("doc", F.posexplode_outer("words").alias("position", "word"))
         postings = words.select(lower_ascii(F.col("word")).alias("term"), "doc", "position")
         if vocabulary is not None:
             end = docs.sparkSession.range(1).select(F.lit(END_TERM).alias("term"))
             terms = stage(vocabulary.select("term").union(end).distinct())
-            postings = postings.join(size_checked(terms), "term", "left_semi")
-        return cls(stage(postings.sortWithinPartitions("term")))
+            postings = _lists(postings, terms)
+        return cls(stage(postings.sortWithinPartitions("term").withColumn("part", F.spark_partition_id())))
 
     def lengths(self) -> DataFrame:
         """A row (doc, n_words) per indexed row."""
@@ -63,32 +66,64 @@ class PositionalIndex:
         phrase matches nothing.
 
         The list of a phrase's rarest term, shifted by the term's offset, gives the candidate starts. It is
-        intersected with that of the second rarest. The longer lists are read only around what is left.
+        intersected with that of the second rarest, once for all phrases that have these two terms equally far
+        apart. The longer lists are read only around what is left, and the rest of them is never shuffled.
         """
         slots = stage(self._by_rarity(phrases))
         rarest, second = slots.where("rarity = 1"), slots.where("rarity = least(2, length)")
         leads = rarest.join(second.selectExpr("phrase_id", "term AS next_term", "offset AS next_offset"), "phrase_id")
-        candidates = self.postings.join(size_checked(stage(leads)), "term").selectExpr(
-            "phrase_id", "doc", "position - offset AS origin", "next_term AS term", "next_offset AS offset"
+        leads = stage(leads.withColumn("lead", F.expr("struct(term, next_term, next_offset - offset AS gap)")))
+        shared = stage(leads.select("lead", "lead.term").distinct())
+        pairs = _lists(self.postings, shared.select("term")).join(size_checked(shared), "term").selectExpr(
+            "lead", "doc", "part", "position AS origin", "lead.next_term AS term", "lead.gap AS offset"
         )
-        second_lists = self.postings.join(size_checked(second.select("term")), "term", "left_semi")
-        candidates = _probes(candidates, slop).join(second_lists, ["doc", "position", "term"], "left_semi")
-        candidates = stage(candidates.select("phrase_id", "doc", "origin").distinct())
+        second_lists = _lists(self.postings, shared.selectExpr("lead.next_term AS term"))
+        pairs = _probes(pairs, slop).join(second_lists, ["doc", "position", "term"], "left_semi")
+        candidates = pairs.select("lead", "doc", "part", "origin").join(size_checked(leads), "lead")
+        candidates = candidates.groupBy("phrase_id", "doc", F.expr("origin - offset AS origin"))
+        candidates = stage(candidates.agg(F.min("part").alias("part")))
 
         probes = _probes(candidates.join(size_checked(slots), "phrase_id"), slop)
-        stretch = F.xxhash64("doc", F.shiftright("position", _STRETCH_BITS))
-        found = probes.join(sift(self.postings, probes, stretch), ["doc", "position", "term"], "left_semi")
+        found = probes.join(self._around(probes), ["doc", "position", "term"], "left_semi")
         return _proximity_matches(found, slop) if slop else _phrase_matches(found)
 
+    def _around(self, probes: DataFrame) -> DataFrame:
+        """The postings in the stretches of some probes.
+
+        The stretches are counted per part and broadcast in waves of bounded size. A wave reads only its own
+        range of parts, so all of them together read the index once.
+        """
+        stretch = F.xxhash64("doc", "part", F.shiftright("position", _STRETCH_BITS))
+        wanted = stage(probes.select("part", stretch.alias("stretch")).distinct())
+        waves: dict[int, list[int]] = {}
+        so_far = 0
+        for part, count in sorted(wanted.groupBy("part").count().collect()):
+            waves.setdefault(so_far // _STRETCHES_PER_WAVE, []).append(part)
+            so_far += count
+
+        def fetch(parts: list[int]) -> DataFrame:
+            in_wave = F.col("part").between(parts[0], parts[-1])
+            stretches = F.broadcast(wanted.where(in_wave).select("stretch"))
+            return stage(self.postings.where(in_wave).join(stretches, stretch == F.col("stretch"), "left_semi"))
+
+        return reduce(DataFrame.union, map(fetch, waves.values()), self.postings.limit(0))
+
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """A row per term of a phrase: phrase_id, length, offset, term, and its rarity from 1 for the rarest."""
         slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
-        asked = self.postings.join(size_checked(stage(slots.select("term").distinct())), "term", "left_semi")
+        asked = _lists(self.postings, stage(slots.select("term").distinct()))
         order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         counted = lookup(slots, asked.groupBy("term").count(), ["term"])
         return counted.withColumn("rarity", F.row_number().over(order)).drop("count")
 
 
+def _lists(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of some stored terms, without a shuffle. If those are very many, a few others come along."""
+    if fits_broadcast(terms):
+        return postings.join(F.broadcast(terms), "term", "left_semi")
+    return sift(postings, terms, "term")
+
+
 def _probes(slots: DataFrame, slop: int) -> DataFrame:
     """The positions at which each candidate's term may stand."""
     expected = F.col("origin") + F.col("offset")

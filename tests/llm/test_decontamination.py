@@ -3,9 +3,11 @@ from random import Random
 
 import pytest
 
+from backhaul.llm import positional_index
 from backhaul.llm.decontamination import contamination, drop_contaminated
 from backhaul.llm.positional_index import PositionalIndex
 from tests.llm.corpora import bag, documents, odd_rows, prose, table, with_clashes
+from tests.support import AS_IF_LARGE, configured, work_done
 
 
 def benchmark(rows):
@@ -66,6 +68,16 @@ def test_a_stored_index_finds_the_shortest_match_from_each_start(spark, tmp_path
     assert bag(index.search(asked, slop).select("phrase_id", "doc.doc_id", "start", "end")) == bag(expected)
 
 
+def test_long_lists_are_fetched_in_waves_and_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(positional_index, "_STRETCHES_PER_WAVE", 2)
+    text = "concat(repeat('of the ', 500), if(id % 25 = 0, 'rare of the words', '')) AS text"
+    index = PositionalIndex.build(spark.range(200, numPartitions=4).selectExpr("id AS doc_id", text))
+    asked = table([(1, ["the", "rare", "of", "the", "words"])], "phrase_id long, terms array<string>")
+    with configured(spark, AS_IF_LARGE), work_done(spark) as work:
+        assert bag(index.search(asked).select("doc.doc_id", "start")) == bag((n, 999) for n in range(0, 200, 25))
+    assert work["shuffleRecordsWritten"] < index.postings.count() / 100
+
+
 def test_only_contaminated_documents_are_dropped():
     docs = documents([(1, "What is two plus two?"), (1, "two plus three"), (2, None), (None, "TWO plus two")] * 2)
     kept = drop_contaminated(docs, benchmark([(1, "two plus two")]))
