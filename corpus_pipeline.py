@@ -37,8 +37,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a mask. All documents stay, with the length of their new text."""
+    """Replace each secret by a mask. All documents stay.
+
+    A column `source` serves as their path and a column `n_chars` gets their new length, if there are such.
+    """
     redacted = secret_scan.redact_secrets(docs, secret_scan.train_filter(starter_findings(spark)), path="source")
+    if "n_chars" not in docs.columns:
+        return redacted
     masked = F.col("text").contains(secret_scan.MASK)
     return redacted.withColumn("n_chars", F.when(masked, F.length("text")).otherwise(F.col("n_chars")))
 
