@@ -26,7 +26,8 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, gro
     Rows of one `group` stay together, groups keep their order, and no such partition has a smaller largest
     shard. Null is a group like any other, and the first. A null or negative `size` counts as 0. Shards stay
     empty only where groups run out. Repeated rows each get a slot. Rows are sorted whole, so pass only the
-    columns that are needed; their names don't matter. An empty table stays empty.
+    columns that are needed; their names don't matter. An empty table stays empty. A very large row, such as a
+    very long text, is never split, so it alone may set the size of the largest shard.
 
     The search holds `groups_per_cut` groups per shard and step in memory, which changes only its cost.
     """

@@ -54,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, parsing: Parsing = Parsing()) -> D
     or another; no occurrence is spared. Words are separated by ASCII white space and compared exactly.
     Spans are sorted, disjoint ranges [start, end) of word positions, and the white space after a kept word
     stays as it is. A null text counts as empty. Rows with null or repeated ids are documents like any
-    other, so a repeated row is a copy. Other columns are ignored.
+    other, so a repeated row is a copy. A very long text is read whole, in one task, and an empty table gives
+    no rows. Other columns are ignored.
     """
     texts = docs.select(doc_key(), text_bytes())
     rows = attach(texts, _factors_per_document(texts, parsing), "doc").select("doc.doc_id", "text", "starts", "ends")

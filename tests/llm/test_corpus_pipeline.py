@@ -1,5 +1,7 @@
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from backhaul.llm.queries import standard_tokenizer
 from tests.llm.corpora import bag, odd_rows, prose, table, with_clashes
@@ -35,9 +37,10 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert bag((row.doc_id, decode(row.ids)) for row in found) == bag((doc_id, text or "") for doc_id, text in expected)
 
 
-def test_stages_keep_the_columns_of_an_empty_corpus(spark, tmp_path):
+@pytest.mark.parametrize("columns", [["*"], ["doc_id", "text"]])
+def test_stages_keep_the_columns_of_an_empty_corpus(spark, tmp_path, columns):
     folder = write_folder(tmp_path, [], [], [])
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select(columns)
     results = [function(spark, docs, folder) for _, function in corpus_pipeline.STAGES]
     assert all(result.isEmpty() for result in results)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])

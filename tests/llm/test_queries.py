@@ -1,9 +1,15 @@
+import zlib
+from hashlib import sha256
+from math import floor
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from backhaul.llm import queries
+from tests.llm import test_decontamination, test_near_dedup, test_substring_dedup, test_top_k
+from tests.llm.corpora import bag, documents, odd_rows, prose, table
 from tests.support import assert_matches_sql, duckdb_over
 
 STATEMENTS = sorted((Path(queries.__file__).parent / "sql").glob("*.sql"))
@@ -43,3 +49,52 @@ def test_toxicity_scores_agree_with_the_labels(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels").selectExpr("doc_id", "toxic = 1 AS label")
     scored = queries.toxicity_scores(spark, sample_dir).join(labels, "doc_id")
     assert scored.where("toxic != label").count() < 0.03 * labels.count()
+
+
+@pytest.fixture(scope="module")
+def odd(tmp_path_factory):
+    """A folder of odd texts, with their rows and its benchmark's."""
+    random, folder = Random(23), str(tmp_path_factory.mktemp("odd"))
+    shared = prose(random, 90)
+    rows = [*odd_rows(random), (1, shared), (2, f"É\t{shared.upper()}\r\n"), (3, f" x\x0b{shared} \n y ")]
+    items = [(9, shared[:90]), (10, shared[-90:]), (11, "école")]
+    documents(rows).write.parquet(f"{folder}/documents.parquet")
+    table(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder, rows, items
+
+
+def digest(parts, separator=","):
+    return sha256(separator.join(map(str, parts)).encode()).hexdigest()
+
+
+def test_sizes_checksums_and_tokens_of_odd_texts_equal_plain_python(spark, odd):
+    folder, rows, _ = odd
+    texts = [(doc_id, text or "") for doc_id, text in rows]
+    sized = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts]
+    assert bag(queries.balanced_shards(spark, folder).select("doc_id", "size", "text_crc32")) == bag(sized)
+    encode = queries.standard_tokenizer().merger.encode_ordinary
+    encoded = [(doc_id, len(encode(text)), digest(encode(text)), digest([text])) for doc_id, text in texts]
+    assert bag(queries.bpe_round_trip(spark, folder)) == bag(encoded)
+
+
+def test_overlaps_and_copies_of_odd_texts_equal_plain_python(spark, odd):
+    folder, rows, items = odd
+    hits = [(doc_id, *test_decontamination.brute_force(text, items)) for doc_id, text in rows]
+    overlap = [(doc_id, n, hit, len(ids), digest(sorted(map(str, ids))), hit > 0) for doc_id, n, hit, _, ids in hits]
+    assert bag(queries.benchmark_overlap(spark, folder)) == bag(overlap)
+
+    words, removed = test_substring_dedup.repeated_positions([text for _, text in rows], 35)
+    assert bag(queries.repeated_passages(spark, folder)) == bag(
+        (doc_id, len(own), len(gone), digest((word.decode() for n, word in enumerate(own) if n not in gone), " "))
+        for (doc_id, _), own, gone in zip(rows, words, removed)
+    )
+    assert bag(queries.near_duplicates(spark, folder)) == bag(test_near_dedup.brute_force(rows))
+
+
+def test_neighbours_among_odd_vectors_equal_plain_python(spark, tmp_path):
+    random = Random(24)
+    rows = [(n, [random.randint(-9, 9) / 128 for _ in range(3)]) for n in range(-20, 70)]
+    broken = [(80, None), (100, [1.0, None, 1.0]), (101, [float("nan")] * 3), (102, [float("inf")] * 3)]
+    table(rows + broken, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    vectors = [(vec_id, [floor(64 * x) for x in vector]) for vec_id, vector in rows]
+    assert bag(queries.nearest_vectors(spark, str(tmp_path))) == bag(test_top_k.brute_force(vectors[::20], vectors, 20))
