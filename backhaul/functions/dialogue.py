@@ -16,7 +16,10 @@ from backhaul.functions.numbers import MONEY
 
 _QUOTES_AND_SIGNATURE = r"(?m)^[ \t]*>.*|^-- ?$(?s:.*)"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|[\r\n]+"
-_CLAUSE_BREAK = r"[,;](?![\d-])|(?<!\d)[,;]| [-–—] | (?:aber|sondern|und|but|and) "
+_CLAUSE_BREAK = (
+    r"[,;](?![\d-])|(?<!\d)[,;]| [-–—] | (?:aber|sondern|und|but|and) "
+    r"| (?=(?:because|since|although|if|which|(?:as|that) (?:i|we|you|it|the|did|was|never))\b)"
+)
 _ALTERNATIVE = r"\b(?:oder|or|nor)\b"
 _NUMBER = r"\d++(?:[.,]\d{3})*+(?:[.,]\d{1,2})?"
 _EURO_AMOUNT = rf"(?<![\d.,]){_NUMBER}(?=(,-)? ?(€|eur))|(?<=(€|eur) ?){_NUMBER}"
@@ -31,13 +34,15 @@ _BARE_TERMS = rf"\A(?:\b\w{{0,20}}?(?:{_ANY_REMEDY})\w*+|\d|eur(?:os?)?|{_EMPTY_
 def sentences(text: Column) -> Column:
     """The sentences that the sender wrote, without quotes and signature: as `written`, `plain`, and as `clauses`.
 
-    The plain form is lower-case, has a yes for each reassurance, and says "A, not B" for "A rather than B".
+    The plain form is lower-case, has a yes for each reassurance, drops a concession, and says "A, not B" for
+    "A rather than B".
     """
 
     def forms(sentence: Column) -> Column:
         plain = F.translate(F.lower(sentence), "’\N{NO-BREAK SPACE}", "' ")
         for meaning, phrases in wording.REASSURANCES.items():
             plain = F.regexp_replace(plain, phrases, meaning)
+        plain = F.regexp_replace(plain, f"(?U){wording.CONCESSION}", "")
 
         def described(plain: Column) -> Column:
             return _struct(
@@ -117,10 +122,10 @@ def refusals(stated: Column) -> Column:
 def bare_answer(said: Column) -> Column:
     """What some sentences amount to apart from any remedy: its `kind` and the `evidence`; null if nothing.
 
-    The kind is the first that occurs of withdrawal, decline, choice 1 or 2, assent, later, no and yes. A plain
-    yes or no counts only in a sentence that says nothing else.
+    The kind is the first that occurs of withdrawal, decline, choice 1 or 2, no, assent, later and yes. A plain
+    yes counts only in a sentence that says nothing else.
     """
-    kinds = F.lit(["withdrawal", "decline", "choice 1", "choice 2", "assent", "later", "no", "yes"])
+    kinds = F.lit(["withdrawal", "decline", "choice 1", "choice 2", "no", "assent", "later", "yes"])
 
     def rank(sentence: Column) -> Column:
         def judge(bare: Column) -> Column:
@@ -132,13 +137,13 @@ def bare_answer(said: Column) -> Column:
                 return _says(beyond_no, wording.NEGATION) & ~_says(clause, wording.DEFERRAL)
 
             outright = ~sentence.hedged
+            declines = outright & F.exists(bare, is_negative)
             alone = outright & (F.size(bare) == F.size(sentence.clauses))
             tests = (
-                _says(sentence.plain, wording.WITHDRAWAL),
-                outright & F.exists(bare, is_negative),
-                *(outright & holds(words) for words in (*wording.CHOICES, wording.ASSENT)),
+                _says(sentence.plain, wording.WITHDRAWAL) | holds(wording.AFTER_ALL) & declines,
+                declines,
+                *(outright & holds(words) for words in (*wording.CHOICES, wording.NO, wording.ASSENT)),
                 _says(sentence.plain, wording.DEFERRAL),
-                alone & holds(wording.NO),
                 alone & holds(wording.YES),
             )
             return F.coalesce(*[F.when(test, number) for number, test in enumerate(tests)])
@@ -166,14 +171,15 @@ def _mood(clause: Column) -> Column:
 
     A name and filler alone, as in "A voucher, please", are firm, unless they say what something is.
     """
-    named, negated = _says(clause, _ANY_REMEDY), _says(clause, wording.NEGATION)
+    named, negated = _says(clause, _ANY_REMEDY), _says(clause, wording.NEGATION) & ~_says(clause, wording.RHETORICAL)
     idle_sum = ~named & (negated | _says(clause, wording.FEES) | _euros(clause).isNull())
     approves = _says(clause, f"{wording.ASSENT}|{wording.YES}")
     return (
         F.when(idle_sum | _says(clause, wording.MENTION) | _says(clause, wording.DEFERRAL), None)
         .when(negated | _says(clause, wording.WITHDRAWAL), "against")
+        .when(_says(clause, wording.IN_GENERAL), None)
         .when(_says(clause, wording.COMMITMENT), "firm")
-        .when(_says(clause, wording.SUGGESTION), "suggested")
+        .when(_says(clause, f"{wording.SUGGESTION}|{wording.RHETORICAL}"), "suggested")
         .when(_says(clause, _BARE_TERMS) & (approves | ~_says(clause, r"\b(?:is|ist|s)\b")), "firm")
     )
 

@@ -26,13 +26,16 @@ REMEDIES = {
 # Saying yes. Assent can only mean a proposal, while a plain yes may answer anything.
 ASSENT = _any_of(
     r"""einverstanden in_ordnung passt passen klingt_(?:gut|prima|super|fair) abgemacht akzeptier\w+ akzeptabel
-    angenommen annehmen nehme stimme zustimmen mache machen veranlasse veranlasst erledigt genehmigt raus recht
-    zufrieden agreed? accept\w* approved? confirm(?:ed)? deal fine sounds_(?:good|great|fine|fair) works? suits?
-    go_ahead (?:goes|go)_out do_(?:it|that|so) will_do done arranged? take happy"""
+    angenommen annehmen nehme stimmen? zustimmen mache machen veranlasse veranlasst erledigt genehmigt bewilligt raus
+    (?:mir|uns|das)_recht zufrieden leben meinetwegen entscheide
+    agreed? accept\w* approved? granted confirm(?:ed)? deal fine sounds_(?:good|great|fine|fair|reasonable) suits?
+    (?:that|would|will)_works? works?_for go_(?:ahead|with|for) (?:goes|go)_out do_(?:it|that|so) (?:will|please)_do
+    done arranged? process(?:ed)? take(?:_care_of)? happy live_with"""
 )
 YES = _any_of(
-    """ja jawohl gerne? klar natürlich selbstverständlich genau gut prima super perfekt
-    yes yeah yep ok okay sure of_course certainly absolutely gladly alright all_right good great perfect"""
+    """ja jawohl gerne? klar natürlich selbstverständlich genau gut prima super perfekt toll wunderbar klasse
+    yes yeah yep ok okay sure of_course certainly absolutely definitely gladly alright all_right
+    good great perfect lovely wonderful excellent"""
 )
 # Phrases that hold a negation and mean yes, with the word that they amount to.
 REASSURANCES = {
@@ -43,27 +46,38 @@ REASSURANCES = {
 # Saying no: plainly, by negating something, or with a word that is negative in itself.
 NO = r"\b(?:nein|nope|nö)\b|\bno\b(?= ?(?:thank|[,.!;]|$))"
 NEGATION = r"n't\b|" + _any_of(
-    r"""nicht nichts nie niemals kein\w* weder fehlt ablehnen abgelehnt lehnen? verzichte ausgeschlossen abgelaufen
-    un(?:möglich|zumutbar|annehmbar) inakzeptabel (?:nutz|wert|sinn|zweck)los zu_(?:wenig|spät|niedrig) witz frech\w*
-    not no never neither nor nothing cannot unable declined? refused? reject\w* den(?:y|ied) excluded ruled?_out
-    out_of_the_question impossible un(?:acceptable|available|happy) (?:use|worth|point)less too_(?:little|late|low)
-    has_(?:passed|expired) joke"""
+    r"""nicht nichts nie niemals kein\w* weder fehlt ablehnen abgelehnt lehnen? verzichte stornieren verweigern
+    ausgeschlossen abgelaufen entfällt un(?:möglich|zumutbar|annehmbar) inakzeptabel (?:nutz|wert|sinn|zweck)los
+    zu_(?:wenig|spät|niedrig) witz frech\w*
+    not no never neither nor nothing cannot unable ineligible declined? refused? reject\w* den(?:y|ied) cancel retract
+    revoke excluded ruled?_out out_of_the_question too_(?:little|late|low) has_(?:passed|expired) joke
+    (?:impossible|un(?:acceptable|available|happy)|(?:use|worth|point)less)(?!_(?!to\b|for\b|in\b)\w)"""
 )
+# A question that is negative only in form.
+RHETORICAL = r"^\W*(?:(?:ca|could|wo|would)n't (?:you|i|we)|(?:kann|können|könnten?) (?:ich|sie) (?:\w+ ){0,2}nicht)\b"
 
 # A step back from whatever was proposed before.
 WITHDRAWAL = (
     r"(?:zusage|angebot|anfrage)\b.{0,20} zurück(?:nehmen|ziehen|\W*$)|anders überlegt|abblasen"
     r"|hat sich .{0,10}erledigt|vergessen sie (?:es|das)|changed (?:my|our) mind|never mind|forget (?:it|that)"
     r"|(?:withdraw|retract|revoke|take back|cancel) (?:\w+ ){0,2}(?:offer|request|promise|consent)"
-    r"|call (?:it|that|everything) .{0,4}off"
+    r"|call (?:it|that|everything) .{0,4}off|cancel (?:it|that)\W*$"
 )
+# What turns a refusal into such a step.
+AFTER_ALL = _any_of("doch_nicht nicht_mehr after_all no_longer any_?more")
 # Putting the answer off.
 DEFERRAL = _any_of(
     r"""ob überlegen? nachdenken besprechen entschieden sehe_nach klären? prüfe prüfen_wir wir_prüfen geprüft
-    melde_mich vielleicht noch_nicht whether think_(?:about|it_over) talk_it_over decided maybe perhaps not_(?:yet|sure)
+    melde_mich vielleicht noch_nicht muss\b[^,]{0,30}_fragen
+    whether think_(?:about|it_over) talk_it_over decided maybe perhaps not_(?:yet|sure) (?:need|have)_to_ask
     (?:i|we|me|us)\b[^,]{0,20}_(?:check\w*|look\w*|review\w*) (?:come|get)_back_to_you"""
 )
 CONDITION = _any_of("wenn falls sobald sofern if once provided unless as_(?:soon|long)_as")
+# Goodwill that the rest of the sentence takes back, as in "I'd love to, but I can't".
+CONCESSION = (
+    r"^.{0,80}?\b(?:love to|like to|wish|would be|sounds|würden?|wäre|klingt)\b.{0,80}?\b(?:but|aber) "
+    rf"(?=.{{0,80}}?(?:{NEGATION}|{DEFERRAL}))"
+)
 CHOICES = (_any_of("erste(?:re)?[ns]? first former"), _any_of("zweite[ns]? letztere[ns]? second latter"))
 # "A rather than B" and the like. The groups keep the words for A.
 PREFERENCE = (
@@ -83,7 +97,7 @@ _GEBEN = "erstatte|überweise|zahle|sende|schicke|liefere|tausche|ersetze|stelle
 COMMITMENT = "|".join(
     (
         rf"\b{_I_WILL} (?:{_WANT}|{_GRANT})",
-        r"^\W*(?:(?:please|just|then) )*+(?:refund (?:me|my|it|the|\W?\d)|(?:re)?send|give|arrange|replace\b|make it)",
+        r"^\W*(?:(?:please|just|then) )*+(?:refund (?:me|my|it|the|\W?\d)|(?:re)?send|give|arrange|replace\b)|make it",
         rf"\b(?:ich|wir) (?:{_WOLLEN}|{_GEBEN})n?\b|\b(?:{_WOLLEN}) ich\b|\b(?:{_GEBEN})n? (?:ich|wir|sie)\b",
         _any_of(
             r"""you(?:'ll|_will)?_(?:get|receive|be) here_is on_(?:its|the)_way (?:is|be|been)_(?:approved|issued|sent)
@@ -99,10 +113,13 @@ SUGGESTION = _any_of(
     (?:kann|können|könnten?|würden?|darf|dürfen|soll|sollen)_(?:ich|wir|sie)"""
 )
 # A clause that talks about a remedy or a sum without proposing or declining it, whatever else it holds.
-MENTION = r"^\W*(?:wie(?! wäre)|wo|wann|warum|how(?! about)|where|when|why)\b|richtlinie|" + _any_of(
+MENTION = r"^\W*(?:wie(?! wäre)|wo|wann|warum|how(?! about)|where|when|why)\b|\wrichtlinie|" + _any_of(
     r"""bezahlt wollte wissen eine_frage informationen angekommen eingegangen noch_kein\w* ein(?:ge|zu)?lös\w+ gültig
-    paid had_hoped wanted know a_question information explain received arrived use used redeem\w* valid policy"""
+    (?:ver)?kaufen bestellen paid had_hoped wanted know a_question information explain received arrived use used
+    redeem\w* valid buy sell to_order (?:refund|voucher|replacement|exchange)_(?:policy|form|process|status|terms)"""
 )
+# Remedies in the plural are talk of the rules. That can decline one, but not propose it.
+IN_GENERAL = _any_of(r"\w{0,9}erstattungen \w{0,9}gutscheine refunds vouchers coupons gift_cards exchanges")
 FEES = r"kosten|" + _any_of(r"porto kostet gebühr\w* ab postage shipping delivery fees? costs? price from")
 
 # Words that say nothing by themselves. A clause of only these and of yes or no is about the proposal at hand.
@@ -112,12 +129,14 @@ GERMAN_FILLER = _any_of(
     möchte will brauche zu für von mit auf an ab in im über als so dann nun jetzt noch schon doch sehr ganz auch
     wohl damit dafür da na hier alles mehr viel wirklich bitte danke dank vielen herzlichen hallo leider heute
     morgen sofort soeben gleich was höhe wert alternativ entweder oder angebot vorschlag möglichkeit variante fall
-    antwort frist lieber möglich bekommen tut leid lg"""
+    antwort frist lieber möglich bekommen tut leid lg interesse reicht genug kommt (?:in)?frage mindestens daraus
+    richtlinien erlauben bedauerlicherweise anbieten"""
 )
 ENGLISH_FILLER = _any_of(
     r"""a an the this that it i we you me us my our your is are am be will would can could shall must have has do does
     s ll d m re ve t to for of with on at in as so then now just all very really quite too also well still else either
     after instead here please thanks thank many much hello hi oh sorry afraid unfortunately sadly today tomorrow right
     away way let consider want like rather prefer say think which what enough possible able option offer proposal answer
-    one deadline partial full worth store shop and but or"""
+    one deadline partial full worth store shop and but or by least interested policy allows? works? need longer
+    any_?more actually regret regrettably something"""
 )

@@ -131,7 +131,8 @@ def _stances(moves: DataFrame) -> DataFrame:
     kind, topic = F.when((said == "withdrawal") | is_open & means_it, said), F.col("topic.remedies")
     sole_topic, silent = F.when(F.size(topic) == 1, topic), F.size("proposals") + F.size("refusals") == 0
     meant = (
-        F.when(kind.isin("withdrawal", "decline", "no"), topic)
+        F.when(kind == "withdrawal", topic)
+        .when(kind.isin("decline", "no"), F.array_except(topic, F.col("proposals.remedy")))
         .when(~silent, None)
         .when(kind.isin("assent", "yes"), sole_topic)
         .when(kind == "choice 1", F.slice(topic, 1, 1))

@@ -69,11 +69,44 @@ DIALOGUES = {
     ("", "A refund of €1,129.40?", "Agreed.", "We have booked a refund."): ("refund", "agreed", "1129.40"),
     ("", "A refund of €5?", "Agreed.", None, "I changed my mind.", "A refund after all?"): ("refund", "offered", None),
     ("", "Ein Gutschein?", "Gerne!", "Leider muss ich unsere Zusage zurücknehmen.", "Ok"): ("voucher", "refused", None),
+    ("", "We can resend it.", "Yes.", "Sorry, we cannot do that after all."): ("reshipment", "refused", None),
+    ("Can't you refund me for this useless thing?", "Sure.", "Please cancel the refund."): ("refund", "refused", None),
     # Remedies that are only mentioned, quoted or advertised.
+    ("Do you offer gift cards? I want to buy a voucher.", "Yes."): (None, "none", None),
     ("I paid with a voucher. Where is your refund policy?", "Sure, see below.\n-- \nGift cards!"): (None, "none", None),
     ("", "A voucher?", "Hm.\n> Yes, a voucher please."): ("voucher", "offered", None),
 }
 
+# Replies by the state that they lead to, after the customer's request and after the agent's offer.
+TO_A_REQUEST = {
+    "agreed": """Of course, I will process that right away. | Your refund has been approved. | Das machen wir gern.
+        | Yes, we can do that. | Sie bekommen Ihr Geld zurück. | No problem, the refund is on its way.
+        | We will refund you, but it takes three days. | Wir überweisen den Betrag morgen zurück. | Geht klar.""",
+    "refused": """I'm sorry, but we can't do that. | That won't be possible. | Our policy does not allow refunds.
+        | No, opened items are final sale. | I would love to refund you, but the deadline has passed.
+        | Das kommt nicht in Frage. | Eine Erstattung müssen wir leider ablehnen. | You are ineligible for a refund.""",
+    "requested": """We will see what we can do. | Yes, I understand. | I have passed your refund request on.
+        | Sie haben recht. | Wir prüfen, ob eine Erstattung möglich ist. | We usually send refunds on Fridays.
+        | Good luck with that. | A refund would need my manager's signature.""",
+}
+TO_AN_OFFER = {
+    "agreed": """That would be lovely, thank you. | I'll take it. | Damit kann ich leben. | That's fine by me.
+        | Danke, das Angebot nehme ich gerne an. | Let's go with the voucher. | Der Gutschein ist in Ordnung.""",
+    "refused": """I'm not interested. | Das reicht mir nicht. | Thanks, but no thanks. | Absolutely not! | No, I'm fine.
+        | Mit einem Gutschein kann ich nichts anfangen. | I cannot accept that.""",
+    "offered": """That sounds good, but I need to ask my wife. | Yes, I got your mail. | It works now. | Good to know.
+        | What would I do with a voucher? | Hardly acceptable. | Wie lange gilt der Gutschein? | Only a voucher!""",
+}
+DIALOGUES |= {
+    (*opening, reply.strip()): (remedy, state, None)
+    for opening, remedy, replies in [
+        (["I want a refund because it does not work."], "refund", TO_A_REQUEST),
+        (["", "We can offer you a voucher."], "voucher", TO_AN_OFFER),
+    ]
+    for state, listed in replies.items()
+    for reply in listed.split("|")
+}
+
 
 def test_the_remedy_that_stands_at_the_end_is_extracted():
     messages = [

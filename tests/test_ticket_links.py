@@ -49,8 +49,8 @@ def test_only_a_confirmed_ticket_of_one_case_suggests_a_resolution(warehouse):
 
     run_agreements(warehouse, polls, messages)
     assert by_key(warehouse.read(SUGGESTED_RESOLUTIONS), "receipt_id", *SUGGESTED_RESOLUTIONS.schema.names[2:]) == {
-        "refund": ("usable", "erstattet", 30, "A refund of 30 €?", Decimal(5), True),
-        "voucher": ("usable", "gutschein", 30, "A voucher of 30 €?", None, None),
+        "refund": ("usable", "erstattet", 30, "Yes.", Decimal(5), True),
+        "voucher": ("usable", "gutschein", 30, "Yes.", None, None),
         "offered": ("usable", *[None] * 5),
         "shared": ("shared", *[None] * 5),
         "unconfirmed": ("unconfirmed", *[None] * 5),
