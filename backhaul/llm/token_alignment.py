@@ -14,8 +14,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.llm import pair_runs
 from backhaul.llm.batches import map_partitions
+from backhaul.llm.pair_runs import (
+    DOCUMENT_BITS,
+    ID_BITS,
+    MAX_RADIX_BITS,
+    count_pairs,
+    document_sums,
+    list_pairs,
+    pack_pairs,
+    spill_runs,
+)
 from backhaul.llm.vocabularies import Vocabulary, word_breaks
 from backhaul.runtime import stage
 
@@ -39,8 +48,8 @@ class Spilling:
     fan_in: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 <= self.radix_bits <= pair_runs.MAX_RADIX_BITS or self.fan_in < 2:
-            raise ValueError(f"radix_bits must be 0 to {pair_runs.MAX_RADIX_BITS}, and fan_in at least 2")
+        if not 0 <= self.radix_bits <= MAX_RADIX_BITS or self.fan_in < 2:
+            raise ValueError(f"radix_bits must be 0 to {MAX_RADIX_BITS}, and fan_in at least 2")
 
 
 @dataclass(frozen=True)
@@ -78,10 +87,10 @@ def align_tokenizers(
     aligned, runs = spilled.where("doc_no IS NOT NULL"), spilled.where("partition IS NOT NULL")
 
     spills = aligned.where("doc_no = 0").count()
-    totals = pair_runs.count_pairs(runs, spills, spilling.fan_in)
-    sums = pair_runs.document_sums(runs, totals, spills, spilling.fan_in)
+    totals = count_pairs(runs, spills, spilling.fan_in)
+    sums = document_sums(runs, totals, spills, spilling.fan_in)
     scored = aligned.join(sums, ["spill", "doc_no"], "left").fillna(0, ["n_best", "count_sum"])
-    return Alignment(scored.select("doc_id", *_SIZES, "n_best", "count_sum", "groups"), pair_runs.list_pairs(totals))
+    return Alignment(scored.select("doc_id", *_SIZES, "n_best", "count_sum", "groups"), list_pairs(totals))
 
 
 def _align_and_spill(
@@ -97,7 +106,7 @@ def _align_and_spill(
         yield {"spill": [spill] * len(ids), "doc_no": doc_nos, "doc_id": ids, "groups": groups, **sizes}
 
         links = words["links"].take(order).flatten().to_numpy()
-        if runs := list(pair_runs.spill_runs(links, np.repeat(doc_nos, sizes["n_links"]), spilling.radix_bits)):
+        if runs := list(spill_runs(links, np.repeat(doc_nos, sizes["n_links"]), spilling.radix_bits)):
             yield {"spill": [spill] * len(runs), **dict(zip(("partition", "frames", "postings"), zip(*runs)))}
 
 
@@ -107,7 +116,7 @@ def _portions(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[tu
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             spaced = b" " + text if text else b""
-            if ids and (size + len(spaced) > text_bytes or len(ids) == 2**pair_runs.DOCUMENT_BITS):
+            if ids and (size + len(spaced) > text_bytes or len(ids) == 2**DOCUMENT_BITS):
                 yield ids, texts
                 ids, texts, size = [], [], 0
             ids.append(doc_id)
@@ -145,15 +154,15 @@ def _aligned_words(a: Vocabulary, b: Vocabulary, texts: list[bytes]) -> tuple[di
 def _align(a: Vocabulary, a_words: pa.ListArray, b: Vocabulary, b_words: pa.ListArray) -> dict:
     """Each word's sizes, `links` and `groups`. Every stretch between two ends of tokens is one link."""
     size = max(len(a.tokens), len(b.tokens))
-    if size > 2**pair_runs.ID_BITS:
-        raise ValueError(f"a vocabulary may have at most {2**pair_runs.ID_BITS} ids")
+    if size > 2**ID_BITS:
+        raise ValueError(f"a vocabulary may have at most {2**ID_BITS} ids")
     a_ids, b_ids = a_words.flatten().to_numpy(), b_words.flatten().to_numpy()
     a_bounds, b_bounds = a_words.offsets.to_numpy(), b_words.offsets.to_numpy()
     a_ends, b_ends = a.token_ends(a_ids), b.token_ends(b_ids)
     ends_a, ends_b = np.zeros((2, a_ends.max(initial=0) + 1), bool)
     ends_a[a_ends], ends_b[b_ends] = True, True
     word_bounds, link_ends = np.append(0, a_ends)[a_bounds], np.flatnonzero(ends_a | ends_b)
-    links = pair_runs.pack_pairs(a_ids[_count_before(ends_a[link_ends])], b_ids[_count_before(ends_b[link_ends])])
+    links = pack_pairs(a_ids[_count_before(ends_a[link_ends])], b_ids[_count_before(ends_b[link_ends])])
     link_bounds = np.searchsorted(link_ends, word_bounds, "right")
 
     a_closes, b_closes = ends_b[a_ends], ends_a[b_ends]

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -10,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark import cloudpickle
 
 from backhaul.llm import bpe, pair_runs, queries
 from backhaul.llm.token_alignment import Spilling, align_tokenizers
@@ -112,6 +115,19 @@ def test_bytes_that_are_no_text_have_no_tokens(spark, pair):
     assert bag(align_tokenizers(docs, *pair).documents) == bag([(1, 0, 0, 0, 0, 0, 0, "")])
 
 
+def test_its_tasks_load_where_the_library_is_not_installed(pair, monkeypatch):
+    def recorded(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    docs, tasks = documents([]), []
+    map_in_arrow = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    align_tokenizers(docs, *pair)
+    script = "import pickle, sys; sys.modules['backhaul'] = None; assert pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(tasks), check=True)
+
+
 def test_long_runs_merge_in_stretches_that_keep_each_first_id_together():
     random, runs, expected = np.random.RandomState(4), [], Counter()
     for _ in range(5):
