@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.operators.relational import BROADCAST_BYTES, row_bytes, sift
+from backhaul.operators.relational import BROADCAST_BYTES, row_bytes
+from backhaul.operators.sieve import Sieve
 
 # Up to so many keys are written into the scan as a list of values.
 LISTED_KEYS = 1000
@@ -59,7 +60,7 @@ class KeySet:
         if self.listed:
             return rows
         if not self.small:
-            rows = sift(rows, self.rows, F.struct(*names))
+            rows = Sieve.of(self.rows, F.struct(*names), self.count).passed(rows)
         return rows.join(self.hinted(self.rows), names, "left_semi")
 
     def others(self, table: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from backhaul.operators.sieve import Sieve
 from backhaul.runtime import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
-# A sieve has 2 ** SIEVE_BITS bits however many keys it holds: at most 262,144 rows of 64 bits.
-SIEVE_BITS = 24
 _SPREAD_BYTES_PER_CORE = 2 * 2**20
 
 
@@ -61,14 +60,11 @@ def salted_lookup(
 def sift(rows: DataFrame, wanted: DataFrame, key: Column | str, how: str = "left_semi") -> DataFrame:
     """The rows whose key may occur in `wanted`, or with "left_anti" those whose key surely doesn't.
 
-    This is a Bloom filter of fixed size, put ahead of an exact join so that most rows are never
-    shuffled. With very many wanted keys it lets more rows through, but it never loses one.
+    The wanted rows are not counted first, so they may be costly to compute. With very many keys the `Sieve`
+    then lets more rows through, but it never loses one.
     """
-    bit = F.shiftrightunsigned(F.xxhash64(key), 64 - SIEVE_BITS)
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
-    is_set = (word == F.col("sieve_word")) & (mask.bitwiseAND(F.col("sieve_bits")) != 0)
-    return rows.join(F.broadcast(sieve), is_set, how)
+    sieve = Sieve.of(wanted, key)
+    return sieve.held_back(rows) if how == "left_anti" else sieve.passed(rows)
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:

@@ -21,14 +21,17 @@ AS_IF_LARGE = {
 
 @contextmanager
 def configured(spark, conf):
-    before = {key: spark.conf.get(key) for key in conf}
+    before = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
