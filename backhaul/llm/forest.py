@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
+from backhaul.runtime import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class Forest:
         """
         learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0)
         model = learner.fit(examples.select(array_to_vector(F.col("features")).alias("features"), "label"))
-        return cls(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
+        return cls(tuple(map(_as_sql, _nodes_per_tree(examples.sparkSession, model))))
 
     def probability(self) -> Column:
         """The mean of the trees. Inside a lambda they are walked, not compiled into one oversized method."""
@@ -36,11 +35,23 @@ class Forest:
         return F.expr(votes) / len(self.trees)
 
 
-def _as_sql(lines: Iterator[str]) -> str:
-    """Read one subtree from a tree's description: a leaf, or "If", a subtree, "Else" and another."""
-    line = next(lines).strip()
-    if not (split := _SPLIT.fullmatch(line)):
-        return f"{float(line.removeprefix('Predict:'))!r}D"
-    below = _as_sql(lines)
-    next(lines)
-    return f"if(features[{split[1]}] <= {split[2]}D, {below}, {_as_sql(lines)})"
+def _nodes_per_tree(spark: SparkSession, model: RandomForestRegressionModel) -> list[dict[int, Row]]:
+    """Each tree's nodes by id, as many as its depth allows at most.
+
+    PySpark doesn't expose them, so they are read from the saved model, whose format is kept across releases.
+    """
+    folder = scratch_folder(spark, "forest")
+    model.save(folder)
+    trees: list[dict[int, Row]] = [{} for _ in range(model.getNumTrees)]
+    for node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
+        trees[node.treeID][node.id] = node
+    return trees
+
+
+def _as_sql(nodes: Mapping[int, Row], root: int = 0) -> str:
+    """The subtree below a node. A leaf has no child ids, and a split on a number has one threshold."""
+    node = nodes[root]
+    if node.leftChild < 0:
+        return f"{node.prediction!r}D"
+    test = f"features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+    return f"if({test}, {_as_sql(nodes, node.leftChild)}, {_as_sql(nodes, node.rightChild)})"
