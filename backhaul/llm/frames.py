@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from backhaul.operators.relational import lookup, sift
+from backhaul.operators.relational import lookup
+from backhaul.operators.sieve import Sieve
 from backhaul.runtime import stage, staging_scope
 
 DOC_KEY = "struct<doc_id: long, text_hash: long>"
@@ -46,10 +47,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), ArrayType(struct))))
 
 
+def narrowed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows that may have a partner among stored rows, found without a shuffle. An exact join must follow."""
+    return Sieve.measured(stored, key).passed(rows)
+
+
 def attach(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
-    """Left-join wide rows to stored findings about a few of them, without shuffling the others."""
-    concerned = lookup(sift(rows, findings, key), findings, [key])
-    return concerned.unionByName(sift(rows, findings, key, "left_anti"), allowMissingColumns=True)
+    """Left-join wide rows to stored findings about a few of them, without shuffling the others.
+
+    If the findings are too many for a sieve, all rows are read and shuffled once.
+    """
+    sieve = Sieve.measured(findings, key)
+    return lookup(sieve.passed(rows), findings, [key]).unionByName(sieve.held_back(rows), allowMissingColumns=True)
 
 
 def staged_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import map_groups, run_bounds
-from backhaul.operators.relational import lookup, sift
+from backhaul.llm.frames import narrowed
+from backhaul.operators.relational import lookup
 from backhaul.runtime import stage
 
 _PROBE_BITS = 12
@@ -99,7 +100,7 @@ def shared_buckets(signed: DataFrame, index: MultiIndex) -> DataFrame:
     probe = F.col("chunk_no") * len(index.masks) + F.col("mask_no")
     entries = probes.select(kept_bits.bitwiseOR(probe).alias("bucket"), "node")
     shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
-    return sift(entries, shared, "bucket").join(shared, "bucket")
+    return narrowed(entries, shared, "bucket").join(shared, "bucket")
 
 
 def close_pairs(
@@ -152,7 +153,7 @@ def _mixed_buckets(members: DataFrame, nodes: DataFrame, block_weight: int) -> D
 
 def _tiles(members: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
     """Deal the members of the buckets to their blocks, and give each pair of blocks that must meet a tile."""
-    placed = sift(members, buckets, "bucket").join(buckets, "bucket").join(nodes, "node")
+    placed = narrowed(members, buckets, "bucket").join(buckets, "bucket").join(nodes, "node")
     block = "if(label <=> commonest, mixed + pmod(xxhash64(node), pure), pmod(xxhash64(node), mixed))"
     others = "explode(sequence(0, if(block < mixed, mixed + pure, mixed) - 1))"
     return (

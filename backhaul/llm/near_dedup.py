@@ -18,10 +18,11 @@ from xxhash import xxh3_128_digest
 
 from backhaul.llm.batches import list_array, map_batches, map_groups, run_bounds
 from backhaul.llm.fingerprints import run_prints, scramble, word_prints
-from backhaul.llm.frames import DOC_KEY, doc_key, keyed, staged_result, text_bytes
+from backhaul.llm.frames import DOC_KEY, doc_key, keyed, narrowed, staged_result, text_bytes
 from backhaul.llm.hamming import MultiIndex, close_pairs, shared_buckets
 from backhaul.operators.graph import connected_components
-from backhaul.operators.relational import lookup, salted_lookup, sift
+from backhaul.operators.relational import lookup, salted_lookup
+from backhaul.operators.sieve import Sieve
 from backhaul.runtime import stage
 
 _SHINGLES_AT_ONCE = 2048
@@ -72,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     members = stage(shared_buckets(nodes, similarity.index))
     # The only time that the corpus meets a join. All later checks read just the texts that share a bucket.
     involved = stage(nodes.join(members.select("node").distinct(), "node", "left_semi").select("rank.doc"))
-    texts = stage(sift(texts, involved, "doc").dropDuplicates(["doc"]).join(involved, "doc"))
+    texts = stage(narrowed(texts, involved, "doc").dropDuplicates(["doc"]).join(involved, "doc"))
 
     spokes = _hub_pairs(members, nodes, similarity.index)
     hub_links = stage(_confirm(spokes, nodes.withColumn("label", F.col("node")), texts, similarity))
@@ -95,9 +96,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The kept document of each group, with all its columns. Of rows with the same id and text one stays."""
     verdicts = near_duplicate_groups(docs, similarity).groupBy("doc", "kept").count()
     verdicts = stage(verdicts.where("NOT kept OR count > 1").drop("count"))
-    rows = keyed(docs)
-    checked = sift(rows, verdicts, "doc").dropDuplicates(["doc"]).join(verdicts.where("NOT kept"), "doc", "left_anti")
-    return sift(rows, verdicts, "doc", "left_anti").unionByName(checked).select("row.*")
+    rows, sieve = keyed(docs), Sieve.measured(verdicts, "doc")
+    checked = sieve.passed(rows).dropDuplicates(["doc"]).join(verdicts.where("NOT kept"), "doc", "left_anti")
+    return sieve.held_back(rows).unionByName(checked).select("row.*")
 
 
 def _hub_pairs(members: DataFrame, nodes: DataFrame, index: MultiIndex) -> DataFrame:
@@ -122,7 +123,7 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     No other node can be similar to one of them. This takes a count per shingle, and forms no pairs.
     """
     wanted = stage(nodes.select("node", "label", "n_shingles", "rank.doc"))
-    rows = sift(texts, wanted, "doc").join(wanted, "doc").select("node", "label", "text")
+    rows = narrowed(texts, wanted, "doc").join(wanted, "doc").select("node", "label", "text")
     sets = stage(map_batches(rows, partial(_list_shingles, similarity), "node long, label long, shingles array<long>"))
     held = sets.select("node", "label", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
@@ -133,7 +134,7 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _confirm(candidates: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) between the labels of candidates whose full sets are similar: a spanning forest per tile."""
     wanted = stage(lookup(candidates, nodes.select("node", "label", "rank.doc"), ["node"], "inner"))
-    rows = salted_lookup(wanted, sift(texts, wanted, "doc"), ["doc"], "tile")
+    rows = salted_lookup(wanted, narrowed(texts, wanted, "doc"), ["doc"], "tile")
     return map_groups(rows.drop("doc"), "tile", partial(_link, similarity), "a long, b long")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.llm.frames import doc_key, lower_ascii
-from backhaul.operators.relational import fits_broadcast, lookup, sift, size_checked
+from backhaul.operators.relational import fits_broadcast, lookup, size_checked
+from backhaul.operators.sieve import Sieve
 from backhaul.runtime import stage
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -121,7 +122,7 @@ def _lists(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """The postings of some stored terms, without a shuffle. If those are very many, a few others come along."""
     if fits_broadcast(terms):
         return postings.join(F.broadcast(terms), "term", "left_semi")
-    return sift(postings, terms, "term")
+    return Sieve.measured(terms, "term").passed(postings)
 
 
 def _probes(slots: DataFrame, slop: int) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from backhaul.llm.batches import map_batches, map_groups, run_bounds
 from backhaul.llm.fingerprints import run_prints, sliding, word_prints
-from backhaul.llm.frames import attach, doc_key, staged_result, text_bytes
-from backhaul.operators.relational import lookup, sift
+from backhaul.llm.frames import attach, doc_key, narrowed, staged_result, text_bytes
+from backhaul.operators.relational import lookup
 from backhaul.runtime import stage
 
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -72,7 +72,7 @@ def factorize(texts: DataFrame, parsing: Parsing = Parsing()) -> DataFrame:
     key_type = texts.schema["doc"].dataType.simpleString()
     schema = f"doc {key_type}, start int, length int, seed long, content long"
     blocks = stage(map_batches(texts, partial(_cut_blocks, parsing), schema))
-    blocks = sift(blocks, stage(blocks.groupBy("seed").count().where("count > 1").select("seed")), "seed")
+    blocks = narrowed(blocks, stage(blocks.groupBy("seed").count().where("count > 1").select("seed")), "seed")
 
     reference = stage(_reference_blocks(blocks))
     crowded = (F.col("shelf_size") > parsing.shelf_blocks) & F.lit(parsing.seed_words < parsing.min_words)
@@ -114,7 +114,7 @@ def _with_words(reference: DataFrame, texts: DataFrame) -> DataFrame:
     """Give reference blocks their `text`. A document is fetched once for all its blocks."""
     wanted = F.struct("place.start", "length", "seed", "content", "twin")
     lists = reference.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(wanted).alias("blocks"))
-    rows = sift(texts, reference.select("place.doc"), "doc").dropDuplicates(["doc"]).join(lists, "doc")
+    rows = narrowed(texts, reference.select("place.doc"), "doc").dropDuplicates(["doc"]).join(lists, "doc")
     place = reference.schema["place"].dataType.simpleString()
     return map_batches(rows, _slice_blocks, f"seed long, content long, place {place}, twin {place}, text binary")
 

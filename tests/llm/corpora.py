@@ -13,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
-CLASHING = "doc row file _key _rank _id count start size term position kept n_hit sieve_word text_hash features".split()
+CLASHING = (
+    "doc row file _key _rank _id count start size term position kept n_hit _sieve_hash _sieve_word0 text_hash features"
+).split()
 
 
 def table(rows: Iterable[tuple], schema: str) -> DataFrame:
