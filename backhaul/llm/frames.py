@@ -20,8 +20,12 @@ DOC_KEY = "struct<doc_id: long, text_hash: long>"
 
 
 def doc_key() -> Column:
-    """The column `doc`: a document's id with a hash of its text, so that null and repeated ids stay apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
+    """The column `doc`: a document's id with a hash of its text, so that null and repeated ids stay apart.
+
+    Its fields are nullable, as they are once stored. Otherwise a join with stored keys would cast it, and
+    shuffle texts again that are already partitioned by it.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOC_KEY).alias("doc")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
