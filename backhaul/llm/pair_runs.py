@@ -27,24 +27,41 @@ ID_BITS, DOCUMENT_BITS, MAX_RADIX_BITS = 20, 16, 7
 _PAIR_MASK = 2 ** (2 * ID_BITS) - 1
 _FRAME_PAIRS = 4096
 
+# A run's partition, frames and postings.
+Run = tuple[int, list[bytes], bytes]
+
 
 def pack_pairs(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     """Pairs as numbers that sort by their first id."""
     return a_ids.astype(np.int64) << ID_BITS | b_ids
 
 
-def spill_runs(pairs: np.ndarray, documents: np.ndarray, radix_bits: int) -> Iterator[tuple[int, list[bytes], bytes]]:
-    """The partition, frames and postings of each run for the occurrences of pairs in numbered documents."""
-    digits = pairs >> ID_BITS & (2**radix_bits - 1)
-    occurrences = (digits << 2 * ID_BITS | pairs) << DOCUMENT_BITS | documents
+def spill_runs(pairs: np.ndarray, documents: np.ndarray, radix_bits: int) -> Iterator[Run]:
+    """The runs for the occurrences of pairs in numbered documents."""
+    occurrences = (_radix_digits(pairs, radix_bits) << 2 * ID_BITS | pairs) << DOCUMENT_BITS | documents
     occurrences.sort()
     firsts = np.arange(1, 2**radix_bits) << 2 * ID_BITS + DOCUMENT_BITS
     for partition, part in enumerate(np.split(occurrences, np.searchsorted(occurrences, firsts))):
         if len(part):
-            records, repeats = _tally(part)
-            distinct, counts = _tally(records >> DOCUMENT_BITS & _PAIR_MASK)
-            steps = np.diff(records, prepend=0) % 2**DOCUMENT_BITS
-            yield partition, list(_write_frames(distinct, counts)), _compress(steps, repeats)
+            yield partition, *_write_run(*_tally(part))
+
+
+class PairTally:
+    """How often a single document holds each pair, gathered slice by slice. It grows only with the distinct pairs."""
+
+    def __init__(self) -> None:
+        self._pairs, self._repeats = np.empty((2, 0), np.int64)
+
+    def add(self, occurrences: np.ndarray) -> None:
+        """Count one or more further occurrences."""
+        self._pairs, self._repeats = _add_up([(self._pairs, self._repeats), _tally(np.sort(occurrences))])
+
+    def runs(self, radix_bits: int) -> Iterator[Run]:
+        """What `spill_runs` would give for all these occurrences in document 0."""
+        digits = _radix_digits(self._pairs, radix_bits)
+        for partition in np.unique(digits).tolist():
+            here = digits == partition
+            yield partition, *_write_run(self._pairs[here] << DOCUMENT_BITS, self._repeats[here])
 
 
 def count_pairs(runs: DataFrame, spills: int, fan_in: int) -> DataFrame:
@@ -141,6 +158,17 @@ def _contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield {"spill": spill, "doc_no": held, "n_best": n_best[held], "count_sum": count_sum[held]}
 
 
+def _radix_digits(pairs: np.ndarray, radix_bits: int) -> np.ndarray:
+    return pairs >> ID_BITS & (2**radix_bits - 1)
+
+
+def _write_run(records: np.ndarray, repeats: np.ndarray) -> tuple[list[bytes], bytes]:
+    """The frames and postings of sorted, distinct records that each occur so many times."""
+    distinct, counts = _tally(records >> DOCUMENT_BITS & _PAIR_MASK)
+    steps = np.diff(records, prepend=0) % 2**DOCUMENT_BITS
+    return list(_write_frames(distinct, counts)), _compress(steps, repeats)
+
+
 def _tally(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bounds = run_bounds(ordered)
     return ordered[bounds[:-1]], np.diff(bounds)

@@ -19,6 +19,8 @@ from backhaul.llm.pair_runs import (
     DOCUMENT_BITS,
     ID_BITS,
     MAX_RADIX_BITS,
+    PairTally,
+    Run,
     count_pairs,
     document_sums,
     list_pairs,
@@ -40,7 +42,8 @@ _MARKS = (",", "|", ";", "")
 class Spilling:
     """How much text a task aligns at a time, into how many partitions it spills, and how many runs are merged at once.
 
-    None of this changes a result. A task needs about fifty times `text_bytes` of memory.
+    None of this changes a result. A task needs about fifty times `text_bytes` of memory, beside its longest
+    text and the groups of that text.
     """
 
     text_bytes: int = 4 * 2**20
@@ -48,8 +51,8 @@ class Spilling:
     fan_in: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 <= self.radix_bits <= MAX_RADIX_BITS or self.fan_in < 2:
-            raise ValueError(f"radix_bits must be 0 to {MAX_RADIX_BITS}, and fan_in at least 2")
+        if self.text_bytes < 1 or not 0 <= self.radix_bits <= MAX_RADIX_BITS or self.fan_in < 2:
+            raise ValueError(f"text_bytes must be positive, radix_bits 0 to {MAX_RADIX_BITS}, and fan_in at least 2")
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,9 @@ def align_tokenizers(
     That takes four times the room of the text, so `keep_groups` may reduce it before it is stored.
 
     A text that is null, empty or no UTF-8, or that either tokenizer doesn't spell back exactly, has no
-    tokens: zeros and empty groups. A text longer than a spill is one by itself. Every row counts as a
-    document, whether its id is null or repeated. An empty table gives no rows, and other columns are ignored.
+    tokens: zeros and empty groups. A text longer than a spill is aligned in slices that end at word breaks,
+    with the same result. Every row counts as a document, whether its id is null or repeated. An empty table
+    gives no rows, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.try_validate_utf8("text").cast("binary").alias("text"))
     # Fresh copies carry only the files, since a loaded tokenizer forgets its options on the way to a task.
@@ -98,20 +102,57 @@ def _align_and_spill(
 ) -> Iterator[dict]:
     numbers = count(TaskContext.get().partitionId() << 32)
     for (ids, texts), spill in zip(_portions(batches, spilling.text_bytes), numbers):
-        words, held = _aligned_words(a, b, texts)
-        order, bounds = held.values.to_numpy(), held.offsets.to_numpy()
-        sizes = {name: np.diff(np.append(0, words[name][order].cumsum())[bounds]) for name in _SIZES}
-        groups = pc.binary_join(pa.ListArray.from_arrays(bounds, words["groups"].take(order)), ";")
         doc_nos = np.arange(len(ids), dtype=np.int32)
-        yield {"spill": [spill] * len(ids), "doc_no": doc_nos, "doc_id": ids, "groups": groups, **sizes}
-
-        links = words["links"].take(order).flatten().to_numpy()
-        if runs := list(spill_runs(links, np.repeat(doc_nos, sizes["n_links"]), spilling.radix_bits)):
+        if len(texts[0]) > spilling.text_bytes and a.keeps_words_apart and b.keeps_words_apart:
+            aligned, runs = _align_in_slices(a, b, texts[0], spilling)
+        else:
+            aligned, links = _align_texts(a, b, texts)
+            runs = list(spill_runs(links, np.repeat(doc_nos, aligned["n_links"]), spilling.radix_bits))
+        yield {"spill": [spill] * len(ids), "doc_no": doc_nos, "doc_id": ids, **aligned}
+        if runs:
             yield {"spill": [spill] * len(runs), **dict(zip(("partition", "frames", "postings"), zip(*runs)))}
 
 
+def _align_texts(a: Vocabulary, b: Vocabulary, texts: list[bytes]) -> tuple[dict, np.ndarray]:
+    """Each text's sizes and `groups`, and the links of all texts in order."""
+    words, held = _aligned_words(a, b, texts)
+    order, bounds = held.values.to_numpy(), held.offsets.to_numpy()
+    sizes = {name: np.diff(np.append(0, words[name][order].cumsum())[bounds]) for name in _SIZES}
+    groups = pc.binary_join(pa.ListArray.from_arrays(bounds, words["groups"].take(order)), ";")
+    return {"groups": groups, **sizes}, words["links"].take(order).flatten().to_numpy()
+
+
+def _align_in_slices(a: Vocabulary, b: Vocabulary, text: bytes, spilling: Spilling) -> tuple[dict, list[Run]]:
+    """The sizes, `groups` and runs of one long text. A slice without tokens leaves the whole text without any."""
+    sizes, groups, tally = np.zeros((len(_SIZES), 1), np.int64), bytearray(), PairTally()
+    for part in _slices(text, spilling.text_bytes):
+        aligned, links = _align_texts(a, b, [part])
+        if not len(links):
+            return aligned, []
+        sizes += [aligned[name] for name in _SIZES]
+        groups += b";"
+        groups += aligned["groups"][0].as_buffer()
+        tally.add(links)
+    joined = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([1, len(groups)], np.int32)), pa.py_buffer(groups))
+    return {"groups": joined, **dict(zip(_SIZES, sizes))}, list(tally.runs(spilling.radix_bits))
+
+
+def _slices(text: bytes, size: int) -> Iterator[bytes]:
+    """The text cut at word breaks into slices of at most `size` bytes, or more where a single word needs it."""
+    start, reach = 0, size
+    while start + reach < len(text):
+        breaks = word_breaks(text[start : start + reach])
+        if len(breaks):
+            stop = start + int(breaks[-1])
+            yield text[start:stop]
+            start, reach = stop, size
+        else:
+            reach *= 2
+    yield text[start:]
+
+
 def _portions(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[tuple[list, list[bytes]]]:
-    """The ids and texts of each spill. Texts get their space, unless they are null or empty."""
+    """The ids and texts of each spill. Texts get their space unless they are null or empty; a long one stays alone."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):

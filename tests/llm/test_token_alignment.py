@@ -1,6 +1,7 @@
 import os
 import subprocess
 import sys
+import tracemalloc
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -14,10 +15,10 @@ import sentencepiece
 import tokenizers
 from pyspark import cloudpickle
 
-from backhaul.llm import bpe, pair_runs, queries
+from backhaul.llm import bpe, pair_runs, queries, token_alignment
 from backhaul.llm.token_alignment import Spilling, align_tokenizers
 from backhaul.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
-from tests.llm.corpora import bag, documents, odd_rows
+from tests.llm.corpora import bag, documents, odd_rows, prose
 
 FRAGMENTS = [
     *("the", "unbelievable", "Straße", "привет", "漢字", "🙂", "it's", "'ll", "12345", "...", "<s>", "<|endoftext|>"),
@@ -96,6 +97,29 @@ def test_the_alignment_equals_brute_force_in_one_merge_or_several(corpus, pair,
     assert bag(found.documents) == bag(docs) and bag(found.pairs) == bag(pairs)
 
 
+def test_long_texts_give_the_same_in_slices_and_count_once(pair, folder):
+    random = Random(23)
+    mixed = ["".join(random.choices(FRAGMENTS, k=300)) for _ in range(6)]
+    unbroken, unspelt = f"a {'漢字' * 400} b{' ' * 900}c", "the end " * 200 + "▁"
+    at_the_edge = ["ab " * 66 + tail for tail in ("", "a", "a ", "ab", "ab ", "a  ", "a b")]
+    rows = list(enumerate([*mixed, mixed[0], None, unbroken, "", unspelt, "the end " * 200, *at_the_edge]))
+    found = align_tokenizers(documents(rows), *pair, Spilling(text_bytes=200, radix_bits=1))
+    docs, pairs = brute_force(rows, folder)
+    assert bag(found.documents) == bag(docs) and bag(found.pairs) == bag(pairs)
+
+
+def test_a_long_text_needs_little_memory_beside_its_groups(pair):
+    text, spilling = f" {prose(Random(24), 1000, vocabulary=50)}".encode() * 1000, Spilling(text_bytes=2**16)
+    token_alignment._align_in_slices(*pair, b" loads both vocabularies", spilling)
+    tracemalloc.start()
+    try:
+        aligned, _ = token_alignment._align_in_slices(*pair, text, spilling)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.2 * aligned["groups"].nbytes + 100 * spilling.text_bytes
+
+
 def test_the_query_equals_plain_python(spark, sample_dir, corpus, folder, tmp_path):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").take(100) + corpus[-25:]
     documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
