@@ -23,6 +23,8 @@ from backhaul.runtime import stage
 _LONG_MAX = 2**63 - 1
 # A position on the curve has about so many bits, shared among the dimensions.
 _CURVE_BITS = 192
+# The curve's grid leaves out this share of a batch's values at either end; they fall into its outermost cells.
+_OUTLIER_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -118,8 +120,9 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _extents(batch: pa.RecordBatch) -> dict:
-    vectors = _matrix(batch["vector"])
-    return {"dimension": np.arange(vectors.shape[1]), "low": vectors.min(axis=0), "high": vectors.max(axis=0)}
+    """A grid that reached to a far outlier would have all other vectors in one cell, and so in no useful order."""
+    low, high = np.quantile(_matrix(batch["vector"]), [_OUTLIER_SHARE, 1 - _OUTLIER_SHARE], axis=0, method="nearest")
+    return {"dimension": np.arange(len(low)), "low": low, "high": high}
 
 
 def _place_on_curve(low: np.ndarray, high: np.ndarray, batch: pa.RecordBatch) -> dict:

@@ -53,6 +53,16 @@ def test_no_point_of_a_box_loses_a_nearest_centroid(centroids, corners):
         assert set(np.flatnonzero(distances == distances.min())) <= candidates
 
 
+def test_a_few_far_outliers_do_not_spoil_the_order():
+    random = np.random.RandomState(6)
+    centres = random.randint(-1000, 1000, (8, 64))
+    points = centres[random.randint(8, size=8000)] + random.randint(-20, 20, (8000, 64))
+    points[::1500] = 10**7
+    blocks = ZoneMaps.build(vectors(enumerate(points.tolist())), block_rows=32).blocks.collect()
+    left = [len(candidate_centroids(centres, np.array(block.low), np.array(block.high))) for block in blocks]
+    assert sum(len(block.ids) for block in blocks) == 8000 and np.mean(left) < 2
+
+
 def test_blocks_along_the_curve_leave_few_candidates():
     points = np.random.RandomState(1).randint(-1000, 1000, (20_000, 3))
     blocks = ZoneMaps.build(vectors(enumerate(points.tolist())), block_rows=64).blocks.collect()
