@@ -26,7 +26,8 @@ _EURO_AMOUNT = rf"(?<![\d.,]){_NUMBER}(?=(,-)? ?(€|eur))|(?<=(€|eur) ?){_NUM
 _ANY_REMEDY = "|".join(wording.REMEDIES.values())
 
 _ANSWERS = (wording.ASSENT, wording.YES, wording.NO, wording.NEGATION, *wording.CHOICES)
-_EMPTY_WORD = "|".join((r"\W", r"\b\w{1,8}n't\b", *_ANSWERS, wording.GERMAN_FILLER, wording.ENGLISH_FILLER))
+_FILLER = (wording.DESTINATION, wording.DEGREE, wording.GERMAN_FILLER, wording.ENGLISH_FILLER)
+_EMPTY_WORD = "|".join((r"\W", r"\b\w{1,8}n't\b", *_ANSWERS, *_FILLER))
 _BARE = rf"\A(?:{_EMPTY_WORD})*+\z"
 _BARE_TERMS = rf"\A(?:\b\w{{0,20}}?(?:{_ANY_REMEDY})\w*+|\d|eur(?:os?)?|{_EMPTY_WORD})*+\z"
 
@@ -34,12 +35,13 @@ _BARE_TERMS = rf"\A(?:\b\w{{0,20}}?(?:{_ANY_REMEDY})\w*+|\d|eur(?:os?)?|{_EMPTY_
 def sentences(text: Column) -> Column:
     """The sentences that the sender wrote, without quotes and signature: as `written`, `plain`, and as `clauses`.
 
-    The plain form is lower-case, has a yes for each reassurance, drops a concession, and says "A, not B" for
-    "A rather than B".
+    The plain form is lower-case, has a yes for each reassurance, drops a salutation and a concession, and says
+    "A, not B" for "A rather than B".
     """
 
     def forms(sentence: Column) -> Column:
-        plain = F.translate(F.lower(sentence), "’\N{NO-BREAK SPACE}", "' ")
+        plain = F.regexp_replace(sentence, f"(?U){wording.SALUTATION}", "")
+        plain = F.translate(F.lower(plain), "’\N{NO-BREAK SPACE}", "' ")
         for meaning, phrases in wording.REASSURANCES.items():
             plain = F.regexp_replace(plain, phrases, meaning)
         plain = F.regexp_replace(plain, f"(?U){wording.CONCESSION}", "")
@@ -138,7 +140,7 @@ def bare_answer(said: Column) -> Column:
 
             outright = ~sentence.hedged
             declines = outright & F.exists(bare, is_negative)
-            alone = outright & (F.size(bare) == F.size(sentence.clauses))
+            alone = outright & (F.size(bare) == F.size(sentence.clauses)) & ~_says(sentence.plain, wording.IRONY)
             tests = (
                 _says(sentence.plain, wording.WITHDRAWAL) | holds(wording.AFTER_ALL) & declines,
                 declines,
@@ -148,7 +150,7 @@ def bare_answer(said: Column) -> Column:
             )
             return F.coalesce(*[F.when(test, number) for number, test in enumerate(tests)])
 
-        bare = F.filter(sentence.clauses, lambda clause: _says(clause, _BARE))
+        bare = F.filter(sentence.clauses, _may_answer)
         return _struct(rank=once(bare, judge), evidence=sentence.written)
 
     answers = F.filter(F.transform(said, rank), lambda answer: answer.rank.isNotNull())
@@ -166,6 +168,12 @@ def asks_aside(said: Column, stated: Column) -> Column:
     return F.exists(said, is_aside)
 
 
+def _may_answer(clause: Column) -> Column:
+    """Whether a clause is bare and means what its words say. A negation counts in any kind of clause."""
+    evades = _says(clause, f"{wording.NO_ANSWER}|{wording.DEFERRAL}")
+    return _says(clause, _BARE) & (~evades | _says(clause, wording.NEGATION))
+
+
 def _mood(clause: Column) -> Column:
     """Whether a clause is against its remedy, firm about it, or only suggests it; null for a mere mention.
 
@@ -176,7 +184,7 @@ def _mood(clause: Column) -> Column:
     approves = _says(clause, f"{wording.ASSENT}|{wording.YES}")
     return (
         F.when(idle_sum | _says(clause, wording.MENTION) | _says(clause, wording.DEFERRAL), None)
-        .when(negated | _says(clause, wording.WITHDRAWAL), "against")
+        .when(negated | _says(clause, f"{wording.WITHDRAWAL}|{wording.DISMISSAL}"), "against")
         .when(_says(clause, wording.IN_GENERAL), None)
         .when(_says(clause, wording.COMMITMENT), "firm")
         .when(_says(clause, f"{wording.SUGGESTION}|{wording.RHETORICAL}"), "suggested")

@@ -27,10 +27,12 @@ REMEDIES = {
 ASSENT = _any_of(
     r"""einverstanden in_ordnung passt passen klingt_(?:gut|prima|super|fair) abgemacht akzeptier\w+ akzeptabel
     angenommen annehmen nehme stimmen? zustimmen mache machen veranlasse veranlasst erledigt genehmigt bewilligt raus
-    (?:mir|uns|das)_recht zufrieden leben meinetwegen entscheide
+    (?:mir|uns|das)_recht zufrieden leben meinetwegen von_mir_aus geht_klar wäre_(?:\w+_)?(?:nett|schön) entscheide
+    kommen_wir_(?:\w+_)?nach
     agreed? accept\w* approved? granted confirm(?:ed)? deal fine sounds_(?:good|great|fine|fair|reasonable) suits?
-    (?:that|would|will)_works? works?_for go_(?:ahead|with|for) (?:goes|go)_out do_(?:it|that|so) (?:will|please)_do
-    done arranged? process(?:ed)? take(?:_care_of)? happy live_with"""
+    (?:that|would|will)_works? works?_for go_(?:ahead|with|for) (?:goes|go)_out do_(?:it|that|so) (?:will|ll|please)_do
+    done arranged? process(?:ed)? take(?:_care_of)? happy live_with fair_enough
+    (?:would|d)_be_(?:\w+_)?(?:appreciated|nice|helpful)"""
 )
 YES = _any_of(
     """ja jawohl gerne? klar natürlich selbstverständlich genau gut prima super perfekt toll wunderbar klasse
@@ -48,9 +50,10 @@ NO = r"\b(?:nein|nope|nö)\b|\bno\b(?= ?(?:thank|[,.!;]|$))"
 NEGATION = r"n't\b|" + _any_of(
     r"""nicht nichts nie niemals kein\w* weder fehlt ablehnen abgelehnt lehnen? verzichte stornieren verweigern
     ausgeschlossen abgelaufen entfällt un(?:möglich|zumutbar|annehmbar) inakzeptabel (?:nutz|wert|sinn|zweck)los
-    zu_(?:wenig|spät|niedrig) witz frech\w*
+    zu_(?:wenig|spät|niedrig) witz scherz frech\w* lächerlich zumutung unverschämt\w*
     not no never neither nor nothing cannot unable ineligible declined? refused? reject\w* den(?:y|ied) cancel retract
-    revoke excluded ruled?_out out_of_the_question too_(?:little|late|low) has_(?:passed|expired) joke
+    revoke excluded ruled?_out out_of_the_question too_(?:little|late|low) has_(?:passed|expired) jok(?:e|ing)
+    kidding ridiculous insult\w* turn(?:ed)?_(?:it_|that_|this_)?down pass(?=\W*$|_on_that)
     (?:impossible|un(?:acceptable|available|happy)|(?:use|worth|point)less)(?!_(?!to\b|for\b|in\b)\w)"""
 )
 # A question that is negative only in form.
@@ -70,7 +73,8 @@ DEFERRAL = _any_of(
     r"""ob überlegen? nachdenken besprechen entschieden sehe_nach klären? prüfe prüfen_wir wir_prüfen geprüft
     melde_mich vielleicht noch_nicht muss\b[^,]{0,30}_fragen
     whether think_(?:about|it_over) talk_it_over decided maybe perhaps not_(?:yet|sure) (?:need|have)_to_ask
-    (?:i|we|me|us)\b[^,]{0,20}_(?:check\w*|look\w*|review\w*) (?:come|get)_back_to_you"""
+    (?:i|we|me|us)\b[^,]{0,20}_(?:check\w*|look\w*|review\w*) (?:come|get)_back_to_you
+    (?:process|take_care_of|confirm)_(?:your|the|this)_request"""
 )
 CONDITION = _any_of("wenn falls sobald sofern if once provided unless as_(?:soon|long)_as")
 # Goodwill that the rest of the sentence takes back, as in "I'd love to, but I can't".
@@ -85,6 +89,28 @@ PREFERENCE = (
     r"|\b(?:(?:an)?statt|instead of)\b"
 )
 ASKS_FOR_CHOICE = _any_of("lieber meinen bevorzugen sagen prefer think like say")
+# Handing a remedy back unwanted.
+_NAMED = rf"\w*(?:{'|'.join(REMEDIES.values())})\w*"
+DISMISSAL = (
+    rf"\b(?:keep your|behalten sie (?:ihren?|den|die)) (?:\w+ )?{_NAMED}"
+    rf"|\b{_NAMED} (?:können|dürfen) sie (?:\w+ )?behalten"
+)
+
+# Clauses in which words of assent give none. They are questions without a question mark, ask for the other
+# side's assent, have had enough, or hold out for more.
+NO_ANSWER = (
+    r"^\W*(?:was|wie|wozu|what|which|how)\b"
+    r"|\b(?:please|you (?:must|have to|need to)) (?:confirm|accept|approve|agree)\b|\bstimmen sie\b"
+    r"|\b(?:i am|i'm|we are|we're) (?:\w+ )?done\b"
+    r"|\b(?:mit|für|will|möchte|brauche|nehme) mehr\b"
+)
+IRONY = _any_of("na_(?:toll|super|prima|klasse|wunderbar) ja,?_ja yeah,?_right")
+
+# How a message opens, with the capitalised name that may follow. Unlike the others, it is matched as written.
+SALUTATION = (
+    r"^\W*(?i:hallo|moin|servus|guten (?:tag|morgen|abend)|sehr geehrte[rs]?|liebes?"
+    r"|hi|hello|hey|dear|good (?:morning|afternoon|evening))(?: (?:\p{Lu}[\w-]+|und|or|there|team)){0,4} ?[,!]"
+)
 
 # What makes the name of a remedy more than a mention: someone wants, takes or grants it, or merely floats it.
 _I_WILL = r"(?:i|we)(?:'\w+)?(?: (?:will|would|have|am|are|going|to|now|just|still|really|gladly|also|already)){0,4}"
@@ -122,6 +148,17 @@ MENTION = r"^\W*(?:wie(?! wäre)|wo|wann|warum|how(?! about)|where|when|why)\b|\
 IN_GENERAL = _any_of(r"\w{0,9}erstattungen \w{0,9}gutscheine refunds vouchers coupons gift_cards exchanges")
 FEES = r"kosten|" + _any_of(r"porto kostet gebühr\w* ab postage shipping delivery fees? costs? price from")
 
+# Words of degree, which leave a yes a yes and a no a no.
+DEGREE = _any_of(
+    """völlig vollkommen voll absolut total komplett gar überhaupt durchaus echt einfach definitiv ausdrücklich
+    beim_besten_willen perfectly totally completely entirely fully utterly simply honestly frankly truly indeed"""
+)
+# Where the money or the parcel should go.
+DESTINATION = (
+    _any_of("to on via auf an per über")
+    + rf"(?: {_any_of('my the same usual original meine? die das dieselbe dasselbe gleiche bekannte')})*"
+    + r" (?:(?:paypal|bank|credit|kredit|liefer)[ -]?)?(?:account|card|address|konto|karte|adresse|anschrift|paypal)\b"
+)
 # Words that say nothing by themselves. A clause of only these and of yes or no is about the proposal at hand.
 GERMAN_FILLER = _any_of(
     r"""der die das den dem des dies\w* eine?[mnrs]? es ich wir sie mir mich uns ihnen ihre?[mnrs]? meine?[mn]?
@@ -130,7 +167,7 @@ GERMAN_FILLER = _any_of(
     wohl damit dafür da na hier alles mehr viel wirklich bitte danke dank vielen herzlichen hallo leider heute
     morgen sofort soeben gleich was höhe wert alternativ entweder oder angebot vorschlag möglichkeit variante fall
     antwort frist lieber möglich bekommen tut leid lg interesse reicht genug kommt (?:in)?frage mindestens daraus
-    richtlinien erlauben bedauerlicherweise anbieten"""
+    richtlinien erlauben bedauerlicherweise anbieten wunsch anliegen anfrage lösung entsprechen"""
 )
 ENGLISH_FILLER = _any_of(
     r"""a an the this that it i we you me us my our your is are am be will would can could shall must have has do does
@@ -138,5 +175,5 @@ ENGLISH_FILLER = _any_of(
     after instead here please thanks thank many much hello hi oh sorry afraid unfortunately sadly today tomorrow right
     away way let consider want like rather prefer say think which what enough possible able option offer proposal answer
     one deadline partial full worth store shop and but or by least interested policy allows? works? need longer
-    any_?more actually regret regrettably something"""
+    any_?more actually regret regrettably something request suggestion solution"""
 )

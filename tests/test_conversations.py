@@ -97,11 +97,30 @@ TO_AN_OFFER = {
     "offered": """That sounds good, but I need to ask my wife. | Yes, I got your mail. | It works now. | Good to know.
         | What would I do with a voucher? | Hardly acceptable. | Wie lange gilt der Gutschein? | Only a voucher!""",
 }
+# Salutations, words of degree and destinations change no answer, and words of assent alone don't make one.
+DRESSED_TO_A_REQUEST = {
+    "agreed": "Dear Sam, we have approved your request. | Guten Morgen, das geht klar. | Dem kommen wir gerne nach.",
+    "refused": """Regrettably, we must turn down your request. | Ihrem Wunsch können wir leider nicht entsprechen.
+        | Das können wir beim besten Willen nicht machen. | Dem kommen wir nicht nach.""",
+    "requested": """Please confirm. | We will process your request. | Wir kommen gerne auf Sie zu.
+        | Good morning Sam, thank you for your request.""",
+}
+DRESSED_TO_AN_OFFER = {
+    "agreed": """Yes, that's perfectly fine. | Das ist völlig in Ordnung. | Hi Anna, yes please. Kind regards, Tom
+        | Hallo Frau Meier, das passt vollkommen. | Yes, to the same address please. | Ja bitte, auf mein Konto.
+        | That would be much appreciated. | Von mir aus.""",
+    "refused": """That's totally unacceptable. | Damit bin ich überhaupt nicht einverstanden. | What an insult.
+        | Keep your voucher. | Den Gutschein können Sie behalten. | I'll pass.""",
+    "offered": """I am done with you. | Ich wäre mit mehr zufrieden. | Na toll. | Yeah, right. | Was mache ich damit.
+        | The address is fine. | Maybe I will take it. | I'll pass it on to my wife.""",
+}
 DIALOGUES |= {
     (*opening, reply.strip()): (remedy, state, None)
     for opening, remedy, replies in [
         (["I want a refund because it does not work."], "refund", TO_A_REQUEST),
         (["", "We can offer you a voucher."], "voucher", TO_AN_OFFER),
+        (["I would like a refund."], "refund", DRESSED_TO_A_REQUEST),
+        (["", "We can offer you a voucher."], "voucher", DRESSED_TO_AN_OFFER),
     ]
     for state, listed in replies.items()
     for reply in listed.split("|")
