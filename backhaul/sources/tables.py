@@ -34,7 +34,8 @@ class Table:
     """A Parquet table called `name`.parquet.
 
     Rows of an append-only table never change, except in its `correctable` columns. Files are sorted by the
-    `lookup_key` and carry a Bloom filter of it, so that a search for a few keys skips nearly all of them.
+    `lookup_key` and carry a Bloom filter of it, so that a search for a few keys skips nearly all of them. Each
+    of the `other_keys` has such a filter too.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     partitioning: Partitioning | None = None
     append_only: bool = False
     lookup_key: str | None = None
+    other_keys: tuple[str, ...] = ()
     correctable: tuple[str, ...] = ()
 
     @cached_property
@@ -208,6 +210,7 @@ CASES = Table(
     proposed_refund {MONEY}, refund_options {_REFUND_OPTIONS}""",
     _by_month("created_month", of="created_at", bucket_key="receipt_id"),
     lookup_key="receipt_id",
+    other_keys=("ticket_id",),
 )
 
 ACTIONS = Table(
@@ -217,6 +220,7 @@ ACTIONS = Table(
     _by_month("executed_month", of="executed_at"),
     append_only=True,
     lookup_key="action_id",
+    other_keys=("receipt_id",),
 )
 
 REASON_MAPPING = Table(

@@ -310,11 +310,11 @@ def _writer(table: Table, rows: DataFrame, gather: bool = True) -> DataFrameWrit
         return rows.write.partitionBy(partition)
     # About five bytes a key, so that a thousand keys together still rule out nearly every row group. A filter
     # shrinks with its row group, which ends before the largest filter would be full.
-    bloom_filter = {
-        f"parquet.bloom.filter.enabled#{key}": "true",
-        f"parquet.bloom.filter.fpp#{key}": "0.000001",
-        f"parquet.bloom.filter.candidates.number#{key}": "10",
-        "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.block.row.count.limit": "200000",
-    }
-    return rows.sortWithinPartitions(partition, key).write.partitionBy(partition).options(**bloom_filter)
+    bloom_filters = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.block.row.count.limit": "200000"}
+    for column in (key, *table.other_keys):
+        bloom_filters |= {
+            f"parquet.bloom.filter.enabled#{column}": "true",
+            f"parquet.bloom.filter.fpp#{column}": "0.000001",
+            f"parquet.bloom.filter.candidates.number#{column}": "10",
+        }
+    return rows.sortWithinPartitions(partition, key).write.partitionBy(partition).options(**bloom_filters)

@@ -86,11 +86,16 @@ def apply_ticket_changes(
     """Apply each ticket's latest version in a batch to the cases that know only an older one.
 
     A case remembers the version as ticket_version. It is followed even after it was closed, so that
-    staff see when the ticket is reopened, but it is closed only once.
+    staff see when the ticket is reopened, but it is closed only once. Cases are probed for the batch's tickets,
+    and actions for those cases, so a small batch reads only the files that hold them.
     """
-    changes = tickets.labelled_tickets(polls.where("updated_at IS NOT NULL"), feed_pages, settings)
-    affected = sift(warehouse.read(tables.CASES), polls, "ticket_id")
-    linked = tickets.linked_cases(affected, sift(warehouse.read(tables.ACTIONS), affected, "receipt_id"))
+    polls = polls.where("updated_at IS NOT NULL")
+    affected = warehouse.find(tables.CASES, KeySet.of(stage(polls.select("ticket_id").distinct())))
+    receipt_ids = KeySet.of(stage(affected.select("receipt_id")))
+    if not receipt_ids.count:
+        return
+    changes = tickets.labelled_tickets(polls, feed_pages, settings)
+    linked = tickets.linked_cases(affected, warehouse.find(tables.ACTIONS, receipt_ids))
     is_open = F.col("status") != codes.CASE_CLOSED
     version = F.struct("ticket.updated_at", "ticket.fetched_at")
     compared = stage(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from backhaul import codes
 from backhaul.operators import intake, keys
 from backhaul.operators.keys import KeySet
 from backhaul.plans.case_views import assignee_counts
@@ -14,8 +15,8 @@ from backhaul.sources import tables
 from backhaul.sources.changes import changed_partitions
 from backhaul.sources.tables import CASES, CUSTOMER_REPLIES, HELPDESK_MESSAGES, RECEIPTS
 from backhaul.sources.warehouse import Warehouse
-from backhaul.streaming.cases import apply_messages
-from tests.builders import NOW, ago, by_key, case, data_files, frame, notice, rows
+from backhaul.streaming.cases import apply_messages, apply_ticket_changes
+from tests.builders import NOW, STATUS_FIELDS, ago, by_key, case, data_files, frame, notice, rows, ticket
 from tests.support import AS_IF_LARGE, configured, work_done
 
 
@@ -76,6 +77,24 @@ def test_a_batch_of_mail_costs_the_same_with_a_hundred_times_the_history(spark,
     assert long["recordsWritten"] == short["recordsWritten"]
 
 
+def test_a_ticket_change_reads_only_the_files_of_its_case_and_of_its_actions(spark, warehouse):
+    # Ticket numbers are scattered, so that no file is ruled out by its range.
+    stored = history(spark, 32_000, per_day=200).withColumn("ticket_id", F.expr("2 * (ticket_id * 7919 % 32000)"))
+    mailed = {"action_type": F.lit(codes.ACTION_MAIL_SENT), "success": F.lit(True), "executed_at": F.col("created_at")}
+    warehouse.append(CASES, stored)
+    warehouse.append(tables.ACTIONS, stored.withColumnRenamed("message_id", "action_id").withColumns(mailed))
+    labels, files = frame(tables.FEED_PAGES, STATUS_FIELDS), data_files(warehouse.root)
+
+    with work_done(spark) as unrelated:
+        apply_ticket_changes(warehouse, frame(tables.HELPDESK_TICKETS, ticket(30_001, 4, NOW)), labels, NOW)
+    assert unrelated["recordsRead"] < 10 and data_files(warehouse.root) == files
+
+    with work_done(spark) as closing:
+        apply_ticket_changes(warehouse, frame(tables.HELPDESK_TICKETS, ticket(30_000, 4, NOW)), labels, NOW)
+    assert rows(warehouse.read(CASES).where(F.col("status") == codes.CASE_CLOSED), "ticket_id") == [30_000]
+    assert closing["recordsRead"] < 12_000
+
+
 def test_patching_one_case_opens_only_its_bucket_even_after_the_buckets_were_raised(spark, warehouse):
     replace(warehouse, buckets=4).append(CASES, frame(CASES, *[case(f"early{n}") for n in range(40)]))
     warehouse.append(CASES, frame(CASES, *[case(f"late{n}") for n in range(200)]))
