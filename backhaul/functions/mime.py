@@ -2,6 +2,9 @@
 
 A `tree` is the payload's objects and lists in the order in which they open, each with its depth. So neither
 the parts nor any other field can nest too deeply to be read, and each object is parsed once.
+
+Cutting a payload up like that is costly, and ordinary mail doesn't need it. A `regular` payload is sound JSON
+in which only bodies, headers and a few levels of parts nest, so Spark's parser reads it exactly, in one call.
 """
 
 from __future__ import annotations
@@ -20,9 +23,21 @@ NODE = "struct<filename: string, body: struct<attachmentId: string, data: string
 _FIELDS = """filename string, body array<int>, headers array<int>, parts array<int>,
     attachmentId string, data string, name string, value string"""
 
+# The levels of nodes in a regular payload, with its root. A deeper one is read as a tree.
+REGULAR_LEVELS = 6
+
 NodeTest = Callable[[Column], Column]
 
 
+def parse_regular(payload: Column) -> Column:
+    """A regular payload's root node with its `headers` and nested `parts`; null for any other payload."""
+    own = fields = "filename: string, body: struct<attachmentId: string, data: string>"
+    for _ in range(REGULAR_LEVELS - 1):
+        fields = f"{own}, parts: array<struct<{fields}>>"
+    root = f"struct<headers: array<struct<name: string, value: string>>, {fields}>"
+    return F.when(payload.rlike(_regular_pattern()), parse_json(payload, root))
+
+
 def parse_tree(payload: Column) -> Column:
     """Each object and list of a payload with its `depth` and, unless it is a list, its `fields`.
 
@@ -88,6 +103,16 @@ def first_node(tree: Column, wanted: NodeTest, pruned: NodeTest) -> Column:
     return F.aggregate(once(F.flatten(F.array_compact(tree.fields.parts)), _stops(tree)), walk(F.lit(1)), step).found
 
 
+def first_regular_node(root: Column, wanted: NodeTest, pruned: NodeTest, levels: int = REGULAR_LEVELS) -> Column:
+    """What `first_node` finds, in a regular payload."""
+    content = F.struct(root.body.attachmentId.alias("attachmentId"), root.body.data.alias("data"))
+    found = F.when(wanted(root), F.struct(root.filename.alias("filename"), content.alias("body")))
+    if levels == 1:
+        return found
+    below = F.transform(root.parts, lambda part: first_regular_node(part, wanted, pruned, levels - 1))
+    return found.when(root.parts.isNotNull() & ~pruned(root).eqNullSafe(True), F.get(F.array_compact(below), 0))
+
+
 def has_body(node: Column) -> Column:
     """Whether a node holds data or names an attachment."""
     return (node["body"]["attachmentId"] != "") | (node["body"]["data"] != "")
@@ -100,6 +125,26 @@ def decode_body(data: Column) -> Column:
     return F.when(valid, F.unbase64(standard))
 
 
+def _regular_pattern() -> str:
+    """Matches regular payloads. No repetition gives anything back, so the time follows the text's length."""
+    space = r"[ \t\r\n]*+"
+
+    def enclosed(opening: str, entry: str, closing: str) -> str:
+        return f"{opening}{space}(?:(?:{entry}){space}(?:,{space}(?!{closing})|(?={closing})))*+{closing}"
+
+    def field(name: str, value: str) -> str:
+        return f'"{name}"{space}:{space}(?:{value}|null)'
+
+    text = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    simple = field(r'(?!(?:body|headers|parts)")[\w-]{1,64}+', rf"{text}|0|[1-9]\d{{0,17}}+|true|false")
+    flat = enclosed(r"\{", simple, r"\}")
+    fields = [simple, field("body", flat), field("headers", enclosed(r"\[", flat, r"\]"))]
+    node = enclosed(r"\{", "|".join(fields), r"\}")
+    for _ in range(REGULAR_LEVELS - 1):
+        node = enclosed(r"\{", "|".join([*fields, field("parts", enclosed(r"\[", node, r"\]"))]), r"\}")
+    return rf"\A{space}{node}{space}\z"
+
+
 def _stops(tree: Column) -> Callable[[Column], Column]:
     """Given the numbers that objects name as their parts, each entry's `number` and whether it `is_parts`."""
 

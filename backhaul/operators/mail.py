@@ -35,11 +35,13 @@ def received_within(days: int, as_of: datetime) -> Column:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's MIME `tree`, null if it is unreadable, and its first `spreadsheet` node, if it has one.
+    """Add each message's payload as `regular` or else as a `tree`, and its first `spreadsheet` node, if it has one.
 
-    A spreadsheet node without any body is a hollow template and is skipped with everything below it.
+    An unreadable payload is neither. A spreadsheet node without any body is a hollow template and is skipped
+    with everything below it.
     """
-    cut = with_costly_column(spread(messages, "message_id"), "tree", _tree())
+    read = with_costly_column(spread(messages, "message_id"), "regular", _regular())
+    cut = with_costly_column(read, "tree", _tree())
     return with_costly_column(cut.drop("payload"), "spreadsheet", _first_spreadsheet())
 
 
@@ -76,7 +78,7 @@ def extract_spreadsheets(parsed: DataFrame) -> DataFrame:
     return (
         with_costly_column(parsed, "content", mime.decode_body(data))
         .withColumns({"file_name": F.col("spreadsheet.filename"), "outcome": outcome})
-        .drop("attachments", "tree", "spreadsheet")
+        .drop("attachments", "regular", "tree", "spreadsheet")
     )
 
 
@@ -161,9 +163,19 @@ def notice_outcomes(
     return notices.select("message_id", "received_at", "receipt_id", "outcome", "error").distinct()
 
 
+@cache
+def _regular() -> Column:
+    return mime.parse_regular(F.col("payload"))
+
+
 @cache
 def _tree() -> Column:
-    return mime.parse_tree(F.col("payload"))
+    return F.when(F.isnull("regular"), mime.parse_tree(F.col("payload")))
+
+
+def _first_node(wanted: mime.NodeTest, pruned: mime.NodeTest) -> Column:
+    in_regular = mime.first_regular_node(F.col("regular"), wanted, pruned)
+    return F.when(F.isnotnull("regular"), in_regular).otherwise(mime.first_node(F.col("tree"), wanted, pruned))
 
 
 @cache
@@ -171,7 +183,7 @@ def _first_spreadsheet() -> Column:
     def is_spreadsheet(node: Column) -> Column:
         return node["filename"].rlike(r"(?i)\.xlsx?\z")
 
-    return mime.first_node(F.col("tree"), lambda node: is_spreadsheet(node) & mime.has_body(node), is_spreadsheet)
+    return _first_node(lambda node: is_spreadsheet(node) & mime.has_body(node), is_spreadsheet)
 
 
 @cache
@@ -182,15 +194,15 @@ def _screening(sender: str, subject_phrase: str) -> Column:
     def judge(headers: Column) -> Column:
         subject = mime.header(headers, "Subject")
         reason = (
-            F.when(tree.isNull(), "unreadable_payload")
+            F.when(regular.isNull() & tree.isNull(), "unreadable_payload")
             .when(~mime.mailbox_address(mime.header(headers, "From")).eqNullSafe(sender.lower()), "other_sender")
             .when(~F.lower(subject).contains(subject_phrase.lower()).eqNullSafe(True), "other_subject")
-            .when(F.isnull("spreadsheet") & mime.first_node(tree, is_named, is_named).isNull(), "no_attachment")
+            .when(F.isnull("spreadsheet") & _first_node(is_named, is_named).isNull(), "no_attachment")
         )
         return F.struct(subject.alias("subject"), reason.alias("passed_over"))
 
-    tree = F.col("tree")
-    return once(mime.headers(tree), judge)
+    regular, tree = F.col("regular"), F.col("tree")
+    return F.when(regular.isNotNull(), once(regular.headers, judge)).otherwise(once(mime.headers(tree), judge))
 
 
 def _decoder_udf(decoder: WorkbookDecoder) -> Callable[[str], Column]:

@@ -39,10 +39,15 @@ def quote_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def with_quote(rows: DataFrame, quotes: DataFrame, key_column: str, name: str) -> DataFrame:
-    """Add the quote for each row's channel, order_gid and request as one struct; null until it has landed."""
-    quote = F.struct("outcome", *AMOUNTS, "error")
-    answers = quotes.select("channel", "order_gid", F.col("request_key").alias(key_column), quote.alias(name))
-    return lookup(rows, answers, ["channel", "order_gid", key_column])
+    """Add the quote for each row's channel, order_gid and request as one struct; null until it has landed.
+
+    Rows without a request are common, and under a null key they would all meet in one task. So real requests
+    get a mark and those rows the empty text, which matches no quote and lets them spread by their orders.
+    """
+    quote, mark = F.struct("outcome", *AMOUNTS, "error"), F.lit("?")
+    answers = quotes.select("channel", "order_gid", F.concat(mark, "request_key").alias("_asked"), quote.alias(name))
+    asking = rows.withColumn("_asked", F.coalesce(F.concat(mark, key_column), F.lit("")))
+    return lookup(asking, answers, ["channel", "order_gid", "_asked"]).drop("_asked")
 
 
 def with_comparison(orders: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Finding the helpdesk ticket that belongs to a return.
 
-A case's candidates are all tickets of its email address that were updated since the search date. A
-house address can hold a large share of both cases and tickets, so candidates are never listed. Every
-answer is read from a summary of the address instead:
+A case's candidates are all tickets of its email address that were updated since the search date. Most
+addresses have so few tickets that their shortlist holds them all, and the choice is made from that list.
+
+A house address can hold a large share of both cases and tickets, so beyond the shortlist candidates are never
+listed. Every answer is read from a summary of the address instead:
 
 * the number of candidates and the best one created by the goods date, from running totals over one
   row per address and day;
@@ -20,11 +22,11 @@ from pyspark.sql import functions as F
 
 from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
-from backhaul.functions.numbers import or_zero
+from backhaul.functions.numbers import entry_count, or_zero
 from backhaul.functions.text import email_key, non_empty, strip
 from backhaul.functions.times import utc_date
 from backhaul.operators.intake import change_stamp, latest_receipts
-from backhaul.operators.relational import first_per_key, lookup, sift, with_costly_column
+from backhaul.operators.relational import first_per_key, lookup, sift, size_checked, with_costly_column
 from backhaul.runtime import materialize
 
 _TICKET_FIELDS = ("ticket_id", "subject", "ticket_type", "status_code", "label", "created_at")
@@ -70,50 +72,36 @@ def search_tickets(cases: DataFrame, tickets: DataFrame, as_of: datetime, settin
     """
     keys = {"email": email_key("customer_email"), "mention": non_empty(strip("order_reference"))}
     cases = materialize(cases.withColumns(keys | {"day": search_day(as_of)}))
-    tickets = materialize(_searchable_tickets(tickets, cases))
-
-    lookback = settings.ticket_lookback_days
-    by_address, by_mention = ["email"], ["email", "mention"]
-    any_ticket = _timeline(tickets, cases, by_address, lookback, "any")
-    any_ticket = any_ticket.join(_shortlists(tickets, settings.ticket_shortlist), by_address)
-    naming = _timeline(_mentions(tickets, cases), cases, by_mention, lookback, "naming")
-    searched = lookup(lookup(cases, naming, [*by_mention, "day"]), any_ticket, [*by_address, "day"])
-
-    tiers = (
-        (codes.TICKET_NAMED_EARLY, _best_early("naming")),
-        (codes.TICKET_NAMED_LATE, F.col("naming.best")),
-        (codes.TICKET_EARLY, _best_early("any")),
-        (codes.TICKET_LATE, F.col("any.best")),
-    )
-    choice = F.coalesce(
-        *[
-            F.when(_is_candidate(ticket), F.struct(F.lit(reason).alias("reason"), ticket.alias("ticket")))
-            for reason, ticket in tiers
-        ]
+    cases = cases.withColumn("searched_from", F.date_sub("day", settings.ticket_lookback_days))
+    tickets = materialize(_dated_tickets(tickets))
+
+    crowded = tickets.groupBy("email").count().where(F.col("count") > settings.ticket_shortlist)
+    crowded = size_checked(materialize(crowded.select("email")))
+    from_shortlists = _choose_from_shortlists(lookup(cases, crowded, ["email"], "left_anti"), tickets, settings)
+    from_timelines = _choose_from_timelines(
+        lookup(cases, crowded, ["email"], "left_semi"), lookup(tickets, crowded, ["email"], "left_semi"), settings
     )
 
     def listed(ticket: Column) -> Column:
         return (
             ticket.dropFields("tiebreak", "updated_on")
             .withField("url", F.concat(F.lit(settings.ticket_url), ticket["ticket_id"].cast("string")))
-            .withField("chosen", ticket["ticket_id"] == F.col("ticket_id"))
+            .withField("chosen", ticket["ticket_id"] == F.col("chosen.ticket_id"))
         )
 
-    decided = (
-        searched.withColumn("searched_from", F.date_sub("day", lookback))
-        .withColumn("choice", choice)
-        .withColumn("ticket_id", F.col("choice.ticket.ticket_id"))
-    )
-    return lookup(decided, tickets.selectExpr("ticket.ticket_id", "details AS chosen"), ["ticket_id"]).select(
-        "receipt_id",
-        "customer_email",
-        "order_reference",
-        "searched_from",
-        or_zero("any.candidates").alias("tickets_found"),
-        F.coalesce("choice.reason", F.lit(codes.TICKET_NONE)).alias("selection_reason"),
-        "chosen",
-        F.coalesce(F.transform(F.filter("shortlist", _is_candidate), listed), F.array()).alias("candidates"),
-    )
+    def answers(decided: DataFrame) -> DataFrame:
+        return decided.select(
+            "receipt_id",
+            "customer_email",
+            "order_reference",
+            "searched_from",
+            "tickets_found",
+            F.coalesce("choice.reason", F.lit(codes.TICKET_NONE)).alias("selection_reason"),
+            "chosen",
+            F.coalesce(F.transform(F.filter("shortlist", _is_candidate), listed), F.array()).alias("candidates"),
+        )
+
+    return answers(from_shortlists).union(answers(from_timelines))
 
 
 def link_patch(searched: DataFrame, as_of: datetime) -> DataFrame:
@@ -138,6 +126,65 @@ def link_patch(searched: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def _dated_tickets(tickets: DataFrame) -> DataFrame:
+    """The tickets that a search can find: their email, and `details` that are greater if preferred."""
+    preference = "updated_at", F.bitwise_not("ticket_id").alias("tiebreak"), utc_date("updated_at").alias("updated_on")
+    dated = tickets.where("updated_at IS NOT NULL AND email IS NOT NULL")
+    return dated.select("email", F.struct(*preference, *_TICKET_FIELDS).alias("details"))
+
+
+def _choose_from_shortlists(cases: DataFrame, tickets: DataFrame, settings: Settings) -> DataFrame:
+    """Add shortlist, tickets_found, choice and chosen to cases whose shortlist holds all tickets of their address."""
+
+    def names_order(ticket: Column) -> Column:
+        return ticket["subject"].contains(F.col("mention"))
+
+    def is_early(ticket: Column) -> Column:
+        return F.coalesce(utc_date(ticket["created_at"]) <= F.col("goods_received_date"), F.lit(True))
+
+    naming = F.filter("shortlist", names_order)
+    tiers = F.filter(naming, is_early), naming, F.filter("shortlist", is_early), F.col("shortlist")
+    return (
+        lookup(cases, _shortlists(tickets, settings.ticket_shortlist), ["email"])
+        .withColumn("tickets_found", entry_count(F.filter("shortlist", _is_candidate)).cast("bigint"))
+        .withColumn("choice", _choice(*[F.get(tier, 0) for tier in tiers]))
+        .withColumn("chosen", F.when(F.isnotnull("choice.ticket.ticket_id"), F.col("choice.ticket")))
+    )
+
+
+def _choose_from_timelines(cases: DataFrame, tickets: DataFrame, settings: Settings) -> DataFrame:
+    """Add shortlist, tickets_found, choice and chosen to cases whose address may have any number of tickets."""
+    tickets, lookback = materialize(_searchable_tickets(tickets, cases)), settings.ticket_lookback_days
+    by_address, by_mention = ["email"], ["email", "mention"]
+    any_ticket = _timeline(tickets, cases, by_address, lookback, "any")
+    any_ticket = any_ticket.join(_shortlists(tickets, settings.ticket_shortlist), by_address)
+    naming = _timeline(_mentions(tickets, cases), cases, by_mention, lookback, "naming")
+    choice = _choice(_best_early("naming"), F.col("naming.best"), _best_early("any"), F.col("any.best"))
+    decided = (
+        lookup(lookup(cases, naming, [*by_mention, "day"]), any_ticket, [*by_address, "day"])
+        .withColumn("tickets_found", or_zero("any.candidates"))
+        .withColumn("choice", choice)
+        .withColumn("ticket_id", F.col("choice.ticket.ticket_id"))
+    )
+    return lookup(decided, tickets.selectExpr("ticket.ticket_id", "details AS chosen"), ["ticket_id"])
+
+
+def _choice(named_early: Column, named: Column, early: Column, latest: Column) -> Column:
+    """Given the best ticket of each tier, the first `ticket` that is a candidate, with its tier's `reason`."""
+    tiers = (
+        (codes.TICKET_NAMED_EARLY, named_early),
+        (codes.TICKET_NAMED_LATE, named),
+        (codes.TICKET_EARLY, early),
+        (codes.TICKET_LATE, latest),
+    )
+    return F.coalesce(
+        *[
+            F.when(_is_candidate(ticket), F.struct(F.lit(reason).alias("reason"), ticket.alias("ticket")))
+            for reason, ticket in tiers
+        ]
+    )
+
+
 def _searchable_tickets(tickets: DataFrame, cases: DataFrame) -> DataFrame:
     """The tickets of the cases' addresses, with their `details` and a narrow `ticket` that is greater if preferred.
 
@@ -148,13 +195,8 @@ def _searchable_tickets(tickets: DataFrame, cases: DataFrame) -> DataFrame:
         F.collect_set(F.substring("mention", 1, 1)).alias("initials"),
         F.collect_set(F.length("mention")).alias("lengths"),
     )
-    preference = "updated_at", F.bitwise_not("ticket_id").alias("tiebreak"), utc_date("updated_at").alias("updated_on")
-    dated = tickets.where("updated_at IS NOT NULL AND email IS NOT NULL").select(
-        "email",
-        F.struct(*preference, "ticket_id", "created_at").alias("ticket"),
-        F.struct(*preference, *_TICKET_FIELDS).alias("details"),
-    )
-    return lookup(dated, addresses, ["email"], "inner")
+    ticket = F.col("details").dropFields("subject", "ticket_type", "status_code", "label")
+    return lookup(tickets, addresses, ["email"], "inner").withColumn("ticket", ticket)
 
 
 def _mentions(tickets: DataFrame, cases: DataFrame) -> DataFrame:
@@ -201,7 +243,7 @@ def _timeline(tickets: DataFrame, cases: DataFrame, keys: Sequence[str], lookbac
 
 
 def _shortlists(tickets: DataFrame, size: int) -> DataFrame:
-    latest = first_per_key(tickets, ["email"], [F.desc("ticket.updated_at"), "ticket.ticket_id"], size)
+    latest = first_per_key(tickets, ["email"], [F.desc("details.updated_at"), "details.ticket_id"], size)
     return latest.groupBy("email").agg(F.sort_array(F.collect_list("details"), asc=False).alias("shortlist"))
 
 

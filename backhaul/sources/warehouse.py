@@ -22,6 +22,7 @@ from backhaul.sources.tables import ADOPTED, AS_A_WHOLE, WHOLE_TABLE, Table
 # The one partition of a table that is still in the base.
 IN_BASE = "base"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+_HIDES_BASE = "hides_base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A bucketed partition's name ends in its bucket and how many there were when it was written, as in 3of16.
 _BUCKET = re.compile(r"\d+of(\d+)$")
@@ -36,7 +37,7 @@ class Warehouse:
 
     `base` names a folder with the tables' starting state, which is never written to. Its append-only
     tables are read in place, followed by the rows appended here. Any other table moves here with its
-    first change.
+    first change, except that one batch of rows replaced by key may wait beside the base until the next change.
 
     A month of cases is split into so many `buckets`, so that a patch reads and writes only those of its cases.
     Rows stay in the bucket they were written to, so the number may be raised as the months grow.
@@ -96,7 +97,10 @@ class Warehouse:
         if not self.has(table):
             return {}
         folder, name = (self.root, _name(table)) if self.holds(table) else (self.base, F.lit(IN_BASE))
-        files = self.spark.read.format("binaryFile").load(table.path(folder))
+        listing = self.spark.read.format("binaryFile")
+        files = listing.load(table.path(folder))
+        if self._has_pending(table):
+            files = files.unionByName(listing.load(_pending(table).path(self.root)), allowMissingColumns=True)
         return dict(files.groupBy(name).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
 
     def read_partitions(self, table: Table, names: Collection[str], name_column: str) -> DataFrame:
@@ -115,9 +119,7 @@ class Warehouse:
         if self._only_in_base(table):
             self._swap_in(table, self._stored(table).unionByName(self._conform(table, rows)))
             return
-        # Under the default attempt id, the commit would also publish what a killed append left behind.
-        writer = _writer(table, self._conform(table, rows)).option(_ATTEMPT_ID, secrets.randbits(31))
-        writer.mode("append").parquet(table.path(self.root))
+        self._add(table, self._conform(table, rows))
 
     def append_new(self, table: Table, rows: DataFrame, key: str | list[str]) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing.
@@ -175,9 +177,16 @@ class Warehouse:
     def replace_by_key(self, table: Table, keys: KeySet | DataFrame, rows: DataFrame) -> None:
         """Remove all rows of the given distinct keys and add new rows. Both inputs are read repeatedly.
 
-        If none of the keys is stored, as is usual, this is a plain append.
+        If none of the keys is stored, as is usual, this is a plain append. The first batch for a table in the
+        base doesn't copy it. A second one does, so that a series finds its keys through buckets and Bloom filters.
         """
         keys, rows = keys if isinstance(keys, KeySet) else KeySet.of(keys), self._conform(table, rows)
+        if keys.rows.columns == [table.lookup_key] and self._only_in_base(table) and not self._has_pending(table):
+            replaced = stage(self._find(table, keys).select(table.lookup_key).distinct())
+            if fits_broadcast(replaced):
+                marks = self._conform(table, replaced).withColumn(_HIDES_BASE, F.lit(True))
+                self._add(_pending(table), rows.withColumn(_HIDES_BASE, F.lit(False)).union(marks), gather=False)
+                return
         if not self.holds(table):
             self._swap_in(table, keys.others(self._stored(table)).unionByName(rows))
             if self._only_in_base(table):
@@ -247,6 +256,10 @@ class Warehouse:
         own = table.scan(self.spark, self.root) if self.holds(table) else None
         if self._in_base(table) and (own is None or table.append_only):
             inherited = self._with_partition(table, table.read(self.spark, self.base))
+            if self._has_pending(table):
+                pending, key = _pending(table).scan(self.spark, self.root), table.lookup_key
+                inherited = inherited.join(F.broadcast(pending.where(_HIDES_BASE).select(key)), key, "left_anti")
+                own = pending.where(~F.col(_HIDES_BASE)).drop(_HIDES_BASE)
             return inherited if own is None else inherited.unionByName(own)
         return self._empty(table) if own is None else own
 
@@ -266,6 +279,11 @@ class Warehouse:
     def _empty(self, table: Table) -> DataFrame:
         return self._conform(table, self.spark.range(0).drop("id"))
 
+    def _add(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
+        # Under the default attempt id, the commit would also publish what a killed append left behind.
+        writer = _writer(table, rows, gather).option(_ATTEMPT_ID, secrets.randbits(31))
+        writer.mode("append").parquet(table.path(self.root))
+
     def _swap_in(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
         if table.append_only:
             raise ValueError(f"{table.name} is append-only")
@@ -284,11 +302,22 @@ class Warehouse:
     def _only_in_base(self, table: Table) -> bool:
         return not table.append_only and not self.holds(table) and self._in_base(table)
 
+    def _has_pending(self, table: Table) -> bool:
+        return self._only_in_base(table) and self.holds(_pending(table))
+
     def _exists(self, pattern: str) -> bool:
         files, location = file_system(self.spark, pattern)
         return bool(files.globStatus(location))
 
 
+def _pending(table: Table) -> Table:
+    """Where a batch waits while its table is in the base: its rows, and a mark for each key that it replaces there.
+
+    The batch moves with the table and is never read here again.
+    """
+    return replace(table, name=f"{table.name}_pending", ddl=f"{table.ddl}, {_HIDES_BASE} boolean")
+
+
 def _bucket(key: str, count: int) -> Column:
     return F.concat(F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), F.lit(f"of{count}"))
 

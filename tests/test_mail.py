@@ -192,3 +192,33 @@ def test_a_supplied_decoder_is_used_and_its_failures_become_errors():
 def test_the_receipt_id_drops_only_the_last_extension_and_copies_count_once():
     twice = [message("m", file_part("RB-1.v2 (1).XLS", workbook()))] * 2
     assert rows(mail.notice_outcomes(frame(MAIL_MESSAGES, *twice)), "receipt_id") == ["wh|RB-1.v2 (1)"]
+
+
+def test_ordinary_mail_is_not_cut_into_a_tree_and_reads_as_if_it_were():
+    random = Random(11)
+
+    def node(levels):
+        names = ["", None, "a.pdf", 7, f'{random.random()}"\\].XLS', f"ü{random.random()}.xlsx"]
+        fields = {
+            "filename": random.choice(names),
+            "body": random.choice([None, {}, {"size": 0}, {"attachmentId": "a"}, {"data": str(random.random())}]),
+            "parts": [node(levels - 1) for _ in range(random.randrange(3))] if levels else None,
+        }
+        return dict(random.sample(list(fields.items()), random.choice([2, 3, 3])))
+
+    def screened(payloads):
+        messages = [{"message_id": str(number), "payload": payload} for number, payload in enumerate(payloads)]
+        return mail.screen_messages(frame(MAIL_MESSAGES, *messages))
+
+    headers = json.loads(message("any")["payload"])["headers"]
+    sound = [json.dumps(node(n % 9) | {"headers": headers}, indent=random.choice([None, 1])) for n in range(400)]
+    # Made up for the test: one character of each payload is dropped or swapped.
+    places = [(text, random.randrange(1, len(text))) for text in sound * 3]
+    damaged = [text[:at] + random.choice(["", *'{}[],:"\\\n0 ']) + text[at + 1 :] for text, at in places]
+    as_they_are = screened(sound + damaged)
+    as_trees = screened(['{"labels": [], ' + text[1:] for text in sound + damaged])
+
+    assert rows(screened([message("plain", FORM)["payload"]]), "tree IS NULL", "passed_over") == [(True, None)]
+    assert as_they_are.where("regular IS NOT NULL").count() > 300 and as_trees.where("regular IS NOT NULL").isEmpty()
+    read = "message_id", "subject", "passed_over", "spreadsheet"
+    assert by_key(as_they_are, *read) == by_key(as_trees, *read)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul.operators import tickets
+from backhaul.operators.quotes import quote_outcomes, with_quote
 from backhaul.operators.relational import (
     first_per_key,
     greatest_so_far,
@@ -20,9 +21,9 @@ from backhaul.operators.relational import (
 from backhaul.operators.ticket_search import search_tickets
 from backhaul.queries import overview, receipts, refunds, shop
 from backhaul.runtime import stage
-from backhaul.sources.tables import FEED_PAGES, HELPDESK_TICKETS
-from tests.builders import NOW, frame, rows, ticket
-from tests.support import AS_IF_LARGE, configured
+from backhaul.sources.tables import FEED_PAGES, HELPDESK_TICKETS, REFUND_QUOTES
+from tests.builders import NOW, frame, quote, rows, ticket
+from tests.support import AS_IF_LARGE, configured, work_done
 
 
 def final_plan(result):
@@ -129,6 +130,46 @@ def test_the_search_shuffles_a_long_subject_only_a_few_times(spark):
         assert 0 < sum(file.stat().st_size for file in shuffle_files() - before) < 20 * len(subject)
 
 
+def test_the_search_shuffles_a_long_subject_of_a_crowded_address_only_a_few_times(spark):
+    subject = "".join(Random(4).choices("1112345", k=40_000)) + "100001"
+    polls = frame(HELPDESK_TICKETS, ticket(1, subject=subject), *map(ticket, range(2, 20)))
+    columns = "receipt_id string, customer_email string, order_reference string, goods_received_date date"
+    cases = frame(columns, ("r", "kim@example.org", "100001", None))
+    with configured(spark, AS_IF_LARGE), work_done(spark) as work:
+        searched = search_tickets(cases, tickets.labelled_tickets(polls, frame(FEED_PAGES)), NOW)
+        assert rows(searched, "selection_reason", "chosen.subject") == [("bestellnummer_im_betreff", subject)]
+    assert work["shuffleBytesWritten"] < 20 * len(subject)
+
+
+def test_addresses_with_few_tickets_are_searched_without_running_totals(spark):
+    size = 5_000
+    numbers = spark.range(100_000, 100_000 + size).withColumn("email", F.expr("id || '@example.org'"))
+    cases = numbers.selectExpr(
+        "id AS receipt_id",
+        "email AS customer_email",
+        "string(id) AS order_reference",
+        "DATE '2026-10-01' AS goods_received_date",
+    )
+    polls = numbers.selectExpr("id AS ticket_id", "email", "concat('Order #', id) AS subject")
+    polls = polls.withColumn("updated_at", F.lit(NOW)).to(HELPDESK_TICKETS.schema)
+    with configured(spark, AS_IF_LARGE), work_done(spark) as work:
+        searched = stage(search_tickets(cases, tickets.labelled_tickets(polls, frame(FEED_PAGES)), NOW))
+    assert searched.where("chosen.ticket_id = receipt_id AND tickets_found = 1").count() == size
+    assert work["shuffleRecordsWritten"] < 6 * size
+
+
+def test_cases_without_a_request_get_no_quote_and_do_not_meet_in_one_task(spark):
+    claims = spark.range(8_000).selectExpr(
+        "'shop_a' AS channel", "string(id) AS order_gid", "if(id = 0, 'a:1', NULL) AS pack_key"
+    )
+    quotes = quote_outcomes(frame(REFUND_QUOTES, quote("0", {"a": 1}, "5"), quote("1", {}, "5")))
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        quoted = with_quote(claims, quotes, "pack_key", "pack")
+        assert rows(quoted.where("pack IS NOT NULL"), "order_gid") == ["0"]
+        sizes = rows(quoted.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 8_000 and max(sizes) < 2_000
+
+
 @pytest.mark.parametrize("query", [receipts.receipt_headers, shop.refund_reconciliation, refunds.refund_proposals])
 def test_core_queries_stay_in_the_jvm_and_use_only_equi_joins(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))

@@ -15,6 +15,7 @@ from backhaul.sources.tables import (
     SKU_MAPPING,
 )
 from tests.builders import NOW, ago, by_key, case, data_files, frame, item, rows, sent_mail
+from tests.support import work_done
 
 
 def keys(*receipt_ids):
@@ -127,6 +128,29 @@ def test_a_base_is_carried_over_and_never_written(spark, tmp_path):
     assert data_files(base) == files
 
 
+@pytest.mark.parametrize("next_change", ["patch", "batch"])
+def test_one_batch_does_not_copy_the_base_and_moves_with_it_later(spark, tmp_path, next_change):
+    expected = {f"r{number}": "offen" for number in range(500)}
+    frame(CASES, *map(case, expected)).write.parquet(CASES.path(tmp_path))
+    warehouse = Warehouse.trial(spark, str(tmp_path))
+    versions = warehouse.versions(CASES)
+
+    with work_done(spark) as work:
+        warehouse.replace_by_key(CASES, keys("r1", "r2", "new"), frame(CASES, case("r1", status="again"), case("new")))
+
+    del expected["r2"]
+    expected |= {"r1": "again", "new": "offen"}
+    assert work["recordsWritten"] < 10 and warehouse.versions(CASES) != versions
+    assert by_key(warehouse.read(CASES), "receipt_id", "status") == expected
+
+    if next_change == "patch":
+        warehouse.update(CASES, "receipt_id", frame("receipt_id string, status string", ("new", "changed")))
+    else:
+        warehouse.replace_by_key(CASES, keys("new"), frame(CASES, case("new", status="changed")))
+    assert warehouse.holds(CASES)
+    assert by_key(warehouse.read(CASES), "receipt_id", "status") == expected | {"new": "changed"}
+
+
 def test_existing_tables_are_adopted_once(warehouse, tmp_path):
     frame(ACTIONS, sent_mail("a")).write.parquet(ACTIONS.path(tmp_path))
     assert warehouse.adopt(tmp_path) == [ACTIONS]
