@@ -170,9 +170,9 @@ def current_products(feed_pages: DataFrame) -> DataFrame:
     return product_snapshot(current_pages(feed_pages, PRODUCTS))
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """All rows of the latest day in a stored snapshot table. Only that day's partition is read in full."""
-    return snapshots.where(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
+def latest_snapshot(snapshots: DataFrame, latest_day: date | None = None) -> DataFrame:
+    """All rows of the latest day in a snapshot table. Unless that day is given, all days are scanned to find it."""
+    return snapshots.where(F.col("snapshot_date") == (latest_day or snapshots.agg(F.max("snapshot_date")).scalar()))
 
 
 def _checks() -> list[Column]:

@@ -78,9 +78,8 @@ def search_tickets(cases: DataFrame, tickets: DataFrame, as_of: datetime, settin
     crowded = tickets.groupBy("email").count().where(F.col("count") > settings.ticket_shortlist)
     crowded = size_checked(materialize(crowded.select("email")))
     from_shortlists = _choose_from_shortlists(lookup(cases, crowded, ["email"], "left_anti"), tickets, settings)
-    from_timelines = _choose_from_timelines(
-        lookup(cases, crowded, ["email"], "left_semi"), lookup(tickets, crowded, ["email"], "left_semi"), settings
-    )
+    crowded_cases = materialize(lookup(cases, crowded, ["email"], "left_semi"))
+    from_timelines = _choose_from_timelines(crowded_cases, lookup(tickets, crowded, ["email"], "left_semi"), settings)
 
     def listed(ticket: Column) -> Column:
         return (

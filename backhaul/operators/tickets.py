@@ -65,10 +65,19 @@ def labelled_tickets(polls: DataFrame, feed_pages: DataFrame, settings: Settings
     return with_labels(current_tickets(polls), status_names(feed_pages), settings)
 
 
-def linked_cases(cases: DataFrame, actions: DataFrame) -> DataFrame:
-    """The state of the cases that have a ticket, with mail_sent and the cases_on_ticket in any status."""
-    linked = cases.where("ticket_id IS NOT NULL").select(*_CASE_STATE, *_TICKET_STATE)
-    sharing = linked.groupBy("ticket_id").agg(F.count("*").alias("cases_on_ticket"))
+def open_linked_cases(cases: DataFrame) -> DataFrame:
+    """The state of the cases that have a ticket and aren't closed."""
+    return _linked_state(cases).where(F.col("status") != codes.CASE_CLOSED)
+
+
+def linked_cases(cases: DataFrame, actions: DataFrame, all_cases: DataFrame | None = None) -> DataFrame:
+    """The state of the cases that have a ticket, with mail_sent and the cases_on_ticket in any status.
+
+    If the cases are only a part of `all_cases`, those on each ticket are counted among the latter.
+    """
+    linked = _linked_state(cases)
+    all_linked = linked if all_cases is None else _linked_state(all_cases)
+    sharing = all_linked.groupBy("ticket_id").agg(F.count("*").alias("cases_on_ticket"))
     mails = actions.where((F.col("action_type") == codes.ACTION_MAIL_SENT) & F.col("success"))
     mailed = mails.select("receipt_id", F.lit(True).alias("mail_sent")).distinct()
     with_mail = linked.join(mailed, "receipt_id", "left").fillna({"mail_sent": False})
@@ -91,9 +100,12 @@ def compare_with_tickets(linked: DataFrame, tickets: DataFrame) -> DataFrame:
     return lookup(linked, states, ["ticket_id"]).withColumns({"refresh": refresh, "decision": decision})
 
 
-def refresh_open_cases(cases: DataFrame, actions: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Every linked case that isn't closed, compared with its ticket."""
-    return compare_with_tickets(linked_cases(cases, actions).where(F.col("status") != codes.CASE_CLOSED), tickets)
+def refresh_open_cases(
+    cases: DataFrame, actions: DataFrame, tickets: DataFrame, all_cases: DataFrame | None = None
+) -> DataFrame:
+    """Every linked case that isn't closed, compared with its ticket. `all_cases` is as in `linked_cases`."""
+    linked = linked_cases(cases, actions, all_cases)
+    return compare_with_tickets(linked.where(F.col("status") != codes.CASE_CLOSED), tickets)
 
 
 def refreshed_ticket_time() -> Column:
@@ -166,6 +178,10 @@ def streamed_state(linked: DataFrame, audits: DataFrame, settings: Settings = DE
     )
 
 
+def _linked_state(cases: DataFrame) -> DataFrame:
+    return cases.where("ticket_id IS NOT NULL").select(*_CASE_STATE, *_TICKET_STATE)
+
+
 def _decision(is_done: Column) -> Column:
     return (
         F.when(~is_done.eqNullSafe(True), "keep")

@@ -12,7 +12,7 @@ from backhaul.operators import orders
 from backhaul.operators.quotes import quote_outcomes, with_comparison
 from backhaul.operators.relational import head_of_queue
 from backhaul.plans.result import JobResult, deferred_figures, figures, report, tally
-from backhaul.runtime import stage
+from backhaul.runtime import materialize, stage
 from backhaul.sources import tables
 from backhaul.sources.warehouse import Warehouse
 
@@ -35,6 +35,7 @@ def run_enrichment(
     oldest so many of the cases for which a new response has landed, and counts the others as deferred.
     """
     waiting = orders.waiting_cases(warehouse.read(tables.CASES), settings, retry)
+    waiting = materialize(waiting.select("receipt_id", "created_at", *orders.ORDER_KEY, "order_version"))
     lookups = orders.with_lines(orders.look_up_orders(orders.responses_for(responses, waiting)))
     if compare_with is not None:
         lookups = with_comparison(lookups, quote_outcomes(compare_with))

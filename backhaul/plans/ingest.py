@@ -111,13 +111,13 @@ def store_items_and_cases(
     mode: IngestMode = IngestMode.LIVE,
 ) -> None:
     """Write the items, then the cases, of new receipts in place of any leftovers under their ids."""
-    receipt_ids = KeySet.of(forms.select("receipt_id"))
+    unassigned = materialize(intake.open_cases(forms, as_of, settings))
+    receipt_ids = KeySet.of(unassigned.select("receipt_id"))
 
     def new_cases() -> DataFrame:
-        cases = intake.open_cases(forms, as_of, settings)
         if mode == IngestMode.BACKFILL:
-            return intake.close_as_history(cases, as_of)
-        return intake.assign_in_turn(cases, assignee_counts(warehouse), settings.roster)
+            return intake.close_as_history(unassigned, as_of)
+        return intake.assign_in_turn(unassigned, assignee_counts(warehouse), settings.roster)
 
     cases, _ = side_by_side(
         warehouse.spark,

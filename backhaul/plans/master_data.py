@@ -44,9 +44,8 @@ def run_master_data(
 
     def stock_side() -> tuple[list[date], list[DataFrame]]:
         stock, rejected = load_snapshot(warehouse, pages, feeds.STOCK, dry_run)
-        mapping = skus.refresh_mapping(
-            warehouse.read(tables.SKU_MAPPING), warehouse.read(tables.ITEMS), feeds.latest_snapshot(stock), as_of
-        )
+        latest = feeds.latest_snapshot(stock, None if dry_run else warehouse.latest_day(tables.STOCK_SNAPSHOT))
+        mapping = skus.refresh_mapping(warehouse.read(tables.SKU_MAPPING), warehouse.read(tables.ITEMS), latest, as_of)
         if not dry_run:
             warehouse.replace_partitions(tables.SKU_MAPPING, mapping)
             mapping = warehouse.read(tables.SKU_MAPPING)
@@ -54,7 +53,8 @@ def run_master_data(
 
     def product_side() -> tuple[list[date], list[DataFrame]]:
         products, rejected = load_snapshot(warehouse, pages, feeds.PRODUCTS, dry_run)
-        edges = bom.bom_edges(feeds.latest_snapshot(products))
+        latest = feeds.latest_snapshot(products, None if dry_run else warehouse.latest_day(tables.PRODUCT_SNAPSHOT))
+        edges = bom.bom_edges(latest)
         if not dry_run:
             replace_catalogue_edges(warehouse, edges, as_of)
             edges = warehouse.read(tables.PACK_COMPONENTS)
@@ -107,7 +107,8 @@ def mapping_figures(mapping: DataFrame) -> DataFrame:
 
 def stored_catalogue(warehouse: Warehouse) -> Catalogue:
     """The catalogue as the last master data run left it."""
-    products = feeds.latest_snapshot(warehouse.read(tables.PRODUCT_SNAPSHOT))
+    latest_day = warehouse.latest_day(tables.PRODUCT_SNAPSHOT)
+    products = feeds.latest_snapshot(warehouse.read(tables.PRODUCT_SNAPSHOT), latest_day)
     return _staged_catalogue(
         warehouse.spark,
         lambda: warehouse.read(tables.SKU_MAPPING),

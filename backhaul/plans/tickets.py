@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul import codes
 from backhaul.config import DEFAULTS, Settings
 from backhaul.operators import ticket_search, tickets
 from backhaul.operators.relational import head_of_queue
@@ -36,14 +35,14 @@ def run_tickets(
     never closed by a ticket that staff had no chance to look at. The result's `changes` are the new links.
     """
     cases = warehouse.read(tables.CASES)
-    watched = cases.where(F.lit(refresh))
+    watched = materialize(tickets.open_linked_cases(cases.where(F.lit(refresh))))
     unsearched = ticket_search.cases_to_search(cases, warehouse.read(tables.RECEIPTS), retry)
     queue = stage(head_of_queue(unsearched, ["last_tried", *ticket_search.latest_goods_first()], limit))
-    polls = ticket_search.polls_for(polls, queue, watched.where(F.col("status") != codes.CASE_CLOSED))
+    polls = ticket_search.polls_for(polls, queue, watched)
     current = materialize(tickets.labelled_tickets(polls, feed_pages, settings))
 
     def compare() -> DataFrame:
-        return stage(tickets.refresh_open_cases(watched, warehouse.read(tables.ACTIONS), current))
+        return stage(tickets.refresh_open_cases(watched, warehouse.read(tables.ACTIONS), current, all_cases=cases))
 
     def link() -> DataFrame:
         return stage(ticket_search.link_patch(ticket_search.search_tickets(queue, current, as_of, settings), as_of))

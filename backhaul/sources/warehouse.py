@@ -7,6 +7,7 @@ import secrets
 from collections.abc import Collection, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import reduce
 from urllib.parse import unquote
 
@@ -109,6 +110,13 @@ class Warehouse:
             return self.read(table).where(F.lit(IN_BASE in names)).withColumn(name_column, F.lit(IN_BASE))
         return self._open(table, names).withColumn(name_column, _name(table)).select(*table.schema.names, name_column)
 
+    def latest_day(self, table: Table) -> date | None:
+        """The latest day for which a table partitioned by day has rows here, if any. No earlier day is opened."""
+        for name in sorted(self._folders(table).keys() - {_NULL_PARTITION}, reverse=True):
+            if not self._open(table, [name]).isEmpty():
+                return date.fromisoformat(name)
+        return None
+
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
         """The partitions of a table in which some rows belong."""
         values = self._with_partition(table, rows).select(table.partitioning.column).distinct()
