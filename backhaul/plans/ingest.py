Keep workbook grids out of the shuffles of receipt_ingest_dry_run

Symptom: receipt_ingest_dry_run shuffled 58 MB for 16 MB of mail, at ten times sf0.1.
Evidence: Every decoded grid crossed two exchanges before it was parsed: 31 MB to drop copies of a message, then 27 MB to pick each receipt's newest notice.
Fix: Parse the forms first and shuffle only the fields that the caller selects, once, by receipt; that also drops copies. The counts shuffle only ids and times. Grids are deduplicated by message only if different notices share an id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 271 -> 320 s, shuffle 0.59 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 136 -> 36 MB; at 6 GB of input CPU 842 -> 807 s, shuffle 3.56 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 340 -> 71 MB; with hot keys, at 1 GB of input CPU 279 -> 333 s, shuffle 0.59 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 136 -> 36 MB.

@@ -208,11 +208,29 @@ def _message_states(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 
 def _inspect(notices: DataFrame, settings: Settings, limit: int | None) -> JobResult:
-    notices = materialize(notices.dropDuplicates(["message_id"]))
-    newest = first_per_key(notices.where("outcome = 'ok'"), ["receipt_id"], intake.newest_first())
-    newest = head_of_queue(newest, intake.newest_first(), limit)
-    counts = tally(figures(notices, checked=F.count("*"), unreadable=F.count("error")))
-    return report("ingest", counts, parse_forms(newest.drop("outcome", "error"), settings))
+    """Count the distinct notices, and give each receipt's newest form with its item_count.
+
+    Forms are parsed before the newest are picked, so that the shuffle carries only the fields that the caller
+    selects instead of whole grids. That pick drops the copies of a message too. Only if different notices
+    share an id does it take a further shuffle to let one of them stand for it.
+    """
+    notices = materialize(notices)
+    counts = tally(_notice_figures(notices))
+    if counts.pop("shared_ids"):
+        return _inspect(notices.dropDuplicates(["message_id"]), settings, limit)
+    forms = parse_forms(notices.where("outcome = 'ok'").drop("outcome", "error"), settings)
+    forms = forms.withColumn("item_count", F.size("items").cast("bigint"))
+    newest = first_per_key(forms, ["receipt_id"], intake.newest_first())
+    return report("ingest", counts, head_of_queue(newest, intake.newest_first(), limit))
+
+
+def _notice_figures(notices: DataFrame) -> DataFrame:
+    """How many message ids were checked, are unreadable, or are shared by rows of different receipts or times."""
+    identity = F.struct("receipt_id", "received_at")
+    ids = notices.groupBy("message_id").agg(
+        F.bool_or(F.isnotnull("error")).alias("failed"), (F.min(identity) != F.max(identity)).alias("shared")
+    )
+    return figures(ids, checked=F.count("*"), unreadable=F.count_if("failed"), shared_ids=F.count_if("shared"))
 
 
 def _form_figures(forms: DataFrame) -> DataFrame:

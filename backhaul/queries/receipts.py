@@ -270,7 +270,7 @@ def receipt_ingest_dry_run(
         "goods_received_date",
         F.array_join("reason_tokens", ";").alias("tokens"),
         F.col("reason_note").alias("note"),
-        F.size("items").cast("bigint").alias("item_count"),
+        "item_count",
         "items_qty_sum",
         "qty_check_ok",
     )
